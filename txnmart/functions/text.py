@@ -1,7 +1,8 @@
 """Standard forms of codes, names and ids."""
 
 import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from uuid import uuid4
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -31,6 +32,10 @@ def padded_id(number: Column, prefix: str, width: int) -> Column:
     return F.when(number.isNotNull(), F.concat(F.lit(prefix), F.format_string(f"%0{width}d", number)))
 
 
+def new_run_id() -> str:
+    return str(uuid4())
+
+
 def canonical_run_id(text: Column) -> Column:
     """The UUID in ``text`` in lower case without outer spaces, or null if it is malformed."""
     trimmed = F.trim(text)
@@ -43,3 +48,8 @@ def parse_run_id(text: str) -> str:
     if not re.fullmatch(_UUID, trimmed):
         raise ValueError(f"A run id must be a UUID, not {text!r}")
     return trimmed.lower()
+
+
+def position_in(text: Column, values: Sequence[str]) -> Column:
+    """The place of ``text`` among ``values``, counted from 1; null if it is none of them."""
+    return F.nullifzero(F.array_position(F.lit(list(values)), text)).cast("int")

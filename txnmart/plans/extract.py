@@ -27,10 +27,9 @@ def extract_again(raw: DataFrame, start: datetime | None, end: datetime | None,
 
 
 def split_by_arrival(raw: DataFrame, cuts: Sequence[datetime]) -> list[DataFrame]:
-    """Cut a backlog into successive batches: what arrived before the first cut, before the next, and the rest."""
+    """Cut a backlog at ascending times into batches: what arrived before the first, before the next, and the rest."""
+    if not cuts:
+        return [raw]
     arrival = F.col(ARRIVAL_TIME)
-    batches = []
-    for start, end in pairwise([None, *sorted(cuts), None]):
-        batch = raw if start is None else raw.where(arrival >= start)
-        batches.append(batch if end is None else batch.where(arrival < end))
-    return batches
+    between = ((arrival >= start) & (arrival < end) for start, end in pairwise(cuts))
+    return [raw.where(period) for period in (arrival < cuts[0], *between, (arrival >= cuts[-1]) | arrival.isNull())]

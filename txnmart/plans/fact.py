@@ -1,12 +1,13 @@
 """Between transactions with business ids and fact rows with surrogate keys."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnmart.operators.joins import Lookup, lookup_all, without_keys_in
-from txnmart.plans.dimensions import DIMENSIONS
+from txnmart.plans.dimensions import DIMENSIONS, Dimension
 from txnmart.schemas import FACT, TXN_KEY
 from txnmart.sources.tables import Tables
 
@@ -14,9 +15,9 @@ from txnmart.sources.tables import Tables
 MEASURES = ("txn_time", "amount", "currency_std", "txn_type", "status")
 
 
-def surrogate_key_lookups(tables: Tables) -> list[Lookup]:
-    """Lookups that add the four surrogate keys by id. An id that its dimension lacks gives null and keeps the row."""
-    return [Lookup(tables.read(each.table).select(each.key, each.surrogate), (each.key,)) for each in DIMENSIONS]
+def surrogate_key_lookups(tables: Tables, dimensions: Sequence[Dimension] = DIMENSIONS) -> list[Lookup]:
+    """Lookups that add the surrogate keys by id. An id that its dimension lacks gives null and keeps the row."""
+    return [Lookup(tables.read(each.table).select(each.key, each.surrogate), (each.key,)) for each in dimensions]
 
 
 def fact_rows(clean: DataFrame, run_id: str, as_of: datetime) -> DataFrame:

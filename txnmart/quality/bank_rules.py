@@ -7,8 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnmart.functions.text import standardize_currency
+from txnmart.operators.joins import Lookup
 from txnmart.quality.rules import (
     Rule,
+    clean_rows,
     current_version_has,
     evaluate_rules,
     exists_in,
@@ -28,6 +30,9 @@ ALLOWED_CURRENCIES = ("TWD", "USD", "JPY", "EUR")
 
 CARD_SOURCE = "CC"
 
+# The tables that the standard rules read.
+CHECKED_MASTERS = (RAW_ACCOUNTS, RAW_CHANNELS, RAW_MERCHANTS)
+
 # Builds a list of rules from the tables that hold the masters and from the instant that counts as now.
 RuleSet = Callable[[Tables, datetime], list[Rule]]
 
@@ -57,7 +62,8 @@ def row_rules(tables: Tables, as_of: datetime) -> list[Rule]:
 
 def standard_rules(tables: Tables, as_of: datetime, batch_keys: Sequence[str] = ()) -> list[Rule]:
     """All eight standard rules. With ``batch_keys``, rows that differ in those columns belong to different batches."""
-    return [*row_rules(tables, as_of), Rule("R008", "No duplicate txn_id+source in batch", unique(*TXN_KEY, *batch_keys))]
+    key_is_unique = Rule("R008", "No duplicate txn_id+source in batch", unique(*TXN_KEY, *batch_keys))
+    return [*row_rules(tables, as_of), key_is_unique]
 
 
 def ownership_rules(tables: Tables, as_of: datetime | None = None) -> list[Rule]:
@@ -73,6 +79,16 @@ def ownership_rules(tables: Tables, as_of: datetime | None = None) -> list[Rule]
     ]
 
 
-def check_feed(tables: Tables, rules: Sequence[Rule]) -> DataFrame:
-    """All raw transactions with ``currency_std`` and the verdicts of ``rules``."""
-    return evaluate_rules(with_standard_currency(tables.read(RAW_TRANSACTIONS)), rules)
+def check_feed(tables: Tables, rules: Sequence[Rule], also: Sequence[Lookup] = ()) -> DataFrame:
+    """All raw transactions with ``currency_std``, the verdicts of ``rules`` and the lookups in ``also``."""
+    return evaluate_rules(with_standard_currency(tables.read(RAW_TRANSACTIONS)), rules, also)
+
+
+def check_deliveries(tables: Tables, as_of: datetime) -> DataFrame:
+    """All raw transactions with the verdicts of the standard rules, each delivery being a batch of its own."""
+    return check_feed(tables, standard_rules(tables, as_of, batch_keys=["run_id"]))
+
+
+def clean_feed(tables: Tables, as_of: datetime, also: Sequence[Lookup] = ()) -> DataFrame:
+    """The raw transactions that a full load would accept."""
+    return clean_rows(check_feed(tables, standard_rules(tables, as_of), also))

@@ -75,16 +75,15 @@ def unique(*columns: str) -> Check:
     return Check(F.isnull(copies), lambda batch: repeated_keys(batch, columns, copies))
 
 
-def evaluate_rules(batch: DataFrame, rules: Sequence[Rule], also: Iterable[Lookup] = ()) -> DataFrame:
+def evaluate_rules(batch: DataFrame, rules: Sequence[Rule], also: Sequence[Lookup] = ()) -> DataFrame:
     """Add each rule's verdict, never null, and the ``rule_id`` and ``fail_reason`` of the first that fails.
 
     The lookups in ``also`` are added too; those on a key that a rule joins on anyway cost no further join.
     """
-    also = list(also)
     needed = [rule.check.needs(batch) for rule in rules if rule.check.needs]
     extra = [name for table, keys in also for name in table.columns if name not in keys]
     verdicts = [rule.check.passes.eqNullSafe(True).alias(rule.flag) for rule in rules]
-    return first_failure(lookup_all(batch, needed + also).select(*batch.columns, *extra, *verdicts), rules)
+    return first_failure(lookup_all(batch, [*needed, *also]).select(*batch.columns, *extra, *verdicts), rules)
 
 
 def first_failure(flagged: DataFrame, rules: Sequence[Rule]) -> DataFrame:

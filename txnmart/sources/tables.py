@@ -31,6 +31,10 @@ class ExportFolder:
     def read(self, spec: TableSpec) -> DataFrame:
         return self.spark.read.schema(spec.schema).parquet(*self.paths(spec))
 
+    def read_as_stored(self, name: str) -> DataFrame:
+        """An export that is no warehouse table, with whatever schema it has."""
+        return self.spark.read.parquet(f"{self.folder}/{name}.parquet")
+
     def stream(self, spec: TableSpec, max_files_per_batch: int = 1000) -> DataFrame:
         """The table's files, present and future, as a stream."""
         # A file stream accepts a directory or a pattern. The braces make a pattern, which matches a single file too.

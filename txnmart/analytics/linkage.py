@@ -21,13 +21,13 @@ def identity_clusters(customers: DataFrame) -> DataFrame:
     )
     mentions = (
         customers.where(F.isnotnull("customer_id"))
-        .select(F.col("customer_id").alias("node"), F.explode(F.array(*tokens)).alias("token"))
-        .where(F.col("token.value") != "")
+        .select(F.col("customer_id").alias("node"), F.inline(F.array(*tokens)))
+        .where(F.col("value") != "")
     )
-    clusters = connected_components(link_by_token(mentions)).withColumnRenamed("node", "customer_id")
+    clusters = connected_components(link_by_token(mentions, ["column", "value"]))
     return (
         distinct_keys(customers, ["customer_id"])
-        .join(clusters, "customer_id", "left")
+        .join(clusters.withColumnRenamed("node", "customer_id"), "customer_id", "left")
         .select(
             "customer_id",
             F.coalesce("component", "customer_id").alias("cluster_id"),
@@ -42,10 +42,8 @@ def payment_chains(raw: DataFrame) -> DataFrame:
     Transactions are linked when a row of each has the same account, time and amount. A corrected transaction has
     several rows, which is how a chain gets longer than one link.
     """
-    mentions = raw.where(all_present([*TXN_KEY, *PAYMENT_KEY])).select(
-        F.struct(*TXN_KEY).alias("node"), F.struct(*PAYMENT_KEY).alias("token")
-    )
-    return connected_components(link_by_token(mentions)).select(
+    mentions = raw.where(all_present([*TXN_KEY, *PAYMENT_KEY])).select(F.struct(*TXN_KEY).alias("node"), *PAYMENT_KEY)
+    return connected_components(link_by_token(mentions, PAYMENT_KEY)).select(
         "node.*",
         F.col("component.txn_id").alias("chain_txn_id"),
         F.col("component.source_system").alias("chain_source"),

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnmart.operators.joins import Lookup, all_present, lookup
+from txnmart.scratch import materialize
 
 # A key's timeline is cut into slices of this many spans; one row in this many is repeated in the next slice.
 SPANS_PER_SLICE = 16
@@ -15,19 +16,22 @@ SPANS_PER_SLICE = 16
 def repeated_keys(rows: DataFrame, keys: Sequence[str], count: str) -> Lookup:
     """A lookup of the keys on more than one row, with their number of rows. Nulls are equal to each other.
 
-    Counting by aggregate shrinks a hot key before the shuffle, where a window would send all its rows to one task.
+    Counting by aggregate shrinks a hot key before the shuffle, where a window would send all its rows to one task. The
+    result is computed and stored at once, so that Spark knows its size: if few keys repeat, the rows that look them up
+    are not shuffled at all.
     """
-    return Lookup(rows.groupBy(*keys).agg(F.count("*").alias(count)).where(F.col(count) > 1), tuple(keys))
+    repeated = rows.groupBy(*keys).agg(F.count("*").alias(count)).where(F.col(count) > 1)
+    return Lookup(materialize(repeated), tuple(keys), otherwise={count: 1})
 
 
-def key_multiplicity(rows: DataFrame, keys: Sequence[str], name: str = "copies") -> DataFrame:
-    """Add to every row the number of rows with its key."""
-    return lookup(rows, *repeated_keys(rows, keys, name)).fillna(1, name)
+def repeated_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key is on another row too."""
+    return lookup(rows, repeated_keys(rows, keys, "_copies").table, keys, "left_semi")
 
 
-def flag_repeats(rows: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
-    """Add to every row whether another row has its key. All copies are flagged, the first one too."""
-    return key_multiplicity(rows, keys, flag).withColumn(flag, F.col(flag) > 1)
+def key_multiplicity(rows: DataFrame, keys: Sequence[str], name: str = "copies") -> DataFrame:
+    """Add to every row the number of rows with its key."""
+    return lookup_all(rows, [repeated_keys(rows, keys, name)])
 
 
 def repeats_within(rows: DataFrame, keys: Sequence[str], time: str, span: timedelta) -> DataFrame:
@@ -60,4 +64,4 @@ def repeats_within(rows: DataFrame, keys: Sequence[str], time: str, span: timede
         .where((F.col("_slice") == own_slice) & (F.col("earlier_cnt") > 0))
         .drop("_rows", "_slice")
     )
-    return lookup(usable, repeats, [*keys, time], "inner")
+    return lookup(usable, materialize(repeats), [*keys, time], "inner")

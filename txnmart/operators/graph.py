@@ -5,42 +5,48 @@ moves to the member of its neighbourhood that comes first in a random order. Tha
 whatever the graph's shape, so a chain of n links takes about log n steps, each smaller than the one before.
 """
 
+from collections.abc import Iterator, Sequence
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txnmart.operators.duplicates import repeated_rows
 from txnmart.operators.joins import lookup
 from txnmart.scratch import materialize
 
+# Once contraction has left no more edges than this, one task settles them, in place of a dozen near-empty steps.
+MAX_LEFTOVER_EDGES = 100_000
+
 
-def link_by_token(mentions: DataFrame) -> DataFrame:
-    """Edges ``(node, other)`` that connect the nodes which mention the same ``token``.
+def link_by_token(mentions: DataFrame, token: Sequence[str]) -> DataFrame:
+    """Edges ``(node, other)`` that connect the values of ``node`` which occur with the same ``token`` columns.
 
     Each node is linked to the token's smallest node only, so a token shared by n nodes gives n - 1 edges.
     """
-    shared = (
-        mentions.groupBy("token")
-        .agg(F.min("node").alias("other"), F.count("*").alias("mentions"))
-        .where(F.col("mentions") > 1)
-    )
-    return lookup(mentions, shared, ["token"], "inner").where(F.col("node") != F.col("other")).select("node", "other")
+    shared = materialize(repeated_rows(mentions, token))
+    hubs = shared.groupBy(*token).agg(F.min("node").alias("other"))
+    return lookup(shared, hubs, token).select("node", "other")
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, max_leftover_edges: int = MAX_LEFTOVER_EDGES) -> DataFrame:
     """For every node that an edge ``(node, other)`` links to another: its component's smallest node and size.
 
-    Returns ``node``, ``component`` and ``size``. Nodes may be of any orderable type.
+    Returns ``node``, ``component`` and ``size``. A node is a plain value or a struct of such.
     """
     edges = materialize(edges.where(F.col("node") != F.col("other")))
     steps = []
-    while not (steps and edges.isEmpty()):
+    while True:
         steps.append(materialize(_choose_leaders(edges, seed=len(steps))))
         edges = materialize(_contract(edges, steps[-1]))
+        if edges.count() <= max_leftover_edges:
+            break
 
-    # Followed from the last step back, so that only the final join has all the nodes in it.
-    members = steps.pop()
+    # Leaders are followed from the last step back, so that only the final join has all the nodes in it.
+    members = _settle(edges)
     for step in reversed(steps):
-        onward = members.toDF("leader", "final")
-        members = lookup(step, onward, ["leader"]).select("node", F.coalesce("final", "leader").alias("leader"))
+        onward = lookup(step, members.toDF("leader", "final"), ["leader"])
+        members = materialize(onward.select("node", F.coalesce("final", "leader").alias("leader")))
 
     components = members.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
     return lookup(members, components, ["leader"]).drop("leader")
@@ -58,3 +64,27 @@ def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     moved = lookup(edges, leaders.toDF("node", "left"), ["node"])
     moved = lookup(moved, leaders.toDF("other", "right"), ["other"]).where(F.col("left") != F.col("right"))
     return moved.select(F.greatest("left", "right").alias("node"), F.least("left", "right").alias("other")).distinct()
+
+
+def _settle(leftover: DataFrame) -> DataFrame:
+    """Each node of a graph of bounded size beside one node of its component, by union-find."""
+
+    # Nested, so that it is sent to the executor by value and the package need not be installed there.
+    def union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parent, schema = {}, None
+
+        def root(node):
+            node = tuple(node.values()) if isinstance(node, dict) else node
+            while parent.setdefault(node, node) != node:
+                parent[node] = parent[parent[node]]
+                node = parent[node]
+            return node
+
+        for batch in batches:
+            schema = batch.schema
+            for node, other in zip(*batch.to_pydict().values()):
+                parent[root(node)] = root(other)
+        if parent:
+            yield pa.record_batch([list(parent), [root(node) for node in parent]], schema=schema)
+
+    return leftover.coalesce(1).mapInArrow(union_find, leftover.schema)

@@ -5,10 +5,10 @@ shuffles both sides and splits the partitions of hot keys.
 """
 
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import reduce
 from operator import and_
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,11 +16,20 @@ from pyspark.sql import functions as F
 from txnmart.operators.frames import side_by_side
 
 
-class Lookup(NamedTuple):
-    """A table with one row per key, whose other columns are to be added to rows with that key."""
+@dataclass(frozen=True)
+class Lookup:
+    """A table with one row per key, whose other columns are to be added to rows with that key.
+
+    Rows without a match get the values in ``otherwise``, or null.
+    """
 
     table: DataFrame
     keys: tuple[str, ...]
+    otherwise: Mapping[str, object] = field(default_factory=dict)
+
+    @property
+    def adds(self) -> list[str]:
+        return [name for name in self.table.columns if name not in self.keys]
 
 
 def all_present(columns: Iterable[str]) -> Column:
@@ -41,12 +50,13 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 
 def lookup_all(rows: DataFrame, lookups: Iterable[Lookup]) -> DataFrame:
     """Apply several lookups. Those on the same keys are combined first, so ``rows`` is joined once per key."""
-    tables_by_keys = defaultdict(list)
-    for table, keys in lookups:
-        tables_by_keys[keys].append(table)
+    tables_by_keys, defaults = defaultdict(list), {}
+    for each in lookups:
+        tables_by_keys[each.keys].append(each.table)
+        defaults.update(each.otherwise)
     for keys, tables in tables_by_keys.items():
         rows = lookup(rows, tables[0] if len(tables) == 1 else side_by_side(tables, keys), keys)
-    return rows
+    return rows.fillna(defaults) if defaults else rows
 
 
 def distinct_keys(rows: DataFrame, keys: Sequence[str], drop_null: bool = True) -> DataFrame:
@@ -55,13 +65,13 @@ def distinct_keys(rows: DataFrame, keys: Sequence[str], drop_null: bool = True)
 
 
 def known_keys(parent: DataFrame, key: str, flag: str) -> Lookup:
-    """A lookup that sets ``flag`` on rows whose key occurs in ``parent``, however often."""
-    return Lookup(distinct_keys(parent, [key]).withColumn(flag, F.lit(True)), (key,))
+    """A lookup whose ``flag`` tells whether a key occurs in ``parent``, however often."""
+    return Lookup(distinct_keys(parent, [key]).withColumn(flag, F.lit(True)), (key,), otherwise={flag: False})
 
 
 def mark_exists(rows: DataFrame, parent: DataFrame, key: str, flag: str = "found") -> DataFrame:
     """Keep each row once and add whether its key occurs in ``parent``. A null key never does."""
-    return lookup(rows, *known_keys(parent, key, flag)).fillna(False, flag)
+    return lookup_all(rows, [known_keys(parent, key, flag)])
 
 
 def with_keys_in(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -73,5 +73,6 @@ def draw_from(rows: DataFrame, pool: DataFrame, identity: str, bits: Column) ->
 
     ``identity`` is a column that tells the pool's rows apart. An empty pool gives nulls.
     """
-    tickets = rows.withColumn("_ticket", F.pmod(bits, F.lit(max(pool.count(), 1))))
-    return lookup(tickets, index_by_hash(pool, identity, "_ticket"), ["_ticket"]).drop("_ticket")
+    indexed = materialize(index_by_hash(pool, identity, "_ticket"))
+    tickets = rows.withColumn("_ticket", F.pmod(bits, F.lit(max(indexed.count(), 1))))
+    return tickets.join(indexed, "_ticket", "left").drop("_ticket")

@@ -39,7 +39,10 @@ RuleSet = Callable[[Tables, datetime], list[Rule]]
 
 def with_standard_currency(transactions: DataFrame) -> DataFrame:
     """Add ``currency_std``, the column that the rules and the mart use in place of the sender's spelling."""
-    return transactions.withColumn("currency_std", standardize_currency(F.col("currency")))
+    currency = F.col("currency")
+    # Nearly all rows come with an allowed code, and a comparison is several times cheaper than a repair.
+    standard = F.when(currency.isin(*ALLOWED_CURRENCIES), currency).otherwise(standardize_currency(currency))
+    return transactions.withColumn("currency_std", standard)
 
 
 def needs_merchant() -> Column:

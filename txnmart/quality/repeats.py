@@ -1,12 +1,9 @@
-"""Explanations of repeated transactions."""
-
-from collections.abc import Sequence
+"""Explanations of repeated transactions. Distinct counts are costly, so they are taken over the repeats only."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnmart.operators.duplicates import repeated_keys
-from txnmart.operators.joins import lookup
+from txnmart.operators.duplicates import repeated_rows
 from txnmart.quality.profile import occurrences
 from txnmart.schemas import MONEY_TOTAL, PAYMENT_KEY, TXN_KEY
 
@@ -17,7 +14,7 @@ def key_groups(raw: DataFrame) -> DataFrame:
     copies, first_seen, last_seen = occurrences("copy_cnt")
     variants = F.count_distinct(content)
     return (
-        _repeated_rows(raw, TXN_KEY)
+        repeated_rows(raw, TXN_KEY)
         .groupBy(*TXN_KEY)
         .agg(
             copies,
@@ -34,7 +31,7 @@ def suspect_groups(raw: DataFrame) -> DataFrame:
     """One row per suspected double post, with the money booked beyond the first of its distinct transactions."""
     transactions = F.count_distinct(F.struct(*TXN_KEY))
     return (
-        _repeated_rows(raw, PAYMENT_KEY)
+        repeated_rows(raw, PAYMENT_KEY)
         .groupBy(*PAYMENT_KEY)
         .agg(
             F.count("*").alias("row_cnt"),
@@ -43,8 +40,3 @@ def suspect_groups(raw: DataFrame) -> DataFrame:
             F.min("txn_id").alias("first_txn_id"),
         )
     )
-
-
-def _repeated_rows(raw: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The few rows worth the cost of distinct counts."""
-    return lookup(raw, *repeated_keys(raw, keys, "copies"), how="left_semi")

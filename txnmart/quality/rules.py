@@ -72,7 +72,17 @@ def current_version_has(column: str, master: DataFrame, attribute: str, expected
 def unique(*columns: str) -> Check:
     """No other row of the batch has these values. Every copy fails, and nulls are equal to each other."""
     copies = f"_{'_'.join(columns)}_copies"
-    return Check(F.isnull(copies), lambda batch: repeated_keys(batch, columns, copies))
+    return Check(F.col(copies) == 1, lambda batch: repeated_keys(batch, columns, copies))
+
+
+def prepare_rules(batch: DataFrame, rules: Sequence[Rule]) -> list[Rule]:
+    """The rules with their lookups already made from ``batch``, so that this work can overlap with other work."""
+
+    def prepared(rule: Rule) -> Rule:
+        ready = rule.check.needs(batch)
+        return replace(rule, check=Check(rule.check.passes, lambda _: ready))
+
+    return [prepared(rule) if rule.check.needs else rule for rule in rules]
 
 
 def evaluate_rules(batch: DataFrame, rules: Sequence[Rule], also: Sequence[Lookup] = ()) -> DataFrame:
@@ -81,7 +91,7 @@ def evaluate_rules(batch: DataFrame, rules: Sequence[Rule], also: Sequence[Looku
     The lookups in ``also`` are added too; those on a key that a rule joins on anyway cost no further join.
     """
     needed = [rule.check.needs(batch) for rule in rules if rule.check.needs]
-    extra = [name for table, keys in also for name in table.columns if name not in keys]
+    extra = [name for each in also for name in each.adds]
     verdicts = [rule.check.passes.eqNullSafe(True).alias(rule.flag) for rule in rules]
     return first_failure(lookup_all(batch, [*needed, *also]).select(*batch.columns, *extra, *verdicts), rules)
 

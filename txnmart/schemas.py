@@ -1,7 +1,7 @@
 """The fifteen warehouse tables in their four layers: raw, stg, mart and meta."""
 
 from collections.abc import Collection, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import datetime
 
 from pyspark.sql.types import (
@@ -69,6 +69,11 @@ class TableSpec:
         """The columns on which rows are merged."""
         return self.unique[0]
 
+    def widened(self, schema: StructType) -> "TableSpec":
+        """The same table with the further columns of ``schema``, which readers of the plain table don't see."""
+        further = (column for column in schema.toNullable() if column.name not in self.columns)
+        return replace(self, schema=StructType([*self.schema, *further]))
+
     def defaults_at(self, now: datetime) -> dict[str, object]:
         """The values of omitted columns for a write at ``now``."""
         return {**dict.fromkeys(AUDIT_COLUMNS, now), **self.defaults}

@@ -21,11 +21,14 @@ from txnmart.functions.times import audit_time
 from txnmart.operators.constraints import Constraint, NotNull, Unique, enforce_constraints
 from txnmart.operators.frames import conform_schema, no_rows
 from txnmart.schemas import TableSpec
-from txnmart.session import configure, in_parallel
+from txnmart.scratch import materialize
+from txnmart.session import in_parallel
 
 # The live folders and files of a table, each with the run that wrote all its rows, where there is one such run.
 Parts = dict[str, str | None]
 
+_FILE = "_metadata.file_path"
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another writer changed the table while this write was under way. Nothing was published."""
@@ -53,7 +56,7 @@ class Table:
     """
 
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec):
-        self.spark = configure(spark)
+        self.spark = spark
         self.spec = spec
         self._files = FileSystem(spark, path)
         self.path = self._files.qualified(path)
@@ -111,18 +114,10 @@ class Table:
         """
         if len(self.spec.unique) != 1:
             raise ValueError(f"{self.spec.name} does not have exactly one key: update it instead")
-        base, key = self._current(), list(self.spec.key)
-        folder = self._write(rows)
-        keys = self._scan([folder]).select(*key)
-        count, touched = in_parallel(
-            self.spark,
-            [
-                lambda: self._audit(folder),
-                lambda: self._files_with(base.parts, lambda stored: stored.join(keys, key, "left_semi")),
-            ],
-        )
-        kept = self._rewrite(base.parts, touched, lambda stored: stored.join(keys, key, "left_anti"))
-        self._publish(base, kept | ({folder: run_id} if count else {}))
+        base = self._current()
+        new = self._write(rows)
+        count, kept = in_parallel(self.spark, [lambda: self._audit(new), lambda: self._without_keys(base.parts, new)])
+        self._publish(base, kept | ({new: run_id} if count else {}))
         return count
 
     def replace_run(self, run_id: str, rows: DataFrame) -> int:
@@ -153,36 +148,45 @@ class Table:
         return folder
 
     def _audit(self, folder: str) -> int:
-        return enforce_constraints(self._scan([folder]), declared_constraints(self.spec))
+        rows = self._scan([folder])
+        # What a single task could write, a single task can check, and then no shuffle is planned.
+        rows = rows.coalesce(1) if len(rows.inputFiles()) == 1 else rows
+        return enforce_constraints(rows, declared_constraints(self.spec))
 
     def _write_checked(self, rows: DataFrame, run_id: str | None = None) -> tuple[Parts, int]:
         folder = self._write(rows)
         count = self._audit(folder)
         return ({folder: run_id} if count else {}), count
 
+    def _without_keys(self, parts: Parts, folder: str) -> Parts:
+        """``parts`` less the rows whose keys occur in ``folder``."""
+        if not parts:
+            return parts
+        key = list(self.spec.key)
+        located = self._scan(parts).select(*key, _FILE)
+        # Far fewer rows are replaced than arrive, so with their keys stored the rewrite seldom needs a shuffle.
+        replaced = materialize(located.join(self._scan([folder]), key, "left_semi"))
+        return self._rewrite(parts, replaced.drop(*key), lambda stored: stored.join(replaced, key, "left_anti"))
+
     def _without_run(self, parts: Parts, run_id: str) -> Parts:
-        of_run = F.col("run_id").eqNullSafe(run_id)
-        mixed = [path for path, owner in parts.items() if owner is None]
-        touched = self._files_with(mixed, lambda stored: stored.where(of_run))
+        """``parts`` less the rows that carry ``run_id``. Only parts that may hold several runs are searched."""
         others = {path: owner for path, owner in parts.items() if owner != run_id}
-        return self._rewrite(others, touched, lambda stored: stored.where(~of_run))
-
-    def _files_with(self, paths: Iterable[str], select: Callable[[DataFrame], DataFrame]) -> set[str]:
-        """The files under ``paths`` from which ``select`` keeps a row."""
-        if not paths:
-            return set()
-        located = self._scan(paths).withColumn("_file", F.col("_metadata.file_path"))
-        return {_as_path(uri) for (uri,) in select(located).select("_file").distinct().collect()}
+        mixed = [path for path, owner in others.items() if owner is None]
+        if not mixed:
+            return others
+        of_run = F.col("run_id").eqNullSafe(run_id)
+        return self._rewrite(others, self._scan(mixed).where(of_run).select(_FILE), lambda rows: rows.where(~of_run))
 
-    def _rewrite(self, parts: Parts, touched: set[str], keep: Callable[[DataFrame], DataFrame]) -> Parts:
-        """``parts`` with the ``touched`` files replaced by a new folder of the rows to ``keep`` from them."""
+    def _rewrite(self, parts: Parts, files: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> Parts:
+        """``parts`` with the named ``files`` replaced by a new folder of the rows to ``keep`` from them."""
+        touched = {_as_path(uri) for (uri,) in files.distinct().collect()}
         if not touched:
             return parts
         affected = parts.keys() & {path for file in touched for path in _with_ancestors(file)}
         result = {path: owner for path, owner in parts.items() if path not in affected}
         for folder in affected - touched:
-            files = {_as_path(uri) for uri in self._scan([folder]).inputFiles()}
-            result |= dict.fromkeys(sorted(files - touched), parts[folder])
+            untouched = {_as_path(uri) for uri in self._scan([folder]).inputFiles()} - touched
+            result |= dict.fromkeys(sorted(untouched), parts[folder])
         return result | {self._write(keep(self._scan(sorted(touched)))): None}
 
     def _version_file(self, number: int) -> str:

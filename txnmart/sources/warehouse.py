@@ -23,12 +23,9 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = configure(spark)
         self.root = str(root).rstrip("/")
-        self._tables: dict[TableSpec, Table] = {}
 
     def table(self, spec: TableSpec) -> Table:
-        if spec not in self._tables:
-            self._tables[spec] = Table(self.spark, f"{self.root}/{spec.layer}/{spec.table}", spec)
-        return self._tables[spec]
+        return Table(self.spark, f"{self.root}/{spec.layer}/{spec.table}", spec)
 
     def read(self, spec: TableSpec) -> DataFrame:
         return self.table(spec).read()

@@ -9,15 +9,19 @@ from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnmart.defaults import SEED
 from txnmart.functions.draws import Draws
 from txnmart.operators.frames import union_all
-from txnmart.operators.sampling import ROW_ID, draw_from, lowest_share, with_row_ids
+from txnmart.operators.joins import distinct_keys, lookup
+from txnmart.operators.ordered import index_by_hash
+from txnmart.operators.sampling import ROW_ID, lowest_share, with_row_ids
 from txnmart.quality.bank_rules import with_standard_currency
 from txnmart.quality.rules import Rule, evaluate_rules
+from txnmart.schemas import TXN_KEY
+from txnmart.scratch import materialize
 from txnmart.session import in_parallel
 
 # The default share of rows for each fault, in the order in which they are applied to invented data.
@@ -58,10 +62,17 @@ def duplicate_ids(
 ) -> DataFrame:
     """Give each chosen row the id of a row drawn from all rows, which may be itself."""
     known, draws, chosen = _choose(rows, "duplicate", rate, seed)
-    donors = known.select(F.col(ROW_ID).alias("_donor"), F.col(column).alias("_donated"))
-    takers = draw_from(known.where(chosen), donors, "_donor", draws.bits("donor"))
-    everyone = union_all([known.where(~chosen), takers])
-    return _marked(everyone, chosen, {column: F.col("_donated")}, like=rows).drop(*donors.columns)
+    takers = materialize(known.where(chosen).withColumn("_seat", draws.below("seat", max(known.count(), 1))))
+
+    # Numbering all rows to find those on the drawn seats would shuffle them all. It comes to the same to pair the
+    # takers with as many random rows, and to let takers who drew the same seat share the first one's partner.
+    offered = known.where(lowest_share(known, draws.bits("donors"), rate))
+    donors = materialize(offered.select(draws.bits("donor order").alias("_donor"), F.col(column).alias("_donated")))
+    takers = index_by_hash(takers, ROW_ID, "_pair").withColumn("_pair", F.min("_pair").over(Window.partitionBy("_seat")))
+    served = materialize(takers.join(index_by_hash(donors, "_donor", "_pair"), "_pair").drop("_pair", "_seat", "_donor"))
+
+    everyone = union_all([known.where(~chosen), served])
+    return _marked(everyone, chosen, {column: F.col("_donated")}, like=rows).drop("_donated")
 
 
 def break_foreign_keys(
@@ -128,12 +139,17 @@ def apply_fault(marked: DataFrame) -> DataFrame:
 
 
 def detection_rates(clean: DataFrame, rules: Sequence[Rule], faults: Mapping[str, Injector]) -> DataFrame:
-    """Spoil a copy of the ``clean`` raw rows with each fault, and count the spoiled rows that ``rules`` reject."""
+    """Spoil a copy of the ``clean`` raw rows with each fault, and count the spoiled rows that ``rules`` reject.
+
+    Only the spoiled rows are judged, in a batch with the rows that share their keys: no other row bears on them.
+    """
     known = with_row_ids(clean)
 
     def trial(name: str) -> DataFrame:
-        judged = evaluate_rules(with_standard_currency(apply_fault(faults[name](known))), rules)
-        return judged.where("injected").agg(
+        copy = with_standard_currency(apply_fault(faults[name](known)))
+        spoiled = materialize(copy.where("injected"))
+        involved = lookup(copy, distinct_keys(spoiled, TXN_KEY, drop_null=False), TXN_KEY, "left_semi")
+        return evaluate_rules(spoiled, prepare_rules(involved, rules)).agg(
             F.lit(name).alias("fault"), F.count("*").alias("injected_cnt"), F.count("rule_id").alias("caught_cnt")
         )
 

@@ -16,7 +16,7 @@ HASHED_FEATURES = 2**14
 
 # Before any data is seen, an effect on the log-odds is taken to be about this large. That keeps rare values from being
 # fitted to noise, and matters less the more history there is.
-PRIOR_EFFECT = 0.5
+PRIOR_EFFECT = 1.0
 
 
 def train_model(history: DataFrame) -> PipelineModel:

@@ -5,7 +5,6 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnmart.operators.joins import lookup
 from txnmart.operators.ordered import index_by_hash
 from txnmart.scratch import materialize
 

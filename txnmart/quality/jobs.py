@@ -9,7 +9,8 @@ from txnmart.defaults import AS_OF, SEED
 from txnmart.operators.constraints import ForeignKey, NotNull, Unique, check_constraints
 from txnmart.operators.duplicates import repeats_within
 from txnmart.operators.frames import union_all
-from txnmart.quality import deliveries, profile, repeats, results
+from txnmart.operators.versions import as_of_join, change_log
+from txnmart.quality import deliveries, drift, profile, repeats, results
 from txnmart.quality.bank_rules import (
     RuleSet,
     check_deliveries,
@@ -144,3 +145,26 @@ def layer_reconciliation(spark: SparkSession, location: str, as_of: datetime = A
 def watermark_skipped_rows(spark: SparkSession, location: str) -> DataFrame:
     """How many rows of each delivery an event-time watermark would skip, with and without future-dated rows."""
     return deliveries.skipped_by_watermark(open_tables(spark, location).read(RAW_TRANSACTIONS))
+
+
+def account_change_log(spark: SparkSession, location: str) -> DataFrame:
+    """Every change of an account's owner, type or status: the history that the dimension overwrites."""
+    accounts = open_tables(spark, location).read(RAW_ACCOUNTS)
+    return change_log(accounts, "account_id", drift.ACCOUNT_ATTRIBUTES, keep=["run_id"])
+
+
+def dim_account_drift(spark: SparkSession, location: str) -> DataFrame:
+    """Accounts on which the dimension and the master disagree, and whether the next load would repair that."""
+    return drift.account_drift(*map(open_tables(spark, location).read, (DIM_ACCOUNT, RAW_ACCOUNTS, RAW_TRANSACTIONS)))
+
+
+def account_status_at_txn_time(spark: SparkSession, location: str) -> DataFrame:
+    """Every raw transaction with its account's status and owner as they were known when it happened."""
+    tables = open_tables(spark, location)
+    payments = tables.read(RAW_TRANSACTIONS).select(*TXN_KEY, *PAYMENT_KEY)
+    return as_of_join(payments, tables.read(RAW_ACCOUNTS), "account_id", "txn_time", ["status", "customer_id"]).select(
+        *payments.columns,
+        F.col("version.ingestion_time").alias("version_time"),
+        F.col("version.status").alias("account_status"),
+        F.col("version.customer_id").alias("owner_id"),
+    )

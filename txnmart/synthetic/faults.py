@@ -19,7 +19,7 @@ from txnmart.operators.joins import distinct_keys, lookup
 from txnmart.operators.ordered import index_by_hash
 from txnmart.operators.sampling import ROW_ID, lowest_share, with_row_ids
 from txnmart.quality.bank_rules import with_standard_currency
-from txnmart.quality.rules import Rule, evaluate_rules
+from txnmart.quality.rules import Rule, evaluate_rules, prepare_rules
 from txnmart.schemas import TXN_KEY
 from txnmart.scratch import materialize
 from txnmart.session import in_parallel

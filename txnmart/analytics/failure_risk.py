@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from txnmart.functions.numbers import is_failed
 from txnmart.operators.frames import one_row, union_all
-from txnmart.scratch import materialized
+from txnmart.scratch import materialize
 
 HOURS_PER_DAYPART = 6
 HASHED_FEATURES = 2**14
@@ -30,15 +30,14 @@ def train_model(history: DataFrame) -> PipelineModel:
     counted = counted.groupBy(*counted.columns).agg(F.count("*").cast("double").alias("weight"))
     # Half an observation of each outcome gives a finite model even when the history has only one outcome, or none.
     priors = [one_row(spark, label=label, weight=0.5) for label in (0.0, 1.0)]
-    with materialized(union_all([counted, *priors])) as cells:
-        (observations,) = cells.agg(F.sum("weight")).first()
-        hasher = FeatureHasher(
-            inputCols=cells.drop("label", "weight").columns, outputCol="features", numFeatures=HASHED_FEATURES
-        )
-        regression = LogisticRegression(
-            weightCol="weight", regParam=1 / (PRIOR_EFFECT**2 * observations), standardization=False, tol=1e-5
-        )
-        return Pipeline(stages=[hasher, regression]).fit(cells)
+    cells = materialize(union_all([counted, *priors]))
+
+    (observations,) = cells.agg(F.sum("weight")).first()
+    penalty = 1 / (PRIOR_EFFECT**2 * observations)
+    names = cells.drop("label", "weight").columns
+    hasher = FeatureHasher(inputCols=names, outputCol="features", numFeatures=HASHED_FEATURES)
+    regression = LogisticRegression(weightCol="weight", regParam=penalty, standardization=False, maxIter=40)
+    return Pipeline(stages=[hasher, regression]).fit(cells)
 
 
 def score(model: PipelineModel, transactions: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnmart.operators.joins import lookup
@@ -26,25 +26,31 @@ def amount_limits(fact: DataFrame, by: Sequence[str], deviations: float = 3.0, m
     )
     x, rows, mean = F.col("x"), F.col("rows"), F.col("mean")
     reach = F.col("deviation") * deviations
+    # Sums are taken around the previous mean, which keeps the variance accurate.
+    shift = F.sum(rows * (x - mean)) / F.sum(rows)
+    variance = F.sum(rows * (x - mean) * (x - mean)) / F.sum(rows) - shift * shift
+    statistics = [
+        F.max("txn_cnt").alias("txn_cnt"),
+        F.sum(rows).alias("kept_cnt"),
+        F.min(x).alias("low"),
+        F.max(x).alias("high"),
+        (F.max(mean) + shift).alias("mean"),
+        F.sqrt(F.greatest(variance, F.lit(0.0))).alias("deviation"),
+    ]
 
     def summarize(remaining: DataFrame) -> DataFrame:
-        # Sums are taken around the previous mean, which keeps the variance accurate.
-        shift = F.sum(rows * (x - mean)) / F.sum(rows)
-        variance = F.sum(rows * (x - mean) * (x - mean)) / F.sum(rows) - shift * shift
-        return remaining.groupBy(*by).agg(
-            F.max("txn_cnt").alias("txn_cnt"),
-            F.sum(rows).alias("kept_cnt"),
-            F.min(x).alias("low"),
-            F.max(x).alias("high"),
-            (F.max(mean) + shift).alias("mean"),
-            F.sqrt(F.greatest(variance, F.lit(0.0))).alias("deviation"),
-        )
-
-    start = amounts.groupBy(*by).agg(F.sum(rows).alias("txn_cnt"), F.avg(x).alias("mean"))
+        return materialize(remaining.groupBy(*by).agg(*statistics))
+
+    def is_outlier(value: Column) -> Column:
+        return F.abs(value - mean) > reach + TOLERANCE
+
+    start = materialize(amounts.groupBy(*by).agg(F.sum(rows).alias("txn_cnt"), F.avg(x).alias("mean")))
     groups = summarize(lookup(amounts, start, by, "inner"))
-    kept = x.between(F.col("low"), F.col("high")) & (F.abs(x - mean) <= reach + TOLERANCE)
+    low, high = F.col("low"), F.col("high")
     for _ in range(max_trims):
-        groups = summarize(lookup(amounts, groups, by, "inner").where(kept))
+        if groups.where(is_outlier(low) | is_outlier(high)).isEmpty():
+            break
+        groups = summarize(lookup(amounts, groups, by, "inner").where(x.between(low, high) & ~is_outlier(x)))
     return groups.select(
         *by, "txn_cnt", "kept_cnt", F.exp(mean - reach).alias("lower_limit"), F.exp(mean + reach).alias("upper_limit")
     )

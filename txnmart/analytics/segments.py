@@ -27,23 +27,31 @@ def account_behaviour(fact: DataFrame) -> DataFrame:
     )
 
 
-def segment_accounts(fact: DataFrame, segments: int = 5, restarts: int = 6, seed: int = SEED) -> DataFrame:
+def segment_accounts(
+    fact: DataFrame, segments: int = 5, restarts: int = 6, seed: int = SEED, max_exact_accounts: int = 20_000
+) -> DataFrame:
     """``account_behaviour`` with a ``segment`` from 0, clustered on its three measures scaled to equal spread.
 
-    K-means can settle on a poor split, so it starts several times at once and the tightest result is kept.
+    K-means can settle on a poor split, so it starts several times at once and the tightest result is kept. Beyond
+    ``max_exact_accounts`` it is fitted on the accounts counted per grid cell, a tenth of a deviation wide, so that its
+    many passes stay small. Each account is then assigned by its own point.
     """
     behaviour = account_behaviour(fact)
     # Rounding removes floating-point noise, which scaling would blow up in a measure that is really constant.
     point = F.array(F.log("txn_cnt"), F.round(F.log("typical_amount"), 10), "card_share")
     accounts = materialize(behaviour.withColumn("point", array_to_vector(point)))
-    if accounts.isEmpty():
+    count = accounts.count()
+    if count == 0:
         return accounts.select(*behaviour.columns, F.lit(0).alias("segment"))
 
     scaled = StandardScaler(inputCol="point", outputCol="features", withMean=True).fit(accounts).transform(accounts)
-    starts = (
-        KMeans(k=segments, seed=seed + attempt, initSteps=segments, maxIter=40, tol=0.01, predictionCol="segment")
-        for attempt in range(restarts)
-    )
-    models = in_parallel(fact.sparkSession, [partial(start.fit, scaled) for start in starts])
-    tightest = min(models, key=lambda model: model.summary.trainingCost)
+    cell = vector_to_array(F.col("features"))
+    if count > max_exact_accounts:
+        cell = F.transform(cell, lambda coordinate: F.round(coordinate, 1))
+    cells = scaled.groupBy(cell.alias("cell")).count()
+    points = materialize(cells.select(array_to_vector(F.col("cell")).alias("features"), "count"))
+
+    kmeans = KMeans(k=segments, initSteps=segments, maxIter=40, tol=0.01, weightCol="count", predictionCol="segment")
+    starts = [partial(kmeans.copy().setSeed(seed + attempt).fit, points) for attempt in range(restarts)]
+    tightest = min(in_parallel(fact.sparkSession, starts), key=lambda model: model.summary.trainingCost)
     return tightest.transform(scaled).select(*behaviour.columns, "segment")

@@ -244,3 +244,33 @@ SELECT run_id, count(*) AS row_cnt,
        safe_watermark, count(safe_watermark) FILTER ((txn_time > safe_watermark) IS NOT TRUE) AS safe_skipped_cnt
 FROM raw_transactions JOIN marks USING (run_id) GROUP BY run_id, watermark, safe_watermark
 """
+
+_ACCOUNT_VERSIONS = newest("raw_accounts", "account_id", per="ingestion_time")
+
+ACCOUNT_CHANGE_LOG_SQL = " UNION ALL ".join(
+    f"""
+    SELECT account_id, ingestion_time AS changed_at, '{name}' AS column_name, lag({name}) OVER history AS old_value,
+           {name} AS new_value, run_id
+    FROM {_ACCOUNT_VERSIONS}
+    WINDOW history AS (PARTITION BY account_id ORDER BY ingestion_time)
+    QUALIFY row_number() OVER history > 1 AND old_value IS DISTINCT FROM new_value"""
+    for name in ("customer_id", "account_type", "status")
+)
+
+DIM_ACCOUNT_DRIFT_SQL = f"""
+SELECT account_id,
+       CASE WHEN account_sk IS NULL THEN 'missing' WHEN run_id IS NULL THEN 'orphaned'
+            WHEN (d.customer_id, d.account_type, d.status) IS DISTINCT FROM (m.customer_id, m.account_type, m.status)
+                THEN 'stale' END AS finding,
+       d.status AS stored_status, m.status AS master_status,
+       finding <> 'orphaned' AND (account_id IN (SELECT account_id FROM raw_transactions)) IS TRUE AS next_load_repairs
+FROM dim_account d FULL JOIN {newest("raw_accounts", "account_id")} m USING (account_id)
+WHERE finding IS NOT NULL
+"""
+
+ACCOUNT_STATUS_AT_TXN_TIME_SQL = f"""
+SELECT txn_id, t.source_system, t.account_id, txn_time, amount, v.ingestion_time AS version_time,
+       v.status AS account_status, v.customer_id AS owner_id
+FROM raw_transactions t
+ASOF LEFT JOIN {_ACCOUNT_VERSIONS} v ON v.account_id = t.account_id AND t.txn_time >= v.ingestion_time
+"""

@@ -2,7 +2,8 @@
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +11,8 @@ from txnmart.files import FileSystem, TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside this one process."""
@@ -37,22 +40,19 @@ def scratch_folder(spark: SparkSession, label: str) -> TemporaryFolder:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return them as a stored table.
 
-    This cuts the lineage like ``checkpoint()``, and later reads also get column pruning and a true size.
+    This cuts the lineage like ``checkpoint()``, and later reads also get column pruning and a true size. The table
+    lasts until the enclosing ``scratch_scope`` ends, or else the application.
     """
-    return _store(rows, scratch_folder(rows.sparkSession, "rows"))
-
-
-@contextmanager
-def materialized(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like ``materialize``, but free the space when the block ends."""
     folder = scratch_folder(rows.sparkSession, "rows")
-    try:
-        yield _store(rows, folder)
-    finally:
-        folder.remove()
+    if scope := _scope.get():
+        scope.callback(folder.remove)
+    rows.write.parquet(folder.path, mode="append")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 
-def _store(rows: DataFrame, folder: TemporaryFolder) -> DataFrame:
-    path = f"{folder.path}/data"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free what is materialized in the block when it ends, so that a long-lived application doesn't pile it up."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield

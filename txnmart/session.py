@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -30,6 +31,13 @@ PREFERRED_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# These can only be given to a new session. A load is some fifty small plans, so the cost of building each one counts.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the library's settings to an existing session and return it."""
@@ -43,7 +51,7 @@ def configure(spark: SparkSession) -> SparkSession:
 
 def build_session(app_name: str = "txnmart", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a configured session. The master and resources come from ``settings`` or ``spark-submit``."""
-    options = {"spark.ui.enabled": "false", **(settings or {})}
+    options = {**STARTUP_SETTINGS, **(settings or {})}
     return configure(SparkSession.builder.appName(app_name).config(map=options).getOrCreate())
 
 
@@ -54,5 +62,5 @@ def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list
     """
     inheriting = [inheritable_thread_target(spark)(action) for action in actions]
     with ThreadPoolExecutor(max_workers=max(len(inheriting), 1)) as pool:
-        futures = [pool.submit(action) for action in inheriting]
+        futures = [pool.submit(copy_context().run, action) for action in inheriting]
     return [future.result() for future in futures]

@@ -41,13 +41,15 @@ class Database:
     def append(self, spec: TableSpec, rows: DataFrame, rows_per_insert: int = ROWS_PER_INSERT) -> None:
         """Add rows by column name. A missing table is created with the declared types.
 
-        Each task inserts in one transaction, so a task that dies before its commit leaves nothing behind.
+        Each task inserts in one transaction, so a task that dies before its commit leaves nothing behind. One that is
+        lost just after its commit would insert twice; the rows are counted so that this cannot go unnoticed.
         """
-        (
-            conform_schema(rows, spec.schema, spec.defaults_at(audit_time()))
-            .write.options(batchsize=rows_per_insert, numPartitions=self.connections)
-            .jdbc(self.url, self._name(spec), mode="append", properties=self.options)
-        )
+        rows = conform_schema(rows, spec.schema, spec.defaults_at(audit_time()))
+        self._insert(spec, rows.limit(0), rows_per_insert)
+        expected = self._count(spec) + rows.count()
+        self._insert(spec, rows, rows_per_insert)
+        if (found := self._count(spec)) != expected:
+            raise RuntimeError(f"{self._name(spec)} should hold {expected} rows after the append, but holds {found}")
 
     def read(self, spec: TableSpec) -> DataFrame:
         """The table with its declared types. Filters run in the database; a table of events is read in parallel."""
@@ -58,6 +60,16 @@ class Database:
     def _name(self, spec: TableSpec) -> str:
         return self.names.get(spec, spec.name)
 
+    def _insert(self, spec: TableSpec, rows: DataFrame, rows_per_insert: int) -> None:
+        writer = rows.write.options(batchsize=rows_per_insert, numPartitions=self.connections)
+        writer.jdbc(self.url, self._name(spec), mode="append", properties=self.options)
+
+    def _select(self, query: str) -> DataFrame:
+        return self.spark.read.jdbc(self.url, f"({query}) selected", properties=self.options)
+
+    def _count(self, spec: TableSpec) -> int:
+        return int(self._select(f"SELECT COUNT(*) AS n FROM {self._name(spec)}").first()[0])
+
     def _even_periods(self, spec: TableSpec) -> list[str] | None:
         """Conditions that split the table into runs of days with about equally many rows.
 
@@ -66,8 +78,7 @@ class Database:
         time = f'"{spec.sorted_by}"'
         day = f"CAST({time} AS DATE)"
         query = f"SELECT {day} AS d, COUNT(*) AS n FROM {self._name(spec)} WHERE {time} IS NOT NULL GROUP BY {day}"
-        counts = self.spark.read.jdbc(self.url, f"({query}) per_day", properties=self.options)
-        days = sorted(counts.select(F.col("d").cast("date"), F.col("n").cast("long")).collect())
+        days = sorted(self._select(query).select(F.col("d").cast("date"), F.col("n").cast("long")).collect())
         bounds = [f"{{ts '{cut} 00:00:00'}}" for cut in _cuts(days, self.connections)]
         if not bounds:
             return None

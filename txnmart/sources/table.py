@@ -21,7 +21,7 @@ from txnmart.functions.times import audit_time
 from txnmart.operators.constraints import Constraint, NotNull, Unique, enforce_constraints
 from txnmart.operators.frames import conform_schema, no_rows
 from txnmart.schemas import TableSpec
-from txnmart.scratch import materialize
+from txnmart.scratch import materialize, scratch_scope
 from txnmart.session import in_parallel
 
 # The live folders and files of a table, each with the run that wrote all its rows, where there is one such run.
@@ -131,6 +131,20 @@ class Table:
         base = self._current()
         self._publish(base, self._without_run(base.parts, run_id))
 
+    def compact(self) -> None:
+        """Rewrite the table into files of even size, once many small loads have fragmented it."""
+        time = self.spec.sorted_by
+        self.update(lambda rows: rows.repartitionByRange(time, *rows.columns) if time else rows.hint("rebalance"))
+
+    def unused_files(self) -> DataFrame:
+        """``path``, ``length`` and ``modificationTime`` of the data files that were superseded or never published.
+
+        A retention job may delete them once no reader of an earlier version is left and no write is under way.
+        """
+        data = [f"{self.path}/data"] if self._files.exists(f"{self.path}/data") else []
+        listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        return listing.load(data).drop("content").join(listing.load(self.paths()), "path", "left_anti")
+
     def _scan(self, paths: Iterable[str]) -> DataFrame:
         paths = list(paths)
         schema = self.spec.schema
@@ -158,6 +172,7 @@ class Table:
         count = self._audit(folder)
         return ({folder: run_id} if count else {}), count
 
+    @scratch_scope()
     def _without_keys(self, parts: Parts, folder: str) -> Parts:
         """``parts`` less the rows whose keys occur in ``folder``."""
         if not parts:

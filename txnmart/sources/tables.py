@@ -5,6 +5,7 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
+from txnmart.files import FileSystem
 from txnmart.operators.frames import no_rows
 from txnmart.schemas import TableSpec
 from txnmart.session import configure
@@ -28,6 +29,9 @@ class ExportFolder:
     def paths(self, spec: TableSpec) -> list[str]:
         return [f"{self.folder}/{spec.flat_name}.parquet"]
 
+    def has(self, spec: TableSpec) -> bool:
+        return all(map(FileSystem(self.spark, self.folder).exists, self.paths(spec)))
+
     def read(self, spec: TableSpec) -> DataFrame:
         return self.spark.read.schema(spec.schema).parquet(*self.paths(spec))
 

@@ -6,6 +6,8 @@ from uuid import UUID, uuid5
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from txnmart.scratch import scratch_scope
+
 # Where Spark tells a running batch the id of its query. The id is kept in the checkpoint, so it survives restarts.
 _QUERY_ID_PROPERTY = "sql.streaming.queryId"
 
@@ -26,7 +28,8 @@ def start_batches(
 
     def handle_batch(rows: DataFrame, batch_id: int) -> None:
         query_id = rows.sparkSession.sparkContext.getLocalProperty(_QUERY_ID_PROPERTY)
-        handle(rows, batch_uuid(query_id, batch_id))
+        with scratch_scope():
+            handle(rows, batch_uuid(query_id, batch_id))
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)

@@ -10,7 +10,7 @@ from txnmart.functions.times import audit_time
 from txnmart.operators.versions import current_versions
 from txnmart.plans.dimensions import Dimension, highest_keys, merge_dimension
 from txnmart.schemas import TEXT, TIME, TableSpec, columns
-from txnmart.scratch import materialized
+from txnmart.scratch import materialize
 from txnmart.sources.warehouse import Warehouse
 from txnmart.streaming.batches import start_batches
 
@@ -38,8 +38,8 @@ def follow_master(
 
     def merge(updated: DataFrame, _: str) -> None:
         highest = highest_keys(warehouse, [dimension])[dimension.surrogate]
-        with materialized(updated) as winners:
-            table.update(lambda stored: merge_dimension(dimension, stored, winners, highest, audit_time(as_of)))
-            version_times.merge(winners.select(dimension.key, F.col("ingestion_time").alias("version_time")))
+        winners = materialize(updated)
+        table.update(lambda stored: merge_dimension(dimension, stored, winners, highest, audit_time(as_of)))
+        version_times.merge(winners.select(dimension.key, F.col("ingestion_time").alias("version_time")))
 
     return start_batches(current_versions(versions, dimension.key), merge, checkpoint, interval)

@@ -6,6 +6,7 @@ micro-batch, where they see the masters as they are then and skewed joins are sp
 
 from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from txnmart.quality.profile import occurrences
 from txnmart.quality.rules import clean_rows, evaluate_rules, failed_rows
 from txnmart.reports.daily_totals import apply_change, daily_totals, totals_table
 from txnmart.schemas import LONG, MONEY, PAYMENT_KEY, RAW_TRANSACTIONS, TEXT, TIME, TableSpec, columns
-from txnmart.scratch import materialized
+from txnmart.scratch import materialize
 from txnmart.session import in_parallel
 from txnmart.sources.warehouse import Warehouse
 from txnmart.streaming.batches import start_batches
@@ -65,14 +66,9 @@ def route_by_quality(
 
     def route(batch: DataFrame, batch_id: str) -> None:
         verdicts = evaluate_rules(with_standard_currency(batch), rules(warehouse, audit_time(as_of)))
-        with materialized(verdicts.select(*REJECTED.columns)) as rows:
-            in_parallel(
-                warehouse.spark,
-                [
-                    lambda: accepted.append(clean_rows(rows).drop("rule_id"), token=batch_id),
-                    lambda: rejected.append(failed_rows(rows), token=batch_id),
-                ],
-            )
+        rows = materialize(verdicts.select(*REJECTED.columns))
+        routes = {accepted: clean_rows(rows).drop("rule_id"), rejected: failed_rows(rows)}
+        in_parallel(warehouse.spark, [partial(table.append, part, token=batch_id) for table, part in routes.items()])
 
     return start_batches(raw, route, checkpoint, interval)
 

@@ -1,7 +1,7 @@
 """A small made-up bank whose every column is drawn from a few awkward values, so nulls, ties and repeats abound."""
 
 import random
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 import pyarrow as pa
@@ -15,8 +15,8 @@ ARRIVALS = [at(text) for text in ("2026-01-25", "2026-01-31 23:59:59.999999", "2
 ODD_TIMES = [None, at("1969-12-31 23:59:59.5"), WATERMARK, at("2026-02-01")]
 LAST_TIMES = [at("2026-04-01"), at("2026-04-01 00:00:00.000001"), at("2099-12-31")]
 ODD_AMOUNTS = [None, *map(Decimal, ("0", "-5.50", "0.01", "4999999.99", "5000000", "9999999999999999.99"))]
-ODD_CURRENCIES = [None, "", " ntd　", "\x1ftwd\x85", "​USD", "T WD", "ＴＷＤ", "NTDX", "eur\xa0"]
-NAMES = [None, "", " \t", "Ada  Test", " ada\x0b\r\ntest ", "測　試", "Zoë\xa0Test", "\U0001f600", "￮", "x" * 1200]
+ODD_CURRENCIES = [None, "", " ntd\u3000", "\x1ftwd\x85", "\u200bUSD", "T WD", "ＴＷＤ", "NTDX", "eur\xa0"]
+NAMES = [None, "", " \t", "Ada  T", " ada\x0b\r\ntest ", "測\u3000試", "Zoë\xa0Test", "\U0001f600", "\uffee", "x" * 1200]
 STATES = [None, "", "active", "active", "active", "ACTIVE", "closed"]
 
 EVENTS = pa.table(
@@ -47,12 +47,13 @@ class _Bank(random.Random):
     def with_copies(self, rows: list[dict]) -> list[dict]:
         return rows + self.choices(rows, k=len(rows) // 20)
 
-    def payment(self, day: object) -> dict:
+    def payment(self, day: datetime) -> dict:
         time = day + timedelta(seconds=self.choice([0, 0.000001, 59, 60, 60.000001, 930, 961, 990]))
+        kind = self.choice(["purchase", f"kind {self.randrange(14)}"])
         return {
             "txn_time": self.mostly(time, ODD_TIMES),
             "amount": self.mostly(Decimal(self.choice([1000, 1000, self.randint(1, 10**6)])) / 100, ODD_AMOUNTS),
-            "txn_type": self.mostly(self.choice(["purchase", f"kind {self.randrange(14)}"]), [None, "Purchase", ""], 0.2),
+            "txn_type": self.mostly(kind, [None, "Purchase", ""], 0.2),
             "status": self.choice(["success", "success", "failed", "FAILED", None]),
             "source_system": self.choice(["CC", "ATM", "ATM", "cc"]),
         }

@@ -2,7 +2,8 @@
 
 import math
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -87,6 +88,28 @@ def values(rows: DataFrame, *columns: str) -> list:
     return [value for (value,) in tuples] if len(columns) == 1 else tuples
 
 
+@contextmanager
+def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in changes}
+    for key, value in changes.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def final_plan(rows: DataFrame) -> str:
+    """Run the query and return the physical plan that adaptive execution settled on."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
 def query_exports(folder: str, sql: str) -> pa.Table:
     """Run SQL in DuckDB with every export as a view."""
     with duckdb.connect() as database:
@@ -99,7 +122,8 @@ def query_exports(folder: str, sql: str) -> pa.Table:
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """The same columns, types and rows in any order. Only floating-point values may differ, by rounding."""
-    assert list(zip(actual.column_names, actual.schema.types)) == list(zip(expected.column_names, expected.schema.types))
+    assert actual.column_names == expected.column_names
+    assert actual.schema.types == expected.schema.types
     floats = [column.name for column in actual.schema if pa.types.is_floating(column.type)]
     exact = [name for name in actual.column_names if name not in floats]
     got, wanted = (list(zip(*table.select(exact + floats).to_pydict().values())) for table in (actual, expected))

@@ -28,8 +28,8 @@ def train_model(history: DataFrame) -> PipelineModel:
     spark, features = history.sparkSession, _features()
     counted = history.select(*features, is_failed().cast("double").alias("label"))
     counted = counted.groupBy(*counted.columns).agg(F.count("*").cast("double").alias("weight"))
-    # Half an observation of each outcome gives a finite model even when the history has only one outcome, or none.
-    priors = [one_row(spark, label=label, weight=0.5) for label in (0.0, 1.0)]
+    # A trace of each outcome gives a finite model even when the history has only one outcome, or none.
+    priors = [one_row(spark, label=label, weight=0.001) for label in (0.0, 1.0)]
     cells = materialize(union_all([counted, *priors]))
 
     (observations,) = cells.agg(F.sum("weight")).first()

@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,18 +40,26 @@ def segment_accounts(
     # Rounding removes floating-point noise, which scaling would blow up in a measure that is really constant.
     point = F.array(F.log("txn_cnt"), F.round(F.log("typical_amount"), 10), "card_share")
     accounts = materialize(behaviour.withColumn("point", array_to_vector(point)))
+    undivided = accounts.select(*behaviour.columns, F.lit(0).alias("segment"))
     count = accounts.count()
     if count == 0:
-        return accounts.select(*behaviour.columns, F.lit(0).alias("segment"))
+        return undivided
 
     scaled = StandardScaler(inputCol="point", outputCol="features", withMean=True).fit(accounts).transform(accounts)
-    cell = vector_to_array(F.col("features"))
-    if count > max_exact_accounts:
-        cell = F.transform(cell, lambda coordinate: F.round(coordinate, 1))
-    cells = scaled.groupBy(cell.alias("cell")).count()
-    points = materialize(cells.select(array_to_vector(F.col("cell")).alias("features"), "count"))
+    points = _weighted_points(scaled, on_grid=count > max_exact_accounts)
+    k = min(segments, points.count())
+    if k == 1:
+        return undivided
 
-    kmeans = KMeans(k=segments, initSteps=segments, maxIter=40, tol=0.01, weightCol="count", predictionCol="segment")
+    kmeans = KMeans(k=k, initSteps=k, maxIter=40, tol=0.01, weightCol="count", predictionCol="segment")
     starts = [partial(kmeans.copy().setSeed(seed + attempt).fit, points) for attempt in range(restarts)]
     tightest = min(in_parallel(fact.sparkSession, starts), key=lambda model: model.summary.trainingCost)
     return tightest.transform(scaled).select(*behaviour.columns, "segment")
+
+
+def _weighted_points(scaled: DataFrame, on_grid: bool) -> DataFrame:
+    """The distinct ``features``, or their grid cells, with the ``count`` of accounts at each."""
+    point = vector_to_array(F.col("features"))
+    cell = F.transform(point, lambda coordinate: F.round(coordinate, 1)) if on_grid else point
+    cells = scaled.groupBy(cell.alias("cell")).count()
+    return materialize(cells.select(array_to_vector(F.col("cell")).alias("features"), "count"))

@@ -34,6 +34,7 @@ from txnmart.synthetic.generators import DAYS_PER_MONTH, Generator, Sizes
 
 Options = argparse.Namespace
 
+_TABLES = {spec.name: spec for spec in ALL_TABLES}
 _JOB_MODULES = (source_jobs, load_jobs, drills, quality_jobs, report_jobs, stream_jobs, synthetic_jobs, analytics_jobs)
 
 
@@ -109,6 +110,11 @@ def quality(spark: SparkSession, options: Options) -> None:
             rows.show(max(options.rows, SAMPLE_SIZE), truncate=40)
 
 
+def compact(spark: SparkSession, options: Options) -> None:
+    """Rewrite a table into files of even size, in time order if it holds events."""
+    _existing_warehouse(spark, options).table(_TABLES[options.table]).compact()
+
+
 def unused(spark: SparkSession, options: Options) -> None:
     """List the data files that no table uses any more."""
     warehouse = _existing_warehouse(spark, options)
@@ -133,6 +139,7 @@ def build_parser() -> argparse.ArgumentParser:
         return sub
 
     command(setup).add_argument("--source")
+    command(compact).add_argument("table", choices=_TABLES, metavar="table", help="one of: %(choices)s")
     command(purge).add_argument("run_id", type=parse_run_id)
 
     landing, generating = command(land), command(generate)

@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnmart.operators.joins import Lookup, all_present, lookup
+from txnmart.operators.joins import Lookup, all_present, lookup, lookup_all
 from txnmart.scratch import materialize
 
 # A key's timeline is cut into slices of this many spans; one row in this many is repeated in the next slice.

@@ -13,7 +13,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnmart.operators.frames import side_by_side
+from txnmart.operators.frames import union_all
 
 
 @dataclass(frozen=True)
@@ -55,10 +55,19 @@ def lookup_all(rows: DataFrame, lookups: Iterable[Lookup]) -> DataFrame:
         tables_by_keys[each.keys].append(each.table)
         defaults.update(each.otherwise)
     for keys, tables in tables_by_keys.items():
-        rows = lookup(rows, tables[0] if len(tables) == 1 else side_by_side(tables, keys), keys)
+        rows = lookup(rows, tables[0] if len(tables) == 1 else _combined(tables, keys), keys)
     return rows.fillna(defaults) if defaults else rows
 
 
+def _combined(tables: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """The full outer join of the tables, as an aggregate, whose size Spark estimates far better than a join's."""
+    stacked = union_all(table.withColumn("_table", F.lit(1 << index)) for index, table in enumerate(tables))
+    columns = (F.max(name).alias(name) for name in stacked.drop(*keys, "_table").columns)
+    once_per_table = F.count("*") == F.bit_count(F.bit_or("_table"))
+    checked = F.assert_true(once_per_table, f"A lookup on {', '.join(keys)} has several rows for one key")
+    return stacked.groupBy(*keys).agg(*columns, checked.alias("_error")).where(F.isnull("_error")).drop("_error")
+
+
 def distinct_keys(rows: DataFrame, keys: Sequence[str], drop_null: bool = True) -> DataFrame:
     """Each key of ``rows`` once; by default without those that contain a null."""
     return (rows.where(all_present(keys)) if drop_null else rows).select(*keys).distinct()

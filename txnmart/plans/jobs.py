@@ -16,7 +16,7 @@ from txnmart.plans.dimensions import DIMENSIONS, Dimension, load_dimensions
 from txnmart.plans.fact import MEASURES, fact_rows, preview_changes, surrogate_key_lookups, with_business_ids
 from txnmart.plans.load import FULL, INCREMENTAL, Loader
 from txnmart.plans.run_records import recover_log
-from txnmart.plans.staging import standardize
+from txnmart.plans.staging import staging_rows
 from txnmart.plans.status import warehouse_status
 from txnmart.quality.bank_rules import check_feed, clean_feed, standard_rules
 from txnmart.quality.results import quarantine_rows, rule_results
@@ -65,7 +65,7 @@ def staging_load(spark: SparkSession, location: str, as_of: datetime = AS_OF, ru
     """Standardize the raw transactions into the staging table, marking suspected double posts."""
     tables = open_tables(spark, location)
     staging = sandbox(tables).table(STAGING)
-    staging.replace_run(run_id, standardize(tables.read(RAW_TRANSACTIONS), run_id, as_of))
+    staging.replace_run(run_id, staging_rows(tables.read(RAW_TRANSACTIONS), run_id, as_of))
     return staging.read()
 
 

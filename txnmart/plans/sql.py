@@ -73,7 +73,8 @@ ETL_INCREMENTAL_RUN_SQL = f"""
 WITH incoming AS {clean(PAST_WATERMARK)}
 SELECT {KEY_AND_MEASURES}, {_known_ids("raw_{}s", "dim_{}")}, true AS loaded FROM incoming t
 UNION ALL
-SELECT {KEY_AND_MEASURES}, {_STORED_IDS}, false FROM fact_transactions f ANTI JOIN incoming USING (txn_id, source_system)
+SELECT {KEY_AND_MEASURES}, {_STORED_IDS}, false
+FROM fact_transactions f ANTI JOIN incoming USING (txn_id, source_system)
 """
 
 STAGING_LOAD_SQL = f"""

@@ -58,7 +58,7 @@ def rule_overlap(evaluated: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 
 def daily_spikes(evaluated: DataFrame, baseline_days: int = 7, factor: int = 3, min_bad_rows: int = 5) -> DataFrame:
-    """Each source's share of bad rows per day of arrival, flagged when over ``factor`` times that of the days before."""
+    """Each source's share of bad rows per day of arrival, flagged if over ``factor`` times that of the days before."""
     days = evaluated.groupBy("source_system", F.to_date("ingestion_time").alias("ingestion_day")).agg(
         F.count("*").alias("row_cnt"), F.count("rule_id").alias("bad_cnt")
     )

@@ -27,7 +27,7 @@ from txnmart.schemas import (
     RUN_LOG,
     TXN_KEY,
 )
-from txnmart.scratch import materialized
+from txnmart.scratch import materialize
 from txnmart.sources.warehouse import open_tables, sandbox
 
 
@@ -79,8 +79,8 @@ def kpi_daily_refresh(spark: SparkSession, location: str, as_of: datetime = AS_O
     tables = open_tables(spark, location)
     fact, trend = tables.read(FACT), sandbox(tables).table(totals_table())
     trend.overwrite(daily_totals(fact))
-    with materialized(clean_feed(tables, as_of).select(*TXN_KEY, "txn_time", "amount", "status")) as incoming:
-        trend.update(lambda stored: apply_change(stored, merge_effect(fact, incoming)))
+    incoming = materialize(clean_feed(tables, as_of).select(*TXN_KEY, "txn_time", "amount", "status"))
+    trend.update(lambda stored: apply_change(stored, merge_effect(fact, incoming)))
     return daily_figures(trend.read())
 
 

@@ -97,7 +97,8 @@ def _counts_by(fact: DataFrame, column: str) -> DataFrame:
 
 
 def _figures() -> list[Column]:
-    return [F.count("*").alias("txn_cnt"), F.sum("amount").alias("total_amount"), fail_rate_pct().alias("fail_rate_pct")]
+    rate = fail_rate_pct()
+    return [F.count("*").alias("txn_cnt"), F.sum("amount").alias("total_amount"), rate.alias("fail_rate_pct")]
 
 
 def _sums() -> list[Column]:

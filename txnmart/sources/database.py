@@ -77,8 +77,8 @@ class Database:
         """
         time = f'"{spec.sorted_by}"'
         day = f"CAST({time} AS DATE)"
-        query = f"SELECT {day} AS d, COUNT(*) AS n FROM {self._name(spec)} WHERE {time} IS NOT NULL GROUP BY {day}"
-        days = sorted(self._select(query).select(F.col("d").cast("date"), F.col("n").cast("long")).collect())
+        query = f"SELECT {day} AS d, COUNT(*) AS n FROM {self._name(spec)} GROUP BY {day}"
+        days = self._select(query).select(F.col("d").cast("date"), F.col("n").cast("long")).collect()
         bounds = [f"{{ts '{cut} 00:00:00'}}" for cut in _cuts(days, self.connections)]
         if not bounds:
             return None
@@ -86,10 +86,10 @@ class Database:
         return [f"{time} < {bounds[0]} OR {time} IS NULL", *between, f"{time} >= {bounds[-1]}"]
 
 
-def _cuts(days: list[tuple[date, int]], parts: int) -> list[date]:
-    """The days on which the second and later parts begin."""
+def _cuts(days: list[tuple[date | None, int]], parts: int) -> list[date]:
+    """The days on which the second and later parts begin. Rows without a day belong to the first."""
     total, passed, cuts = sum(rows for _, rows in days), 0, []
-    for day, rows in days:
+    for day, rows in sorted(days, key=lambda counted: counted[0] or date.min):
         if passed * parts >= total * (len(cuts) + 1):
             cuts.append(day)
         passed += rows

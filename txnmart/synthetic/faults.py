@@ -68,10 +68,11 @@ def duplicate_ids(
     # takers with as many random rows, and to let takers who drew the same seat share the first one's partner.
     offered = known.where(lowest_share(known, draws.bits("donors"), rate))
     donors = materialize(offered.select(draws.bits("donor order").alias("_donor"), F.col(column).alias("_donated")))
-    takers = index_by_hash(takers, ROW_ID, "_pair").withColumn("_pair", F.min("_pair").over(Window.partitionBy("_seat")))
-    served = materialize(takers.join(index_by_hash(donors, "_donor", "_pair"), "_pair").drop("_pair", "_seat", "_donor"))
+    first_on_seat = F.min("_pair").over(Window.partitionBy("_seat"))
+    paired = index_by_hash(takers, ROW_ID, "_pair").withColumn("_pair", first_on_seat)
+    served = materialize(paired.join(index_by_hash(donors, "_donor", "_pair"), "_pair"))
 
-    everyone = union_all([known.where(~chosen), served])
+    everyone = union_all([known.where(~chosen), served.select(*known.columns, "_donated")])
     return _marked(everyone, chosen, {column: F.col("_donated")}, like=rows).drop("_donated")
 
 

@@ -1,17 +1,20 @@
 """The standard rules on a batch in which every row probes one boundary."""
 
+import math
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import at, frame, records, run_id, txn, values
+from tests.support import at, frame, query_exports, records, run_id, txn, values
 from txnmart import ExportFolder
 from txnmart.defaults import AS_OF
 from txnmart.plans.staging import staging_rows
 from txnmart.quality.bank_rules import standard_rules
+from txnmart.quality.jobs import dq_sample_estimate
 from txnmart.quality.results import daily_spikes, quarantine_rows, rule_counts
 from txnmart.quality.rules import Check, Rule, clean_rows, evaluate_rules, one_of
+from txnmart.quality.sql import DQ_RULE_FLAGS_SQL
 from txnmart.reports import kpi
 from txnmart.schemas import RAW_TRANSACTIONS
 
@@ -86,6 +89,19 @@ def test_own_rules_fail_on_null_and_their_order_picks_the_reason(spark):
     assert values(evaluate_rules(rows, [whole, settled]), "fail_reason") == ["Whole amount", None]
 
 
+@pytest.mark.parametrize("exports", ["sample_exports", "awkward_exports", "empty_exports"])
+def test_a_sample_forecasts_the_failures_of_the_whole_feed(spark, request, exports):
+    folder = request.getfixturevalue(exports)
+    verdicts = query_exports(folder, DQ_RULE_FLAGS_SQL).to_pydict()
+    estimates = values(dq_sample_estimate(spark, folder))
+    assert [rule_id for rule_id, *_ in estimates] == [f"R00{number}" for number in range(1, 8)]
+    for rule_id, total, sampled, estimate in estimates:
+        failures = verdicts[rule_id.lower()].count(False)
+        assert total == len(verdicts["rule_id"])
+        assert abs(20 * sampled - total) <= 5 * math.sqrt(19 * total)
+        assert abs(estimate - failures) <= 5 * math.sqrt(19 * failures)
+
+
 @pytest.mark.parametrize(
     ("days_later", "bad_before", "bad_now", "is_spike"),
     [(7, 10, 31, True), (7, 10, 30, False), (8, 10, 31, False), (1, 0, 5, True), (1, 0, 4, False)],

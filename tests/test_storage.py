@@ -196,6 +196,13 @@ def test_query_parameters_are_values_not_text(spark):
     assert values(found, "txn_id") == ["T2"]
 
 
+def test_a_query_keeps_its_own_syntax_and_order_and_leaves_no_views(spark):
+    tables = Frames(spark, {RAW_TRANSACTIONS: frame(spark, RAW_TRANSACTIONS, [txn(1), txn(3), txn(2)])})
+    query = "WITH ids AS (SELECT '{' || txn_id AS id FROM raw_transactions) SELECT * FROM ids ORDER BY id DESC -- end"
+    assert [row.id for row in run_query(tables, [RAW_TRANSACTIONS], query, {}).collect()] == ["{T3", "{T2", "{T1"]
+    assert not spark.catalog.dropTempView("raw_transactions")
+
+
 def test_a_database_keeps_every_value_and_is_read_in_even_parts(spark):
     daily = [txn(day, txn_time=at("2026-01-01") + timedelta(days=day)) for day in range(77)]
     odd = [

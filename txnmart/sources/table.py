@@ -197,7 +197,7 @@ class Table:
         touched = {_as_path(uri) for (uri,) in files.distinct().collect()}
         if not touched:
             return parts
-        affected = parts.keys() & {path for file in touched for path in _with_ancestors(file)}
+        affected = {_part_holding(file, parts) for file in touched}
         result = {path: owner for path, owner in parts.items() if path not in affected}
         for folder in affected - touched:
             untouched = {_as_path(uri) for uri in self._scan([folder]).inputFiles()} - touched
@@ -238,6 +238,10 @@ def _as_path(uri: str) -> str:
     return unquote(uri).replace(":///", ":/", 1)
 
 
-def _with_ancestors(path: str) -> list[str]:
-    names = path.split("/")
-    return ["/".join(names[: depth + 1]) for depth in range(len(names))]
+def _part_holding(file: str, parts: Parts) -> str:
+    path = file
+    while path not in parts:
+        path, separator, _ = path.rpartition("/")
+        if not separator:
+            raise LookupError(f"{file} lies under none of the table's paths")
+    return path

@@ -65,7 +65,9 @@ def read_stream(spark: SparkSession, spec: TableSpec, path: str, max_files_per_b
 
 
 def run_query(tables: Tables, specs: Iterable[TableSpec], query: str, parameters: Mapping[str, object]) -> DataFrame:
-    """Run SQL over the given tables, under their flat names. ``:name`` markers are bound as values, never as text."""
-    for spec in specs:
-        tables.read(spec).createOrReplaceTempView(spec.flat_name)
-    return tables.spark.sql(query, args=dict(parameters))
+    """Query the given tables under their flat names. ``:name`` markers are bound as values, never as text."""
+    frames = {spec.flat_name: tables.read(spec) for spec in specs}
+    # The names are defined for this query only, so the session's own views are neither replaced nor raced for.
+    definitions = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in frames)
+    body = query.strip().removesuffix(";").replace("{", "{{").replace("}", "}}")
+    return tables.spark.sql(f"WITH {definitions} ({body}\n)", args=dict(parameters), **frames)

@@ -50,7 +50,12 @@ def load_continuously(
     on_loaded: Callable[[Run], None] = lambda run: None,
 ) -> StreamingQuery:
     """Load each micro-batch as one logged run, then call ``on_loaded``. A repeated batch replaces its own output."""
-    return start_batches(raw, lambda batch, run_id: on_loaded(loader.load_batch(batch, run_id)), checkpoint, interval)
+
+    def load(batch: DataFrame, run_id: str) -> None:
+        # A load makes several narrow passes over its batch, and Spark prunes no columns from a micro-batch.
+        on_loaded(loader.load_batch(materialize(batch), run_id))
+
+    return start_batches(raw, load, checkpoint, interval)
 
 
 def route_by_quality(

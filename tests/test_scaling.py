@@ -5,40 +5,44 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import at, final_plan, settings
+from tests.support import assert_same_rows, at, final_plan, frame_of, query_exports, settings
 from txnmart import ExportFolder
 from txnmart.defaults import AS_OF
+from txnmart.operators import skew
 from txnmart.operators.duplicates import key_multiplicity
-from txnmart.operators.joins import mark_exists
+from txnmart.operators.joins import lookup, mark_exists
 from txnmart.operators.ordered import with_previous
 from txnmart.operators.sampling import with_row_ids
 from txnmart.plans.extract import extract_after
 from txnmart.plans.fact import surrogate_key_lookups
 from txnmart.quality import jobs as quality_jobs
 from txnmart.quality.bank_rules import clean_feed
+from txnmart.quality.sql import DQ_RULE_FLAGS_SQL
 from txnmart.reports import jobs as report_jobs
 from txnmart.schemas import RAW_TRANSACTIONS
 
-# Makes small tables behave like large ones: nothing is broadcast, and a few kilobytes count as a large partition.
+# Makes small tables behave like large ones, and leaves skew to the operators themselves.
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    "spark.sql.adaptive.skewJoin.enabled": "false",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "40",
 }
 
 
 @pytest.fixture
-def as_if_large(spark):
+def as_if_large(spark, monkeypatch):
+    monkeypatch.setattr(skew, "SAMPLE_SHARE", 0.1)
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", 100)
     with settings(spark, AS_IF_LARGE):
         yield
 
 
 @pytest.fixture
 def skewed(spark):
-    """Rows of which a third share one key."""
-    key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id"))
-    return spark.range(60_000, numPartitions=8).select(key.alias("key"), F.sha1(F.hex("id")).alias("payload"))
+    """Rows of which a third share one key, and a third have none."""
+    key = F.when(F.col("id") % 3 == 0, -1).when(F.col("id") % 3 == 1, F.col("id"))
+    return spark.range(60_000, numPartitions=16).select(key.alias("key"), F.sha1(F.hex("id")).alias("payload"))
 
 
 def largest_task_share(rows) -> float:
@@ -55,13 +59,30 @@ def largest_task_share(rows) -> float:
     ids=["existence", "duplicates"],
 )
 def test_joins_split_a_hot_key(as_if_large, skewed, operator):
-    assert "skew=true" in final_plan(operator(skewed))
     assert largest_task_share(operator(skewed)) < 0.2
 
 
-def test_running_values_split_a_hot_key(spark, as_if_large, skewed):
-    with settings(spark, {"spark.sql.shuffle.partitions": "40"}):
-        assert largest_task_share(with_previous(skewed, ["key"], ["payload"], ["key"])) < 0.2
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+@pytest.mark.parametrize("max_hot_keys", [1, skew.MAX_HOT_KEYS])
+def test_salting_changes_no_result(spark, as_if_large, skewed, monkeypatch, how, max_hot_keys):
+    monkeypatch.setattr(skew, "MAX_HOT_KEYS", max_hot_keys)
+    table = frame_of(spark, key=[None, 1, 2, 4], found=["hot", "cold", "unused", None])
+    plain = skew.join_on(skewed, table, ["key"], how)
+    assert_same_rows(lookup(skewed, table, ["key"], how).toArrow(), plain.toArrow())
+
+
+def test_adaptive_execution_can_split_a_plain_join_with_an_aggregate(spark, as_if_large, skewed):
+    eager_splitting = {
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    with settings(spark, eager_splitting):
+        assert "skew=true" in final_plan(skew.join_on(skewed, skewed.groupBy("key").count(), ["key"]))
+
+
+def test_running_values_split_a_hot_key(as_if_large, skewed):
+    assert largest_task_share(with_previous(skewed, ["key"], ["payload"], ["key"])) < 0.2
 
 
 def test_exact_copies_are_restored_by_many_tasks(spark, as_if_large):
@@ -80,8 +101,13 @@ def test_rules_do_not_shuffle_the_feed_while_their_lookups_are_small(spark, samp
 def test_one_join_per_id_serves_both_its_rule_and_its_surrogate_key(spark, sample_exports, as_if_large):
     tables = ExportFolder(spark, sample_exports)
     plan = final_plan(clean_feed(tables, AS_OF, also=surrogate_key_lookups(tables)))
-    assert len(re.findall(r"\w+Join", plan)) == 5
-    assert "Broadcast" not in plan
+    assert len(re.findall("ShuffledHashJoin|SortMergeJoin", plan)) == 5
+
+
+def test_salted_rules_give_the_same_verdicts_and_read_only_their_columns(spark, sample_exports, as_if_large):
+    verdicts = quality_jobs.dq_rule_flags(spark, sample_exports)
+    assert "customer_id" not in final_plan(verdicts)
+    assert_same_rows(verdicts.toArrow(), query_exports(sample_exports, DQ_RULE_FLAGS_SQL))
 
 
 def test_the_watermark_and_the_column_list_reach_the_scan(spark, sample_exports):

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnmart.operators.frames import first_row
-from txnmart.operators.joins import lookup
+from txnmart.operators.joins import Lookup, lookup, lookup_all
 from txnmart.quality.bank_rules import CARD_SOURCE
 from txnmart.scratch import materialize
 
@@ -24,7 +24,7 @@ MIN_VARIANCE = 0.01
 # A transaction is flagged when it is more than e ** 7, about a thousand, times less likely than the most usual one.
 ALERT_SCORE = 7.0
 
-_KIND = ["txn_type", "currency_std"]
+_KIND = ("txn_type", "currency_std")
 
 
 def score_transactions(incoming: DataFrame, fact: DataFrame, alert_score: float = ALERT_SCORE) -> DataFrame:
@@ -75,7 +75,7 @@ def score_transactions(incoming: DataFrame, fact: DataFrame, alert_score: float
         share = _shrunk(F.zeroifnull(name), seen, population[name], HABIT_PRIOR)
         surprises[name] = F.log(F.greatest(share, 1 - share) / F.when(shown, share).otherwise(1 - share))
 
-    profiled = lookup(lookup(incoming, kinds, _KIND), accounts, ["account_sk"]).select(
+    profiled = lookup_all(incoming, [Lookup(kinds, _KIND), Lookup(accounts, ("account_sk",))]).select(
         *incoming.columns,
         seen.alias("history_cnt"),
         F.exp(expected).alias("expected_amount"),

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnmart.operators.joins import lookup
+from txnmart.operators.skew import join_on
 from txnmart.schemas import MONEY
 
 # 2 ** 14 registers give distinct counts a standard error of 0.8%.
@@ -63,7 +63,7 @@ def amount_quantiles(fact: DataFrame, by: Sequence[str], quantiles: Mapping[str,
     )
     amount = F.coalesce("exact", F.col("estimate").try_cast(MONEY))
     return (
-        lookup(estimates, outsized, [*by, "estimate"])
+        join_on(estimates, outsized, [*by, "estimate"])
         .groupBy(*by, "txn_cnt")
         .agg(*(F.max(F.when(F.col("position") == index, amount)).alias(name) for index, name in enumerate(quantiles)))
     )

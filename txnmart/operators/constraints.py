@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnmart.operators.frames import union_all
-from txnmart.operators.joins import all_present, mark_exists
+from txnmart.operators.joins import all_present, known_keys
 
 
 class ConstraintViolation(ValueError):
@@ -50,8 +50,9 @@ class ForeignKey:
     parent: DataFrame
 
     def tally(self, rows: DataFrame) -> DataFrame:
-        values = mark_exists(rows.groupBy(self.column).count(), self.parent, self.column, "_found")
-        return _tally(values, F.col("count"), F.isnotnull(self.column) & ~F.col("_found"))
+        known = known_keys(self.parent, self.column, "_found").table
+        values = rows.groupBy(self.column).count().join(known, self.column, "left")
+        return _tally(values, F.col("count"), F.isnotnull(self.column) & F.isnull("_found"))
 
 
 Constraint = NotNull | Unique | ForeignKey

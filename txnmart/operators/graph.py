@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnmart.operators.duplicates import repeated_rows
-from txnmart.operators.joins import lookup
+from txnmart.operators.joins import Lookup, lookup, lookup_all
 from txnmart.scratch import materialize
 
 # Once contraction has left no more edges than this, one task settles them, in place of a dozen near-empty steps.
@@ -61,8 +61,8 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     """The distinct edges that remain between the leaders."""
-    moved = lookup(edges, leaders.toDF("node", "left"), ["node"])
-    moved = lookup(moved, leaders.toDF("other", "right"), ["other"]).where(F.col("left") != F.col("right"))
+    ends = [Lookup(leaders.toDF("node", "left"), ("node",)), Lookup(leaders.toDF("other", "right"), ("other",))]
+    moved = lookup_all(edges, ends).where(F.col("left") != F.col("right"))
     return moved.select(F.greatest("left", "right").alias("node"), F.least("left", "right").alias("other")).distinct()
 
 

@@ -1,7 +1,7 @@
 """Joins of a large, skewed table with tables that have one row per key.
 
-None of them hints at a broadcast: Spark broadcasts a side whose size it has found to be small enough, and otherwise
-shuffles both sides and splits the partitions of hot keys.
+A table is broadcast if it is small enough. Otherwise both sides are shuffled, with the hot keys salted. Finding those
+takes a pass over the rows, so rows that are costly to compute should be stored first.
 """
 
 from collections import defaultdict
@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnmart.operators.frames import union_all
+from txnmart.operators.skew import ORIGIN, fits_broadcast, join_on, salted_join, sample_keys
 
 
 @dataclass(frozen=True)
@@ -38,14 +39,8 @@ def all_present(columns: Iterable[str]) -> Column:
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``rows`` with ``table`` on ``keys``, where a null matches only a null in ``table``.
-
-    The null-safe condition also gives an aggregated ``table`` a shuffle of its own. Adaptive execution needs that to
-    split a skewed join: it leaves a join alone when one side reuses the partitioning of an aggregate.
-    """
-    renamed = {key: f"_lookup_{key}" for key in keys}
-    same_key = [F.equal_null(key, other) for key, other in renamed.items()]
-    return rows.join(table.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
+    """Join ``rows`` with ``table`` on ``keys``, where a null matches only a null. ``how`` is inner or a left join."""
+    return _join_each(rows, {tuple(keys): table}, how)
 
 
 def lookup_all(rows: DataFrame, lookups: Iterable[Lookup]) -> DataFrame:
@@ -54,18 +49,9 @@ def lookup_all(rows: DataFrame, lookups: Iterable[Lookup]) -> DataFrame:
     for each in lookups:
         tables_by_keys[each.keys].append(each.table)
         defaults.update(each.otherwise)
-    for keys, tables in tables_by_keys.items():
-        rows = lookup(rows, tables[0] if len(tables) == 1 else _combined(tables, keys), keys)
-    return rows.fillna(defaults) if defaults else rows
-
-
-def _combined(tables: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
-    """The full outer join of the tables, as an aggregate, whose size Spark estimates far better than a join's."""
-    stacked = union_all(table.withColumn("_table", F.lit(1 << index)) for index, table in enumerate(tables))
-    columns = (F.max(name).alias(name) for name in stacked.drop(*keys, "_table").columns)
-    once_per_table = F.count("*") == F.bit_count(F.bit_or("_table"))
-    checked = F.assert_true(once_per_table, f"A lookup on {', '.join(keys)} has several rows for one key")
-    return stacked.groupBy(*keys).agg(*columns, checked.alias("_error")).where(F.isnull("_error")).drop("_error")
+    tables = {keys: group[0] if len(group) == 1 else _combined(group, keys) for keys, group in tables_by_keys.items()}
+    joined = _join_each(rows, tables, "left")
+    return joined.fillna(defaults) if defaults else joined
 
 
 def distinct_keys(rows: DataFrame, keys: Sequence[str], drop_null: bool = True) -> DataFrame:
@@ -91,3 +77,26 @@ def with_keys_in(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> Data
 def without_keys_in(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in ``other``, with nulls equal to each other."""
     return lookup(rows, distinct_keys(other, keys, drop_null=False), keys, "left_anti")
+
+
+def _join_each(rows: DataFrame, tables: Mapping[tuple[str, ...], DataFrame], how: str) -> DataFrame:
+    large = {keys: table for keys, table in tables.items() if not fits_broadcast(table)}
+    if large:
+        sample = sample_keys(rows, sorted({key for keys in large for key in keys}))
+        rows = rows.withColumn(ORIGIN, F.spark_partition_id())
+        for keys, table in large.items():
+            rows = salted_join(rows, table, keys, sample, how)
+        rows = rows.drop(ORIGIN)
+    for keys, table in tables.items():
+        if keys not in large:
+            rows = join_on(rows, F.broadcast(table), keys, how)
+    return rows
+
+
+def _combined(tables: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """The full outer join of the tables, as an aggregate, whose size Spark estimates far better than a join's."""
+    stacked = union_all(table.withColumn("_table", F.lit(1 << index)) for index, table in enumerate(tables))
+    columns = (F.max(name).alias(name) for name in stacked.drop(*keys, "_table").columns)
+    once_per_table = F.count("*") == F.bit_count(F.bit_or("_table"))
+    checked = F.assert_true(once_per_table, f"A lookup on {', '.join(keys)} has several rows for one key")
+    return stacked.groupBy(*keys).agg(*columns, checked.alias("_error")).where(F.isnull("_error")).drop("_error")

@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnmart.operators.joins import lookup
+from txnmart.operators.skew import join_on
 from txnmart.scratch import materialize
 
 _SLICE = "_slice"
@@ -79,7 +79,7 @@ def _fold_slices(sliced: DataFrame, keys: Sequence[str], order: Sequence[str], f
         name: fold.combine(F.col(carried_name), fold.aggregate(fold.value).over(earlier_rows))
         for name, (carried_name, fold) in zip(folds, carried.items())
     }
-    return lookup(sliced, F.broadcast(carry), [*keys, _SLICE]).withColumns(results).drop(_SLICE, *carried)
+    return join_on(sliced, F.broadcast(carry), [*keys, _SLICE]).withColumns(results).drop(_SLICE, *carried)
 
 
 def ranked(rows: DataFrame, order: Sequence[Column | str], within: Sequence[str] = ()) -> DataFrame:

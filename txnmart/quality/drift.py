@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnmart.operators.joins import mark_exists
+from txnmart.operators.joins import all_present, distinct_keys
 from txnmart.operators.versions import current_versions
 
 ACCOUNT_ATTRIBUTES = ("customer_id", "account_type", "status")
@@ -19,10 +19,11 @@ def account_drift(dimension: DataFrame, master: DataFrame, pending: DataFrame) -
     current = current_versions(master, "account_id").select("account_id", attributes.alias("current"))
     finding = F.when(F.isnull("stored"), "missing").when(F.isnull("current"), "orphaned").otherwise("stale")
     differing = stored.join(current, "account_id", "full").where(~F.equal_null("stored", "current"))
-    return mark_exists(differing, pending, "account_id", "is_pending").select(
+    met = distinct_keys(pending, ["account_id"]).withColumn("pending", F.lit(True))
+    return differing.join(met, "account_id", "left").select(
         "account_id",
         finding.alias("finding"),
         F.col("stored.status").alias("stored_status"),
         F.col("current.status").alias("master_status"),
-        (F.col("is_pending") & F.isnotnull("current")).alias("next_load_repairs"),
+        all_present(["pending", "current"]).alias("next_load_repairs"),
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnmart.operators.joins import distinct_keys, lookup
+from txnmart.operators.joins import distinct_keys
 from txnmart.quality.bank_rules import ALLOWED_CURRENCIES, with_standard_currency
 from txnmart.schemas import TEXT
 
@@ -79,7 +79,8 @@ def orphans(transactions: DataFrame, master: DataFrame, column: str) -> DataFram
     loose = F.upper(F.trim(column)).alias("loose_id")
     suggestions = known.groupBy(loose).agg(F.min(column).alias("suggested_id"))
     used = transactions.where(F.isnotnull(column)).groupBy(column).agg(*occurrences())
-    return lookup(used.join(known, column, "left_anti").select("*", loose), suggestions, ["loose_id"]).select(
+    unknown = used.join(known, column, "left_anti").select("*", loose)
+    return unknown.join(suggestions, "loose_id", "left").select(
         F.lit(column).alias("column_name"),
         F.col(column).alias("orphan_id"),
         "row_cnt",

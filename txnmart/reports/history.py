@@ -49,7 +49,8 @@ def feed_health(log: DataFrame, state: DataFrame, as_of: datetime) -> DataFrame:
         F.try_divide(loaded * 100.0, extracted).alias("pass_rate_pct"),
     )
     ordered_figures = in_parallel(log.sparkSession, [lambda: _longest_streaks(log), lambda: _median_durations(log)])
-    return lookup(side_by_side([totals, *ordered_figures], _FEED), state, _FEED).select(
+    figures = side_by_side([totals, *ordered_figures], _FEED)
+    return figures.join(state, _FEED, "left").select(
         *_FEED,
         "run_cnt",
         "failed_cnt",
@@ -78,9 +79,9 @@ def _median_durations(log: DataFrame) -> DataFrame:
     finished = log.where((F.col("status") == SUCCESS) & F.isnotnull("end_time")).select(
         *_FEED, duration_micros(F.col("start_time"), F.col("end_time")).alias("micros"), "run_id"
     )
-    placed = fold_earlier(finished, _FEED, ["micros", "run_id"], faster=total_of(F.lit(1)))
+    counted = lookup(finished, finished.groupBy(*_FEED).count(), _FEED)
     return (
-        lookup(placed, finished.groupBy(*_FEED).count(), _FEED)
+        fold_earlier(counted, _FEED, ["micros", "run_id"], faster=total_of(F.lit(1)))
         .where(F.abs(F.col("faster") * 2 + 1 - F.col("count")) <= 1)
         .groupBy(*_FEED)
         .agg((F.avg("micros") / MICROS_PER_SECOND).alias("median_seconds"))

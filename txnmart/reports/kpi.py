@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from txnmart.functions.display import SHORT_TIME, format_amount, format_metric, format_timestamp
 from txnmart.functions.numbers import fail_rate_pct, is_failed, rounded_percent
 from txnmart.functions.times import day_bucket
-from txnmart.operators.joins import all_present, lookup
+from txnmart.operators.joins import all_present
 from txnmart.operators.ordered import ranked, top_rows
+from txnmart.operators.skew import join_on
 from txnmart.schemas import MONEY_TOTAL
 
 
@@ -48,9 +49,9 @@ def by_risk_and_channel(fact: DataFrame, customers: DataFrame, accounts: DataFra
     """Figures and distinct customers per risk level, account type, channel type and currency."""
     # Summed per combination of keys first, so that a hot account reaches the joins as a handful of rows.
     cells = fact.groupBy("customer_sk", "account_sk", "channel_sk", "currency_std").agg(*_sums())
-    cells = lookup(cells, channels.select("channel_sk", "channel_type"), ["channel_sk"])
-    cells = lookup(cells, accounts.select("account_sk", "account_type"), ["account_sk"])
-    cells = lookup(cells, customers.select("customer_sk", "risk_level"), ["customer_sk"])
+    cells = join_on(cells, channels.select("channel_sk", "channel_type"), ["channel_sk"])
+    cells = join_on(cells, accounts.select("account_sk", "account_type"), ["account_sk"])
+    cells = join_on(cells, customers.select("customer_sk", "risk_level"), ["customer_sk"])
     return cells.groupBy("risk_level", "account_type", "channel_type", "currency_std").agg(
         F.sum("txn_cnt").alias("txn_cnt"),
         F.count_distinct("customer_sk").alias("customer_cnt"),

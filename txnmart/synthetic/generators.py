@@ -30,8 +30,8 @@ from txnmart.sources.tables import Frames, Tables
 from txnmart.synthetic.faults import FAULT_RATES, NAME_NOISE_RATE, add_name_noise, apply_fault, transaction_faults
 
 # The values of the invented bank. A tuple is drawn from evenly; a mapping gives each value's share.
-FIRST_NAMES = ("Wei", "Yu", "Jia", "Hao", "Yun", "Ting", "Chen", "Lin", "Wang", "Hsu")
-LAST_NAMES = ("Chen", "Lin", "Wang", "Huang", "Chang", "Liu", "Wu", "Tsai", "Yang", "Chou")
+FIRST_NAMES = ("Ada", "Bo", "Chidi", "Dana", "Emil", "Farah", "Goro", "Hana", "Ivo", "Mei")
+LAST_NAMES = ("Abe", "Berg", "Costa", "Diaz", "Eze", "Falk", "Gill", "Ho", "Ito", "Kuo")
 RISK_LEVELS = {"low": 0.75, "medium": 0.20, "high": 0.05}
 ACCOUNT_TYPES = {"checking": 0.55, "savings": 0.45}
 ACCOUNT_STATUSES = {"active": 0.92, "frozen": 0.06, "closed": 0.02}

@@ -50,6 +50,8 @@ def test_lookups_on_one_key_stay_independent_when_combined(spark):
     names = Lookup(frame_of(spark, key=[2, 3], name=["b", "c"]), ("key",))
     found = lookup_all(frame_of(spark, key=[1, 2, 3, None]), [sizes, names])
     assert values(found) == [(1, 10, None), (2, 0, "b"), (3, 0, "c"), (None, 0, None)]
+    with pytest.raises(ValueError, match="size"):
+        lookup_all(found, [sizes])
 
 
 def test_multiplicity_takes_nulls_as_equal_but_not_as_empty(spark):

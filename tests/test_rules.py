@@ -6,14 +6,14 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import at, frame, query_exports, records, run_id, txn, values
+from tests.support import at, frame, frame_of, query_exports, records, run_id, txn, values
 from txnmart import ExportFolder
 from txnmart.defaults import AS_OF
 from txnmart.plans.staging import staging_rows
 from txnmart.quality.bank_rules import standard_rules
 from txnmart.quality.jobs import dq_sample_estimate
 from txnmart.quality.results import daily_spikes, quarantine_rows, rule_counts
-from txnmart.quality.rules import Check, Rule, clean_rows, evaluate_rules, one_of
+from txnmart.quality.rules import Check, Rule, clean_rows, evaluate_rules, exists_in, one_of
 from txnmart.quality.sql import DQ_RULE_FLAGS_SQL
 from txnmart.reports import kpi
 from txnmart.schemas import RAW_TRANSACTIONS
@@ -89,6 +89,21 @@ def test_own_rules_fail_on_null_and_their_order_picks_the_reason(spark):
     assert values(evaluate_rules(rows, [whole, settled]), "fail_reason") == ["Whole amount", None]
 
 
+def test_two_rules_on_one_column_keep_their_own_masters(spark):
+    rules = [
+        Rule("X1", "Known", exists_in("account_id", frame_of(spark, account_id=["A1", "A2"]))),
+        Rule("X2", "Verified", exists_in("account_id", frame_of(spark, account_id=["A2", "A3"]))),
+    ]
+    judged = evaluate_rules(frame_of(spark, account_id=["A1", "A2", "A3"]), rules)
+    assert values(judged, "account_id", "rule_id") == [("A1", "X2"), ("A2", None), ("A3", "X1")]
+
+
+@pytest.mark.parametrize("ids", [[], ["X1", "x1"], ["X.1"], ["AMOUNT"]])
+def test_rule_ids_must_make_distinct_columns(spark, ids):
+    with pytest.raises(ValueError):
+        evaluate_rules(frame_of(spark, amount=[1]), [Rule(rule_id, "Any", one_of("amount", [1])) for rule_id in ids])
+
+
 @pytest.mark.parametrize("exports", ["sample_exports", "awkward_exports", "empty_exports"])
 def test_a_sample_forecasts_the_failures_of_the_whole_feed(spark, request, exports):
     folder = request.getfixturevalue(exports)

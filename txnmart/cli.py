@@ -65,9 +65,7 @@ def land(spark: SparkSession, options: Options) -> None:
     arrival = {spec: exports.read(spec) for spec in RAW_TABLES if exports.has(spec)}
     if not arrival:
         raise SystemExit(f"{options.source} holds no raw table")
-    if options.reset:
-        warehouse.truncate_raw()
-    warehouse.land(arrival)
+    warehouse.land(arrival, options.reset)
 
 
 def generate(spark: SparkSession, options: Options) -> None:
@@ -77,9 +75,7 @@ def generate(spark: SparkSession, options: Options) -> None:
     sizes = Sizes(options.transactions, options.customers, options.accounts, options.merchants)
     rates = {fault: getattr(options, f"{fault}_rate") for fault in FAULT_RATES}
     delivery = generator.raw_layer(start, options.months, sizes, rates, options.name_noise_rate, options.first_number)
-    if options.reset:
-        warehouse.truncate_raw()
-    warehouse.land(delivery)
+    warehouse.land(delivery, options.reset)
     print(f"Landed delivery {generator.delivery_id}")
 
 

@@ -35,6 +35,11 @@ def side_by_side(frames: Iterable[DataFrame], keys: Iterable[str] = ()) -> DataF
     return stacked.groupBy(*keys).agg(*(F.max(name).alias(name) for name in stacked.columns if name not in keys))
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the size, without running anything. For stored rows it is the size of their files."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def first_row(rows: DataFrame) -> dict[str, Any] | None:
     """The first row, or None. Timestamps come back in UTC, whatever the time zone of this machine."""
     times = [column.name for column in rows.schema if isinstance(column.dataType, TimestampType)]

@@ -4,7 +4,7 @@ A table is broadcast if it is small enough. Otherwise both sides are shuffled, w
 takes a pass over the rows, so rows that are costly to compute should be stored first.
 """
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
@@ -43,8 +43,11 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return _join_each(rows, {tuple(keys): table}, how)
 
 
-def lookup_all(rows: DataFrame, lookups: Iterable[Lookup]) -> DataFrame:
+def lookup_all(rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
     """Apply several lookups. Those on the same keys are combined first, so ``rows`` is joined once per key."""
+    names = Counter([*rows.columns, *(name for each in lookups for name in each.adds)])
+    if clashes := [name for name, uses in names.items() if uses > 1]:
+        raise ValueError(f"Lookups would add {', '.join(clashes)} a second time")
     tables_by_keys, defaults = defaultdict(list), {}
     for each in lookups:
         tables_by_keys[each.keys].append(each.table)

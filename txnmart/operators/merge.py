@@ -34,7 +34,7 @@ def update_where(rows: DataFrame, *cases: tuple[Column, Mapping[str, object]]) -
     return rows.withColumns(updated)
 
 
-def assign_surrogate_keys(rows: DataFrame, surrogate: str, key: str, above: int) -> DataFrame:
+def assign_surrogate_keys(rows: DataFrame, surrogate: str, key: str, above: int | Column) -> DataFrame:
     """Give the rows whose ``surrogate`` is null distinct values greater than ``above``; other rows keep theirs.
 
     A key's hash picks one of many interleaved sequences, so no task sees all new rows and a retried task assigns the

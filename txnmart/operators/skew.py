@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txnmart.operators.frames import estimated_bytes
 from txnmart.scratch import materialize
 
 SAMPLE_SHARE = 0.001
@@ -25,8 +26,7 @@ ORIGIN = "_origin"
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark's estimate of the table's size is within the session's broadcast threshold."""
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def join_on(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

@@ -1,6 +1,6 @@
 """The four dimensions: one row per id, overwritten with the newest master version, under a key that never changes."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
 
@@ -9,13 +9,10 @@ from pyspark.sql import functions as F
 
 from txnmart import schemas
 from txnmart.functions.text import standardize_name
-from txnmart.operators.frames import first_row, side_by_side
 from txnmart.operators.joins import with_keys_in
 from txnmart.operators.merge import assign_surrogate_keys, upsert
 from txnmart.operators.versions import latest_per_key
 from txnmart.schemas import FACT, TableSpec
-from txnmart.session import in_parallel
-from txnmart.sources.tables import Tables
 from txnmart.sources.warehouse import Warehouse
 
 
@@ -49,38 +46,26 @@ def newest_in_batch(dimension: Dimension, master: DataFrame, batch: DataFrame) -
 
 
 def merge_dimension(
-    dimension: Dimension, stored: DataFrame, versions: DataFrame, highest_key: int, as_of: datetime
+    stored: DataFrame, dimension: Dimension, versions: DataFrame, fact: DataFrame, as_of: datetime
 ) -> DataFrame:
-    """The dimension after taking in one master version per id. New ids get keys above ``highest_key``.
+    """The dimension after taking in one master version per id.
 
-    Only the dimension's own columns are taken, so contact details and identity tokens never reach the mart.
+    Only the dimension's own columns are taken, so contact details and identity tokens never reach the mart. New keys
+    lie above those in the ``fact`` too: a new id must not inherit old facts whose dimension row has gone missing.
     """
+    surrogate = dimension.surrogate
     values = {name: derive() for name, derive in dimension.derived.items()} | {"updated_at": F.lit(as_of)}
     merged = upsert(stored, versions.withColumns(values), [dimension.key])
-    return assign_surrogate_keys(merged, dimension.surrogate, dimension.key, highest_key)
+    highest = stored.select(surrogate).union(fact.select(surrogate)).agg(F.max(surrogate)).scalar()
+    return assign_surrogate_keys(merged, surrogate, dimension.key, above=F.greatest(highest, F.lit(0)))
 
 
-def highest_keys(tables: Tables, dimensions: Sequence[Dimension]) -> dict[str, int]:
-    """The highest value in use of each surrogate key, or 0.
+def store_versions(warehouse: Warehouse, dimension: Dimension, versions: DataFrame, as_of: datetime) -> None:
+    """Merge one master version per id into the stored dimension."""
+    fact = warehouse.read(FACT)
+    warehouse.table(dimension.table).update(lambda stored: merge_dimension(stored, dimension, versions, fact, as_of))
 
-    The fact counts too: a new id must not inherit old facts whose dimension row has gone missing.
-    """
-    in_dimensions = [tables.read(each.table).select(each.surrogate) for each in dimensions]
-    in_fact = tables.read(FACT).select(*(each.surrogate for each in dimensions))
-    return {name: max(value or 0, 0) for name, value in first_row(side_by_side([*in_dimensions, in_fact])).items()}
-
-
-def load_dimensions(
-    warehouse: Warehouse, batch: DataFrame, as_of: datetime, dimensions: Sequence[Dimension] = DIMENSIONS
-) -> None:
-    """Bring the stored dimensions up to date for the ids in ``batch``."""
-    highest = highest_keys(warehouse, dimensions)
-
-    def loading(dimension: Dimension) -> Callable[[], None]:
-        def merge(stored: DataFrame) -> DataFrame:
-            versions = newest_in_batch(dimension, warehouse.read(dimension.master), batch)
-            return merge_dimension(dimension, stored, versions, highest[dimension.surrogate], as_of)
-
-        return lambda: warehouse.table(dimension.table).update(merge)
 
-    in_parallel(warehouse.spark, map(loading, dimensions))
+def load_dimension(warehouse: Warehouse, dimension: Dimension, batch: DataFrame, as_of: datetime) -> None:
+    """Bring the stored dimension up to date for the ids in ``batch``."""
+    store_versions(warehouse, dimension, newest_in_batch(dimension, warehouse.read(dimension.master), batch), as_of)

@@ -32,10 +32,7 @@ def exclude_quarantined(staging: DataFrame, quarantine: DataFrame) -> DataFrame:
 
 def with_business_ids(fact: DataFrame, tables: Tables) -> DataFrame:
     """Add the four ids that the surrogate keys stand for; null where a key is null or unknown."""
-    by_surrogate = (
-        Lookup(tables.read(each.table).select(each.surrogate, each.key), (each.surrogate,)) for each in DIMENSIONS
-    )
-    return lookup_all(fact, by_surrogate)
+    return lookup_all(fact, [Lookup(by_id.table, tuple(by_id.adds)) for by_id in surrogate_key_lookups(tables)])
 
 
 def preview_changes(fact: DataFrame, clean: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from txnmart.defaults import AS_OF, FEED, RUN_ID
 from txnmart.operators.frames import side_by_side
 from txnmart.plans import dimensions
-from txnmart.plans.dimensions import DIMENSIONS, Dimension, load_dimensions
+from txnmart.plans.dimensions import DIMENSIONS, Dimension, load_dimension
 from txnmart.plans.fact import MEASURES, fact_rows, preview_changes, surrogate_key_lookups, with_business_ids
 from txnmart.plans.load import FULL, INCREMENTAL, Loader
 from txnmart.plans.run_records import recover_log
@@ -141,5 +141,5 @@ def run_log_recovery(spark: SparkSession, location: str, as_of: datetime = AS_OF
 def _dimension_upsert(spark: SparkSession, location: str, dimension: Dimension, as_of: datetime) -> DataFrame:
     tables = open_tables(spark, location)
     warehouse = sandbox(tables, [dimension.table, dimension.master])
-    load_dimensions(warehouse, tables.read(RAW_TRANSACTIONS), as_of, [dimension])
+    load_dimension(warehouse, dimension, tables.read(RAW_TRANSACTIONS), as_of)
     return warehouse.read(dimension.table)

@@ -6,6 +6,7 @@ A rule states when a row passes. Every rule is judged on its own; the order only
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,8 @@ from txnmart.operators.duplicates import repeated_keys
 from txnmart.operators.joins import Lookup, all_present, known_keys, lookup_all
 from txnmart.operators.versions import current_versions
 
+_helper_numbers = count(1)
+
 
 @dataclass(frozen=True, eq=False)
 class Check:
@@ -29,6 +32,8 @@ class Check:
 
 @dataclass(frozen=True)
 class Rule:
+    """A named check. The id must be usable as a column name, and the name becomes the reason in the quarantine."""
+
     rule_id: str
     name: str
     check: Check
@@ -58,20 +63,20 @@ def not_after(column: str, limit: datetime) -> Check:
 
 def exists_in(column: str, master: DataFrame) -> Check:
     """The value occurs in the same column of ``master``, in any version."""
-    known = f"_{column}_known"
+    known = _helper_column("known")
     return Check(F.col(known), lambda _: known_keys(master, column, known))
 
 
 def current_version_has(column: str, master: DataFrame, attribute: str, expected: object) -> Check:
     """In the newest ``master`` version of the id in ``column``, ``attribute`` equals a value or a column."""
-    found = f"_{column}_{attribute}"
+    found = _helper_column(attribute)
     current = current_versions(master, column).select(column, F.col(attribute).alias(found))
     return Check(F.col(found) == expected, lambda _: Lookup(current, (column,)))
 
 
 def unique(*columns: str) -> Check:
     """No other row of the batch has these values. Every copy fails, and nulls are equal to each other."""
-    copies = f"_{'_'.join(columns)}_copies"
+    copies = _helper_column("copies")
     return Check(F.col(copies) == 1, lambda batch: repeated_keys(batch, columns, copies))
 
 
@@ -90,6 +95,9 @@ def evaluate_rules(batch: DataFrame, rules: Sequence[Rule], also: Sequence[Looku
 
     The lookups in ``also`` are added too; those on a key that a rule joins on anyway cost no further join.
     """
+    flags = {rule.flag for rule in rules if rule.flag.isidentifier()} - set(batch.columns)
+    if not rules or len(flags) != len(rules):
+        raise ValueError("Give at least one rule, each with an id that is a new, plain column name")
     needed = [rule.check.needs(batch) for rule in rules if rule.check.needs]
     extra = [name for each in also for name in each.adds]
     verdicts = [rule.check.passes.eqNullSafe(True).alias(rule.flag) for rule in rules]
@@ -113,3 +121,8 @@ def clean_rows(evaluated: DataFrame) -> DataFrame:
 
 def failed_rows(evaluated: DataFrame) -> DataFrame:
     return evaluated.where(F.isnotnull("rule_id"))
+
+
+def _helper_column(purpose: str) -> str:
+    """A name that no other check uses, even one on the same columns."""
+    return f"_{purpose}_{next(_helper_numbers)}"

@@ -7,7 +7,6 @@ changed or removed, so a DataFrame keeps showing the version that it was read fr
 """
 
 import json
-from bisect import bisect_left
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
 from urllib.parse import unquote
@@ -19,7 +18,7 @@ from pyspark.sql import functions as F
 from txnmart.files import FileSystem
 from txnmart.functions.times import audit_time
 from txnmart.operators.constraints import Constraint, NotNull, Unique, enforce_constraints
-from txnmart.operators.frames import conform_schema, no_rows
+from txnmart.operators.frames import conform_schema, estimated_bytes, no_rows
 from txnmart.schemas import TableSpec
 from txnmart.scratch import materialize, scratch_scope
 from txnmart.session import in_parallel
@@ -27,6 +26,9 @@ from txnmart.session import in_parallel
 # The live folders and files of a table, each with the run that wrote all its rows, where there is one such run.
 Parts = dict[str, str | None]
 
+# Up to this size, as for a run's rule results, a check is quicker without a shuffle.
+SMALL_WRITE_BYTES = 1024 * 1024
+
 _FILE = "_metadata.file_path"
 
 
@@ -62,7 +64,7 @@ class Table:
         self.path = self._files.qualified(path)
 
     def exists(self) -> bool:
-        return self._files.exists(self._version_file(1))
+        return self._current().number > 0
 
     def paths(self) -> list[str]:
         """The Parquet folders and files that make up the table now, for any other reader."""
@@ -163,8 +165,7 @@ class Table:
 
     def _audit(self, folder: str) -> int:
         rows = self._scan([folder])
-        # What a single task could write, a single task can check, and then no shuffle is planned.
-        rows = rows.coalesce(1) if len(rows.inputFiles()) == 1 else rows
+        rows = rows.coalesce(1) if estimated_bytes(rows) <= SMALL_WRITE_BYTES else rows
         return enforce_constraints(rows, declared_constraints(self.spec))
 
     def _write_checked(self, rows: DataFrame, run_id: str | None = None) -> tuple[Parts, int]:
@@ -204,31 +205,21 @@ class Table:
             result |= dict.fromkeys(sorted(untouched), parts[folder])
         return result | {self._write(keep(self._scan(sorted(touched)))): None}
 
-    def _version_file(self, number: int) -> str:
-        return f"{self.path}/versions/{number:010d}.json"
-
     def _current(self) -> Version:
-        def missing(number: int) -> bool:
-            return not self._files.exists(self._version_file(number))
-
-        # Versions are numbered without gaps, so the last is found by bisection instead of listing them all.
-        beyond = 1
-        while not missing(beyond):
-            beyond *= 2
-        number = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=missing) - 1
-        if number == 0:
+        newest = self._files.last_match(f"{self.path}/versions/*.json")
+        if newest is None:
             return Version()
-        stored = json.loads(self._files.read_text(self._version_file(number)))
+        stored = json.loads(self._files.read_text(newest))
         parts = {(path if ":" in path else f"{self.path}/{path}"): owner for path, owner in stored["parts"].items()}
-        return Version(number, parts, stored["token"])
+        return Version(stored["number"], parts, stored["token"])
 
     def _publish(self, base: Version, parts: Parts, token: str | None = None) -> None:
         if base.number and parts == base.parts:
             return
         relative = {path.removeprefix(f"{self.path}/"): owner for path, owner in parts.items()}
-        content = json.dumps({"parts": relative, "token": token or base.token}, indent=1)
+        version = Version(base.number + 1, relative, token or base.token)
         try:
-            self._files.create_text(self._version_file(base.number + 1), content)
+            self._files.create_text(f"{self.path}/versions/{version.number:010d}.json", json.dumps(vars(version)))
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{self.spec.name} was changed by another writer") from error
 

@@ -49,17 +49,19 @@ class Warehouse:
         missing = [table for table in map(self.table, ALL_TABLES) if not table.exists()]
         in_parallel(self.spark, [partial(create, table) for table in missing])
 
-    def land(self, arrival: Mapping[TableSpec, DataFrame]) -> None:
-        """Append rows to the raw tables as they came. If one lacks its arrival time or delivery id, none is landed."""
-        arrived = arrival.items()
-        in_parallel(
-            self.spark,
-            [
-                partial(enforce_constraints, conform_schema(rows, spec.schema), declared_constraints(spec))
-                for spec, rows in arrived
-            ],
-        )
-        in_parallel(self.spark, [partial(self.table(spec).append, rows) for spec, rows in arrived])
+    def land(self, arrival: Mapping[TableSpec, DataFrame], reset: bool = False) -> None:
+        """Append rows to the raw tables as they came; with ``reset``, to an emptied raw layer.
+
+        If any row lacks its arrival time or delivery id, no table is changed.
+        """
+
+        def check(spec: TableSpec) -> None:
+            enforce_constraints(conform_schema(arrival[spec], spec.schema), declared_constraints(spec))
+
+        in_parallel(self.spark, [partial(check, spec) for spec in arrival])
+        if reset:
+            self.truncate_raw()
+        in_parallel(self.spark, [partial(self.table(spec).append, rows) for spec, rows in arrival.items()])
 
     def truncate_raw(self) -> None:
         """Empty the raw layer. The mart, the run log and the watermarks stay."""

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from txnmart.functions.times import audit_time
 from txnmart.operators.versions import current_versions
-from txnmart.plans.dimensions import Dimension, highest_keys, merge_dimension
+from txnmart.plans.dimensions import Dimension, store_versions
 from txnmart.schemas import TEXT, TIME, TableSpec, columns
 from txnmart.scratch import materialize
 from txnmart.sources.warehouse import Warehouse
@@ -34,12 +34,11 @@ def follow_master(
     The winning version of each id is held in the stream's state, not in the mart, because settling a tie takes columns
     such as phone and email that the mart must not have.
     """
-    table, version_times = warehouse.table(dimension.table), warehouse.table(versions_table(dimension))
+    version_times = warehouse.table(versions_table(dimension))
 
     def merge(updated: DataFrame, _: str) -> None:
-        highest = highest_keys(warehouse, [dimension])[dimension.surrogate]
         winners = materialize(updated)
-        table.update(lambda stored: merge_dimension(dimension, stored, winners, highest, audit_time(as_of)))
+        store_versions(warehouse, dimension, winners, audit_time(as_of))
         version_times.merge(winners.select(dimension.key, F.col("ingestion_time").alias("version_time")))
 
     return start_batches(current_versions(versions, dimension.key), merge, checkpoint, interval)

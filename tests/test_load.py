@@ -58,6 +58,13 @@ def test_extraction_bounds(spark):
     assert values(extract_again(raw, None, None), "txn_id") == ["T4"]
 
 
+def test_a_placeholder_watermark_in_year_one_is_taken_exactly(spark, warehouse):
+    state = run_records.advance_watermark(warehouse.read(ETL_STATE), "feed", at("0001-01-01"), AS_OF)
+    watermark = run_records.get_watermark(state, "feed")
+    raw = frame(spark, RAW_TRANSACTIONS, [txn(day, txn_time=at(f"0001-01-0{day}")) for day in (1, 2)])
+    assert values(extract_after(raw, watermark), "txn_id") == ["T2"]
+
+
 def test_an_empty_run_writes_only_its_log_row(warehouse, loader):
     before = {spec: warehouse.paths(spec) for spec in ALL_TABLES if spec != RUN_LOG}
     run = loader.run()

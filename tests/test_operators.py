@@ -149,6 +149,7 @@ def test_new_surrogate_keys_are_distinct_high_and_independent_of_partitioning(sp
     keys = dict(values(assign_surrogate_keys(rows, "sk", "id", above=2**62)))
     assert all(sk == key if key % 3 == 0 else sk > 2**62 for key, sk in keys.items())
     assert len(set(keys.values())) == 20_000
+    assert max(keys.values()) < 2**62 + 20_000
     assert keys == dict(values(assign_surrogate_keys(rows.repartition(3), "sk", "id", above=2**62)))
 
 

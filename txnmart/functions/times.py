@@ -1,10 +1,11 @@
 """Instants, days and durations. Days follow the session's time zone, which the library pins to UTC."""
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 MICROS_PER_SECOND = 1_000_000
 
 
@@ -14,8 +15,9 @@ def audit_time(as_of: datetime | None = None) -> datetime:
 
 
 def instant(value: datetime | None) -> Column:
-    """A timestamp literal that keeps its type when the value is missing."""
-    return F.lit(value).cast("timestamp")
+    """A timestamp literal that is exact even for a placeholder such as 0001-01-01, which ``lit`` moves by two days."""
+    micros = None if value is None else (value.astimezone(UTC) - EPOCH) // timedelta(microseconds=1)
+    return F.timestamp_micros(F.lit(micros).cast("long"))
 
 
 def day_bucket(time: Column) -> Column:

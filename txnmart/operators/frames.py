@@ -1,7 +1,7 @@
 """Small helpers for building, combining and reading frames."""
 
 from collections.abc import Iterable, Mapping
-from datetime import UTC, datetime, timedelta
+from datetime import timedelta
 from functools import reduce
 from typing import Any
 
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampType
 
-_EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+from txnmart.functions.times import EPOCH
 
 
 def one_row(spark: SparkSession, /, **values: object) -> DataFrame:
@@ -46,7 +46,7 @@ def first_row(rows: DataFrame) -> dict[str, Any] | None:
     row = rows.withColumns({name: F.unix_micros(name) for name in times}).first()
     if row is None:
         return None
-    return row.asDict() | {name: _EPOCH + timedelta(microseconds=row[name]) for name in times if row[name] is not None}
+    return row.asDict() | {name: EPOCH + timedelta(microseconds=row[name]) for name in times if row[name] is not None}
 
 
 def conform_schema(

@@ -5,8 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# New surrogate keys are handed out in this many independent, interleaved sequences.
-KEY_SEQUENCES = 4096
+SEQUENCES_PER_PARTITION = 4
 
 
 def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], preserve: Sequence[str] = ()) -> DataFrame:
@@ -37,10 +36,11 @@ def update_where(rows: DataFrame, *cases: tuple[Column, Mapping[str, object]]) -
 def assign_surrogate_keys(rows: DataFrame, surrogate: str, key: str, above: int | Column) -> DataFrame:
     """Give the rows whose ``surrogate`` is null distinct values greater than ``above``; other rows keep theirs.
 
-    A key's hash picks one of many interleaved sequences, so no task sees all new rows and a retried task assigns the
+    A key's hash picks one of several interleaved sequences, so no task sees all new rows and a retried task assigns the
     same values again. The values have gaps.
     """
-    sequence = F.pmod(F.xxhash64(key), F.lit(KEY_SEQUENCES))
+    sequences = SEQUENCES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sequence = F.pmod(F.xxhash64(key), F.lit(sequences))
     position = F.row_number().over(Window.partitionBy(sequence).orderBy(F.asc_nulls_first(surrogate), key))
-    fresh = (position.cast("long") - 1) * KEY_SEQUENCES + sequence + (above + 1)
+    fresh = (position.cast("long") - 1) * sequences + sequence + (above + 1)
     return rows.withColumn(surrogate, F.coalesce(surrogate, fresh))

@@ -18,7 +18,7 @@ def extract_after(raw: DataFrame, watermark: datetime | None, cursor: str = EVEN
 
     On event time this skips late rows and rows without a time for good; on arrival time it skips nothing.
     """
-    return raw if watermark is None else raw.where(F.col(cursor) > watermark)
+    return raw if watermark is None else raw.where(F.col(cursor) > instant(watermark))
 
 
 def extract_again(raw: DataFrame, start: datetime | None, end: datetime | None, cursor: str = EVENT_TIME) -> DataFrame:

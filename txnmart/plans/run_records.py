@@ -1,6 +1,6 @@
 """The run log and the feeds' watermarks, as pure functions from the stored rows to the new."""
 
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -69,7 +69,14 @@ def log_run_start(log: DataFrame, run: Run) -> DataFrame:
 
 
 def log_run_success(log: DataFrame, run: Run, end_time: datetime) -> DataFrame:
-    return update_where(log, (F.col("run_id") == run.run_id, asdict(run) | {"status": SUCCESS, "end_time": end_time}))
+    outcome = {
+        "status": SUCCESS,
+        "end_time": end_time,
+        "watermark_start": instant(run.watermark_start),
+        "watermark_end": instant(run.watermark_end),
+        **{name: getattr(run, name) for name in RUN_COUNTERS},
+    }
+    return update_where(log, (F.col("run_id") == run.run_id, outcome))
 
 
 def log_run_failure(log: DataFrame, run: Run, error: str, end_time: datetime) -> DataFrame:

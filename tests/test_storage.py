@@ -80,6 +80,17 @@ def test_merge_rewrites_only_the_files_with_replaced_rows(spark, keyed):
     expected = dict.fromkeys(range(40), "old") | {3: None, 4: "newer", 15: "newer", 50: "newer"}
     assert values(keyed.read(), "key", "value") == list(expected.items())
     assert values(before, "value") == ["old"] * 40
+    assert keyed.merge(before.limit(0)) == 0 and keyed.read().count() == 41
+
+
+def test_a_filtered_read_opens_only_the_files_with_matching_rows(spark, heap):
+    def recent(rows):
+        return rows.where(F.col("key") > 36)
+
+    assert heap.read_filtered(recent).isEmpty()
+    heap.append(spark.range(40, numPartitions=4).toDF("key"))
+    assert values(heap.read_filtered(recent), "key") == [37, 38, 39]
+    assert len(heap.read_filtered(recent).inputFiles()) == 1
 
 
 def test_unused_files_can_be_deleted_after_compaction(spark, heap):

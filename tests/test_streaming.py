@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests import awkward_bank
-from tests.support import arrow_table, assert_same_rows, query_exports, txn, values
+from tests.support import arrow_table, assert_same_rows, at, query_exports, txn, values
 from txnmart import ExportFolder, Loader, sandbox
 from txnmart.defaults import AS_OF
 from txnmart.plans.dimensions import CUSTOMER
@@ -65,6 +65,20 @@ def test_double_posts_are_found_across_batches(bank, awkward_exports, feed_in_pi
     assert_same_rows(alerts.toArrow(), query_exports(awkward_exports, sql.STREAM_DUPLICATE_SUSPECTS_SQL))
 
 
+def test_a_horizon_bounds_the_state_and_a_future_date_does_not_empty_it(spark, warehouse, tmp_path):
+    old, future = txn(2, txn_time=at("2025-01-01")), txn(3, txn_time=at("2099-01-01"))
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    for piece, rows in enumerate([[txn(1), old, future], [txn(1), old]]):
+        pq.write_table(arrow_table(RAW_TRANSACTIONS, rows), inbox / f"{piece}.parquet")
+        raw = read_stream(spark, RAW_TRANSACTIONS, str(inbox))
+        query = transactions.alert_on_double_posts(raw, warehouse, str(tmp_path / "checkpoint"), horizon_days=30)
+        query.awaitTermination()
+    alerts = warehouse.read(transactions.DOUBLE_POST_ALERTS)
+    assert values(alerts, "txn_time", "row_cnt") == [(txn(1)["txn_time"], 2)]
+    assert query.lastProgress.stateOperators[0].numRowsTotal == 1
+
+
 def test_versions_out_of_order_settle_on_the_newest_under_stable_keys(bank, awkward_exports, feed_in_pieces):
     keys_ever_given = set()
     feed_in_pieces(

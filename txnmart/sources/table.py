@@ -25,6 +25,7 @@ from txnmart.session import in_parallel
 
 # The live folders and files of a table, each with the run that wrote all its rows, where there is one such run.
 Parts = dict[str, str | None]
+Transform = Callable[[DataFrame], DataFrame]
 
 # Up to this size, as for a run's rule results, a check is quicker without a shuffle.
 SMALL_WRITE_BYTES = 1024 * 1024
@@ -78,6 +79,15 @@ class Table:
         candidates = (path for path, owner in self._current().parts.items() if owner in (run_id, None))
         return self._scan(candidates).where(F.col("run_id") == run_id)
 
+    def read_filtered(self, keep: Transform) -> DataFrame:
+        """The rows that the filter ``keep`` passes, from only the files that hold any.
+
+        Those files are found at once, so that a small part of a large table is cheap to read many times.
+        """
+        paths = self.paths()
+        files = _file_paths(keep(self._scan(paths)).select(_FILE)) if paths else set()
+        return keep(self._scan(sorted(files)))
+
     def adopt(self, paths: Iterable[str]) -> None:
         """Add existing Parquet data where it lies, without copying or checking it. It is only ever read."""
         base = self._current()
@@ -94,7 +104,7 @@ class Table:
         self._publish(base, base.parts | added, token)
         return count
 
-    def update(self, change: Callable[[DataFrame], DataFrame], token: str | None = None) -> None:
+    def update(self, change: Transform, token: str | None = None) -> None:
         """Rewrite the whole table as ``change`` of its present rows."""
         base = self._current()
         if token and token == base.token:
@@ -111,7 +121,7 @@ class Table:
     def merge(self, rows: DataFrame, run_id: str | None = None) -> int:
         """Insert ``rows`` or replace the stored rows with their keys, and return their number.
 
-        Only the files that hold a replaced row are rewritten; of all others, just the key columns are read. Give
+        Only the files that hold a replaced row are rewritten; of all others, at most the key columns are read. Give
         ``run_id`` if all the rows carry it.
         """
         if len(self.spec.unique) != 1:
@@ -178,10 +188,12 @@ class Table:
         """``parts`` less the rows whose keys occur in ``folder``."""
         if not parts:
             return parts
-        key = list(self.spec.key)
-        located = self._scan(parts).select(*key, _FILE)
+        key, incoming = list(self.spec.key), self._scan([folder])
+        # Where keys grow with time, file statistics let this skip all but the recent files.
+        in_range = F.col(key[0]).between(*incoming.agg(F.min(key[0]), F.max(key[0])).first())
+        located = self._scan(parts).where(in_range).select(*key, _FILE)
         # Far fewer rows are replaced than arrive, so with their keys stored the rewrite seldom needs a shuffle.
-        replaced = materialize(located.join(self._scan([folder]), key, "left_semi"))
+        replaced = materialize(located.join(incoming, key, "left_semi"))
         return self._rewrite(parts, replaced.drop(*key), lambda stored: stored.join(replaced, key, "left_anti"))
 
     def _without_run(self, parts: Parts, run_id: str) -> Parts:
@@ -193,9 +205,9 @@ class Table:
         of_run = F.col("run_id").eqNullSafe(run_id)
         return self._rewrite(others, self._scan(mixed).where(of_run).select(_FILE), lambda rows: rows.where(~of_run))
 
-    def _rewrite(self, parts: Parts, files: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> Parts:
+    def _rewrite(self, parts: Parts, files: DataFrame, keep: Transform) -> Parts:
         """``parts`` with the named ``files`` replaced by a new folder of the rows to ``keep`` from them."""
-        touched = {_as_path(uri) for (uri,) in files.distinct().collect()}
+        touched = _file_paths(files)
         if not touched:
             return parts
         affected = {_part_holding(file, parts) for file in touched}
@@ -224,6 +236,11 @@ class Table:
             raise ConcurrentWriteError(f"{self.spec.name} was changed by another writer") from error
 
 
+def _file_paths(uris: DataFrame) -> set[str]:
+    """The distinct files in a column: no more than Spark lists anyway to plan a scan of the table."""
+    return {_as_path(uri) for (uri,) in uris.distinct().collect()}
+
+
 def _as_path(uri: str) -> str:
     """A file URI from Spark, spelled as Hadoop spells paths."""
     return unquote(uri).replace(":///", ":/", 1)

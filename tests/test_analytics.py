@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 from tests.support import at, frame, query_exports, records, values
 from txnmart import ExportFolder
 from txnmart.analytics import anomalies, failure_risk, jobs, limits, segments, sketches
+from txnmart.operators.joins import lookup_all
+from txnmart.plans.fact import with_business_ids
 from txnmart.quality import sql as quality_sql
-from txnmart.schemas import FACT
+from txnmart.schemas import DIM_ACCOUNT, FACT
 
 
 @pytest.fixture(params=["sample_exports", "awkward_exports", "empty_exports"])
@@ -188,12 +190,14 @@ def test_every_clean_transaction_gets_a_finite_score(spark, exports):
 
 
 def test_hundredfold_amounts_stand_out_in_held_out_transactions(spark, sample_exports):
-    fact = ExportFolder(spark, sample_exports).read(FACT).where(F.col("amount") > 0)
+    tables = ExportFolder(spark, sample_exports)
+    fact = tables.read(FACT).where(F.col("amount") > 0)
     is_later = F.col("txn_time") >= jobs.TRAIN_BEFORE
     # One amount in twenty is made up to be a hundred times too large.
-    held_out = fact.where(is_later).withColumn("planted", F.xxhash64("txn_id") % 20 == 0)
+    held_out = with_business_ids(fact.where(is_later), tables).withColumn("planted", F.xxhash64("txn_id") % 20 == 0)
     held_out = held_out.withColumn("amount", F.col("amount") * F.when(F.col("planted"), 100).otherwise(1))
-    scored = anomalies.score_transactions(held_out, fact.where(~is_later)).toArrow().to_pandas()
+    baseline = anomalies.learn_baseline(fact.where(~is_later), tables.read(DIM_ACCOUNT))
+    scored = anomalies.score(lookup_all(held_out, baseline)).toArrow().to_pandas()
 
     assert area_under_curve(scored.anomaly_score, scored.planted) > 0.98
     assert scored.is_anomaly[scored.planted].mean() > 0.7
@@ -214,6 +218,9 @@ def test_what_is_abnormal_depends_on_the_account(spark):
         for _ in range(200)
     ]
     incoming = [payment(1, 50_000), payment(2, 50_000, hour=3), payment(3, 1500, hour=3), payment(None, 1500)]
-    scored = anomalies.score_transactions(frame(spark, FACT, incoming), frame(spark, FACT, history), alert_score=5)
+    accounts = spark.range(20).select(F.col("id").alias("account_sk"), F.hex("id").alias("account_id"))
+    baseline = anomalies.learn_baseline(frame(spark, FACT, history), accounts)
+    named = frame(spark, FACT, incoming).join(accounts, "account_sk", "left")
+    scored = anomalies.score(lookup_all(named, baseline), alert_score=5)
     expected = [(1, 200, "amount"), (2, 200, None), (3, 200, "time_of_day"), (None, 0, None)]
     assert values(scored, "account_sk", "history_cnt", "reason") == expected

@@ -6,11 +6,13 @@ estimate starts from that of the wider population and moves away from it as hist
 rare types are scored too.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnmart.operators.frames import first_row
-from txnmart.operators.joins import Lookup, lookup, lookup_all
+from txnmart.operators.joins import Lookup, lookup_all
 from txnmart.quality.bank_rules import CARD_SOURCE
 from txnmart.scratch import materialize
 
@@ -24,70 +26,75 @@ MIN_VARIANCE = 0.01
 # A transaction is flagged when it is more than e ** 7, about a thousand, times less likely than the most usual one.
 ALERT_SCORE = 7.0
 
-_KIND = ("txn_type", "currency_std")
+SCORE_COLUMNS = ("expected_amount", "amount_z", "anomaly_score", "is_anomaly", "reason")
 
+_KIND = ("txn_type", "currency_std")
 
-def score_transactions(incoming: DataFrame, fact: DataFrame, alert_score: float = ALERT_SCORE) -> DataFrame:
-    """Score clean transactions that have an ``account_sk`` against the history in ``fact``.
 
-    Adds ``history_cnt``, the account's past transactions; ``expected_amount``; ``amount_z``, the amount's distance from
-    that in standard deviations; ``anomaly_score``, the log of how much less likely the transaction is than the
-    account's most usual one; ``is_anomaly``; and, where that is true, the ``reason`` that adds most to the score.
-    """
-    size, habits = F.log("amount"), _habits()
-    history = fact.where(F.col("amount") > 0)
+def learn_baseline(fact: DataFrame, accounts: DataFrame) -> list[Lookup]:
+    """What is usual for each kind of transaction and each ``account_id``, as lookups to apply before ``score``."""
+    history = fact.where(F.col("amount") > 0).withColumn("size", F.log("amount"))
     population = first_row(
         history.agg(
-            F.zeroifnull(F.avg(size)).alias("level"),
-            F.greatest(F.coalesce(F.var_samp(size), F.lit(1.0)), F.lit(MIN_VARIANCE)).alias("variance"),
-            F.count("*").alias("rows"),
-            *(_shrunk(F.count_if(shown), F.count("*"), 0.5, 2).alias(name) for name, shown in habits.items()),
+            F.avg("size").alias("level"),
+            F.coalesce(F.var_samp("size"), F.lit(1.0)).alias("variance"),
+            *(_shrunk(F.count_if(shown), F.count("*"), 0.5, 2).alias(name) for name, shown in _habits().items()),
         )
     )
+    kinds = _kind_baseline(history, population)
+    return [kinds, _account_baseline(lookup_all(history, [kinds]), accounts, population)]
 
-    kinds = materialize(
-        history.groupBy(*_KIND).agg(
-            _shrunk(F.sum(size), F.count("*"), population["level"], LEVEL_PRIOR).alias("kind_level"),
-            _shrunk(_squares(size), F.count("*") - 1, population["variance"], SPREAD_PRIOR).alias("kind_variance"),
-        )
-    )
-    kind_level = F.coalesce("kind_level", F.lit(population["level"]))
-    kind_variance = F.greatest(F.coalesce("kind_variance", F.lit(population["variance"])), F.lit(MIN_VARIANCE))
-
-    residual = size - kind_level
-    accounts = materialize(
-        lookup(history.where(F.isnotnull("account_sk")), kinds, _KIND)
-        .groupBy("account_sk")
-        .agg(
-            F.count("*").alias("history_cnt"),
-            _shrunk(F.sum(residual), F.count("*"), 0.0, LEVEL_PRIOR).alias("offset"),
-            _shrunk(_squares(residual / F.sqrt(kind_variance)), F.count("*") - 1, 1.0, SPREAD_PRIOR).alias("spread"),
-            *(F.count_if(shown).alias(name) for name, shown in habits.items()),
-        )
-    )
 
-    seen = F.zeroifnull("history_cnt")
-    expected = kind_level + F.zeroifnull("offset") if population["rows"] else size
-    variance = F.greatest(kind_variance * F.coalesce("spread", F.lit(1.0)), F.lit(MIN_VARIANCE))
-    z = (size - expected) / F.sqrt(variance)
-    surprises = {"amount": z * z / 2}
-    for name, shown in habits.items():
-        share = _shrunk(F.zeroifnull(name), seen, population[name], HABIT_PRIOR)
+def score(transactions: DataFrame, alert_score: float = ALERT_SCORE) -> DataFrame:
+    """Add ``SCORE_COLUMNS`` to valid transactions that have looked up their baseline.
+
+    ``amount_z`` is the amount's distance from ``expected_amount`` in standard deviations. ``anomaly_score`` is the log
+    of how much less likely the transaction is than its account's most usual one. Where ``is_anomaly`` is true,
+    ``reason`` names what adds most to the score.
+    """
+    size = F.log("amount")
+    expected = F.coalesce(F.col("kind_level") + F.col("account_offset"), size)
+    z = (size - expected) / F.sqrt(_floored(F.col("kind_variance") * F.col("account_spread")))
+    surprises = {"amount": F.col("amount_z") * F.col("amount_z") / 2}
+    for name, shown in _habits().items():
+        share = F.col(f"{name}_share")
         surprises[name] = F.log(F.greatest(share, 1 - share) / F.when(shown, share).otherwise(1 - share))
 
-    profiled = lookup_all(incoming, [Lookup(kinds, _KIND), Lookup(accounts, ("account_sk",))]).select(
-        *incoming.columns,
-        seen.alias("history_cnt"),
-        F.exp(expected).alias("expected_amount"),
-        z.alias("amount_z"),
-        F.struct(*(surprise.alias(name) for name, surprise in surprises.items())).alias("surprise"),
+    largest = F.greatest(*(F.struct(part.alias("part"), F.lit(name).alias("name")) for name, part in surprises.items()))
+    flagged = F.col("anomaly_score") > alert_score
+    return (
+        transactions.withColumns({"expected_amount": F.exp(expected), "amount_z": z})
+        .withColumn("anomaly_score", sum(surprises.values()))
+        .withColumns({"is_anomaly": flagged, "reason": F.when(flagged, largest["name"])})
+    )
+
+
+def _kind_baseline(history: DataFrame, population: Mapping[str, float | None]) -> Lookup:
+    size, rows, level, variance = F.col("size"), F.count("*"), population["level"], population["variance"]
+    kinds = history.groupBy(*_KIND).agg(
+        _shrunk(F.sum(size), rows, level or 0.0, LEVEL_PRIOR).alias("kind_level"),
+        _shrunk(_squares(size), rows - 1, variance, SPREAD_PRIOR).alias("kind_variance"),
+    )
+    # Without any history the level stays null, and then no amount is surprising.
+    unseen = {"kind_variance": variance} | ({} if level is None else {"kind_level": level})
+    return Lookup(materialize(kinds), _KIND, otherwise=unseen)
+
+
+def _account_baseline(history: DataFrame, accounts: DataFrame, population: Mapping[str, float | None]) -> Lookup:
+    rows, habits = F.count("*"), _habits()
+    residual = F.col("size") - F.col("kind_level")
+    scaled = residual / F.sqrt(_floored(F.col("kind_variance")))
+    shares = {name: _shrunk(F.count_if(shown), rows, population[name], HABIT_PRIOR) for name, shown in habits.items()}
+    profiles = history.groupBy("account_sk").agg(
+        rows.alias("history_cnt"),
+        _shrunk(F.sum(residual), rows, 0.0, LEVEL_PRIOR).alias("account_offset"),
+        _shrunk(_squares(scaled), rows - 1, 1.0, SPREAD_PRIOR).alias("account_spread"),
+        *(share.alias(f"{name}_share") for name, share in shares.items()),
     )
-    parts = {name: F.col("surprise")[name] for name in surprises}
-    total = sum(parts.values())
-    largest = F.greatest(*(F.struct(part.alias("size"), F.lit(name).alias("name")) for name, part in parts.items()))
-    flagged = total > alert_score
-    verdict = {"anomaly_score": total, "is_anomaly": flagged, "reason": F.when(flagged, largest["name"])}
-    return profiled.withColumns(verdict).drop("surprise")
+    by_id = profiles.join(accounts.select("account_sk", "account_id"), "account_sk").drop("account_sk")
+    newcomer = {"history_cnt": 0, "account_offset": 0.0, "account_spread": 1.0}
+    usual_habits = {f"{name}_share": population[name] for name in habits}
+    return Lookup(materialize(by_id), ("account_id",), otherwise=newcomer | usual_habits)
 
 
 def _habits() -> dict[str, Column]:
@@ -103,5 +110,9 @@ def _squares(value: Column) -> Column:
     return F.var_pop(value) * F.count("*")
 
 
+def _floored(variance: Column) -> Column:
+    return F.greatest(variance, F.lit(MIN_VARIANCE))
+
+
 def _shrunk(total: Column, observations: Column, prior: float, prior_weight: int) -> Column:
     return (total + prior * prior_weight) / (observations + prior_weight)

@@ -9,10 +9,8 @@ from pyspark.sql import functions as F
 from txnmart.analytics import anomalies, failure_risk, limits, linkage, segments, sketches
 from txnmart.defaults import AS_OF, SEED
 from txnmart.functions.numbers import is_failed
-from txnmart.plans.dimensions import ACCOUNT
-from txnmart.plans.fact import surrogate_key_lookups
 from txnmart.quality.bank_rules import clean_feed
-from txnmart.schemas import FACT, PAYMENT_KEY, RAW_CUSTOMERS, RAW_TRANSACTIONS, TXN_KEY
+from txnmart.schemas import DIM_ACCOUNT, FACT, PAYMENT_KEY, RAW_CUSTOMERS, RAW_TRANSACTIONS, TXN_KEY
 from txnmart.scratch import scratch_folder
 from txnmart.sources.warehouse import open_tables
 
@@ -71,6 +69,6 @@ def account_segments(spark: SparkSession, location: str, count: int = 5, seed: i
 def transaction_anomaly_scores(spark: SparkSession, location: str, as_of: datetime = AS_OF) -> DataFrame:
     """Every clean raw transaction, scored by how unlike its account's history in the mart it is."""
     tables = open_tables(spark, location)
-    clean = clean_feed(tables, as_of, also=surrogate_key_lookups(tables, [ACCOUNT]))
-    incoming = clean.select(*TXN_KEY, *PAYMENT_KEY, "currency_std", "txn_type", "account_sk")
-    return anomalies.score_transactions(incoming, tables.read(FACT)).drop("account_sk")
+    baseline = anomalies.learn_baseline(tables.read(FACT), tables.read(DIM_ACCOUNT))
+    scored = anomalies.score(clean_feed(tables, as_of, also=baseline))
+    return scored.select(*TXN_KEY, *PAYMENT_KEY, "currency_std", "txn_type", "history_cnt", *anomalies.SCORE_COLUMNS)

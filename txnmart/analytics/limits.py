@@ -35,7 +35,7 @@ def amount_limits(fact: DataFrame, by: Sequence[str], deviations: float = 3.0, m
         F.min(x).alias("low"),
         F.max(x).alias("high"),
         (F.max(mean) + shift).alias("mean"),
-        F.sqrt(F.greatest(variance, F.lit(0.0))).alias("deviation"),
+        F.sqrt(F.when((F.min(x) < F.max(x)) & (variance > 0), variance).otherwise(0)).alias("deviation"),
     ]
 
     def summarize(remaining: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Connected components by randomised contraction.
+"""Connected components by randomized contraction.
 
 The method is that of Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020). Every node
 moves to the member of its neighbourhood that comes first in a random order. That removes a fixed share of the nodes

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.support import MASTERS, at, frame, frame_of, records, txn, values
 from txnmart import ExportFolder, Warehouse, open_tables, sandbox, schemas
-from txnmart.operators.constraints import ConstraintViolation
+from txnmart.operators.constraints import ConstraintViolation, ForeignKey, write_if_valid
 from txnmart.schemas import LONG, RAW_ACCOUNTS, RAW_TRANSACTIONS, TEXT, TIME, TableSpec, columns
 from txnmart.scratch import checkpoint_root, materialize, scratch_scope
 from txnmart.session import in_parallel
@@ -62,6 +62,20 @@ def test_a_write_that_breaks_a_constraint_changes_nothing(spark, keyed, write, k
     assert values(keyed.read(), "key", "value") == [(1, "old")]
 
 
+def test_a_guarded_write_also_respects_foreign_keys(spark, keyed):
+    known = [ForeignKey("known", "key", frame_of(spark, key=[1, 2]))]
+    assert values(write_if_valid(frame_of(spark, key=[1]), known, keyed.overwrite)) == [("known", 1, 0, True)]
+    assert values(write_if_valid(frame_of(spark, key=[2, 3]), known, keyed.overwrite)) == [("known", 2, 1, False)]
+    assert values(keyed.read(), "key") == [1]
+
+
+def test_a_truncated_table_keeps_its_schema_for_any_reader(spark, heap):
+    heap.append(frame_of(spark, key=[1]))
+    heap.truncate()
+    plain = spark.read.parquet(*heap.paths())
+    assert plain.isEmpty() and plain.schema == LAYOUT.toNullable()
+
+
 def test_a_write_that_stops_halfway_changes_nothing(spark, keyed):
     keyed.overwrite(frame_of(spark, key=[1], value=["old"]))
     failing = F.when(F.col("id") < 99, "new").otherwise(F.raise_error("lost"))

@@ -1,9 +1,18 @@
-"""The few file operations that Spark's readers and writers lack, on any Hadoop-compatible file system."""
+"""How Parquet is written, and the few file operations that Spark lacks, on any Hadoop-compatible file system."""
 
 from contextlib import closing
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+# Parquet closes a row group by size, which for these narrow rows means millions of them. Smaller groups let a later
+# read split a file between tasks, however unevenly it was written, and skip more of it by its statistics.
+ROWS_PER_GROUP = 128 * 1024
+
+
+def write_parquet(rows: DataFrame, folder: str) -> None:
+    """Add the rows to ``folder`` as new files."""
+    rows.write.option("parquet.block.row.count.limit", ROWS_PER_GROUP).parquet(folder, mode="append")
 
 
 class FileSystem:

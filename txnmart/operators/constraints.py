@@ -1,6 +1,6 @@
 """Not-null, unique and foreign-key constraints, which Parquet does not enforce by itself."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from txnmart.operators.frames import union_all
 from txnmart.operators.joins import all_present, known_keys
+from txnmart.scratch import materialize
 
 
 class ConstraintViolation(ValueError):
@@ -75,6 +76,14 @@ def enforce_constraints(rows: DataFrame, constraints: Sequence[Constraint]) -> i
     return report[0].checked_rows
 
 
+def write_if_valid(rows: DataFrame, constraints: Sequence[Constraint], write: Callable[[DataFrame], None]) -> DataFrame:
+    """Pass the rows to ``write`` only if they meet all constraints, and return the report either way."""
+    report = materialize(check_constraints(rows, constraints))
+    if report.where(~F.col("accepted")).isEmpty():
+        write(rows)
+    return report
+
+
 def _tally(groups: DataFrame, size: Column, broken: Column) -> DataFrame:
     return groups.agg(
         F.zeroifnull(F.sum(size)).alias("checked_rows"),

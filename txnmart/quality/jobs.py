@@ -1,12 +1,13 @@
-"""Ready-made quality checks and diagnostics of the tables at ``location``. None of them changes a table."""
+"""Ready-made quality checks and diagnostics of the tables at ``location``. None of them changes those tables."""
 
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnmart.defaults import AS_OF, SEED
-from txnmart.operators.constraints import ForeignKey, NotNull, Unique, check_constraints
+from txnmart.operators.constraints import ForeignKey, NotNull, Unique, write_if_valid
 from txnmart.operators.duplicates import repeats_within
 from txnmart.operators.frames import union_all
 from txnmart.operators.versions import as_of_join, change_log
@@ -32,7 +33,8 @@ from txnmart.schemas import (
     RUN_LOG,
     TXN_KEY,
 )
-from txnmart.sources.warehouse import open_tables
+from txnmart.session import in_parallel
+from txnmart.sources.warehouse import open_tables, sandbox
 
 
 def dq_rule_flags(spark: SparkSession, location: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -74,7 +76,10 @@ def dq_sample_estimate(
 
 
 def constraint_check(spark: SparkSession, location: str) -> DataFrame:
-    """How many rows of the raw feed, the account master and the fact break the keys that a database would enforce."""
+    """How many rows of the raw feed, the account master and the fact break the keys that a database would enforce.
+
+    Each table is offered to a sandbox, which takes it only if no row does.
+    """
     tables = open_tables(spark, location)
     constraints = {
         RAW_TRANSACTIONS: [NotNull("txn_key_not_null", TXN_KEY), Unique("txn_key_unique", TXN_KEY)],
@@ -89,7 +94,12 @@ def constraint_check(spark: SparkSession, location: str) -> DataFrame:
             ForeignKey("fact_run_exists", "run_id", tables.read(RUN_LOG)),
         ],
     }
-    return union_all(check_constraints(tables.read(spec), checks) for spec, checks in constraints.items())
+    target = sandbox(tables)
+    guarded_copies = (
+        partial(write_if_valid, tables.read(spec), checks, target.table(spec).overwrite)
+        for spec, checks in constraints.items()
+    )
+    return union_all(in_parallel(spark, guarded_copies))
 
 
 def raw_column_profile(spark: SparkSession, location: str) -> DataFrame:

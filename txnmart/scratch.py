@@ -7,7 +7,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txnmart.files import FileSystem, TemporaryFolder
+from txnmart.files import FileSystem, TemporaryFolder, write_parquet
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -46,7 +46,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     folder = scratch_folder(rows.sparkSession, "rows")
     if scope := _scope.get():
         scope.callback(folder.remove)
-    rows.write.parquet(folder.path, mode="append")
+    write_parquet(rows, folder.path)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 

@@ -15,7 +15,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnmart.files import FileSystem
+from txnmart.files import FileSystem, write_parquet
 from txnmart.functions.times import audit_time
 from txnmart.operators.constraints import Constraint, NotNull, Unique, enforce_constraints
 from txnmart.operators.frames import conform_schema, estimated_bytes, no_rows
@@ -30,6 +30,7 @@ Transform = Callable[[DataFrame], DataFrame]
 # Up to this size, as for a run's rule results, a check is quicker without a shuffle.
 SMALL_WRITE_BYTES = 1024 * 1024
 
+_NO_RUN = ""
 _FILE = "_metadata.file_path"
 
 
@@ -116,7 +117,8 @@ class Table:
         self.update(lambda _: rows)
 
     def truncate(self) -> None:
-        self._publish(self._current(), {})
+        """Leave one file without rows, from which any reader can still take the schema."""
+        self._publish(self._current(), {self._write(self._scan([])): _NO_RUN})
 
     def merge(self, rows: DataFrame, run_id: str | None = None) -> int:
         """Insert ``rows`` or replace the stored rows with their keys, and return their number.
@@ -170,7 +172,7 @@ class Table:
         if self.spec.sorted_by:
             rows = rows.sortWithinPartitions(self.spec.sorted_by)
         folder = f"{self.path}/data/{uuid4().hex}"
-        rows.write.parquet(folder)
+        write_parquet(rows, folder)
         return folder
 
     def _audit(self, folder: str) -> int:

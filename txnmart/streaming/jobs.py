@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnmart.defaults import ARRIVAL_CUTS, AS_OF
+from txnmart.files import write_parquet
 from txnmart.functions.text import position_in
 from txnmart.plans.dimensions import CUSTOMER
 from txnmart.plans.drills import PlannedStop
@@ -46,7 +47,7 @@ class _Inbox:
 
     def receive(self, arrival: DataFrame) -> None:
         """Write the rows as new files. An empty arrival leaves an empty file, and so still gets its batch."""
-        arrival.write.parquet(self.path, mode="append")
+        write_parquet(arrival, self.path)
         self.arrivals += 1
 
     def catch_up(self, on_loaded: Callable[[Run], None] = lambda run: None) -> None:

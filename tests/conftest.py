@@ -17,8 +17,6 @@ def spark():
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
-            # Hundreds of tiny plans never run long enough to repay the optimizing compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.maxMetadataStringLength": "2000",
             "spark.ui.showConsoleProgress": "false",

@@ -243,3 +243,14 @@ def test_a_database_keeps_every_value_and_is_read_in_even_parts(spark):
     stored = database.read(RAW_TRANSACTIONS)
     assert values(stored) == values(rows.union(rows))
     assert [row["count"] for row in records(stored.groupBy(F.spark_partition_id()).count())] == [40] * 4
+
+
+def test_a_warehouse_can_take_over_from_a_database(spark, tmp_path, awkward_exports):
+    exports, database = ExportFolder(spark, awkward_exports), Database(spark, configured_url(spark))
+    moved = [RAW_ACCOUNTS, schemas.DIM_CUSTOMER, schemas.FACT, schemas.RUN_LOG]
+    for spec in moved:
+        database.append(spec, exports.read(spec))
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.setup(database, take_over=moved)
+    for spec in moved:
+        assert values(warehouse.read(spec)) == values(exports.read(spec))

@@ -3,6 +3,7 @@
 from contextlib import closing
 from uuid import uuid4
 
+from py4j.java_gateway import JavaClass
 from pyspark.sql import DataFrame, SparkSession
 
 # Parquet closes a row group by size, which for these narrow rows means millions of them. Smaller groups let a later
@@ -19,7 +20,7 @@ class FileSystem:
     """The file system that holds ``location``, reached with the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._path = _hadoop_path(spark)
         self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def qualified(self, path: str) -> str:
@@ -47,20 +48,21 @@ class FileSystem:
             self._fs.delete(draft, False)
             raise FileExistsError(path)
 
-    def temporary_folder(self, parent: str, label: str) -> "TemporaryFolder":
-        """Make a new, uniquely named folder in ``parent``."""
-        return TemporaryFolder(self._fs, self._path(parent, f"{label}-{uuid4().hex}"))
-
 
 class TemporaryFolder:
-    """A folder made by this application, removed by ``remove`` or at the latest when the application ends."""
+    """A new, uniquely named folder in ``parent``, removed by ``remove`` or at the latest when the application ends."""
 
-    def __init__(self, fs, new_path):
-        self._fs, self._made = fs, fs.makeQualified(new_path)
-        fs.mkdirs(self._made)
-        fs.deleteOnExit(self._made)
-        self.path: str = self._made.toString()
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        self._made = _hadoop_path(spark)(parent, f"{label}-{uuid4().hex}")
+        self._fs = self._made.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._fs.mkdirs(self._made)
+        self._fs.deleteOnExit(self._made)
+        self.path: str = self._fs.makeQualified(self._made).toString()
 
     def remove(self) -> None:
         self._fs.delete(self._made, True)
         self._fs.cancelDeleteOnExit(self._made)
+
+
+def _hadoop_path(spark: SparkSession) -> JavaClass:
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")

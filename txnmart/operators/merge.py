@@ -5,6 +5,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from txnmart.session import shuffle_partitions
+
+# Sequences of surrogate keys are hashed to tasks, so it takes a few per task to keep all tasks busy.
 SEQUENCES_PER_PARTITION = 4
 
 
@@ -39,7 +42,7 @@ def assign_surrogate_keys(rows: DataFrame, surrogate: str, key: str, above: int
     A key's hash picks one of several interleaved sequences, so no task sees all new rows and a retried task assigns the
     same values again. The values have gaps.
     """
-    sequences = SEQUENCES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sequences = SEQUENCES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     sequence = F.pmod(F.xxhash64(key), F.lit(sequences))
     position = F.row_number().over(Window.partitionBy(sequence).orderBy(F.asc_nulls_first(surrogate), key))
     fresh = (position.cast("long") - 1) * sequences + sequence + (above + 1)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from txnmart.operators.ordered import index_by_hash
 from txnmart.scratch import materialize
+from txnmart.session import shuffle_partitions
 
 ROW_ID = "row_id"
 
@@ -31,7 +32,7 @@ def with_row_ids(rows: DataFrame) -> DataFrame:
     large = (
         counted.where(copies > COPIES_PER_BLOCK)
         .withColumn("_start", F.explode(F.sequence(F.lit(1), copies, F.lit(COPIES_PER_BLOCK))))
-        .repartition(rows.sparkSession.sparkContext.defaultParallelism, "_start", *rows.columns)
+        .repartition(shuffle_partitions(rows.sparkSession), "_start", *rows.columns)
     )
     copy_no = F.explode(F.sequence(start, F.least(start + (COPIES_PER_BLOCK - 1), copies)))
     # The hash skips nulls, so they are marked to keep (null, x) apart from (x, null).

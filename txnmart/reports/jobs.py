@@ -159,7 +159,7 @@ def quality_page_report(
     """
     tables = open_tables(spark, location)
     warehouse = sandbox(tables, CHECKED_MASTERS)
-    loader = Loader(warehouse, as_of=as_of)
+    loader = Loader(warehouse, feed="quality_check", as_of=as_of)
     run_ids = [loader.check_batch(batch).run_id for batch in split_by_arrival(tables.read(RAW_TRANSACTIONS), cuts)]
 
     page = quality.quality_page(warehouse)

@@ -7,7 +7,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txnmart.files import FileSystem, TemporaryFolder, write_parquet
+from txnmart.files import TemporaryFolder, write_parquet
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -33,8 +33,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> TemporaryFolder:
     """A new, empty shared folder that lasts until the application ends."""
-    root = checkpoint_root(spark)
-    return FileSystem(spark, root).temporary_folder(root, f"txnmart-{label}")
+    return TemporaryFolder(spark, checkpoint_root(spark), f"txnmart-{label}")
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -57,6 +57,10 @@ def build_session(app_name: str = "txnmart", settings: Mapping[str, str] | None
     return configure(SparkSession.builder.appName(app_name).config(map=options).getOrCreate())
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions at the same time and return their results in order.
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from txnmart.functions.times import audit_time
 from txnmart.operators.frames import conform_schema
-from txnmart.schemas import TableSpec
+from txnmart.schemas import TIME, TableSpec
 from txnmart.scratch import is_local, scratch_folder
 from txnmart.session import configure
 
@@ -52,8 +52,9 @@ class Database:
             raise RuntimeError(f"{self._name(spec)} should hold {expected} rows after the append, but holds {found}")
 
     def read(self, spec: TableSpec) -> DataFrame:
-        """The table with its declared types. Filters run in the database; a table of events is read in parallel."""
-        predicates = self._even_periods(spec) if spec.sorted_by else None
+        """The table with its declared types. Filters run in the database, and each task reads one period."""
+        times = [column.name for column in spec.schema if column.dataType == TIME]
+        predicates = self._even_periods(spec, times[0]) if times else None
         rows = self.spark.read.jdbc(self.url, self._name(spec), predicates=predicates, properties=self.options)
         return conform_schema(rows, spec.schema)
 
@@ -70,12 +71,12 @@ class Database:
     def _count(self, spec: TableSpec) -> int:
         return int(self._select(f"SELECT COUNT(*) AS n FROM {self._name(spec)}").first()[0])
 
-    def _even_periods(self, spec: TableSpec) -> list[str] | None:
+    def _even_periods(self, spec: TableSpec, column: str) -> list[str] | None:
         """Conditions that split the table into runs of days with about equally many rows.
 
         Spark's own split is by equal spans of time, which one row dated 1970 reduces to a single busy partition.
         """
-        time = f'"{spec.sorted_by}"'
+        time = f'"{column}"'
         day = f"CAST({time} AS DATE)"
         query = f"SELECT {day} AS d, COUNT(*) AS n FROM {self._name(spec)} GROUP BY {day}"
         days = self._select(query).select(F.col("d").cast("date"), F.col("n").cast("long")).collect()

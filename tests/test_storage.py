@@ -185,6 +185,25 @@ def test_an_arrival_is_refused_whole_if_a_row_lacks_its_delivery(spark, warehous
     assert [warehouse.read(spec).count() for spec in arrival] == [1, 0]
 
 
+def test_a_landing_that_stopped_halfway_can_be_repeated(spark, warehouse):
+    feed = {RAW_TRANSACTIONS: frame(spark, RAW_TRANSACTIONS, [txn(1)])}
+    arrival = feed | {RAW_ACCOUNTS: frame(spark, RAW_ACCOUNTS, MASTERS[RAW_ACCOUNTS])}
+    warehouse.land(feed, token="monday")
+    warehouse.land(arrival, token="monday")
+    assert [warehouse.read(spec).count() for spec in arrival] == [1, 2]
+    warehouse.land(arrival, reset=True, token="monday")
+    assert [warehouse.read(spec).count() for spec in arrival] == [1, 1]
+
+
+def test_a_setup_that_was_refused_leaves_no_warehouse_and_can_be_finished(spark, tmp_path):
+    warehouse, state = Warehouse(spark, str(tmp_path)), {"pipeline_name": "feed", "updated_at": at("2026-01-01")}
+    with pytest.raises(ConstraintViolation):
+        warehouse.setup(Frames(spark, {schemas.ETL_STATE: frame(spark, schemas.ETL_STATE, [state, state])}))
+    assert not warehouse.exists()
+    warehouse.setup(Frames(spark, {schemas.ETL_STATE: frame(spark, schemas.ETL_STATE, [state])}))
+    assert warehouse.exists() and warehouse.read(schemas.ETL_STATE).count() == 1
+
+
 def test_a_sandbox_leaves_its_source_alone(spark, awkward_exports):
     before = files_in(awkward_exports)
     fact = sandbox(ExportFolder(spark, awkward_exports), [schemas.FACT]).table(schemas.FACT)

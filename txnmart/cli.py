@@ -65,7 +65,7 @@ def land(spark: SparkSession, options: Options) -> None:
     arrival = {spec: exports.read(spec) for spec in RAW_TABLES if exports.has(spec)}
     if not arrival:
         raise SystemExit(f"{options.source} holds no raw table")
-    warehouse.land(arrival, options.reset)
+    warehouse.land(arrival, options.reset, options.token)
 
 
 def generate(spark: SparkSession, options: Options) -> None:
@@ -140,6 +140,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     landing, generating = command(land), command(generate)
     landing.add_argument("source")
+    landing.add_argument("--token", help="a name for this arrival, which makes it safe to retry")
     for table, size in asdict(Sizes()).items():
         generating.add_argument(f"--{table}", type=int, default=size)
     for fault, rate in {**FAULT_RATES, "name-noise": NAME_NOISE_RATE}.items():

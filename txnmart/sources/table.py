@@ -8,7 +8,7 @@ changed or removed, so a DataFrame keeps showing the version that it was read fr
 
 import json
 from collections.abc import Callable, Iterable
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -118,7 +118,7 @@ class Table:
 
     def truncate(self) -> None:
         """Leave one file without rows, from which any reader can still take the schema."""
-        self._publish(self._current(), {self._write(self._scan([])): _NO_RUN})
+        self._publish(replace(self._current(), token=None), {self._write(self._scan([])): _NO_RUN})
 
     def merge(self, rows: DataFrame, run_id: str | None = None) -> int:
         """Insert ``rows`` or replace the stored rows with their keys, and return their number.

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from txnmart.operators.constraints import enforce_constraints
 from txnmart.operators.frames import conform_schema
-from txnmart.schemas import ALL_TABLES, FACT, PER_RUN_TABLES, RAW_TABLES, RAW_TRANSACTIONS, STANDING_TABLES, TableSpec
+from txnmart.schemas import ALL_TABLES, FACT, PER_RUN_TABLES, RAW_TABLES, STANDING_TABLES, TableSpec
 from txnmart.scratch import scratch_folder
 from txnmart.session import configure, in_parallel
 from txnmart.sources.table import Table, declared_constraints
@@ -34,7 +34,8 @@ class Warehouse:
         return self.table(spec).paths()
 
     def exists(self) -> bool:
-        return self.table(RAW_TRANSACTIONS).exists()
+        """Whether ``setup`` has run to its end here."""
+        return all(self.table(spec).exists() for spec in ALL_TABLES)
 
     def setup(self, source: Tables | None = None, take_over: Iterable[TableSpec] = STANDING_TABLES) -> None:
         """Create the tables that don't exist yet, filling those named in ``take_over`` with a copy from ``source``."""
@@ -49,10 +50,11 @@ class Warehouse:
         missing = [table for table in map(self.table, ALL_TABLES) if not table.exists()]
         in_parallel(self.spark, [partial(create, table) for table in missing])
 
-    def land(self, arrival: Mapping[TableSpec, DataFrame], reset: bool = False) -> None:
+    def land(self, arrival: Mapping[TableSpec, DataFrame], reset: bool = False, token: str | None = None) -> None:
         """Append rows to the raw tables as they came; with ``reset``, to an emptied raw layer.
 
-        If any row lacks its arrival time or delivery id, no table is changed.
+        If any row lacks its arrival time or delivery id, no table is changed. If landing stops halfway, repeat it with
+        the same ``token``, and the tables that already have their rows are skipped.
         """
 
         def check(spec: TableSpec) -> None:
@@ -61,12 +63,11 @@ class Warehouse:
         in_parallel(self.spark, [partial(check, spec) for spec in arrival])
         if reset:
             self.truncate_raw()
-        in_parallel(self.spark, [partial(self.table(spec).append, rows) for spec, rows in arrival.items()])
+        in_parallel(self.spark, [partial(self.table(spec).append, rows, token) for spec, rows in arrival.items()])
 
     def truncate_raw(self) -> None:
         """Empty the raw layer. The mart, the run log and the watermarks stay."""
-        for spec in RAW_TABLES:
-            self.table(spec).truncate()
+        in_parallel(self.spark, [self.table(spec).truncate for spec in RAW_TABLES])
 
     def purge_run(self, run_id: str) -> None:
         """Delete a run's staging rows, rule results, quarantine and facts. Facts it overwrote are not restored."""

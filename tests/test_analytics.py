@@ -13,7 +13,8 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from tests.support import at, frame, query_exports, records, values
+from tests import awkward_bank
+from tests.support import at, export, frame, query_exports, records, values
 from txnmart import ExportFolder
 from txnmart.analytics import anomalies, failure_risk, jobs, limits, segments, sketches
 from txnmart.operators.joins import lookup_all
@@ -144,12 +145,12 @@ def test_failure_risk_with_nothing_to_learn_from(spark, statuses, expected):
         assert probability == pytest.approx(expected, abs=0.02)
 
 
-@pytest.mark.parametrize("max_exact_accounts", [0, 20_000])
-def test_segments_are_nearly_as_tight_as_the_best_of_many_searches(spark, sample_exports, max_exact_accounts):
-    fact = ExportFolder(spark, sample_exports).read(FACT)
-    found = segments.segment_accounts(fact, max_exact_accounts=max_exact_accounts).orderBy("account_sk").toPandas()
+@pytest.mark.parametrize("awkward_seed", [None, 3, 4])
+def test_segments_are_nearly_as_tight_as_the_best_of_many_searches(spark, sample_exports, tmp_path, awkward_seed):
+    folder = export(tmp_path, awkward_bank.tables(awkward_seed)) if awkward_seed else sample_exports
+    found = jobs.account_segments(spark, folder).orderBy("account_sk").toPandas()
     measures = query_exports(
-        sample_exports,
+        folder,
         """SELECT account_sk, count(*), geomean(amount), avg((source_system = 'CC')::INT) FROM fact_transactions
            WHERE account_sk IS NOT NULL AND amount > 0 GROUP BY ALL ORDER BY ALL""",
     )
@@ -163,7 +164,8 @@ def test_segments_are_nearly_as_tight_as_the_best_of_many_searches(spark, sample
         return ((points[:, None] - means) ** 2).sum(axis=2)
 
     def search(seed):
-        labels = np.random.default_rng(seed).integers(5, size=len(points))
+        starts = np.random.default_rng(seed).choice(points, 5, replace=False)
+        labels = ((points[:, None] - starts) ** 2).sum(axis=2).argmin(axis=1)
         for _ in range(50):
             labels = distances(labels).argmin(axis=1)
         return distances(labels).min(axis=1).sum()
@@ -171,7 +173,7 @@ def test_segments_are_nearly_as_tight_as_the_best_of_many_searches(spark, sample
     own = distances(found.segment)
     assert set(found.segment) == set(range(5))
     assert (own.argmin(axis=1) == found.segment).mean() >= 0.95
-    assert own[found.index, found.segment].sum() <= 1.1 * min(map(search, range(30)))
+    assert own[found.index, found.segment].sum() <= 1.1 * min(map(search, range(300)))
 
 
 @pytest.mark.parametrize("kinds", [0, 1, 2, 5])

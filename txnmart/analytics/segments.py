@@ -1,17 +1,11 @@
 """Behavioural segments of accounts, by k-means."""
 
-from functools import partial
-
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StandardScaler
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnmart.defaults import SEED
+from txnmart.operators.kmeans import cluster
 from txnmart.quality.bank_rules import CARD_SOURCE
-from txnmart.scratch import materialize
-from txnmart.session import in_parallel
 
 
 def account_behaviour(fact: DataFrame) -> DataFrame:
@@ -27,39 +21,8 @@ def account_behaviour(fact: DataFrame) -> DataFrame:
     )
 
 
-def segment_accounts(
-    fact: DataFrame, segments: int = 5, restarts: int = 6, seed: int = SEED, max_exact_accounts: int = 20_000
-) -> DataFrame:
-    """``account_behaviour`` with a ``segment`` from 0, clustered on its three measures scaled to equal spread.
-
-    K-means can settle on a poor split, so it starts several times at once and the tightest result is kept. Beyond
-    ``max_exact_accounts`` it is fitted on the accounts counted per grid cell, a tenth of a deviation wide, so that its
-    many passes stay small. Each account is then assigned by its own point.
-    """
-    behaviour = account_behaviour(fact)
+def segment_accounts(fact: DataFrame, segments: int = 5, seed: int = SEED) -> DataFrame:
+    """``account_behaviour`` with a ``segment`` from 0. Activity and amount count on a log scale."""
     # Rounding removes floating-point noise, which scaling would blow up in a measure that is really constant.
-    point = F.array(F.log("txn_cnt"), F.round(F.log("typical_amount"), 10), "card_share")
-    accounts = materialize(behaviour.withColumn("point", array_to_vector(point)))
-    undivided = accounts.select(*behaviour.columns, F.lit(0).alias("segment"))
-    count = accounts.count()
-    if count == 0:
-        return undivided
-
-    scaled = StandardScaler(inputCol="point", outputCol="features", withMean=True).fit(accounts).transform(accounts)
-    points = _weighted_points(scaled, on_grid=count > max_exact_accounts)
-    k = min(segments, points.count())
-    if k == 1:
-        return undivided
-
-    kmeans = KMeans(k=k, initSteps=k, maxIter=40, tol=0.01, weightCol="count", predictionCol="segment")
-    starts = [partial(kmeans.copy().setSeed(seed + attempt).fit, points) for attempt in range(restarts)]
-    tightest = min(in_parallel(fact.sparkSession, starts), key=lambda model: model.summary.trainingCost)
-    return tightest.transform(scaled).select(*behaviour.columns, "segment")
-
-
-def _weighted_points(scaled: DataFrame, on_grid: bool) -> DataFrame:
-    """The distinct ``features``, or their grid cells, with the ``count`` of accounts at each."""
-    point = vector_to_array(F.col("features"))
-    cell = F.transform(point, lambda coordinate: F.round(coordinate, 1)) if on_grid else point
-    cells = scaled.groupBy(cell.alias("cell")).count()
-    return materialize(cells.select(array_to_vector(F.col("cell")).alias("features"), "count"))
+    measures = [F.log("txn_cnt"), F.rint(F.log("typical_amount") * 1e10), F.col("card_share")]
+    return cluster(account_behaviour(fact), measures, segments, seed, "segment")

@@ -13,6 +13,7 @@ from txnmart.defaults import AS_OF
 from txnmart.operators.constraints import ConstraintViolation
 from txnmart.operators.joins import Lookup
 from txnmart.plans import run_records
+from txnmart.plans.dimensions import CUSTOMER, load_dimension
 from txnmart.plans.extract import extract_after, extract_again
 from txnmart.plans.fact import exclude_quarantined
 from txnmart.plans.load import BatchRefused, quarantine_limit
@@ -115,6 +116,18 @@ def test_a_later_batch_corrects_facts_and_refreshes_only_its_own_ids(warehouse,
     assert page.notice.isEmpty()
 
 
+def test_new_ids_get_keys_that_no_fact_uses_and_a_second_merge_changes_nothing(spark, warehouse):
+    orphaned = {"txn_id": "T0", "source_system": "ATM", "customer_sk": 5000, "created_at": AS_OF}
+    warehouse.table(FACT).overwrite(frame(spark, FACT, [orphaned]))
+    batch = frame(spark, RAW_TRANSACTIONS, [txn(1)])
+    load_dimension(warehouse, CUSTOMER, batch, AS_OF)
+    (customer,) = records(warehouse.read(DIM_CUSTOMER))
+    load_dimension(warehouse, CUSTOMER, batch, AS_OF)
+
+    assert customer["customer_sk"] > 5000 and customer["name_std"] == "Ada Test"
+    assert records(warehouse.read(DIM_CUSTOMER)) == [customer]
+
+
 def test_an_old_run_can_be_replayed_even_after_a_failed_replay(warehouse, loader, arrive):
     arrive(txn(1), txn(2, txn_time=None))
     loader.run(run_id=run_id(1))

@@ -50,14 +50,12 @@ def merge_dimension(
 ) -> DataFrame:
     """The dimension after taking in one master version per id.
 
-    Only the dimension's own columns are taken, so contact details and identity tokens never reach the mart. New keys
-    lie above those in the ``fact`` too: a new id must not inherit old facts whose dimension row has gone missing.
+    Only the dimension's own columns are taken, so contact details and identity tokens never reach the mart.
     """
-    surrogate = dimension.surrogate
     values = {name: derive() for name, derive in dimension.derived.items()} | {"updated_at": F.lit(as_of)}
     merged = upsert(stored, versions.withColumns(values), [dimension.key])
-    highest = stored.select(surrogate).union(fact.select(surrogate)).agg(F.max(surrogate)).scalar()
-    return assign_surrogate_keys(merged, surrogate, dimension.key, above=F.greatest(highest, F.lit(0)))
+    highest = _highest_in_use(dimension.surrogate, stored, fact)
+    return assign_surrogate_keys(merged, dimension.surrogate, dimension.key, above=highest)
 
 
 def store_versions(warehouse: Warehouse, dimension: Dimension, versions: DataFrame, as_of: datetime) -> None:
@@ -69,3 +67,12 @@ def store_versions(warehouse: Warehouse, dimension: Dimension, versions: DataFra
 def load_dimension(warehouse: Warehouse, dimension: Dimension, batch: DataFrame, as_of: datetime) -> None:
     """Bring the stored dimension up to date for the ids in ``batch``."""
     store_versions(warehouse, dimension, newest_in_batch(dimension, warehouse.read(dimension.master), batch), as_of)
+
+
+def _highest_in_use(surrogate: str, stored: DataFrame, fact: DataFrame) -> Column:
+    """The highest key, or 0. The fact counts too: a new id must not inherit facts whose dimension row went missing."""
+    highest = F.greatest(F.max(surrogate), F.lit(0)).alias(surrogate)
+    in_dimension = stored.agg(highest)
+    # There are hardly ever any, so file statistics answer this without reading the fact's rows.
+    beyond = fact.where(F.col(surrogate) > in_dimension.scalar()).select(surrogate)
+    return in_dimension.union(beyond).agg(highest).scalar()

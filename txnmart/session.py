@@ -22,8 +22,6 @@ PREFERRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
-    # A lookup side whose partitions are measured to be this small is hashed, which spares sorting the feed.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Transactions compress to about 20 bytes a row, so even a small delivery is worth several tasks.
     "spark.sql.files.openCostInBytes": "2m",
     # Stream state grows with the number of keys and must not live on the heap.

@@ -1,6 +1,6 @@
 import pytest
 
-from tests.support import export, run_id, txn, values
+from tests.support import at, export, frame, run_id, txn, values
 from txnmart import Warehouse
 from txnmart.cli import main, ready_made_jobs
 from txnmart.schemas import FACT, RAW_TRANSACTIONS, RUN_LOG
@@ -39,6 +39,18 @@ def test_landing_adds_to_the_raw_layer_unless_it_is_reset(spark, tmp_path):
     assert Warehouse(spark, str(root)).read(RAW_TRANSACTIONS).count() == 1
 
 
+def test_a_stream_catches_up_with_its_inbox_and_jobs_take_a_given_now(spark, tmp_path, master_exports, capsys):
+    root, inbox = tmp_path / "warehouse", tmp_path / "raw_transactions.parquet"
+    frame(spark, RAW_TRANSACTIONS, [txn(1), txn(2, txn_time=at("2026-06-01"))]).write.parquet(str(inbox))
+    run(f"setup {root} --source {master_exports}")
+    run(f"stream {root} {inbox} {tmp_path}/checkpoint --as-of 2026-05-01")
+    assert values(Warehouse(spark, str(root)).read(FACT), "txn_id") == ["T1"]
+
+    run(f"land {root} {tmp_path}")
+    run(f"job {root} clean_kpi_by_source --as-of 2026-07-01")
+    assert "|ATM|2|" in capsys.readouterr().out.replace(" ", "")
+
+
 def test_a_mistyped_path_is_not_taken_for_an_empty_warehouse(spark, tmp_path):
     with pytest.raises(SystemExit, match="no warehouse"):
         run(f"load {tmp_path}/typo")

@@ -6,12 +6,14 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
 from datetime import UTC, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from txnmart.analytics import jobs as analytics_jobs
 from txnmart.defaults import FEED, SEED
 from txnmart.functions.text import parse_run_id
+from txnmart.functions.times import audit_time
 from txnmart.operators.frames import union_all
 from txnmart.plans import drills
 from txnmart.plans import jobs as load_jobs
@@ -120,8 +122,9 @@ def unused(spark: SparkSession, options: Options) -> None:
 def job(spark: SparkSession, options: Options) -> None:
     """Run a ready-made job on a warehouse or a folder of exports, which it leaves unchanged."""
     chosen = ready_made_jobs()[options.name]
-    takes_time = options.as_of and "as_of" in inspect.signature(chosen).parameters
-    _deliver(chosen(spark, options.tables, **({"as_of": options.as_of} if takes_time else {})), options)
+    if "as_of" in inspect.signature(chosen).parameters:
+        chosen = partial(chosen, as_of=audit_time(options.as_of))
+    _deliver(chosen(spark, options.tables), options)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -168,7 +171,7 @@ def build_parser() -> argparse.ArgumentParser:
     page.add_argument("--run-id", type=parse_run_id)
     running.add_argument("name", choices=ready_made_jobs(), metavar="name", help="one of: %(choices)s")
     for sub in (loading, streaming, running):
-        sub.add_argument("--as-of", type=_instant, help="the instant that counts as now")
+        sub.add_argument("--as-of", type=_instant, help="the instant that counts as now; by default the clock")
     for sub in (page, listing, running):
         sub.add_argument("--rows", type=int, default=SAMPLE_SIZE, help="how many rows to show")
     for sub in (listing, running):

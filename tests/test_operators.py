@@ -14,7 +14,7 @@ from txnmart.operators.constraints import ConstraintViolation, ForeignKey, NotNu
 from txnmart.operators.duplicates import key_multiplicity, repeats_within
 from txnmart.operators.frames import conform_schema
 from txnmart.operators.graph import connected_components, link_by_token
-from txnmart.operators.joins import Lookup, lookup_all, mark_exists, with_keys_in, without_keys_in
+from txnmart.operators.joins import Lookup, lookup_all, mark_exists, without_keys_in
 from txnmart.operators.merge import assign_surrogate_keys, update_where, upsert
 from txnmart.operators.ordered import fold_earlier, greatest_of, index_by_hash, number_rows, total_of, with_previous
 from txnmart.operators.versions import SHORT_HISTORY, as_of_join, latest_per_key
@@ -41,7 +41,6 @@ def test_conform_matches_by_name_and_fills_defaults(spark):
 def test_existence_ignores_versions_and_never_matches_null(spark):
     rows, parent = frame_of(spark, key=["a", "a", "", None]), frame_of(spark, key=["a", "a", None])
     assert values(mark_exists(rows, parent, "key")) == [("", False), ("a", True), ("a", True), (None, False)]
-    assert values(with_keys_in(rows, parent, ["key"]), "key") == ["a", "a"]
     assert values(without_keys_in(rows, parent, ["key"]), "key") == [""]
 
 

@@ -72,11 +72,6 @@ def mark_exists(rows: DataFrame, parent: DataFrame, key: str, flag: str = "found
     return lookup_all(rows, [known_keys(parent, key, flag)])
 
 
-def with_keys_in(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key is complete and occurs in ``other``."""
-    return lookup(rows, distinct_keys(other, keys), keys, "left_semi")
-
-
 def without_keys_in(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in ``other``, with nulls equal to each other."""
     return lookup(rows, distinct_keys(other, keys, drop_null=False), keys, "left_anti")

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from txnmart import schemas
 from txnmart.functions.text import standardize_name
-from txnmart.operators.joins import with_keys_in
+from txnmart.operators.joins import distinct_keys
 from txnmart.operators.merge import assign_surrogate_keys, upsert
-from txnmart.operators.versions import latest_per_key
+from txnmart.operators.versions import current_versions
 from txnmart.schemas import FACT, TableSpec
 from txnmart.sources.warehouse import Warehouse
 
@@ -41,8 +41,13 @@ DIMENSIONS = (ACCOUNT, CUSTOMER, CHANNEL, MERCHANT)
 
 
 def newest_in_batch(dimension: Dimension, master: DataFrame, batch: DataFrame) -> DataFrame:
-    """The newest master version of every id that the batch uses, on good rows or bad."""
-    return latest_per_key(with_keys_in(master, batch, [dimension.key]), [dimension.key])
+    """The newest master version of every id that the batch uses, on good rows or bad.
+
+    Both sides are reduced to one row per id before they meet, so the join has no hot key. For a small batch, Spark
+    moves it ahead of the search for newest versions.
+    """
+    key = dimension.key
+    return current_versions(master, key).join(distinct_keys(batch, [key]), key, "left_semi")
 
 
 def merge_dimension(

@@ -31,7 +31,7 @@ PREFERRED_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# These can only be given to a new session. A load is some fifty small plans, so the cost of building each one counts.
+# These can only be given to a new session. A load is some thirty small plans, so the cost of building each one counts.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",

@@ -36,7 +36,7 @@ def one_per_id(rows: DataFrame, key: str, value: str) -> DataFrame:
 
     Only the keys are shuffled to find repeats, since values can be large and repeats are rare.
     """
-    rows = rows.where(F.isnotnull(key)).select(F.col(key).cast("long"), value)
+    rows = rows.where(F.isnotnull(key)).select(key, value)
     repeated = rows.groupBy(key).count().where(F.col("count") > 1).select(key)
     if repeated.isEmpty():
         return rows
@@ -45,6 +45,11 @@ def one_per_id(rows: DataFrame, key: str, value: str) -> DataFrame:
     return lookup(rows, repeated, [key], "left_anti").unionByName(settled)
 
 
+def distinct_documents(docs: DataFrame) -> DataFrame:
+    """``(doc_id, text)`` as settled by ``one_per_id``."""
+    return one_per_id(docs.select(F.col("doc_id").cast("long"), "text"), "doc_id", "text")
+
+
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once.
 

@@ -14,7 +14,12 @@ from pyspark.sql import functions as F
 
 from txnmart.llm.bpe import BytePairCodec
 from txnmart.llm.frames import fold_of, read_table
+from txnmart.llm.jaccard import jaccard_join
+from txnmart.llm.layouts import layout_examples
+from txnmart.llm.main_text import extract_main_text, fit_extractor, label_by_markup, label_by_text
 from txnmart.llm.mixing import Recipe, plan_mix
+from txnmart.llm.neighbours import nearest_neighbours
+from txnmart.llm.pitman_yor import fit_pitman_yor
 from txnmart.llm.quality import assess_quality
 from txnmart.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from txnmart.llm.url_filter import UrlRule, filter_urls, fit_url_model, seed_labels
@@ -38,6 +43,17 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return filter_urls(pages, URL_RULES, fit_url_model(seed_labels(pages, URL_RULES, UNWANTED_HOST_WORDS)))
 
 
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's component and number of links, at a Jaccard index of 0.8 on shingles of five words."""
+    return jaccard_join(read_table(spark, folder, "documents"))
+
+
+def embedding_neighbours(spark: SparkSession, folder: str, query_every: int = 20, count: int = 20) -> DataFrame:
+    """For each embedding whose id is divisible by ``query_every``, the ``count`` nearest among all the others."""
+    embeddings = read_table(spark, folder, "embeddings")
+    return nearest_neighbours(embeddings.where(F.col("vec_id") % query_every == 0), embeddings, count)
+
+
 def source_mix(spark: SparkSession, folder: str, recipe: Recipe = MIX_RECIPE) -> DataFrame:
     """For every document, its source's target and the words ``taken`` from it by the mix, repeats counted."""
     plan = plan_mix(read_table(spark, folder, "documents"), recipe)
@@ -65,11 +81,26 @@ def token_digests(spark: SparkSession, folder: str, tokenizer_dir: str | None =
     )
 
 
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log probability and perplexity under a model of all but a ``held_out`` tenth of them."""
+    docs, held_out = read_table(spark, folder, "documents"), fold_of("doc_id", 10) == 0
+    model = fit_pitman_yor(docs.where(~held_out))
+    scores = model.score(docs).withColumns({"held_out": held_out, "train_tokens": F.lit(model.train_tokens).cast("long")})
+    return scores.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity")
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's quality figures, what line cleaning takes from it, and whether it is kept."""
     return assess_quality(read_table(spark, folder, "documents")).drop("clean_text")
 
 
+def page_texts(spark: SparkSession, folder: str, layouts: int = 700) -> DataFrame:
+    """Every page's main text, by trees that learn from ``layouts`` composed pages and from the crawl's own markup."""
+    pages = read_table(spark, folder, "pages")
+    examples = [label_by_text(html, text) for html, text in layout_examples(layouts)]
+    return extract_main_text(pages, fit_extractor([*examples, *label_by_markup(pages)]))
+
+
 def toxicity_model(docs: DataFrame, folder: str) -> ToxicityModel:
     """A model of ``docs`` that has seen the folder's labels, apart from the held-out third."""
     return fit_toxicity(docs, read_table(docs.sparkSession, folder, "labels").where(~_label_is_held_out()))

@@ -5,9 +5,8 @@ moves to the member of its neighbourhood that comes first in a random order. Tha
 whatever the graph's shape, so a chain of n links takes about log n steps, each smaller than the one before.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,8 +14,9 @@ from txnmart.operators.duplicates import repeated_rows
 from txnmart.operators.joins import Lookup, lookup, lookup_all
 from txnmart.scratch import materialize
 
-# Once contraction has left no more edges than this, one task settles them, in place of a dozen near-empty steps.
-MAX_LEFTOVER_EDGES = 100_000
+# Every third step, starting with the first, takes the nodes in their own order. Links are often given as stars around
+# their smallest node, and such a step collapses a star of any size.
+_PLAIN_ORDER_EVERY = 3
 
 
 def link_by_token(mentions: DataFrame, token: Sequence[str]) -> DataFrame:
@@ -29,21 +29,19 @@ def link_by_token(mentions: DataFrame, token: Sequence[str]) -> DataFrame:
     return lookup(shared, hubs, token).select("node", "other")
 
 
-def connected_components(edges: DataFrame, max_leftover_edges: int = MAX_LEFTOVER_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """For every node that an edge ``(node, other)`` links to another: its component's smallest node and size.
 
     Returns ``node``, ``component`` and ``size``. A node is a plain value or a struct of such.
     """
     edges = materialize(edges.where(F.col("node") != F.col("other")))
     steps = []
-    while True:
-        steps.append(materialize(_choose_leaders(edges, seed=len(steps))))
+    while not steps or not edges.isEmpty():
+        steps.append(materialize(_choose_leaders(edges, step=len(steps))))
         edges = materialize(_contract(edges, steps[-1]))
-        if edges.count() <= max_leftover_edges:
-            break
 
     # Leaders are followed from the last step back, so that only the final join has all the nodes in it.
-    members = _settle(edges)
+    members = steps.pop()
     for step in reversed(steps):
         onward = lookup(step, members.toDF("leader", "final"), ["leader"])
         members = materialize(onward.select("node", F.coalesce("final", "leader").alias("leader")))
@@ -52,9 +50,10 @@ def connected_components(edges: DataFrame, max_leftover_edges: int = MAX_LEFTOVE
     return lookup(members, components, ["leader"]).drop("leader")
 
 
-def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """``(node, leader)``: the first of each node and its neighbours in the random order that ``seed`` stands for."""
-    ends = (F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("leader")) for end in edges.columns)
+def _choose_leaders(edges: DataFrame, step: int) -> DataFrame:
+    """``(node, leader)``: the first of each node and its neighbours in the order of this step."""
+    ranks = {end: F.xxhash64(F.lit(step), end) if step % _PLAIN_ORDER_EVERY else F.lit(0) for end in edges.columns}
+    ends = (F.struct(rank.alias("rank"), F.col(end).alias("leader")) for end, rank in ranks.items())
     offers = edges.select(F.least(*ends).alias("offer"), F.explode(F.array("node", "other")).alias("node"))
     return offers.groupBy("node").agg(F.min("offer")["leader"].alias("leader"))
 
@@ -64,27 +63,3 @@ def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     ends = [Lookup(leaders.toDF("node", "left"), ("node",)), Lookup(leaders.toDF("other", "right"), ("other",))]
     moved = lookup_all(edges, ends).where(F.col("left") != F.col("right"))
     return moved.select(F.greatest("left", "right").alias("node"), F.least("left", "right").alias("other")).distinct()
-
-
-def _settle(leftover: DataFrame) -> DataFrame:
-    """Each node of a graph of bounded size beside one node of its component, by union-find."""
-
-    # Nested, so that it is sent to the executor by value and the package need not be installed there.
-    def union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parent, schema = {}, None
-
-        def root(node):
-            node = tuple(node.values()) if isinstance(node, dict) else node
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        for batch in batches:
-            schema = batch.schema
-            for node, other in zip(*batch.to_pydict().values()):
-                parent[root(node)] = root(other)
-        if parent:
-            yield pa.record_batch([list(parent), [root(node) for node in parent]], schema=schema)
-
-    return leftover.coalesce(1).mapInArrow(union_find, leftover.schema)

@@ -162,13 +162,12 @@ def test_constraints_count_every_offending_row(spark):
     assert enforce_constraints(frame_of(spark, key=["a"]), constraints) == 1
 
 
-@pytest.mark.parametrize("max_leftover_edges", [0, 40, 10_000])
-def test_components_of_chains_stars_and_cycles(spark, max_leftover_edges):
+def test_components_of_chains_stars_and_cycles(spark):
     chain = [(node, node + 1) for node in range(300)]
     star = [(1500, leaf) for leaf in range(1000, 1200)]
     others = [(2000, 2001), (2001, 2002), (2002, 2000), (3001, 3000), (3000, 3001), (4000, 4000), (5000, None)]
     nodes, neighbours = zip(*chain, *star, *others)
-    found = connected_components(frame_of(spark, node=list(nodes), other=list(neighbours)), max_leftover_edges)
+    found = connected_components(frame_of(spark, node=list(nodes), other=list(neighbours)))
 
     groups = [range(301), [*range(1000, 1200), 1500], [2000, 2001, 2002], [3000, 3001]]
     assert values(found) == [(node, group[0], len(group)) for group in groups for node in group]

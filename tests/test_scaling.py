@@ -63,9 +63,9 @@ def test_joins_split_a_hot_key(as_if_large, skewed, operator):
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
-@pytest.mark.parametrize("max_hot_keys", [1, skew.MAX_HOT_KEYS])
-def test_salting_changes_no_result(spark, as_if_large, skewed, monkeypatch, how, max_hot_keys):
-    monkeypatch.setattr(skew, "MAX_HOT_KEYS", max_hot_keys)
+@pytest.mark.parametrize("hot_keys", [1 / 40, skew.HOT_KEYS_PER_PARTITION])
+def test_salting_changes_no_result(spark, as_if_large, skewed, monkeypatch, how, hot_keys):
+    monkeypatch.setattr(skew, "HOT_KEYS_PER_PARTITION", hot_keys)
     table = frame_of(spark, key=[None, 1, 2, 4], found=["hot", "cold", "unused", None])
     plain = skew.join_on(skewed, table, ["key"], how)
     assert_same_rows(lookup(skewed, table, ["key"], how).toArrow(), plain.toArrow())

@@ -4,6 +4,7 @@ With outliers in the data, a handful of random starts can all end far from the b
 no start of ours. So many starts are tried on a coarse histogram, and the best is then refined on all rows.
 """
 
+import logging
 from collections.abc import Sequence
 
 import numpy as np
@@ -12,9 +13,11 @@ from pyspark.sql import functions as F
 
 from txnmart.scratch import materialize
 
-# Histogram cells are a quarter of a deviation wide near the mean and grow in proportion beyond it, so that even a
-# trillion rows fill at most 117 per measure.
-CELLS_PER_DEVIATION = 4
+logger = logging.getLogger(__name__)
+
+# Histogram cells are a third of a deviation wide near the mean and grow so fast beyond it that even a trillion rows
+# fill at most 21 per measure.
+CELLS_PER_DEVIATION = 3
 STARTS = 100
 MAX_PASSES = 30
 # Refinement ends when a pass takes less than this share off the sum of squared distances.
@@ -33,7 +36,7 @@ def cluster(rows: DataFrame, measures: Sequence[Column], k: int, seed: int, name
         return rows.withColumn(name, F.lit(0))
     mean_point = F.array(*map(F.avg, point)).alias("mean")
 
-    cell = (F.round(F.asinh(coordinate) * CELLS_PER_DEVIATION) for coordinate in point)
+    cell = (F.round(F.asinh(F.asinh(coordinate)) * CELLS_PER_DEVIATION) for coordinate in point)
     histogram = sorted(rows.groupBy(*cell).agg(mean_point, F.count("*").alias("rows")).collect())
     centres = _best_start(np.array([row.mean for row in histogram]), np.array([row.rows for row in histogram]), k, seed)
 
@@ -51,6 +54,8 @@ def cluster(rows: DataFrame, measures: Sequence[Column], k: int, seed: int, name
         if len(centres) < k:
             centres.append(farthest.point)
         previous_cost = cost
+    else:
+        logger.warning("K-means has not converged after %d passes", MAX_PASSES)
     return assigned.select(*rows.columns, F.col("_nearest.number").alias(name))
 
 

@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 
 from txnmart.operators.frames import estimated_bytes
 from txnmart.scratch import materialize
+from txnmart.session import shuffle_partitions
 
 SAMPLE_SHARE = 0.001
 # A key gets one salt for this many rows, so keys with fewer are left alone.
 ROWS_PER_SALT = 20_000
-MAX_SALTS = 4096
-# Only this many keys are salted, which bounds the broadcast. All others are joined as usual.
-MAX_HOT_KEYS = 1000
+# So many keys per shuffle partition are salted, which bounds the broadcast. Any other key then holds less than half
+# of what an average task gets.
+HOT_KEYS_PER_PARTITION = 2
 
 # The number of the input partition that a row came from. It tells copies apart, and unlike a random number it is the
 # same when a lost task is run again.
@@ -47,15 +48,16 @@ def sample_keys(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], sample: DataFrame, how: str) -> DataFrame:
     """``join_on`` for ``rows`` that have an ``ORIGIN``, repeating the ``table`` row of each hot key once per salt."""
+    partitions = shuffle_partitions(rows.sparkSession)
     wanted = F.ceil(F.count("*") / (SAMPLE_SHARE * ROWS_PER_SALT))
     hot_keys = F.broadcast(
         sample.groupBy(*keys)
         .agg(wanted.alias("_salts"))
         .where(F.col("_salts") > 1)
         .orderBy(F.desc("_salts"), *keys)
-        .limit(MAX_HOT_KEYS)
+        .limit(int(HOT_KEYS_PER_PARTITION * partitions))
     )
-    salts = F.least(F.coalesce("_salts", F.lit(1)), F.lit(MAX_SALTS))
+    salts = F.least(F.coalesce("_salts", F.lit(1)), F.lit(partitions))
     spread = join_on(rows, hot_keys, keys).withColumn("_salt", F.col(ORIGIN) % salts)
     repeated = join_on(table, hot_keys, keys).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return join_on(spread.drop("_salts"), repeated.drop("_salts"), [*keys, "_salt"], how).drop("_salt")

@@ -97,19 +97,14 @@ def track_daily_totals(
 
 
 def alert_on_double_posts(
-    raw: DataFrame, warehouse: Warehouse, checkpoint: str, interval: str | None = None, horizon_days: int | None = None
+    raw: DataFrame, warehouse: Warehouse, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep in ``DOUBLE_POST_ALERTS`` every account, time and amount that was seen more than once, in any batches.
 
-    Each batch touches only its own counters, and an alert holds totals, so merging it twice is harmless. By default
-    copies count however far apart they come, so the state store keeps a counter per payment for good. With
-    ``horizon_days``, payments that much older than the newest are forgotten and ignored, and so are those dated after
-    their own arrival, since one of them would expire all others.
+    Each batch touches only its own counters, and an alert holds totals, so merging it twice is harmless. Copies count
+    however far apart they come, so the state store keeps a counter per payment for good.
     """
     payments = raw.where(all_present(PAYMENT_KEY))
-    if horizon_days is not None:
-        plausible = payments.where(F.col("txn_time") <= F.col("ingestion_time"))
-        payments = plausible.withWatermark("txn_time", f"{horizon_days} days")
     repeated = payments.groupBy(*PAYMENT_KEY).agg(*occurrences()).where(F.col("row_cnt") > 1)
     alerts = warehouse.table(DOUBLE_POST_ALERTS)
     return start_batches(repeated, lambda rows, _: alerts.merge(rows), checkpoint, interval)

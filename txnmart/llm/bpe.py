@@ -6,23 +6,19 @@ no row has a pair left. Nothing is shuffled, and a lost task is simply run again
 """
 
 import base64
-from collections.abc import Iterator, Mapping, Sequence
-from itertools import chain
+from collections.abc import Iterator, Mapping
 from pathlib import Path
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from txnmart.llm.arrays import offsets_of, runs, to_lists
 from txnmart.llm.batches import chunk_bounds
-
-# The split pattern that belongs to the public 50,000-token rank files.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+from txnmart.llm.pieces import split_pieces
 
 # A row costs the square of its width, so a longer piece is encoded as overlapping rows of this many bytes.
 ROW_BYTES = 512
@@ -34,11 +30,9 @@ _NO_MERGE = np.iinfo(np.int32).max
 class BytePairCodec:
     """Encodes text to token ids, and ids to bytes, by a table of ranks in which every single byte must occur."""
 
-    def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
+    def __init__(self, ranks: Mapping[bytes, int]):
         if missing := [byte for byte in range(256) if bytes([byte]) not in ranks]:
             raise ValueError(f"The ranks lack {len(missing)} single bytes, such as {missing[0]:#04x}")
-        self._ranks = dict(ranks)
-        self._pattern = regex.compile(pattern)
         self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
         merges = {
             ranks[token[:cut]] << 32 | ranks[token[cut:]]: rank
@@ -53,10 +47,10 @@ class BytePairCodec:
         self._token_sizes = pc.binary_length(self._tokens).fill_null(0).to_numpy()
 
     @classmethod
-    def from_rank_file(cls, path: str | Path, pattern: str = SPLIT_PATTERN) -> "BytePairCodec":
+    def from_rank_file(cls, path: str | Path) -> "BytePairCodec":
         """Read a ``.tiktoken`` file. Only the submitting process needs it: the tables travel with the tasks."""
         lines = map(bytes.split, Path(path).read_bytes().strip().splitlines())
-        return cls({base64.b64decode(token): int(rank) for token, rank in lines}, pattern)
+        return cls({base64.b64decode(token): int(rank) for token, rank in lines})
 
     def encode(self, text: Column | str) -> Column:
         """The token ids of the whole text, without special tokens. Null and empty texts have none."""
@@ -77,10 +71,10 @@ class BytePairCodec:
         return bpe_decode(ids)
 
     def encode_texts(self, texts: pa.Array) -> pa.ListArray:
-        split = [self._pattern.findall(text or "") for text in texts.to_pylist()]
-        pieces = pa.array(list(chain.from_iterable(split)), pa.binary()).dictionary_encode()
-        ids = self._encode_pieces(pieces.dictionary.to_pylist()).take(pieces.indices)
-        return pa.ListArray.from_arrays(ids.offsets.take(offsets_of(list(map(len, split)))), ids.values)
+        pieces, text_offsets = split_pieces(texts)
+        pieces = pieces.dictionary_encode()
+        ids = self._encode_pieces(pieces.dictionary).take(pieces.indices)
+        return pa.ListArray.from_arrays(ids.offsets.take(text_offsets), ids.values)
 
     def decode_lists(self, lists: pa.ListArray) -> pa.Array:
         ids = lists.flatten().fill_null(_PAD).to_numpy()
@@ -88,23 +82,23 @@ class BytePairCodec:
         joined = pc.binary_join(to_lists(tokens, lists.value_lengths().fill_null(0).to_numpy()), b"")
         return pc.if_else(lists.is_valid(), joined, None)
 
-    def _encode_pieces(self, pieces: Sequence[bytes]) -> pa.ListArray:
+    def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
         """The ids of each piece. A piece that is itself a token is that token, whatever merging would make of it."""
-        whole = np.array([self._ranks.get(piece, _PAD) for piece in pieces], np.int32)
-        sizes = np.array(list(map(len, pieces)), np.int64)
+        whole = pc.index_in(pieces, self._tokens).fill_null(_PAD).to_numpy()
+        sizes = pc.binary_length(pieces).to_numpy()
         known = np.flatnonzero(whole != _PAD)
         short = np.flatnonzero((whole == _PAD) & (sizes <= ROW_BYTES))
         long = np.flatnonzero((whole == _PAD) & (sizes > ROW_BYTES))
         encoded = [
             to_lists(whole[known], np.ones_like(known)),
-            self._merge_pieces([pieces[index] for index in short]),
-            pa.array([self._merge_long(pieces[index]) for index in long], pa.list_(pa.int32())),
+            self._merge_pieces(pieces.take(short)),
+            pa.array(map(self._merge_long, pieces.take(long).to_pylist()), pa.list_(pa.int32())),
         ]
         return pa.concat_arrays(encoded).take(np.argsort(np.concatenate([known, short, long])))
 
-    def _merge_pieces(self, pieces: Sequence[bytes]) -> pa.ListArray:
+    def _merge_pieces(self, pieces: pa.Array) -> pa.ListArray:
         """Bucket the pieces by the power of two that holds their length, and merge each bucket as one matrix."""
-        sizes = np.array(list(map(len, pieces)), np.int64)
+        sizes = pc.binary_length(pieces).to_numpy()
         order = np.argsort(sizes)
         encoded = [pa.array([], pa.list_(pa.int32()))]
         for start, count in zip(*runs(np.ceil(np.log2(sizes[order])))):
@@ -112,7 +106,7 @@ class BytePairCodec:
             # A column of padding on either side gives every token two neighbours.
             matrix = np.full((count, sizes[bucket[-1]] + 2), _PAD, np.int32)
             filled = np.arange(matrix.shape[1] - 1) < sizes[bucket, None]
-            matrix[:, 1:][filled] = self._byte_ids[np.frombuffer(b"".join(pieces[row] for row in bucket), np.uint8)]
+            matrix[:, 1:][filled] = self._byte_ids[np.frombuffer(b"".join(pieces.take(bucket).to_pylist()), np.uint8)]
             for rows, ids in self._merge_rows(matrix.copy()):
                 matrix[rows] = _PAD
                 matrix[rows, : ids.shape[1]] = ids
@@ -150,7 +144,7 @@ class BytePairCodec:
         bytes. Windows that agree nowhere are widened, at worst to the whole piece.
         """
         starts = range(0, max(len(piece) - width // 2, 1), width // 2)
-        windows = self._merge_pieces([piece[start : start + width] for start in starts])
+        windows = self._merge_pieces(pa.array(piece[start : start + width] for start in starts))
         settled, pending = [], None
         for start, window in zip(starts, windows):
             ids = window.values.to_numpy()

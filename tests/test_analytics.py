@@ -9,8 +9,9 @@ from decimal import Decimal
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from tests import awkward_bank
@@ -132,10 +133,30 @@ def test_failure_risk_beats_the_channel_average_on_later_transactions(spark, sam
     assert later.fail_probability.mean() == pytest.approx(earlier.failed.mean(), abs=0.01)
 
     blind = ExportFolder(spark, sample_exports).read(FACT).where(F.col("txn_time") >= jobs.TRAIN_BEFORE).drop("status")
-    again = failure_risk.score(PipelineModel.load(str(tmp_path / "model")), blind)
+    again = failure_risk.score(failure_risk.load_model(spark, str(tmp_path / "model")), blind)
     assert values(again, "fail_probability") == values(scored, "fail_probability")
 
 
+@pytest.mark.parametrize("signal", ["none", "channel", "several"])
+def test_failure_risk_is_never_worse_than_the_channel_average(spark, sample_exports, tmp_path, signal):
+    table = query_exports(sample_exports, "FROM fact_transactions")
+    fact = table.to_pandas()
+    chance = 0.08 + (signal != "none") * 0.02 * (fact.channel_sk.rank(method="dense").fillna(0) % 5)
+    chance += (signal == "several") * 0.3 * (fact.txn_time.dt.hour >= 18)
+
+    for seed in range(3):
+        fact["failed"] = np.random.default_rng(seed).random(len(fact)) < chance
+        status = pa.array(np.where(fact.failed, "failed", "success"))
+        (folder := tmp_path / str(seed)).mkdir()
+        pq.write_table(table.drop_columns("status").append_column("status", status), folder / "fact_transactions.parquet")
+        earlier = fact[fact.txn_time < jobs.TRAIN_BEFORE]
+        later = jobs.failure_risk_model(spark, str(folder)).toArrow().to_pandas().merge(fact)
+        by_channel = later.channel_sk.map(earlier.groupby("channel_sk").failed.mean()).fillna(earlier.failed.mean())
+        lead = area_under_curve(later.fail_probability, later.failed) - area_under_curve(by_channel, later.failed)
+        assert lead > 0.03 if signal == "several" else lead == 0
+        assert later.fail_probability.mean() == pytest.approx(earlier.failed.mean(), abs=0.02)
+
+
 @pytest.mark.parametrize(("statuses", "expected"), [([], 0.5), (["success"] * 99, 0), (["failed"] * 99, 1)])
 def test_failure_risk_with_nothing_to_learn_from(spark, statuses, expected):
     history = [{"status": status, "source_system": "ATM", "amount": cents(100)} for status in statuses]

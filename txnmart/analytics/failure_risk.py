@@ -1,58 +1,141 @@
-"""A logistic model of which transactions fail."""
+"""Which transactions fail: each channel's past failure share, or a logistic model where that is clearly better."""
 
+import logging
+from dataclasses import dataclass
+from functools import partial
+
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txnmart.files import FileSystem
 from txnmart.functions.numbers import is_failed
 from txnmart.operators.frames import one_row, union_all
+from txnmart.operators.joins import lookup
+from txnmart.schemas import TXN_KEY
 from txnmart.scratch import materialize
+from txnmart.session import in_parallel
+
+logger = logging.getLogger(__name__)
 
 HOURS_PER_DAYPART = 6
 HASHED_FEATURES = 2**14
+MAX_PASSES = 200
 
 # Before any data is seen, an effect on the log-odds is taken to be about this large. That keeps rare values from being
 # fitted to noise, and matters less the more history there is.
 PRIOR_EFFECT = 1.0
+# The logistic model is chosen only if its held-out area under the ROC curve is higher by this many standard errors.
+CLEAR_LEAD = 2.5
+
+
+@dataclass(frozen=True)
+class ChannelShares:
+    """``shares`` has each channel's exact failure share, and under the null channel the overall one."""
+
+    shares: DataFrame
+
+    @classmethod
+    def fit(cls, cells: DataFrame) -> "ChannelShares":
+        share = F.try_divide(F.sum(F.col("label") * F.col("weight")), F.sum("weight"))
+        known = cells.where(F.isnotnull("channel")).groupBy("channel").agg(share.alias("share"))
+        return cls(materialize(union_all([known, cells.agg(F.coalesce(share, F.lit(0.5)).alias("share"))])))
+
+    def predict(self, featured: DataFrame) -> DataFrame:
+        probability = F.coalesce("share", self.shares.where(F.isnull("channel")).select("share").scalar())
+        return lookup(featured, self.shares, ["channel"]).withColumn("fail_probability", probability)
+
+    def save(self, path: str) -> None:
+        self.shares.write.parquet(path)
+
+
+@dataclass(frozen=True)
+class Logistic:
+    pipeline: PipelineModel
+
+    @classmethod
+    def fit(cls, cells: DataFrame) -> "Logistic":
+        # A trace of each outcome gives a finite model even when the cells have only one outcome.
+        priors = [one_row(cells.sparkSession, label=label, weight=0.001) for label in (0.0, 1.0)]
+        cells = materialize(union_all([cells, *priors]).hint("rebalance"))
+        penalty = 1 / (PRIOR_EFFECT**2 * cells.agg(F.sum("weight")).first()[0])
+        hasher = FeatureHasher(inputCols=list(_features()), outputCol="features", numFeatures=HASHED_FEATURES)
+        regression = LogisticRegression(
+            weightCol="weight", regParam=penalty, standardization=False, maxIter=MAX_PASSES, tol=1e-4
+        )
+        pipeline = Pipeline(stages=[hasher, regression]).fit(cells)
+        if pipeline.stages[-1].summary.totalIterations >= MAX_PASSES:
+            logger.warning("The logistic model has not converged after %d passes", MAX_PASSES)
+        return cls(pipeline)
+
+    def predict(self, featured: DataFrame) -> DataFrame:
+        return self.pipeline.transform(featured).withColumn("fail_probability", vector_to_array(F.col("probability"))[1])
+
+    def save(self, path: str) -> None:
+        self.pipeline.save(path)
 
 
-def train_model(history: DataFrame) -> PipelineModel:
-    """Fit the model on transactions with a known outcome.
+RiskModel = ChannelShares | Logistic
 
-    Transactions with equal features are counted first, so the optimizer passes over a small table of weights however
+
+def train_model(history: DataFrame) -> RiskModel:
+    """Fit the better kind of model on transactions with a known outcome.
+
+    Transactions with equal features are counted first, so all fitting passes over a small table of weights however
     long the history is.
     """
-    spark, features = history.sparkSession, _features()
-    counted = history.select(*features, is_failed().cast("double").alias("label"))
-    counted = counted.groupBy(*counted.columns).agg(F.count("*").cast("double").alias("weight"))
-    # A trace of each outcome gives a finite model even when the history has only one outcome, or none.
-    priors = [one_row(spark, label=label, weight=0.001) for label in (0.0, 1.0)]
-    cells = materialize(union_all([counted, *priors]))
-
-    (observations,) = cells.agg(F.sum("weight")).first()
-    penalty = 1 / (PRIOR_EFFECT**2 * observations)
-    names = cells.drop("label", "weight").columns
-    hasher = FeatureHasher(inputCols=names, outputCol="features", numFeatures=HASHED_FEATURES)
-    regression = LogisticRegression(weightCol="weight", regParam=penalty, standardization=False, maxIter=40)
-    return Pipeline(stages=[hasher, regression]).fit(cells)
-
-
-def score(model: PipelineModel, transactions: DataFrame) -> DataFrame:
+    marks = {"label": is_failed().cast("double"), "half": F.xxhash64(*TXN_KEY) < 0}
+    counted = history.withColumns(_features() | marks).groupBy(*_features(), *marks)
+    cells = materialize(counted.agg(F.count("*").cast("double").alias("weight")))
+    return Logistic.fit(cells) if _logistic_is_clearly_better(cells) else ChannelShares.fit(cells)
+
+
+def load_model(spark: SparkSession, path: str) -> RiskModel:
+    if FileSystem(spark, path).exists(f"{path}/stages"):
+        return Logistic(PipelineModel.load(path))
+    return ChannelShares(spark.read.parquet(path))
+
+
+def score(model: RiskModel, transactions: DataFrame) -> DataFrame:
     """Add ``fail_probability``. The status is not looked at, and a null or unseen value has no effect."""
-    scored = model.transform(transactions.select("*", *_features()))
-    return scored.select(*transactions.columns, vector_to_array(F.col("probability"))[1].alias("fail_probability"))
+    return model.predict(transactions.withColumns(_features())).select(*transactions.columns, "fail_probability")
+
+
+def _logistic_is_clearly_better(cells: DataFrame) -> bool:
+    """Fit both kinds on each half of the history, and compare them on the other half."""
+    sizes = [size for *_, size in cells.groupBy("half", "label").sum("weight").collect()]
+    if len(sizes) < 4:
+        return False
+
+    def lead(half: bool) -> float:
+        learned, tested = cells.where(F.col("half") == half), cells.where(F.col("half") != half)
+        logistic, shares = (_area_under_curve(kind.fit(learned).predict(tested)) for kind in (Logistic, ChannelShares))
+        return logistic - shares
+
+    # The standard error of the mean of the two areas, for scores that tell nothing.
+    error = np.sqrt(sum(1 / size for size in sizes) / 48)
+    return np.mean(in_parallel(cells.sparkSession, [partial(lead, half) for half in (False, True)])) > CLEAR_LEAD * error
+
+
+def _area_under_curve(scored: DataFrame) -> float:
+    """From a histogram of the log probabilities in steps of 0.01, which has at most 75,000 rows."""
+    step = F.round(F.log("fail_probability"), 2).alias("step")
+    outcomes = (F.sum(F.col("weight") * (F.col("label") == label).cast("int")) for label in (1, 0))
+    failed, passed = np.array(scored.groupBy(step).agg(*outcomes).orderBy("step").drop("step").collect()).T
+    return failed @ (passed.cumsum() - passed / 2) / (failed.sum() * passed.sum())
 
 
-def _features() -> list[Column]:
+def _features() -> dict[str, Column]:
     """Text features are categories; the one number is the log of the amount in steps of a half."""
-    return [
-        F.col("source_system").alias("source"),
-        F.col("txn_type").alias("type"),
-        F.col("channel_sk").cast("string").alias("channel"),
-        F.col("currency_std").alias("currency_code"),
-        F.floor(F.hour("txn_time") / HOURS_PER_DAYPART).cast("string").alias("daypart"),
-        (F.round(F.log(F.greatest(F.col("amount"), F.lit(1))) * 2) / 2).alias("log_amount"),
-    ]
+    return {
+        "source": F.col("source_system"),
+        "type": F.col("txn_type"),
+        "channel": F.col("channel_sk").cast("string"),
+        "currency_code": F.col("currency_std"),
+        "daypart": F.floor(F.hour("txn_time") / HOURS_PER_DAYPART).cast("string"),
+        "log_amount": F.round(F.log(F.greatest(F.col("amount"), F.lit(1))) * 2) / 2,
+    }

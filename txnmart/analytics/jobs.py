@@ -2,7 +2,6 @@
 
 from datetime import UTC, datetime
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,7 +56,8 @@ def failure_risk_model(
     fact = open_tables(spark, location).read(FACT)
     model_path = model_path or f"{scratch_folder(spark, 'failure-risk').path}/model"
     failure_risk.train_model(fact.where(F.col("txn_time") < train_before)).save(model_path)
-    scored = failure_risk.score(PipelineModel.load(model_path), fact.where(F.col("txn_time") >= train_before))
+    stored = failure_risk.load_model(spark, model_path)
+    scored = failure_risk.score(stored, fact.where(F.col("txn_time") >= train_before))
     return scored.select(*TXN_KEY, is_failed().alias("failed"), "fail_probability")
 
 

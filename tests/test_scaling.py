@@ -5,21 +5,23 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, at, final_plan, frame_of, query_exports, settings
+from tests.support import assert_same_rows, at, final_plan, frame_of, query_exports, settings, values
 from txnmart import ExportFolder
 from txnmart.defaults import AS_OF
 from txnmart.operators import skew
 from txnmart.operators.duplicates import key_multiplicity
-from txnmart.operators.joins import lookup, mark_exists
+from txnmart.operators.joins import Lookup, lookup, lookup_all, mark_exists
 from txnmart.operators.ordered import with_previous
 from txnmart.operators.sampling import with_row_ids
 from txnmart.plans.extract import extract_after
 from txnmart.plans.fact import surrogate_key_lookups
 from txnmart.quality import jobs as quality_jobs
 from txnmart.quality.bank_rules import clean_feed
+from txnmart.quality.rules import Rule, evaluate_rules, exists_in
 from txnmart.quality.sql import DQ_RULE_FLAGS_SQL
 from txnmart.reports import jobs as report_jobs
 from txnmart.schemas import RAW_TRANSACTIONS
+from txnmart.scratch import materialize
 
 # Makes small tables behave like large ones, and leaves skew to the operators themselves.
 AS_IF_LARGE = {
@@ -104,6 +106,29 @@ def test_one_join_per_id_serves_both_its_rule_and_its_surrogate_key(spark, sampl
     assert len(re.findall("ShuffledHashJoin|SortMergeJoin", plan)) == 5
 
 
+def test_a_small_batch_is_not_shuffled_however_large_its_masters(spark):
+    master = materialize(spark.range(100_000).select(F.sha1(F.hex("id")).alias("key"), F.col("id").alias("surrogate")))
+    batch = materialize(master.where("surrogate < 3").select("key").union(frame_of(spark, key=["unknown", None])))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "50k"}):
+        rule = Rule("X1", "Known", exists_in("key", master))
+        judged = evaluate_rules(batch, [rule], also=[Lookup(master, ("key",), ids=True)])
+        assert re.findall(r"\w+Join", final_plan(judged)) == ["BroadcastHashJoin"]
+    assert values(judged, "surrogate", "x1") == [(0, True), (1, True), (2, True), (None, False), (None, False)]
+
+
+def test_rows_without_an_id_go_around_the_shuffle(spark, as_if_large, skewed):
+    table = frame_of(spark, key=[-1, 1, 2], found=["hot", "cold", "unused"])
+    joined = lookup_all(materialize(skewed), [Lookup(table, ("key",), {"found": "none"}, ids=True)])
+    shuffled, _, around = final_plan(joined).rpartition("Exchange")
+    assert "IsNotNull(key)" in shuffled and "IsNull(key)" not in shuffled and "IsNull(key)" in around
+    assert_same_rows(joined.toArrow(), skewed.join(table, "key", "left").fillna({"found": "none"}).toArrow())
+
+
+def test_the_clean_feed_pushes_its_amount_and_time_limits_to_the_scan(spark, sample_exports):
+    plan = final_plan(report_jobs.clean_kpi_by_source(spark, sample_exports))
+    assert all(pushed in plan for pushed in ("GreaterThan(amount,", "LessThan(amount,", "LessThanOrEqual(txn_time,"))
+
+
 def test_salted_rules_give_the_same_verdicts_and_read_only_their_columns(spark, sample_exports, as_if_large):
     verdicts = quality_jobs.dq_rule_flags(spark, sample_exports)
     assert "customer_id" not in final_plan(verdicts)

@@ -1,12 +1,13 @@
 """Joins of a large, skewed table with tables that have one row per key.
 
-A table is broadcast if it is small enough. Otherwise both sides are shuffled, with the hot keys salted. Finding those
-takes a pass over the rows, so rows that are costly to compute should be stored first.
+A table is broadcast if it is small enough, if need be after it was cut to the keys in use. Otherwise both sides are
+shuffled, with the hot keys salted. Both steps take a pass over the rows, so rows that are costly to compute should be
+stored first.
 """
 
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import reduce
 from operator import and_
 
@@ -14,19 +15,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnmart.operators.frames import union_all
-from txnmart.operators.skew import ORIGIN, fits_broadcast, join_on, salted_join, sample_keys
+from txnmart.operators.skew import ORIGIN, fits_broadcast, join_on, salted_join, sample_keys, with_origin
+from txnmart.scratch import materialize
+
+# Rows without an id go around a shuffle if they are at least this share. That takes a second scan, which a few stray
+# nulls would not repay.
+BYPASS_SHARE = 0.05
 
 
 @dataclass(frozen=True)
 class Lookup:
     """A table with one row per key, whose other columns are to be added to rows with that key.
 
-    Rows without a match get the values in ``otherwise``, or null.
+    Rows without a match get the values in ``otherwise``, or null. A table of ``ids``, such as a master or a dimension,
+    has no null key and may hold many keys that the rows don't use.
     """
 
     table: DataFrame
     keys: tuple[str, ...]
     otherwise: Mapping[str, object] = field(default_factory=dict)
+    ids: bool = False
 
     @property
     def adds(self) -> list[str]:
@@ -35,7 +43,7 @@ class Lookup:
 
 def all_present(columns: Iterable[str]) -> Column:
     """Whether none of the columns is null. As a filter this reaches the file scan, which ``dropna`` does not."""
-    return reduce(and_, map(F.isnotnull, columns))
+    return reduce(and_, map(F.isnotnull, columns), F.lit(True))
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -50,13 +58,21 @@ def lookup_all(rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
         raise ValueError(f"Lookups would add {', '.join(clashes)} a second time")
     tables_by_keys, defaults = defaultdict(list), {}
     for each in lookups:
-        tables_by_keys[each.keys].append(each.table)
+        tables_by_keys[each.keys].append(cut_to_use(each, rows).table)
         defaults.update(each.otherwise)
     tables = {keys: group[0] if len(group) == 1 else _combined(group, keys) for keys, group in tables_by_keys.items()}
-    joined = _join_each(rows, tables, "left")
+    joined = _join_each(rows, tables, "left", never_null=tables.keys() - {each.keys for each in lookups if not each.ids})
     return joined.fillna(defaults) if defaults else joined
 
 
+def cut_to_use(wanted: Lookup, rows: DataFrame) -> Lookup:
+    """A lookup of ids that is too large to broadcast, reduced to the ids of ``rows``; any other lookup as it is."""
+    if not wanted.ids or fits_broadcast(wanted.table):
+        return wanted
+    in_use = materialize(distinct_keys(rows, wanted.keys))
+    return replace(wanted, table=materialize(wanted.table.join(in_use, list(wanted.keys), "left_semi")))
+
+
 def distinct_keys(rows: DataFrame, keys: Sequence[str], drop_null: bool = True) -> DataFrame:
     """Each key of ``rows`` once; by default without those that contain a null."""
     return (rows.where(all_present(keys)) if drop_null else rows).select(*keys).distinct()
@@ -64,7 +80,18 @@ def distinct_keys(rows: DataFrame, keys: Sequence[str], drop_null: bool = True)
 
 def known_keys(parent: DataFrame, key: str, flag: str) -> Lookup:
     """A lookup whose ``flag`` tells whether a key occurs in ``parent``, however often."""
-    return Lookup(distinct_keys(parent, [key]).withColumn(flag, F.lit(True)), (key,), otherwise={flag: False})
+    return Lookup(distinct_keys(parent, [key]).withColumn(flag, F.lit(True)), (key,), {flag: False}, ids=True)
+
+
+def known_keys_of(rows: DataFrame, parent: DataFrame, key: str, flag: str) -> Lookup:
+    """``known_keys`` for ``rows`` alone. If the known keys are too many to broadcast, it holds the few unknown ones."""
+    known = known_keys(parent, key, flag)
+    if fits_broadcast(known.table):
+        return known
+    in_use = materialize(distinct_keys(rows, [key], drop_null=False))
+    found = parent.select(key).join(in_use, key, "left_semi") if fits_broadcast(in_use) else parent.select(key)
+    unknown = materialize(in_use.join(found.distinct(), key, "left_anti"))
+    return Lookup(unknown.withColumn(flag, F.lit(False)), (key,), {flag: True})
 
 
 def mark_exists(rows: DataFrame, parent: DataFrame, key: str, flag: str = "found") -> DataFrame:
@@ -77,13 +104,19 @@ def without_keys_in(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> D
     return lookup(rows, distinct_keys(other, keys, drop_null=False), keys, "left_anti")
 
 
-def _join_each(rows: DataFrame, tables: Mapping[tuple[str, ...], DataFrame], how: str) -> DataFrame:
+def _join_each(
+    rows: DataFrame, tables: Mapping[tuple[str, ...], DataFrame], how: str, never_null: Iterable[tuple[str, ...]] = ()
+) -> DataFrame:
     large = {keys: table for keys, table in tables.items() if not fits_broadcast(table)}
     if large:
         sample = sample_keys(rows, sorted({key for keys in large for key in keys}))
-        rows = rows.withColumn(ORIGIN, F.spark_partition_id())
+        sparse = [keys for keys in large if keys in never_null and _null_share(sample, keys) >= BYPASS_SHARE]
+        for keys in sparse:
+            with_id, without = (with_origin(rows.where(side)) for side in (all_present(keys), ~all_present(keys)))
+            rows = union_all([salted_join(with_id, large[keys], keys, sample, how), without])
         for keys, table in large.items():
-            rows = salted_join(rows, table, keys, sample, how)
+            if keys not in sparse:
+                rows = salted_join(with_origin(rows), table, keys, sample, how)
         rows = rows.drop(ORIGIN)
     for keys, table in tables.items():
         if keys not in large:
@@ -91,6 +124,10 @@ def _join_each(rows: DataFrame, tables: Mapping[tuple[str, ...], DataFrame], how
     return rows
 
 
+def _null_share(sample: DataFrame, keys: Sequence[str]) -> float:
+    return sample.agg(F.zeroifnull(F.avg((~all_present(keys)).cast("int")))).first()[0]
+
+
 def _combined(tables: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
     """The full outer join of the tables, as an aggregate, whose size Spark estimates far better than a join's."""
     stacked = union_all(table.withColumn("_table", F.lit(1 << index)) for index, table in enumerate(tables))

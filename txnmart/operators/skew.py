@@ -46,6 +46,11 @@ def sample_keys(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return materialize(rows.select(*columns).sample(SAMPLE_SHARE, seed=0))
 
 
+def with_origin(rows: DataFrame) -> DataFrame:
+    """Add ``ORIGIN``, unless the rows still have theirs from before an earlier join."""
+    return rows if ORIGIN in rows.columns else rows.withColumn(ORIGIN, F.spark_partition_id())
+
+
 def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], sample: DataFrame, how: str) -> DataFrame:
     """``join_on`` for ``rows`` that have an ``ORIGIN``, repeating the ``table`` row of each hot key once per salt."""
     partitions = shuffle_partitions(rows.sparkSession)

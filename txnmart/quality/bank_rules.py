@@ -10,13 +10,13 @@ from txnmart.functions.text import standardize_currency
 from txnmart.operators.joins import Lookup
 from txnmart.quality.rules import (
     Rule,
-    clean_rows,
     current_version_has,
     evaluate_rules,
     exists_in,
     not_after,
     not_null,
     one_of,
+    passing_rows,
     strictly_between,
     unique,
 )
@@ -94,4 +94,4 @@ def check_deliveries(tables: Tables, as_of: datetime) -> DataFrame:
 
 def clean_feed(tables: Tables, as_of: datetime, also: Sequence[Lookup] = ()) -> DataFrame:
     """The raw transactions that a full load would accept."""
-    return clean_rows(check_feed(tables, standard_rules(tables, as_of), also))
+    return passing_rows(with_standard_currency(tables.read(RAW_TRANSACTIONS)), standard_rules(tables, as_of), also)

@@ -6,13 +6,15 @@ A rule states when a row passes. Every rule is judged on its own; the order only
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
+from functools import reduce
 from itertools import count
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnmart.operators.duplicates import repeated_keys
-from txnmart.operators.joins import Lookup, all_present, known_keys, lookup_all
+from txnmart.operators.joins import Lookup, all_present, known_keys_of, lookup_all
 from txnmart.operators.versions import current_versions
 
 _helper_numbers = count(1)
@@ -64,7 +66,7 @@ def not_after(column: str, limit: datetime) -> Check:
 def exists_in(column: str, master: DataFrame) -> Check:
     """The value occurs in the same column of ``master``, in any version."""
     known = _helper_column("known")
-    return Check(F.col(known), lambda _: known_keys(master, column, known))
+    return Check(F.col(known), lambda batch: known_keys_of(batch, master, column, known))
 
 
 def current_version_has(column: str, master: DataFrame, attribute: str, expected: object) -> Check:
@@ -104,6 +106,12 @@ def evaluate_rules(batch: DataFrame, rules: Sequence[Rule], also: Sequence[Looku
     return first_failure(lookup_all(batch, [*needed, *also]).select(*batch.columns, *extra, *verdicts), rules)
 
 
+def passing_rows(batch: DataFrame, rules: Sequence[Rule], also: Sequence[Lookup] = ()) -> DataFrame:
+    """The clean rows of ``evaluate_rules``. Rules without a lookup filter the scan; lookups still see the whole batch."""
+    plausible = batch.where(reduce(and_, (rule.check.passes for rule in rules if not rule.check.needs), F.lit(True)))
+    return clean_rows(evaluate_rules(plausible, prepare_rules(batch, rules), also))
+
+
 def first_failure(flagged: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Add ``rule_id`` and ``fail_reason`` from the first false verdict; both are null on a clean row."""
     failures = [(~F.col(rule.flag), rule) for rule in rules]

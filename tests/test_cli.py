@@ -1,9 +1,10 @@
 import pytest
 
-from tests.support import at, export, frame, run_id, txn, values
+from tests.support import MASTERS, at, delivered, export, frame, run_id, txn, values
 from txnmart import Warehouse
 from txnmart.cli import main, ready_made_jobs
-from txnmart.schemas import FACT, RAW_TRANSACTIONS, RUN_LOG
+from txnmart.schemas import FACT, PER_RUN_TABLES, RAW_ACCOUNTS, RAW_TRANSACTIONS, RUN_LOG
+from txnmart.sources.database import Database, configured_url
 
 
 def run(command: str) -> None:
@@ -27,7 +28,9 @@ def test_from_an_empty_folder_to_reports(spark, tmp_path, capsys):
     assert "Amount within valid range" in shown and "meta/etl_run_log/data" in shown
 
     run(f"purge {root} {run_id(1)}")
-    assert warehouse.read(FACT).isEmpty()
+    assert all(warehouse.read(spec).isEmpty() for spec in (*PER_RUN_TABLES, FACT))
+    run(f"quality {root} --run-id {run_id(1)}")
+    assert "results missing" in capsys.readouterr().out
 
 
 def test_landing_adds_to_the_raw_layer_unless_it_is_reset(spark, tmp_path):
@@ -51,6 +54,37 @@ def test_a_stream_catches_up_with_its_inbox_and_jobs_take_a_given_now(spark, tmp
     assert "|ATM|2|" in capsys.readouterr().out.replace(" ", "")
 
 
+def test_a_database_feeds_loads_that_can_be_released_and_undone(spark, tmp_path):
+    root, database = tmp_path / "warehouse", Database(spark, configured_url(spark))
+    warehouse = Warehouse(spark, str(root))
+    for spec, rows in {**MASTERS, RAW_TRANSACTIONS: [txn(1), txn(2, account_id="A2")]}.items():
+        database.append(spec, frame(spark, spec, rows))
+    run(f"setup {root}")
+    for _ in range(2):
+        run(f"land {root} {database.url}")
+    run(f"load {root} --run-id {run_id(1)}")
+    assert values(warehouse.read(FACT), "txn_id") == ["T1"]
+
+    database.append(RAW_ACCOUNTS, frame(spark, RAW_ACCOUNTS, [delivered(account_id="A2")]))
+    database.append(RAW_TRANSACTIONS, frame(spark, RAW_TRANSACTIONS, [txn(0), txn(3)]))
+    run(f"land {root} {database.url}")
+    assert values(warehouse.read(RAW_TRANSACTIONS), "txn_id") == ["T1", "T2", "T3"]
+    assert values(warehouse.read(RAW_ACCOUNTS), "account_id") == ["A1", "A2"]
+    run(f"release {root}")
+    run(f"undo {root} {run_id(1)}")
+    assert values(warehouse.read(FACT), "txn_id") == ["T2"]
+
+
+def test_jobs_take_their_options(spark, sample_exports, tmp_path, capsys):
+    run(f"job {sample_exports} run_monitor_report --set limit=7 --output {tmp_path}/runs")
+    assert spark.read.parquet(f"{tmp_path}/runs").count() == 7
+    query = "query=SELECT year(:day) + :more AS answer FROM raw_transactions LIMIT 1"
+    main(["job", sample_exports, "parameterized_extract", "--set", query, "--set", 'parameters={"day": "2026-01-31", "more": 5}'])
+    assert "2031" in capsys.readouterr().out
+    with pytest.raises(SystemExit, match="no option size"):
+        run(f"job {sample_exports} kpi_overall --set size=1")
+
+
 def test_a_mistyped_path_is_not_taken_for_an_empty_warehouse(spark, tmp_path):
     with pytest.raises(SystemExit, match="no warehouse"):
         run(f"load {tmp_path}/typo")

@@ -39,7 +39,7 @@ def on_all_exports(spark, sample_exports, awkward_exports, empty_exports):
 
 
 def test_every_statement_is_compared():
-    partial_statements = {"full_run_figures", *(statement for _, _, statement in DIMENSION_JOBS)}
+    partial_statements = {"full_run_figures", "customer_periods", *(statement for _, _, statement in DIMENSION_JOBS)}
     assert STATEMENTS.keys() - JOBS.keys() == partial_statements
 
 
@@ -76,3 +76,12 @@ def test_dimension_matches_and_keeps_its_keys(spark, on_all_exports, name, entit
         assert len(set(after.values())) == result.num_rows
 
     on_all_exports(check)
+
+
+def test_customer_history_matches_under_distinct_keys(spark, on_all_exports):
+    def check(folder):
+        result = JOBS["dim_customer_history"](spark, folder).toArrow()
+        assert_same_rows(result.drop_columns("version_sk"), query_exports(folder, plans_sql.CUSTOMER_PERIODS_SQL))
+        assert len(result["version_sk"].drop_null().unique()) == result.num_rows
+
+    on_all_exports(check)

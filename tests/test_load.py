@@ -16,13 +16,15 @@ from txnmart.plans import run_records
 from txnmart.plans.dimensions import CUSTOMER, load_dimension
 from txnmart.plans.extract import extract_after, extract_again
 from txnmart.plans.fact import exclude_quarantined
-from txnmart.plans.load import BatchRefused, quarantine_limit
+from txnmart.plans.load import BatchRefused, CursorChanged, quarantine_limit
+from txnmart.plans.replay import ReplayRefused
 from txnmart.quality.bank_rules import row_rules
 from txnmart.quality.rules import Check, Rule
 from txnmart.reports.quality import quality_page
 from txnmart.schemas import (
     ALL_TABLES,
     DIM_CUSTOMER,
+    DQ_RESULTS,
     ETL_STATE,
     FACT,
     QUARANTINE,
@@ -190,3 +192,51 @@ def test_a_rule_whose_lookup_repeats_a_key_fails_the_run(spark, loader, arrive,
     arrive(txn(1))
     with pytest.raises((RuntimeError, PySparkException), match="several rows for one key"):
         replace(loader, rules=lambda tables, as_of: [rule]).run()
+
+
+def test_a_rerun_with_fewer_rows_or_none_leaves_nothing_of_the_first_attempt(spark, warehouse, loader):
+    def sizes_after(*rows):
+        loader.load_batch(frame(spark, RAW_TRANSACTIONS, rows), run_id(1))
+        return [warehouse.read(spec).count() for spec in (STAGING, QUARANTINE, DQ_RESULTS, FACT)]
+
+    assert sizes_after(txn(1), txn(2), txn(3, amount=None), txn(4, amount=None)) == [4, 2, 8, 2]
+    assert sizes_after(txn(1), txn(3, amount=None)) == [2, 1, 8, 1]
+    assert sizes_after() == [0, 0, 0, 0]
+
+
+def test_a_new_id_purges_nothing(spark, warehouse, loader, monkeypatch):
+    monkeypatch.setattr(warehouse, "purge_run", out_of_order)
+    loader.load_batch(frame(spark, RAW_TRANSACTIONS, []), run_id(1))
+
+
+def test_a_replay_that_cannot_reload_its_facts_is_refused_before_anything_changes(warehouse, loader, arrive):
+    def refused(reason, loader=loader, mode="incremental"):
+        before = {spec: warehouse.paths(spec) for spec in ALL_TABLES}
+        with pytest.raises(ReplayRefused, match=reason):
+            loader.run(mode, run_id(1))
+        assert {spec: warehouse.paths(spec) for spec in ALL_TABLES} == before
+
+    arrive(txn(1), txn(2))
+    loader.run(run_id=run_id(1))
+    refused("belongs to the feed", replace(loader, feed="other"))
+    warehouse.table(RAW_TRANSACTIONS).truncate()
+    refused("only 0")
+    arrive(txn(1), txn(2, txn_id="another"))
+    refused("behind 1 facts")
+    refused("behind 1 facts", mode="full")
+    assert values(warehouse.read(FACT), "txn_id") == ["T1", "T2"]
+
+
+def test_a_feed_keeps_its_cursor_until_its_state_is_reset(warehouse, loader, arrive):
+    by_arrival = replace(loader, cursor="ingestion_time")
+    arrive(txn(1))
+    by_arrival.run()
+    before = {spec: warehouse.paths(spec) for spec in ALL_TABLES}
+    with pytest.raises(CursorChanged, match="follows ingestion_time"):
+        loader.run()
+    assert {spec: warehouse.paths(spec) for spec in ALL_TABLES} == before
+
+    loader.run(reset_state=True)
+    assert values(warehouse.read(ETL_STATE), "last_watermark") == [txn(1)["txn_time"]]
+    with pytest.raises(CursorChanged, match="follows txn_time"):
+        by_arrival.run()

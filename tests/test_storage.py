@@ -10,9 +10,11 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import MASTERS, at, frame, frame_of, records, txn, values
-from txnmart import ExportFolder, Warehouse, open_tables, sandbox, schemas
+from tests.support import MASTERS, assert_same_rows, at, final_plan, frame, frame_of, records, settings, txn, values
+from txnmart import ExportFolder, Loader, Warehouse, open_tables, sandbox, schemas
+from txnmart.operators import ranges
 from txnmart.operators.constraints import ConstraintViolation, ForeignKey, write_if_valid
+from txnmart.operators.ranges import covering_ranges
 from txnmart.schemas import LONG, RAW_ACCOUNTS, RAW_TRANSACTIONS, TEXT, TIME, TableSpec, columns
 from txnmart.scratch import checkpoint_root, materialize, scratch_scope
 from txnmart.session import in_parallel
@@ -97,14 +99,45 @@ def test_merge_rewrites_only_the_files_with_replaced_rows(spark, keyed):
     assert keyed.merge(before.limit(0)) == 0 and keyed.read().count() == 41
 
 
-def test_a_filtered_read_opens_only_the_files_with_matching_rows(spark, heap):
-    def recent(rows):
-        return rows.where(F.col("key") > 36)
+def test_a_small_batch_with_stray_ids_costs_a_small_share_of_the_fact(spark, tmp_path):
+    def facts(rows, time):
+        sources = F.explode(F.lit(["ATM", "CC"])).alias("source_system")
+        return rows.select("txn_id", sources, F.lit(at(time)).alias("txn_time"))
 
-    assert heap.read_filtered(recent).isEmpty()
-    heap.append(spark.range(40, numPartitions=4).toDF("key"))
-    assert values(heap.read_filtered(recent), "key") == [37, 38, 39]
-    assert len(heap.read_filtered(recent).inputFiles()) == 1
+    fact = Table(spark, str(tmp_path), schemas.FACT)
+    with settings(spark, {"spark.sql.shuffle.partitions": "80", "spark.sql.adaptive.enabled": "false"}):
+        fact.overwrite(facts(spark.range(100_000).select(F.format_string("T%09d", "id").alias("txn_id")), "2025-12-30"))
+    before = fact.read()
+    ids = ["", "t000000007", "T000031337", *(f"T{number:09d}" for number in range(99_950, 101_000))]
+    batch = facts(frame_of(spark, txn_id=ids), "2025-12-31")
+
+    nearby = before.where(covering_ranges(batch, schemas.FACT.sorted_by))
+    assert nearby.count() == 2 * 51 and "PushedFilters: [Or(" in final_plan(nearby)
+    fact.merge(batch)
+    assert len(set(before.inputFiles()) - set(fact.read().inputFiles())) <= 6
+    expected = before.select(*batch.columns).join(batch, "txn_id", "left_anti").union(batch)
+    assert_same_rows(fact.read().select(*batch.columns).toArrow(), expected.toArrow())
+
+
+@pytest.mark.parametrize("max_runs", [1, 30, ranges.MAX_RUNS])
+def test_ranges_cover_keys_of_any_type_however_few_runs_are_allowed(spark, monkeypatch, max_runs):
+    monkeypatch.setattr(ranges, "MAX_RUNS", max_runs)
+    number = F.xxhash64("id") % 300_000
+    columns = {"kind": F.col("id") % 3, "number": number, "text": F.hex(number), "time": F.timestamp_seconds(number)}
+    keys = spark.range(2000).withColumns(columns)
+    for key in (["number"], ["kind", "text"], ["time", "kind"]):
+        assert keys.where(covering_ranges(keys, key)).count() == 2000
+
+
+def test_logged_runs_cannot_be_taken_from_under_their_findings(spark, warehouse):
+    run = Loader(warehouse).check_batch(frame(spark, RAW_TRANSACTIONS, [txn(1)]))
+    log = warehouse.table(schemas.RUN_LOG)
+    for removal in (log.truncate, lambda: log.update(lambda rows: rows.limit(0)), lambda: log.delete_run(run.run_id)):
+        with pytest.raises(ConstraintViolation, match="references meta.etl_run_log"):
+            removal()
+    warehouse.purge_run(run.run_id)
+    log.delete_run(run.run_id)
+    assert log.read().isEmpty()
 
 
 def test_unused_files_can_be_deleted_after_compaction(spark, heap):
@@ -264,6 +297,14 @@ def test_a_database_keeps_every_value_and_is_read_in_even_parts(spark):
     assert [row["count"] for row in records(stored.groupBy(F.spark_partition_id()).count())] == [40] * 4
 
 
+def test_one_recent_day_of_a_database_is_read_by_all_tasks(spark):
+    earlier = [txn(day, txn_time=at("2025-01-01") + timedelta(days=day)) for day in range(300)]
+    database = Database(spark, configured_url(spark), connections=4)
+    database.append(RAW_TRANSACTIONS, frame(spark, RAW_TRANSACTIONS, [*earlier, *map(txn, range(101)), txn(0, txn_time=None)]))
+    recent = database.read(RAW_TRANSACTIONS, after=txn(0)["txn_time"])
+    assert values(recent.groupBy(F.spark_partition_id()).count(), "count") == [25] * 4
+
+
 def test_a_warehouse_can_take_over_from_a_database(spark, tmp_path, awkward_exports):
     exports, database = ExportFolder(spark, awkward_exports), Database(spark, configured_url(spark))
     moved = [RAW_ACCOUNTS, schemas.DIM_CUSTOMER, schemas.FACT, schemas.RUN_LOG]

@@ -2,11 +2,13 @@
 
 import argparse
 import inspect
+import json
 import logging
+import re
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 from dataclasses import asdict
 from datetime import UTC, datetime, timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,7 +20,11 @@ from txnmart.operators.frames import union_all
 from txnmart.plans import drills
 from txnmart.plans import jobs as load_jobs
 from txnmart.plans.extract import ARRIVAL_TIME, EVENT_TIME
+from txnmart.plans.landing import land_from_database
 from txnmart.plans.load import FULL, INCREMENTAL, Loader, quarantine_limit
+from txnmart.plans.release import release_quarantine
+from txnmart.plans.run_records import Run
+from txnmart.plans.undo import undo_run
 from txnmart.quality import jobs as quality_jobs
 from txnmart.reports import jobs as report_jobs
 from txnmart.reports.quality import SAMPLE_SIZE, quality_page
@@ -62,8 +68,14 @@ def setup(spark: SparkSession, options: Options) -> None:
 
 
 def land(spark: SparkSession, options: Options) -> None:
-    """Append the raw tables found in a folder of exports to the raw layer."""
-    warehouse, exports = _existing_warehouse(spark, options), ExportFolder(spark, options.source)
+    """Append to the raw layer the raw tables in a folder of exports, or what is new to a feed at a JDBC URL."""
+    warehouse = _existing_warehouse(spark, options)
+    if options.source.startswith("jdbc:"):
+        if options.reset or options.token:
+            raise SystemExit("--reset and --token apply only to folders")
+        land_from_database(warehouse, Database(spark, options.source), options.feed)
+        return
+    exports = ExportFolder(spark, options.source)
     arrival = {spec: exports.read(spec) for spec in RAW_TABLES if exports.has(spec)}
     if not arrival:
         raise SystemExit(f"{options.source} holds no raw table")
@@ -83,9 +95,7 @@ def generate(spark: SparkSession, options: Options) -> None:
 
 def load(spark: SparkSession, options: Options) -> None:
     """Run one load from the raw layer into the mart."""
-    run = _loader(spark, options, options.cursor).run(options.mode, options.run_id, options.reset_state)
-    for name, value in asdict(run).items():
-        print(f"{name}: {value}")
+    _print_run(_loader(spark, options, options.cursor).run(options.mode, options.run_id, options.reset_state))
 
 
 def stream(spark: SparkSession, options: Options) -> None:
@@ -99,6 +109,16 @@ def purge(spark: SparkSession, options: Options) -> None:
     _existing_warehouse(spark, options).purge_run(options.run_id)
 
 
+def undo(spark: SparkSession, options: Options) -> None:
+    """Remove all that one run wrote, and bring back the facts that it overwrote."""
+    _print_run(undo_run(_existing_warehouse(spark, options), options.run_id))
+
+
+def release(spark: SparkSession, options: Options) -> None:
+    """Load the quarantined rows that pass the rules now, unless a later run has their key."""
+    _print_run(release_quarantine(_existing_warehouse(spark, options), options.as_of))
+
+
 def quality(spark: SparkSession, options: Options) -> None:
     """Show the rule results and quarantine of a run; by default of the largest recent success."""
     page = quality_page(_existing_warehouse(spark, options), options.run_id, options.rows)
@@ -109,7 +129,7 @@ def quality(spark: SparkSession, options: Options) -> None:
 
 
 def compact(spark: SparkSession, options: Options) -> None:
-    """Rewrite a table into files of even size, in time order if it holds events."""
+    """Rewrite a table into files of even size, ordered by its key or time."""
     _existing_warehouse(spark, options).table(_TABLES[options.table]).compact()
 
 
@@ -122,9 +142,12 @@ def unused(spark: SparkSession, options: Options) -> None:
 def job(spark: SparkSession, options: Options) -> None:
     """Run a ready-made job on a warehouse or a folder of exports, which it leaves unchanged."""
     chosen = ready_made_jobs()[options.name]
-    if "as_of" in inspect.signature(chosen).parameters:
-        chosen = partial(chosen, as_of=audit_time(options.as_of))
-    _deliver(chosen(spark, options.tables), options)
+    arguments, accepted = dict(options.set), list(inspect.signature(chosen).parameters)[2:]
+    if unknown := arguments.keys() - accepted:
+        raise SystemExit(f"{options.name} has no option {', '.join(unknown)}; it takes: {', '.join(accepted) or 'none'}")
+    if "as_of" in accepted:
+        arguments.setdefault("as_of", audit_time(options.as_of))
+    _deliver(chosen(spark, options.tables, **arguments), options)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -139,10 +162,12 @@ def build_parser() -> argparse.ArgumentParser:
 
     command(setup).add_argument("--source")
     command(compact).add_argument("table", choices=_TABLES, metavar="table", help="one of: %(choices)s")
-    command(purge).add_argument("run_id", type=parse_run_id)
+    for sub in (command(purge), command(undo)):
+        sub.add_argument("run_id", type=parse_run_id)
 
     landing, generating = command(land), command(generate)
     landing.add_argument("source")
+    landing.add_argument("--feed", default=FEED, help="the feed past whose watermark a database is read")
     landing.add_argument("--token", help="a name for this arrival, which makes it safe to retry")
     for table, size in asdict(Sizes()).items():
         generating.add_argument(f"--{table}", type=int, default=size)
@@ -170,7 +195,10 @@ def build_parser() -> argparse.ArgumentParser:
     page, listing, running = command(quality), command(unused), command(job, target="tables")
     page.add_argument("--run-id", type=parse_run_id)
     running.add_argument("name", choices=ready_made_jobs(), metavar="name", help="one of: %(choices)s")
-    for sub in (loading, streaming, running):
+    running.add_argument(
+        "--set", type=_option, action="append", default=[], metavar="NAME=VALUE", help="a job's option, such as limit=50"
+    )
+    for sub in (loading, streaming, running, command(release)):
         sub.add_argument("--as-of", type=_instant, help="the instant that counts as now; by default the clock")
     for sub in (page, listing, running):
         sub.add_argument("--rows", type=int, default=SAMPLE_SIZE, help="how many rows to show")
@@ -191,6 +219,22 @@ def _instant(text: str) -> datetime:
     return parsed if parsed.tzinfo else parsed.replace(tzinfo=UTC)
 
 
+def _option(text: str) -> tuple[str, object]:
+    """A name and its value: JSON or else plain text, in which any text of the form 2026-01-31... is an instant."""
+
+    def typed(value: object) -> object:
+        if isinstance(value, dict):
+            return {name: typed(each) for name, each in value.items()}
+        if isinstance(value, list):
+            return list(map(typed, value))
+        return _instant(value) if re.match(r"\d{4}-\d\d-\d\d", str(value)) else value
+
+    name, value = text.split("=", 1)
+    with suppress(json.JSONDecodeError):
+        value = json.loads(value)
+    return name, typed(value)
+
+
 def _existing_warehouse(spark: SparkSession, options: Options) -> Warehouse:
     warehouse = Warehouse(spark, options.warehouse)
     if not warehouse.exists():
@@ -203,6 +247,11 @@ def _loader(spark: SparkSession, options: Options, cursor: str = EVENT_TIME) ->
     return Loader(_existing_warehouse(spark, options), options.feed, cursor, options.as_of, approve=approve)
 
 
+def _print_run(run: Run) -> None:
+    for name, value in asdict(run).items():
+        print(f"{name}: {value}")
+
+
 def _deliver(rows: DataFrame, options: Options) -> None:
     if options.output:
         rows.write.parquet(options.output)

@@ -30,11 +30,6 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
-    def last_match(self, pattern: str) -> str | None:
-        """Of the paths that match a glob pattern, the one that sorts last."""
-        matches = self._fs.globStatus(self._path(pattern))
-        return matches[-1].getPath().toString() if matches else None
-
     def read_text(self, path: str) -> str:
         with closing(self._fs.open(self._path(path))) as stream:
             return bytes(stream.readAllBytes()).decode()

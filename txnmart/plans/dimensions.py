@@ -13,6 +13,7 @@ from txnmart.operators.joins import distinct_keys
 from txnmart.operators.merge import assign_surrogate_keys, upsert
 from txnmart.operators.versions import current_versions
 from txnmart.schemas import FACT, TableSpec
+from txnmart.scratch import materialize
 from txnmart.sources.warehouse import Warehouse
 
 
@@ -32,6 +33,10 @@ class Dimension:
     def surrogate(self) -> str:
         return self.table.columns[0]
 
+    @property
+    def attributes(self) -> list[str]:
+        return [name for name in self.table.columns if name not in self.table.required]
+
 
 CUSTOMER = Dimension(schemas.DIM_CUSTOMER, schemas.RAW_CUSTOMERS, {"name_std": lambda: standardize_name(F.col("name"))})
 ACCOUNT = Dimension(schemas.DIM_ACCOUNT, schemas.RAW_ACCOUNTS)
@@ -40,6 +45,17 @@ CHANNEL = Dimension(schemas.DIM_CHANNEL, schemas.RAW_CHANNELS)
 DIMENSIONS = (ACCOUNT, CUSTOMER, CHANNEL, MERCHANT)
 
 
+def ids_in_use(batch: DataFrame, **figures: Column) -> DataFrame:
+    """From one pass over the batch: a stored row per id of each dimension, with the other ids null.
+
+    One more row, marked as ``whole``, has the aggregate ``figures`` of the whole batch.
+    """
+    keys = [dimension.key for dimension in DIMENSIONS]
+    whole = (F.grouping_id() == 2 ** len(keys) - 1).alias("whole")
+    groups = batch.groupingSets([*([key] for key in keys), []], *keys)
+    return materialize(groups.agg(whole, *(figure.alias(name) for name, figure in figures.items())))
+
+
 def newest_in_batch(dimension: Dimension, master: DataFrame, batch: DataFrame) -> DataFrame:
     """The newest master version of every id that the batch uses, on good rows or bad.
 
@@ -55,12 +71,15 @@ def merge_dimension(
 ) -> DataFrame:
     """The dimension after taking in one master version per id.
 
-    Only the dimension's own columns are taken, so contact details and identity tokens never reach the mart.
+    Only the dimension's own columns are taken, so contact details and identity tokens never reach the mart. Rows of
+    other ids are passed through, neither sorted nor, beside few versions, shuffled.
     """
     values = {name: derive() for name, derive in dimension.derived.items()} | {"updated_at": F.lit(as_of)}
-    merged = upsert(stored, versions.withColumns(values), [dimension.key])
-    highest = _highest_in_use(dimension.surrogate, stored, fact)
-    return assign_surrogate_keys(merged, dimension.surrogate, dimension.key, above=highest)
+    key, highest = dimension.key, _highest_in_use(dimension.surrogate, stored, fact)
+    incoming = materialize(versions.withColumns(values).select(*stored.drop(dimension.surrogate).columns))
+    merged = upsert(stored.join(incoming, key, "left_semi"), incoming, [key])
+    changed = assign_surrogate_keys(merged, dimension.surrogate, key, above=highest)
+    return stored.join(incoming, key, "left_anti").unionByName(changed).select(*stored.columns)
 
 
 def store_versions(warehouse: Warehouse, dimension: Dimension, versions: DataFrame, as_of: datetime) -> None:

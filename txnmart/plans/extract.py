@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnmart.functions.times import instant
+from txnmart.schemas import RAW_TABLES, TableSpec
+from txnmart.sources.tables import Tables
 
 EVENT_TIME = "txn_time"
 ARRIVAL_TIME = "ingestion_time"
@@ -33,3 +35,9 @@ def split_by_arrival(raw: DataFrame, cuts: Sequence[datetime]) -> list[DataFrame
     arrival = F.col(ARRIVAL_TIME)
     between = ((arrival >= start) & (arrival < end) for start, end in pairwise(cuts))
     return [raw.where(period) for period in (arrival < cuts[0], *between, (arrival >= cuts[-1]) | arrival.isNull())]
+
+
+def split_raw_layer(tables: Tables, cuts: Sequence[datetime]) -> list[dict[TableSpec, DataFrame]]:
+    """``split_by_arrival`` for all raw tables together."""
+    parts = (split_by_arrival(tables.read(spec), cuts) for spec in RAW_TABLES)
+    return [dict(zip(RAW_TABLES, arrival)) for arrival in zip(*parts)]

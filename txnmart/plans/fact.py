@@ -6,18 +6,25 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txnmart.functions.times import audit_time
 from txnmart.operators.joins import Lookup, lookup_all, without_keys_in
 from txnmart.plans.dimensions import DIMENSIONS, Dimension
-from txnmart.schemas import FACT, TXN_KEY
+from txnmart.schemas import FACT, TEXT, TIME, TXN_KEY, TableSpec, columns
 from txnmart.sources.tables import Tables
+from txnmart.sources.warehouse import Warehouse
 
 # What a fact says about its transaction, apart from its keys.
 MEASURES = ("txn_time", "amount", "currency_std", "txn_type", "status")
 
+# Every fact that a run has overwritten, as it was, so that the run can be undone.
+REPLACED_FACTS = TableSpec("meta", "replaced_facts", FACT.widened(columns((), replaced_by=TEXT, replaced_at=TIME)).schema)
+
 
 def surrogate_key_lookups(tables: Tables, dimensions: Sequence[Dimension] = DIMENSIONS) -> list[Lookup]:
     """Lookups that add the surrogate keys by id. An id that its dimension lacks gives null and keeps the row."""
-    return [Lookup(tables.read(each.table).select(each.key, each.surrogate), (each.key,)) for each in dimensions]
+    return [
+        Lookup(tables.read(each.table).select(each.key, each.surrogate), (each.key,), ids=True) for each in dimensions
+    ]
 
 
 def fact_rows(clean: DataFrame, run_id: str, as_of: datetime) -> DataFrame:
@@ -25,6 +32,16 @@ def fact_rows(clean: DataFrame, run_id: str, as_of: datetime) -> DataFrame:
     return clean.withColumns({"run_id": F.lit(run_id), "created_at": F.lit(as_of)}).select(*FACT.columns)
 
 
+def load_facts(warehouse: Warehouse, clean: DataFrame, run_id: str, as_of: datetime) -> int:
+    """Merge clean transactions that have their surrogate keys into the fact, keeping a copy of what they replace."""
+
+    def keep(replaced: DataFrame) -> None:
+        stamps = {"replaced_by": F.lit(run_id), "replaced_at": F.lit(audit_time())}
+        warehouse.table(REPLACED_FACTS).append(replaced.withColumns(stamps))
+
+    return warehouse.table(FACT).merge(fact_rows(clean, run_id, as_of), run_id, keep)
+
+
 def exclude_quarantined(staging: DataFrame, quarantine: DataFrame) -> DataFrame:
     """The stored staging rows that their run did not quarantine: what it loaded, even if later runs overwrote it."""
     return without_keys_in(staging, quarantine, ["run_id", *TXN_KEY])

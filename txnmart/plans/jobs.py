@@ -4,17 +4,21 @@ Each runs in a sandbox that starts from the tables at ``location``, and returns
 warehouse, use ``Loader`` directly.
 """
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnmart.defaults import AS_OF, FEED, RUN_ID
+from txnmart.defaults import ARRIVAL_CUTS, AS_OF, FEED, RUN_ID
 from txnmart.operators.frames import side_by_side
 from txnmart.plans import dimensions
 from txnmart.plans.dimensions import DIMENSIONS, Dimension, load_dimension
+from txnmart.plans.extract import split_by_arrival
 from txnmart.plans.fact import MEASURES, fact_rows, preview_changes, surrogate_key_lookups, with_business_ids
+from txnmart.plans.history import history_table, merge_history
 from txnmart.plans.load import FULL, INCREMENTAL, Loader
+from txnmart.plans.replay import replay_safety
 from txnmart.plans.run_records import recover_log
 from txnmart.plans.staging import staging_rows
 from txnmart.plans.status import warehouse_status
@@ -23,7 +27,9 @@ from txnmart.quality.results import quarantine_rows, rule_results
 from txnmart.schemas import (
     DQ_RESULTS,
     FACT,
+    PER_RUN_TABLES,
     QUARANTINE,
+    RAW_CUSTOMERS,
     RAW_TABLES,
     RAW_TRANSACTIONS,
     RUN_COUNTERS,
@@ -32,7 +38,7 @@ from txnmart.schemas import (
     STANDING_TABLES,
     TXN_KEY,
 )
-from txnmart.sources.warehouse import open_tables, sandbox
+from txnmart.sources.warehouse import lone_table, open_tables, sandbox
 
 _READABLE_FACT = (*TXN_KEY, *MEASURES, *(dimension.key for dimension in DIMENSIONS))
 
@@ -64,7 +70,7 @@ def etl_incremental_run(spark: SparkSession, location: str, as_of: datetime = AS
 def staging_load(spark: SparkSession, location: str, as_of: datetime = AS_OF, run_id: str = RUN_ID) -> DataFrame:
     """Standardize the raw transactions into the staging table, marking suspected double posts."""
     tables = open_tables(spark, location)
-    staging = sandbox(tables).table(STAGING)
+    staging = lone_table(spark, STAGING)
     staging.replace_run(run_id, staging_rows(tables.read(RAW_TRANSACTIONS), run_id, as_of))
     return staging.read()
 
@@ -72,7 +78,7 @@ def staging_load(spark: SparkSession, location: str, as_of: datetime = AS_OF, ru
 def dq_rule_results(spark: SparkSession, location: str, as_of: datetime = AS_OF, run_id: str = RUN_ID) -> DataFrame:
     """Store how many raw transactions fail each rule."""
     tables = open_tables(spark, location)
-    rules, results = standard_rules(tables, as_of), sandbox(tables).table(DQ_RESULTS)
+    rules, results = standard_rules(tables, as_of), lone_table(spark, DQ_RESULTS)
     results.replace_run(run_id, rule_results(check_feed(tables, rules), rules, run_id, as_of))
     return results.read()
 
@@ -80,7 +86,7 @@ def dq_rule_results(spark: SparkSession, location: str, as_of: datetime = AS_OF,
 def quarantine_load(spark: SparkSession, location: str, as_of: datetime = AS_OF, run_id: str = RUN_ID) -> DataFrame:
     """Store every failing raw transaction in the quarantine, with the first rule that it fails."""
     tables = open_tables(spark, location)
-    quarantine = sandbox(tables).table(QUARANTINE)
+    quarantine = lone_table(spark, QUARANTINE)
     quarantine.replace_run(run_id, quarantine_rows(check_feed(tables, standard_rules(tables, as_of)), run_id, as_of))
     return quarantine.read()
 
@@ -105,6 +111,15 @@ def dim_channel_upsert(spark: SparkSession, location: str, as_of: datetime = AS_
     return _dimension_upsert(spark, location, dimensions.CHANNEL, as_of)
 
 
+def dim_customer_history(spark: SparkSession, location: str, cuts: Sequence[datetime] = ARRIVAL_CUTS) -> DataFrame:
+    """Merge the raw customers, arrival by arrival, into periods of validity, so that earlier values are kept."""
+    tables = open_tables(spark, location)
+    warehouse = sandbox(tables)
+    for arrival in split_by_arrival(tables.read(RAW_CUSTOMERS), cuts):
+        merge_history(warehouse, dimensions.CUSTOMER, arrival)
+    return warehouse.read(history_table(dimensions.CUSTOMER))
+
+
 def fact_upsert(spark: SparkSession, location: str, as_of: datetime = AS_OF, run_id: str = RUN_ID) -> DataFrame:
     """Merge the clean raw transactions into the fact, with surrogate keys from the dimensions as they are."""
     tables = open_tables(spark, location)
@@ -121,7 +136,8 @@ def fact_change_preview(spark: SparkSession, location: str, as_of: datetime = AS
 
 def purge_run(spark: SparkSession, location: str, run_id: str | None = None) -> DataFrame:
     """Delete all that a run wrote, by default the run with the most facts, and return the remaining fact."""
-    warehouse = sandbox(open_tables(spark, location), [FACT])
+    tables = open_tables(spark, location)
+    warehouse = sandbox(tables, [FACT, *filter(tables.has, PER_RUN_TABLES)])
     if run_id is None:
         sizes = warehouse.read(FACT).where(F.isnotnull("run_id")).groupBy("run_id").count()
         largest = sizes.orderBy(F.desc("count"), "run_id").first()
@@ -131,6 +147,12 @@ def purge_run(spark: SparkSession, location: str, run_id: str | None = None) ->
     return warehouse.read(FACT)
 
 
+def replay_safety_report(spark: SparkSession, location: str) -> DataFrame:
+    """For every successful run, whether the raw layer still holds its range, and the facts that a replay would lose."""
+    tables = open_tables(spark, location)
+    return replay_safety(tables.read(RUN_LOG), tables.read(RAW_TRANSACTIONS), tables.read(FACT))
+
+
 def run_log_recovery(spark: SparkSession, location: str, as_of: datetime = AS_OF) -> DataFrame:
     """After an outage, close the runs left running and reopen the failed ones; return the whole log."""
     log = sandbox(open_tables(spark, location), [RUN_LOG]).table(RUN_LOG)

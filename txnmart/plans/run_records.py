@@ -1,6 +1,6 @@
 """The run log and the feeds' watermarks, as pure functions from the stored rows to the new."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -9,11 +9,20 @@ from pyspark.sql import functions as F
 from txnmart.functions.times import instant
 from txnmart.operators.frames import conform_schema, first_row, one_row
 from txnmart.operators.merge import update_where, upsert
-from txnmart.schemas import RUN_COUNTERS, RUN_LOG
+from txnmart.plans.extract import EVENT_TIME
+from txnmart.schemas import RUN_COUNTERS, RUN_LOG, TEXT, TableSpec, columns
 
-RUNNING, SUCCESS, FAILED = "running", "success", "failed"
+RUNNING, SUCCESS, FAILED, UNDONE = "running", "success", "failed", "undone"
 MAX_ERROR_LENGTH = 4000
 
+# The column that each feed's watermark follows. A feed that is not listed follows the event time.
+FEED_CURSORS = TableSpec(
+    "meta",
+    "feed_cursors",
+    columns({"pipeline_name", "cursor"}, pipeline_name=TEXT, cursor=TEXT),
+    unique=(("pipeline_name",),),
+)
+
 
 @dataclass(frozen=True)
 class Run:
@@ -30,6 +39,30 @@ class Run:
     rows_quarantine: int = 0
 
 
+@dataclass(frozen=True)
+class LogEntry:
+    """What the log says of a run id's last use. The watermarks are those of its last success."""
+
+    pipeline_name: str
+    status: str
+    watermark_start: datetime | None
+    watermark_end: datetime | None
+    rows_raw: int | None
+
+    @property
+    def ever_succeeded(self) -> bool:
+        return self.status == SUCCESS or self.watermark_end is not None
+
+
+def get_cursor(cursors: DataFrame, feed: str) -> str:
+    stored = first_row(cursors.where(F.col("pipeline_name") == feed))
+    return stored["cursor"] if stored else EVENT_TIME
+
+
+def set_cursor(cursors: DataFrame, feed: str, cursor: str) -> DataFrame:
+    return upsert(cursors, one_row(cursors.sparkSession, pipeline_name=feed, cursor=cursor), ["pipeline_name"])
+
+
 def get_watermark(state: DataFrame, feed: str) -> datetime | None:
     stored = first_row(state.where(F.col("pipeline_name") == feed).select("last_watermark"))
     return stored["last_watermark"] if stored else None
@@ -50,11 +83,9 @@ def reset_watermark(state: DataFrame, feed: str) -> DataFrame:
     return state.where(F.col("pipeline_name") != feed)
 
 
-def logged_range(log: DataFrame, run_id: str) -> tuple[datetime | None, datetime | None] | None:
-    """The watermarks between which the run once succeeded, or None if it never did."""
-    ever_succeeded = (F.col("status") == SUCCESS) | F.isnotnull("watermark_end")
-    row = first_row(log.where((F.col("run_id") == run_id) & ever_succeeded).select("watermark_start", "watermark_end"))
-    return (row["watermark_start"], row["watermark_end"]) if row else None
+def log_entry(log: DataFrame, run_id: str) -> LogEntry | None:
+    row = first_row(log.where(F.col("run_id") == run_id).select(*(field.name for field in fields(LogEntry))))
+    return LogEntry(**row) if row else None
 
 
 def log_run_start(log: DataFrame, run: Run) -> DataFrame:

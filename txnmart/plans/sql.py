@@ -134,9 +134,20 @@ FROM etl_run_log WHERE status = 'failed'
 """
 
 
-def _successive_run(number: int) -> str:
+def _successive_batch(number: int) -> tuple[str, str]:
+    """The watermark that a run starts from, and its rows."""
     start = f"(SELECT watermark_end FROM run{number - 1})" if number > 1 else "NULL::TIMESTAMPTZ"
-    batch = f"(FROM raw_transactions WHERE {ARRIVAL_NO} <= {number} AND ({start} IS NULL OR txn_time > {start}))"
+    return start, f"(FROM raw_transactions WHERE {ARRIVAL_NO} <= {number} AND ({start} IS NULL OR txn_time > {start}))"
+
+
+def _as_masters_arrive(batches: list[str]) -> str:
+    """The verdicts on each batch by the masters that had arrived with it."""
+    numbered = enumerate(batches, start=1)
+    return " UNION ALL ".join(f"FROM {judged(rows, str(no), f'{ARRIVAL_NO} <= {no}')}" for no, rows in numbered)
+
+
+def _successive_run(number: int) -> str:
+    start, batch = _successive_batch(number)
     return f"""run{number} AS MATERIALIZED (
         SELECT {number} AS run_no, 'success' AS status, {start} AS watermark_start,
                coalesce(max(txn_time), {start}) AS watermark_end, count(*) AS rows_raw,
@@ -175,3 +186,76 @@ SELECT 2, 'success', NULL, count(*), count(*) - count(rule_id), count(rule_id),
        coalesce(max(txn_time), {WATERMARK})
 FROM batch
 """
+
+ETL_DATABASE_RUNS_SQL = f"""
+WITH {", ".join(map(_successive_run, (1, 2)))}, batches AS (
+    SELECT *, count(*) OVER (PARTITION BY batch) AS rows_raw
+    FROM ({_as_masters_arrive([_successive_batch(number)[1] for number in (1, 2, 3)])})
+), customers AS (
+    SELECT customer_id AS id, min({ARRIVAL_NO}) AS known_from FROM raw_customers GROUP BY ALL
+)
+SELECT {KEY_AND_MEASURES}, if(known_from <= batch, id, NULL) AS customer_id, batch AS run_no, rows_raw
+FROM batches LEFT JOIN customers ON id = customer_id
+WHERE rule_id IS NULL QUALIFY batch = max(batch) OVER (PARTITION BY txn_id, source_system)
+"""
+
+ETL_QUARANTINE_RELEASE_SQL = f"""
+WITH verdicts AS (
+    SELECT *, (r001 AND r002 AND r003 AND r004 AND r008 AND account_id IN (SELECT account_id FROM raw_accounts)
+        AND channel_id IN (SELECT channel_id FROM raw_channels)
+        AND (r007 OR merchant_id IN (SELECT merchant_id FROM raw_merchants))) IS TRUE AS passes_now
+    FROM ({_as_masters_arrive([f"(FROM raw_transactions WHERE {ARRIVAL_NO} = {number})" for number in (1, 2, 3)])})
+), fact AS (
+    SELECT txn_id, source_system, max(batch) AS last_batch, arg_max(amount, batch) AS fact_amount
+    FROM verdicts WHERE passes_now GROUP BY ALL
+)
+SELECT batch AS run_no, txn_id, source_system, amount,
+       CASE WHEN NOT passes_now THEN 'held' WHEN batch < last_batch THEN 'superseded' ELSE 'released' END AS outcome,
+       fact_amount
+FROM verdicts LEFT JOIN fact USING (txn_id, source_system) WHERE rule_id IS NOT NULL
+"""
+
+ETL_RUN_ROLLBACK_SQL = f"""
+WITH versions AS (
+    SELECT *, max(batch) OVER (PARTITION BY txn_id, source_system) = 2 AS restored
+    FROM (SELECT {KEY_AND_MEASURES}, batch FROM {clean(batch=ARRIVAL_NO)}
+          UNION ALL SELECT {KEY_AND_MEASURES}, 0 FROM fact_transactions)
+)
+SELECT {KEY_AND_MEASURES}, nullif(batch, 0) AS run_no, restored
+FROM versions WHERE batch <> 2 QUALIFY batch = max(batch) OVER (PARTITION BY txn_id, source_system)
+"""
+
+RUN_REFERENCE_GUARD_SQL = f"""
+WITH findings AS (SELECT if(count(*) > 0, 8, 0)::BIGINT AS results, count(rule_id) AS bad FROM {judged()})
+SELECT action_no, [results = 0, bad = 0, true, true, true, results = 0][action_no] AS accepted,
+       (SELECT count(*) FROM etl_run_log) + (action_no IN (3, 4, 5) OR action_no = 6 AND results > 0)::INT AS log_rows,
+       if(action_no >= 4, results, 0) AS dq_rows, if(action_no >= 5, bad, 0) AS quarantine_rows
+FROM (SELECT unnest([1, 2, 3, 4, 5, 6]) AS action_no, * FROM findings)
+"""
+
+REPLAY_SAFETY_REPORT_SQL = """
+WITH runs AS (FROM etl_run_log WHERE status = 'success'), in_range AS (
+    SELECT runs.run_id, txn_id, source_system FROM runs JOIN raw_transactions
+    ON txn_time <= watermark_end AND (txn_time > watermark_start) IS NOT FALSE OR coalesce(txn_time, watermark_start) IS NULL
+), lost AS (
+    FROM fact_transactions ANTI JOIN in_range USING (run_id, txn_id, source_system)
+)
+SELECT *, range_rows >= rows_raw AND lost_facts = 0 AS replayable FROM (
+    SELECT run_id, pipeline_name, coalesce(runs.rows_raw, 0) AS rows_raw,
+           (SELECT count(*) FROM in_range WHERE run_id = runs.run_id) AS range_rows,
+           (SELECT count(*) FROM fact_transactions WHERE run_id = runs.run_id) AS fact_rows,
+           (SELECT count(*) FROM lost WHERE run_id = runs.run_id) AS lost_facts
+    FROM runs)
+"""
+
+CUSTOMER_PERIODS_SQL = f"""
+WITH openings AS (
+    SELECT customer_id, {NAME_STD} AS name_std, risk_level, ingestion_time AS valid_from
+    FROM {newest("raw_customers", "customer_id", per="ingestion_time")}
+    QUALIFY [name_std, risk_level] IS DISTINCT FROM
+        lag([name_std, risk_level]) OVER (PARTITION BY customer_id ORDER BY ingestion_time)
+)
+SELECT *, lead(valid_from) OVER (PARTITION BY customer_id ORDER BY valid_from) AS valid_to,
+       valid_to IS NULL AS is_current
+FROM openings
+"""

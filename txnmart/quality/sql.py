@@ -18,8 +18,11 @@ RULE_NAMES = """(VALUES
 FAIL_PER_MILLE = "(((2000000 * fail_cnt + total_cnt) // (2 * total_cnt) + 500) // 1000)"
 
 
-def judged(rows: str = "raw_transactions", batch: str = "1") -> str:
-    """A subquery of ``rows`` with the standard verdicts, where the expression ``batch`` tells batches apart."""
+def judged(rows: str = "raw_transactions", batch: str = "1", known: str = "true") -> str:
+    """A subquery of ``rows`` with the standard verdicts, where the expression ``batch`` tells batches apart.
+
+    Only the master rows that meet the condition ``known`` count.
+    """
     return f"""(
     SELECT *, 'R00' || list_position([r001, r002, r003, r004, r005, r006, r007, r008], false) AS rule_id
     FROM (
@@ -29,10 +32,10 @@ def judged(rows: str = "raw_transactions", batch: str = "1") -> str:
             (amount > 0 AND amount < 5000000) IS TRUE AS r002,
             ({CURRENCY_STD} IN ('TWD', 'USD', 'JPY', 'EUR')) IS TRUE AS r003,
             (txn_time <= {NOW}) IS TRUE AS r004,
-            (account_id IN (SELECT account_id FROM raw_accounts)) IS TRUE AS r005,
-            (channel_id IN (SELECT channel_id FROM raw_channels)) IS TRUE AS r006,
+            (account_id IN (SELECT account_id FROM raw_accounts WHERE {known})) IS TRUE AS r005,
+            (channel_id IN (SELECT channel_id FROM raw_channels WHERE {known})) IS TRUE AS r006,
             (source_system = 'CC' OR txn_type = 'purchase') IS NOT TRUE
-                OR (merchant_id IN (SELECT merchant_id FROM raw_merchants)) IS TRUE AS r007,
+                OR (merchant_id IN (SELECT merchant_id FROM raw_merchants WHERE {known})) IS TRUE AS r007,
             count(*) OVER (PARTITION BY txn_id, source_system, {batch}) = 1 AS r008
         FROM {rows}))"""
 

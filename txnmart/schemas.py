@@ -37,15 +37,18 @@ RUN_COUNTERS = ("rows_raw", "rows_stg", "rows_mart", "rows_quarantine")
 
 @dataclass(frozen=True, eq=False)
 class TableSpec:
-    """A table's declaration. Non-nullable fields and ``unique`` keys are checked on every write."""
+    """A table's declaration. Non-nullable fields, ``unique`` keys and ``references`` are checked on every write."""
 
     layer: str
     table: str
     schema: StructType
     unique: tuple[tuple[str, ...], ...] = ()
     defaults: Mapping[str, object] = field(default_factory=dict)
-    # Files are sorted by this column, so that a filter on it can skip most of each file.
-    sorted_by: str | None = None
+    # Files are sorted by these columns, so that a filter on them can skip most of each file. In a table with a key
+    # they are columns of that key, and the files of one write cover separate ranges of them.
+    sorted_by: tuple[str, ...] = ()
+    # The table in whose single key column every row's value of that column must occur.
+    references: "TableSpec | None" = None
 
     @property
     def name(self) -> str:
@@ -95,7 +98,7 @@ _TXN_TAIL = dict.fromkeys(
 )
 
 RAW_TRANSACTIONS = TableSpec(
-    "raw", "transactions", _delivered(**_TXN_HEAD, currency=TEXT, **_TXN_TAIL), sorted_by="txn_time"
+    "raw", "transactions", _delivered(**_TXN_HEAD, currency=TEXT, **_TXN_TAIL), sorted_by=("txn_time",)
 )
 RAW_CUSTOMERS = TableSpec(
     "raw",
@@ -164,7 +167,7 @@ FACT = TableSpec(
         created_at=TIME,
     ),
     unique=(TXN_KEY,),
-    sorted_by="txn_time",
+    sorted_by=("source_system", "txn_id"),
 )
 
 ETL_STATE = TableSpec(
@@ -206,6 +209,7 @@ DQ_RESULTS = TableSpec(
         created_at=TIME,
     ),
     unique=(("run_id", "rule_id"),),
+    references=RUN_LOG,
 )
 QUARANTINE = TableSpec(
     "meta",
@@ -221,6 +225,7 @@ QUARANTINE = TableSpec(
         ingestion_time=TIME,
         created_at=TIME,
     ),
+    references=RUN_LOG,
 )
 
 RAW_MASTERS = (RAW_CUSTOMERS, RAW_ACCOUNTS, RAW_MERCHANTS, RAW_CHANNELS)

@@ -1,13 +1,14 @@
 """Warehouse tables in a relational database, read and written in parallel over JDBC."""
 
-from collections.abc import Mapping
-from datetime import date
+from collections.abc import Iterable, Mapping
+from datetime import UTC, datetime, timedelta
 from itertools import pairwise
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnmart.functions.times import audit_time
+from txnmart.functions.times import EPOCH, audit_time
 from txnmart.operators.frames import conform_schema
 from txnmart.schemas import TIME, TableSpec
 from txnmart.scratch import is_local, scratch_folder
@@ -51,10 +52,14 @@ class Database:
         if (found := self._count(spec)) != expected:
             raise RuntimeError(f"{self._name(spec)} should hold {expected} rows after the append, but holds {found}")
 
-    def read(self, spec: TableSpec) -> DataFrame:
-        """The table with its declared types. Filters run in the database, and each task reads one period."""
-        times = [column.name for column in spec.schema if column.dataType == TIME]
-        predicates = self._even_periods(spec, times[0]) if times else None
+    def read(self, spec: TableSpec, after: datetime | None = None, cursor: str | None = None) -> DataFrame:
+        """The table with its declared types, or only its rows whose ``cursor`` is strictly ``after`` a time.
+
+        ``cursor`` is by default the first time column. Filters run in the database, and the rows that are asked for are
+        split evenly between the tasks, even if they are all of one day.
+        """
+        cursor = cursor or next((column.name for column in spec.schema if column.dataType == TIME), None)
+        predicates = self._even_periods(spec, cursor, after) if cursor else None
         rows = self.spark.read.jdbc(self.url, self._name(spec), predicates=predicates, properties=self.options)
         return conform_schema(rows, spec.schema)
 
@@ -71,30 +76,41 @@ class Database:
     def _count(self, spec: TableSpec) -> int:
         return int(self._select(f"SELECT COUNT(*) AS n FROM {self._name(spec)}").first()[0])
 
-    def _even_periods(self, spec: TableSpec, column: str) -> list[str] | None:
-        """Conditions that split the table into runs of days with about equally many rows.
+    def _even_periods(self, spec: TableSpec, column: str, after: datetime | None) -> list[str]:
+        """Conditions that split the wanted rows into periods with about equally many. Null times go to the first.
 
         Spark's own split is by equal spans of time, which one row dated 1970 reduces to a single busy partition.
         """
         time = f'"{column}"'
-        day = f"CAST({time} AS DATE)"
-        query = f"SELECT {day} AS d, COUNT(*) AS n FROM {self._name(spec)} GROUP BY {day}"
-        days = self._select(query).select(F.col("d").cast("date"), F.col("n").cast("long")).collect()
-        bounds = [f"{{ts '{cut} 00:00:00'}}" for cut in _cuts(days, self.connections)]
+        wanted = "1 = 1" if after is None else f"{time} > {_literal(after)}"
+        figures = f"MIN({time}) AS lo, MAX({time}) AS hi, COUNT(*) AS n"
+        days = self._select(f"SELECT {figures} FROM {self._name(spec)} WHERE {wanted} GROUP BY CAST({time} AS DATE)")
+        days = days.orderBy("lo").select(F.unix_micros("lo"), F.unix_micros("hi"), F.col("n").cast("long")).collect()
+        bounds = [_literal(EPOCH + timedelta(microseconds=cut)) for cut in _cuts(days, self.connections)]
         if not bounds:
-            return None
+            return [wanted]
         between = (f"{time} >= {low} AND {time} < {high}" for low, high in pairwise(bounds))
-        return [f"{time} < {bounds[0]} OR {time} IS NULL", *between, f"{time} >= {bounds[-1]}"]
+        return [f"{wanted} AND ({time} < {bounds[0]} OR {time} IS NULL)", *between, f"{time} >= {bounds[-1]}"]
 
 
-def _cuts(days: list[tuple[date | None, int]], parts: int) -> list[date]:
-    """The days on which the second and later parts begin. Rows without a day belong to the first."""
-    total, passed, cuts = sum(rows for _, rows in days), 0, []
-    for day, rows in sorted(days, key=lambda counted: counted[0] or date.min):
-        if passed * parts >= total * (len(cuts) + 1):
-            cuts.append(day)
+def _cuts(days: list[tuple[int | None, int | None, int]], parts: int) -> list[int]:
+    """When the second and later parts begin, given each day's first and last instant and its rows, in order."""
+    total, passed, cuts = sum(rows for *_, rows in days), 0, []
+    for first, last, rows in days:
+        while first is not None and (into_day := total * (len(cuts) + 1) // parts - passed) < rows:
+            cuts.append(first + (last - first) * max(into_day, 0) // rows)
         passed += rows
-    return cuts
+    return sorted(set(cuts))
+
+
+def _literal(time: datetime) -> str:
+    return f"{{ts '{time.astimezone(UTC).replace(tzinfo=None).isoformat(' ')}'}}"
+
+
+def trial_database(spark: SparkSession, specs: Iterable[TableSpec], url: str | None, prefix: str | None) -> Database:
+    """The database at ``url`` or the configured one, with the tables under a ``prefix``, by default a new one."""
+    prefix = f"trial_{uuid4().hex[:12]}_" if prefix is None else prefix
+    return Database(spark, url or configured_url(spark), names={spec: prefix + spec.flat_name for spec in specs})
 
 
 def configured_url(spark: SparkSession) -> str:

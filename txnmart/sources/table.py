@@ -7,7 +7,8 @@ changed or removed, so a DataFrame keeps showing the version that it was read fr
 """
 
 import json
-from collections.abc import Callable, Iterable
+from bisect import bisect_left
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, field, replace
 from urllib.parse import unquote
 from uuid import uuid4
@@ -17,8 +18,9 @@ from pyspark.sql import functions as F
 
 from txnmart.files import FileSystem, write_parquet
 from txnmart.functions.times import audit_time
-from txnmart.operators.constraints import Constraint, NotNull, Unique, enforce_constraints
-from txnmart.operators.frames import conform_schema, estimated_bytes, no_rows
+from txnmart.operators.constraints import ForeignKey, NotNull, Unique, enforce_constraints
+from txnmart.operators.frames import conform_schema, no_rows
+from txnmart.operators.ranges import covering_ranges
 from txnmart.schemas import TableSpec
 from txnmart.scratch import materialize, scratch_scope
 from txnmart.session import in_parallel
@@ -27,9 +29,6 @@ from txnmart.session import in_parallel
 Parts = dict[str, str | None]
 Transform = Callable[[DataFrame], DataFrame]
 
-# Up to this size, as for a run's rule results, a check is quicker without a shuffle.
-SMALL_WRITE_BYTES = 1024 * 1024
-
 _NO_RUN = ""
 _FILE = "_metadata.file_path"
 
@@ -46,9 +45,16 @@ class Version:
     token: str | None = None
 
 
-def declared_constraints(spec: TableSpec) -> list[Constraint]:
-    required = [NotNull(f"{spec.name} not null ({', '.join(spec.required)})", spec.required)] if spec.required else []
-    return [*required, *(Unique(f"{spec.name} unique ({', '.join(key)})", key) for key in spec.unique)]
+def required_values(spec: TableSpec) -> NotNull:
+    return NotNull(f"{spec.name} not null ({', '.join(spec.required)})", spec.required)
+
+
+def unique_keys(spec: TableSpec) -> list[Unique]:
+    return [Unique(f"{spec.name} unique ({', '.join(key)})", key) for key in spec.unique]
+
+
+def reference(spec: TableSpec, parent_rows: DataFrame) -> ForeignKey:
+    return ForeignKey(f"{spec.name} references {spec.references.name}", *spec.references.key, parent_rows)
 
 
 class Table:
@@ -57,11 +63,22 @@ class Table:
     Writes match columns by name and fill omitted ones with their defaults. One that breaks a constraint raises
     ``ConstraintViolation`` and leaves the table as it was. A write whose ``token`` equals that of the last such write
     is skipped, which lets a stream repeat its last micro-batch.
+
+    ``parent`` is the table that this one references, and ``children`` are those that reference it.
     """
 
-    def __init__(self, spark: SparkSession, path: str, spec: TableSpec):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        spec: TableSpec,
+        parent: "Table | None" = None,
+        children: Sequence["Table"] = (),
+    ):
         self.spark = spark
         self.spec = spec
+        self._parent = parent
+        self._children = children
         self._files = FileSystem(spark, path)
         self.path = self._files.qualified(path)
 
@@ -80,15 +97,6 @@ class Table:
         candidates = (path for path, owner in self._current().parts.items() if owner in (run_id, None))
         return self._scan(candidates).where(F.col("run_id") == run_id)
 
-    def read_filtered(self, keep: Transform) -> DataFrame:
-        """The rows that the filter ``keep`` passes, from only the files that hold any.
-
-        Those files are found at once, so that a small part of a large table is cheap to read many times.
-        """
-        paths = self.paths()
-        files = _file_paths(keep(self._scan(paths)).select(_FILE)) if paths else set()
-        return keep(self._scan(sorted(files)))
-
     def adopt(self, paths: Iterable[str]) -> None:
         """Add existing Parquet data where it lies, without copying or checking it. It is only ever read."""
         base = self._current()
@@ -111,6 +119,7 @@ class Table:
         if token and token == base.token:
             return
         written, _ = self._write_checked(change(self._scan(base.parts)))
+        self._protect_children(written)
         self._publish(base, written, token)
 
     def overwrite(self, rows: DataFrame) -> None:
@@ -118,37 +127,49 @@ class Table:
 
     def truncate(self) -> None:
         """Leave one file without rows, from which any reader can still take the schema."""
+        self._protect_children({})
         self._publish(replace(self._current(), token=None), {self._write(self._scan([])): _NO_RUN})
 
-    def merge(self, rows: DataFrame, run_id: str | None = None) -> int:
+    def merge(
+        self, rows: DataFrame, run_id: str | None = None, keep_replaced: Callable[[DataFrame], object] = lambda rows: None
+    ) -> int:
         """Insert ``rows`` or replace the stored rows with their keys, and return their number.
 
-        Only the files that hold a replaced row are rewritten; of all others, at most the key columns are read. Give
-        ``run_id`` if all the rows carry it.
+        Only the files that hold a replaced row are rewritten, and only keys near the new ones are read. Give ``run_id``
+        if all the rows carry it. If any rows are replaced, ``keep_replaced`` gets them before they disappear.
         """
         if len(self.spec.unique) != 1:
             raise ValueError(f"{self.spec.name} does not have exactly one key: update it instead")
         base = self._current()
         new = self._write(rows)
-        count, kept = in_parallel(self.spark, [lambda: self._audit(new), lambda: self._without_keys(base.parts, new)])
+        steps = [lambda: self._audit(new), lambda: self._without_keys(base.parts, new, keep_replaced)]
+        count, kept = in_parallel(self.spark, steps)
         self._publish(base, kept | ({new: run_id} if count else {}))
         return count
 
     def replace_run(self, run_id: str, rows: DataFrame) -> int:
         """Make ``rows``, which all carry ``run_id``, the only rows of that run, and return their number."""
         base = self._current()
-        added, count = self._write_checked(rows, run_id)
-        self._publish(base, self._without_run(base.parts, run_id) | added)
+        steps = [lambda: self._write_checked(rows, run_id), lambda: self._without_run(base.parts, run_id)]
+        (added, count), kept = in_parallel(self.spark, steps)
+        if not count:
+            self._protect_children(kept)
+        self._publish(base, kept | added)
         return count
 
-    def delete_run(self, run_id: str) -> None:
+    def delete_run(self, run_id: str, instead: DataFrame | None = None) -> int:
+        """Remove a run's rows and, in the same step, add and count the rows ``instead``, whose keys must be free."""
         base = self._current()
-        self._publish(base, self._without_run(base.parts, run_id))
+        added, count = ({}, 0) if instead is None else self._write_checked(instead)
+        parts = self._without_run(base.parts, run_id) | added
+        self._protect_children(parts)
+        self._publish(base, parts)
+        return count
 
     def compact(self) -> None:
         """Rewrite the table into files of even size, once many small loads have fragmented it."""
-        time = self.spec.sorted_by
-        self.update(lambda rows: rows.repartitionByRange(time, *rows.columns) if time else rows.hint("rebalance"))
+        order = self.spec.sorted_by
+        self.update(lambda rows: rows.repartitionByRange(*order, *rows.columns) if order else rows.hint("rebalance"))
 
     def unused_files(self) -> DataFrame:
         """``path``, ``length`` and ``modificationTime`` of the data files that were superseded or never published.
@@ -169,16 +190,22 @@ class Table:
         if unknown:
             raise ValueError(f"{self.spec.name} has no column {', '.join(unknown)}")
         rows = conform_schema(rows, self.spec.schema, self.spec.defaults_at(audit_time()))
-        if self.spec.sorted_by:
-            rows = rows.sortWithinPartitions(self.spec.sorted_by)
+        if order := self.spec.sorted_by:
+            rows = (rows.repartitionByRange(*order) if self.spec.unique else rows).sortWithinPartitions(*order)
         folder = f"{self.path}/data/{uuid4().hex}"
         write_parquet(rows, folder)
         return folder
 
     def _audit(self, folder: str) -> int:
-        rows = self._scan([folder])
-        rows = rows.coalesce(1) if estimated_bytes(rows) <= SMALL_WRITE_BYTES else rows
-        return enforce_constraints(rows, declared_constraints(self.spec))
+        """Check the new rows and count them. Each constraint reads only its own columns."""
+        references = [reference(self.spec, self._parent.read())] if self._parent else []
+        constraints = [required_values(self.spec), *unique_keys(self.spec), *references]
+        return enforce_constraints(self._scan([folder]), constraints)
+
+    def _protect_children(self, remaining: Parts) -> None:
+        for child in self._children:
+            if child.paths():
+                enforce_constraints(child.read(), [reference(child.spec, self._scan(remaining))])
 
     def _write_checked(self, rows: DataFrame, run_id: str | None = None) -> tuple[Parts, int]:
         folder = self._write(rows)
@@ -186,17 +213,22 @@ class Table:
         return ({folder: run_id} if count else {}), count
 
     @scratch_scope()
-    def _without_keys(self, parts: Parts, folder: str) -> Parts:
+    def _without_keys(self, parts: Parts, folder: str, keep_replaced: Callable[[DataFrame], object]) -> Parts:
         """``parts`` less the rows whose keys occur in ``folder``."""
         if not parts:
             return parts
         key, incoming = list(self.spec.key), self._scan([folder])
-        # Where keys grow with time, file statistics let this skip all but the recent files.
-        in_range = F.col(key[0]).between(*incoming.agg(F.min(key[0]), F.max(key[0])).first())
-        located = self._scan(parts).where(in_range).select(*key, _FILE)
-        # Far fewer rows are replaced than arrive, so with their keys stored the rewrite seldom needs a shuffle.
-        replaced = materialize(located.join(incoming, key, "left_semi"))
-        return self._rewrite(parts, replaced.drop(*key), lambda stored: stored.join(replaced, key, "left_anti"))
+        nearby = self._scan(parts).where(covering_ranges(incoming, self.spec.sorted_by or key)).select(*key, _FILE)
+        # Far fewer rows are replaced than arrive, so with their keys stored the joins below seldom need a shuffle.
+        replaced = materialize(nearby.join(incoming, key, "left_semi"))
+        if not (touched := _file_paths(replaced.drop(*key))):
+            return parts
+        stored = self._scan(sorted(touched))
+        steps = [
+            lambda: self._rewrite(parts, touched, stored.join(replaced, key, "left_anti")),
+            lambda: keep_replaced(stored.join(replaced, key, "left_semi")),
+        ]
+        return in_parallel(self.spark, steps)[0]
 
     def _without_run(self, parts: Parts, run_id: str) -> Parts:
         """``parts`` less the rows that carry ``run_id``. Only parts that may hold several runs are searched."""
@@ -205,25 +237,34 @@ class Table:
         if not mixed:
             return others
         of_run = F.col("run_id").eqNullSafe(run_id)
-        return self._rewrite(others, self._scan(mixed).where(of_run).select(_FILE), lambda rows: rows.where(~of_run))
+        touched = _file_paths(self._scan(mixed).where(of_run).select(_FILE))
+        return self._rewrite(others, touched, self._scan(sorted(touched)).where(~of_run)) if touched else others
 
-    def _rewrite(self, parts: Parts, files: DataFrame, keep: Transform) -> Parts:
-        """``parts`` with the named ``files`` replaced by a new folder of the rows to ``keep`` from them."""
-        touched = _file_paths(files)
-        if not touched:
-            return parts
+    def _rewrite(self, parts: Parts, touched: set[str], kept: DataFrame) -> Parts:
+        """``parts`` with the ``touched`` files replaced by a new folder of the rows ``kept`` from them."""
         affected = {_part_holding(file, parts) for file in touched}
         result = {path: owner for path, owner in parts.items() if path not in affected}
         for folder in affected - touched:
             untouched = {_as_path(uri) for uri in self._scan([folder]).inputFiles()} - touched
             result |= dict.fromkeys(sorted(untouched), parts[folder])
-        return result | {self._write(keep(self._scan(sorted(touched)))): None}
+        return result | {self._write(kept): None}
+
+    def _version_file(self, number: int) -> str:
+        return f"{self.path}/versions/{number:010d}.json"
 
     def _current(self) -> Version:
-        newest = self._files.last_match(f"{self.path}/versions/*.json")
-        if newest is None:
+        """Versions have no gaps, so the newest of a million is found by some forty probes and no listing."""
+
+        def is_missing(number: int) -> bool:
+            return not self._files.exists(self._version_file(number))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        if beyond == 1:
             return Version()
-        stored = json.loads(self._files.read_text(newest))
+        newest = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
+        stored = json.loads(self._files.read_text(self._version_file(newest)))
         parts = {(path if ":" in path else f"{self.path}/{path}"): owner for path, owner in stored["parts"].items()}
         return Version(stored["number"], parts, stored["token"])
 
@@ -233,7 +274,7 @@ class Table:
         relative = {path.removeprefix(f"{self.path}/"): owner for path, owner in parts.items()}
         version = Version(base.number + 1, relative, token or base.token)
         try:
-            self._files.create_text(f"{self.path}/versions/{version.number:010d}.json", json.dumps(vars(version)))
+            self._files.create_text(self._version_file(version.number), json.dumps(vars(version)))
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{self.spec.name} was changed by another writer") from error
 

@@ -1,7 +1,7 @@
 """The warehouse: fifteen tables stored as ``<root>/<layer>/<table>``."""
 
 import logging
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +11,7 @@ from txnmart.operators.frames import conform_schema
 from txnmart.schemas import ALL_TABLES, FACT, PER_RUN_TABLES, RAW_TABLES, STANDING_TABLES, TableSpec
 from txnmart.scratch import scratch_folder
 from txnmart.session import configure, in_parallel
-from txnmart.sources.table import Table, declared_constraints
+from txnmart.sources.table import Table, required_values
 from txnmart.sources.tables import ExportFolder, Tables
 
 logger = logging.getLogger(__name__)
@@ -25,17 +25,22 @@ class Warehouse:
         self.root = str(root).rstrip("/")
 
     def table(self, spec: TableSpec) -> Table:
-        return Table(self.spark, f"{self.root}/{spec.layer}/{spec.table}", spec)
+        """The table, whose writes also keep the references between it and the others intact."""
+        parent = self._table(spec.references) if spec.references else None
+        return self._table(spec, parent, [self._table(child) for child in ALL_TABLES if child.references is spec])
 
     def read(self, spec: TableSpec) -> DataFrame:
-        return self.table(spec).read()
+        return self._table(spec).read()
 
     def paths(self, spec: TableSpec) -> list[str]:
-        return self.table(spec).paths()
+        return self._table(spec).paths()
+
+    def has(self, spec: TableSpec) -> bool:
+        return self._table(spec).exists()
 
     def exists(self) -> bool:
         """Whether ``setup`` has run to its end here."""
-        return all(self.table(spec).exists() for spec in ALL_TABLES)
+        return all(map(self.has, ALL_TABLES))
 
     def setup(self, source: Tables | None = None, take_over: Iterable[TableSpec] = STANDING_TABLES) -> None:
         """Create the tables that don't exist yet, filling those named in ``take_over`` with a copy from ``source``."""
@@ -48,7 +53,8 @@ class Warehouse:
                 table.truncate()
 
         missing = [table for table in map(self.table, ALL_TABLES) if not table.exists()]
-        in_parallel(self.spark, [partial(create, table) for table in missing])
+        in_parallel(self.spark, [partial(create, table) for table in missing if not table.spec.references])
+        in_parallel(self.spark, [partial(create, table) for table in missing if table.spec.references])
 
     def land(self, arrival: Mapping[TableSpec, DataFrame], reset: bool = False, token: str | None = None) -> None:
         """Append rows to the raw tables as they came; with ``reset``, to an emptied raw layer.
@@ -58,7 +64,7 @@ class Warehouse:
         """
 
         def check(spec: TableSpec) -> None:
-            enforce_constraints(conform_schema(arrival[spec], spec.schema), declared_constraints(spec))
+            enforce_constraints(conform_schema(arrival[spec], spec.schema), [required_values(spec)])
 
         in_parallel(self.spark, [partial(check, spec) for spec in arrival])
         if reset:
@@ -73,6 +79,9 @@ class Warehouse:
         """Delete a run's staging rows, rule results, quarantine and facts. Facts it overwrote are not restored."""
         in_parallel(self.spark, [partial(self.table(spec).delete_run, run_id) for spec in (*PER_RUN_TABLES, FACT)])
 
+    def _table(self, spec: TableSpec, parent: Table | None = None, children: Sequence[Table] = ()) -> Table:
+        return Table(self.spark, f"{self.root}/{spec.layer}/{spec.table}", spec, parent, children)
+
 
 def open_tables(spark: SparkSession, location: str) -> Warehouse | ExportFolder:
     """The tables at ``location``, which is the root of a warehouse or else a folder of exports."""
@@ -89,3 +98,8 @@ def sandbox(source: Warehouse | ExportFolder, specs: Iterable[TableSpec] = ()) -
     in_parallel(source.spark, [partial(warehouse.table(spec).adopt, source.paths(spec)) for spec in specs])
     logger.info("Working in the sandbox warehouse %s", warehouse.root)
     return warehouse
+
+
+def lone_table(spark: SparkSession, spec: TableSpec) -> Table:
+    """An empty table in scratch space that belongs to no warehouse, and so has no other table to refer to."""
+    return Table(spark, scratch_folder(spark, spec.table).path, spec)

@@ -39,6 +39,7 @@ DOUBLE_POST_ALERTS = TableSpec(
     "double_post_alerts",
     columns(PAYMENT_KEY, account_id=TEXT, txn_time=TIME, amount=MONEY, row_cnt=LONG, first_seen=TIME, last_seen=TIME),
     unique=(PAYMENT_KEY,),
+    sorted_by=("txn_time",),
 )
 
 
@@ -107,4 +108,4 @@ def alert_on_double_posts(
     payments = raw.where(all_present(PAYMENT_KEY))
     repeated = payments.groupBy(*PAYMENT_KEY).agg(*occurrences()).where(F.col("row_cnt") > 1)
     alerts = warehouse.table(DOUBLE_POST_ALERTS)
-    return start_batches(repeated, lambda rows, _: alerts.merge(rows), checkpoint, interval)
+    return start_batches(repeated, lambda rows, _: alerts.merge(materialize(rows)), checkpoint, interval)

@@ -1,18 +1,17 @@
-"""Ready-made fault trials and invented feeds, based on the tables at ``location``. None of them changes a table."""
+"""Ready-made fault trials on the tables at ``location``. None of them changes a table."""
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnmart.defaults import AS_OF, RUN_ID, SEED
+from txnmart.defaults import AS_OF, SEED
 from txnmart.operators.sampling import ROW_ID
 from txnmart.quality.bank_rules import clean_feed, standard_rules
 from txnmart.schemas import RAW_CUSTOMERS, RAW_TRANSACTIONS, TXN_KEY
 from txnmart.scratch import materialize
 from txnmart.sources.warehouse import open_tables
 from txnmart.synthetic import faults
-from txnmart.synthetic.generators import Generator
 
 
 def inject_name_noise(spark: SparkSession, location: str, seed: int = SEED) -> DataFrame:
@@ -55,14 +54,5 @@ def fault_detection_rates(spark: SparkSession, location: str, as_of: datetime =
     return faults.detection_rates(clean, standard_rules(tables, as_of), faults.transaction_faults(as_of, seed=seed))
 
 
-def generate_transactions(
-    spark: SparkSession, location: str, as_of: datetime = AS_OF, days: int = 90, seed: int = SEED
-) -> DataFrame:
-    """An invented feed as large as the real one, on the real masters and with the usual faults, for load tests."""
-    tables = open_tables(spark, location)
-    generator = Generator(spark, seed, delivery_id=RUN_ID, arrival=as_of)
-    return generator.transactions(tables.read(RAW_TRANSACTIONS).count(), tables, as_of - timedelta(days=days), as_of)
-
-
 def _transactions(spark: SparkSession, location: str, *columns: str) -> DataFrame:
     return open_tables(spark, location).read(RAW_TRANSACTIONS).select(*TXN_KEY, *columns)

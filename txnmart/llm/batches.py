@@ -9,10 +9,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from txnmart.llm.arrays import offsets_of, runs
+from txnmart.llm.arrays import offsets_of, runs, scramble, to_lists
 
 # Text is worked on in chunks of about this size, which bounds a task's temporary arrays. A row is never cut.
 CHUNK_BYTES = 3 << 20
+# Partial sums are gathered up to about this many before they are bundled.
+_SUMS_AT_ONCE = 500_000
 
 
 def chunk_bounds(texts: pa.Array) -> Iterator[tuple[int, int]]:
@@ -48,6 +50,43 @@ def map_groups(
     return rows.repartition(*keys).sortWithinPartitions(*keys, *order).mapInArrow(run, schema)
 
 
+def bundle_sums(partial_sums: Iterable[pa.RecordBatch], bundles: int) -> Iterator[pa.RecordBatch]:
+    """Deal rows of an id and its partial sums to bundles by id: one row per ``bundle``, with an array per column.
+
+    A task has something to add for very many documents, and arrays cost a shuffle far less than a row for each.
+    """
+
+    def bundled(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+        rows = pa.concat_batches(batches)
+        bundle = scramble(rows[0].to_numpy().view(np.uint64)).view(np.int64) % bundles
+        order = np.argsort(bundle, kind="stable")
+        starts, lengths = runs(bundle[order])
+        arrays = (to_lists(column, lengths) for column in rows.take(order).columns)
+        return pa.record_batch([bundle[order[starts]], *arrays], ["bundle", *rows.column_names])
+
+    waiting, count = [], 0
+    for batch in partial_sums:
+        waiting.append(batch)
+        count += len(batch)
+        if count >= _SUMS_AT_ONCE:
+            yield bundled(waiting)
+            waiting, count = [], 0
+    if count:
+        yield bundled(waiting)
+
+
+def add_up_bundles(bundled: DataFrame) -> DataFrame:
+    """From the rows of ``bundle_sums``, one row per id with its totals."""
+    key, *figures = names = bundled.columns[1:]
+
+    def add_up(bundle: pa.Table) -> pa.Table:
+        rows = pa.table({name: pc.list_flatten(bundle[name]) for name in names})
+        return rows.group_by(key, use_threads=False).aggregate([(name, "sum") for name in figures]).rename_columns(names)
+
+    schema = ", ".join(f"{name} {bundled.schema[name].dataType.elementType.simpleString()}" for name in names)
+    return bundled.groupBy("bundle").applyInArrow(add_up, schema)
+
+
 def _values(column: pa.Array) -> list:
     if not pa.types.is_list(column.type):
         return column.to_pylist()

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnmart.llm.arrays import offsets_of, positions_within, ranges, runs, scramble, to_lists
-from txnmart.llm.batches import map_groups, text_chunks
+from txnmart.llm.batches import add_up_bundles, bundle_sums, map_groups, text_chunks
 from txnmart.llm.divide_skip import InvertedLists
 from txnmart.llm.frames import distinct_documents, store
 from txnmart.llm.words import HASH_STEP, hash_words
@@ -154,19 +154,16 @@ def _unsettled(docs: DataFrame, members: DataFrame, similarity: Similarity) -> D
             columns = [bucket[starts], to_lists(shingles[order], lengths), to_lists(owners[order], lengths)]
             yield pa.record_batch(columns, ["bucket", "shingles", "owners"])
 
-    def count_unshared(bucket: pa.Table) -> pa.Table:
-        shingles, owners = (bucket[name].combine_chunks().flatten().to_numpy() for name in ("shingles", "owners"))
+    def count_unshared(bucket: int, rows: Iterator[dict]) -> Iterator[pa.RecordBatch]:
+        shingles, owners = map(np.concatenate, zip(*((row["shingles"], row["owners"]) for row in rows)))
         order = np.argsort(shingles)
         starts, holders = runs(shingles[order])
-        return pa.table(list(np.unique(owners[order[starts[holders == 1]]], return_counts=True)), ["doc_id", "unshared"])
-
-    unshared = (
-        docs.mapInArrow(deal, "bucket long, shingles array<long>, owners array<long>")
-        .groupBy("bucket")
-        .applyInArrow(count_unshared, "doc_id long, unshared long")
-        .groupBy("doc_id")
-        .agg(F.sum("unshared").alias("unshared"))
-    )
+        counts = np.unique(owners[order[starts[holders == 1]]], return_counts=True)
+        return bundle_sums([pa.record_batch(list(counts), ["doc_id", "unshared"])], buckets)
+
+    dealt = docs.mapInArrow(deal, "bucket long, shingles array<long>, owners array<long>")
+    counted = map_groups(dealt, ["bucket"], count_unshared, "bundle long, doc_id array<long>, unshared array<long>")
+    unshared = add_up_bundles(counted)
     classes = members.where((F.col("doc_id") == F.col("node")) & (F.col("size") > 0)).join(unshared, "doc_id", "left")
     return store(classes.where(F.zeroifnull("unshared") <= F.col("tolerance")).select("doc_id", "copies"))
 

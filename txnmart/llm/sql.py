@@ -1,19 +1,26 @@
 """The exactly defined columns of the corpus jobs, stated in DuckDB SQL over the same tables for the tests to compare."""
 
-_WORDS = r"""
-    SELECT doc_id, source, coalesce(text, '') AS text,
-        regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words,
-        list_transform(words, lambda w: translate(w, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')) AS lowered
+_A_TO_Z = "'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'"
+_WORDS = r"""texts AS (
+    SELECT doc_id, coalesce(text, '') AS text, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
     FROM documents
-"""
+), placed AS (
+    SELECT doc_id, len(words) AS total, unnest(range(len(words))) AS place, unnest(words) AS word FROM texts
+)"""
+
+
+def _phrase(words: int) -> str:
+    """The word at a place together with those after it."""
+    following = (f"lead(word, {step}) OVER (PARTITION BY doc_id ORDER BY place)" for step in range(1, words))
+    return f"concat_ws(' ', word, {', '.join(following)})"
 
-URL_RULE_MATCHES_SQL = """
+
+URL_RULE_MATCHES_SQL = f"""
 WITH rules(rule_host, rule_path, verdict) AS (
-    VALUES ('net', '/', 'block'), ('example.net', '/en/', 'allow'), ('example.com', '/de/', 'block'), ('org', '/fr/', 'allow')
+    VALUES ('net', '/', 'block'), ('example.net', '/en/', 'allow'),
+           ('example.com', '/de/', 'block'), ('org', '/fr/', 'allow')
 ), parts AS (
-    SELECT page_id,
-        translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
-            'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
+    SELECT page_id, translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1), {_A_TO_Z}) AS host,
         regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
     FROM pages
 )
@@ -23,10 +30,9 @@ QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1
 """
 
 NEAR_DUPLICATES_SQL = f"""
-WITH RECURSIVE texts AS ({_WORDS}), shingles AS (
-    SELECT DISTINCT doc_id,
-        unnest(list_transform(range(1, greatest(len(words) - 3, 2)), lambda i: array_to_string(lowered[i:i + 4], ' '))) AS shingle
-    FROM texts WHERE len(words) > 0
+WITH RECURSIVE {_WORDS}, shingles AS (
+    SELECT DISTINCT doc_id, translate({_phrase(5)}, {_A_TO_Z}) AS shingle
+    FROM placed QUALIFY place = 0 OR place + 5 <= total
 ), sizes AS (
     SELECT doc_id, count(shingle) AS size FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
 ), shared AS (
@@ -47,12 +53,10 @@ FROM sizes
 """
 
 QUALITY_FIGURES_SQL = rf"""
-WITH texts AS ({_WORDS}), windows AS (
-    SELECT doc_id, unnest(range(1, len(words) - 1)) AS start,
-        unnest(list_transform(range(1, len(words) - 1), lambda i: array_to_string(words[i:i + 2], ' '))) AS three
-    FROM texts
+WITH {_WORDS}, windows AS (
+    SELECT doc_id, place, {_phrase(3)} AS three FROM placed QUALIFY place + 3 <= total
 ), covered AS (
-    SELECT doc_id, count(DISTINCT start + step) AS n
+    SELECT doc_id, count(DISTINCT place + step) AS n
     FROM (FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, three) > 1), range(3) steps(step)
     GROUP BY doc_id
 ), lined AS (

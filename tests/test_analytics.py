@@ -148,7 +148,9 @@ def test_failure_risk_is_never_worse_than_the_channel_average(spark, sample_expo
         fact["failed"] = np.random.default_rng(seed).random(len(fact)) < chance
         status = pa.array(np.where(fact.failed, "failed", "success"))
         (folder := tmp_path / str(seed)).mkdir()
-        pq.write_table(table.drop_columns("status").append_column("status", status), folder / "fact_transactions.parquet")
+        pq.write_table(
+            table.drop_columns("status").append_column("status", status), folder / "fact_transactions.parquet"
+        )
         earlier = fact[fact.txn_time < jobs.TRAIN_BEFORE]
         later = jobs.failure_risk_model(spark, str(folder)).toArrow().to_pandas().merge(fact)
         by_channel = later.channel_sk.map(earlier.groupby("channel_sk").failed.mean()).fillna(earlier.failed.mean())

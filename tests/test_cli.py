@@ -79,7 +79,8 @@ def test_jobs_take_their_options(spark, sample_exports, tmp_path, capsys):
     run(f"job {sample_exports} run_monitor_report --set limit=7 --output {tmp_path}/runs")
     assert spark.read.parquet(f"{tmp_path}/runs").count() == 7
     query = "query=SELECT year(:day) + :more AS answer FROM raw_transactions LIMIT 1"
-    main(["job", sample_exports, "parameterized_extract", "--set", query, "--set", 'parameters={"day": "2026-01-31", "more": 5}'])
+    parameters = 'parameters={"day": "2026-01-31", "more": 5}'
+    main(["job", sample_exports, "parameterized_extract", "--set", query, "--set", parameters])
     assert "2031" in capsys.readouterr().out
     with pytest.raises(SystemExit, match="no option size"):
         run(f"job {sample_exports} kpi_overall --set size=1")

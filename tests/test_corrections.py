@@ -51,12 +51,16 @@ def test_undoing_runs_in_any_order_leads_back_to_the_first_facts(warehouse, load
         assert values(warehouse.read(FACT), "txn_id", "amount") == [("T1", 100), ("T2", 3), ("T3", 3)]
     undo_run(warehouse, third)
     assert {spec: values(warehouse.read(spec)) for spec in original} == original
-    assert values(warehouse.read(RUN_LOG).where("pipeline_name = 'transactions'"), "status") == ["success", "undone", "undone"]
+    assert values(
+        warehouse.read(RUN_LOG).where("pipeline_name = 'transactions'"), "status"
+    ) == ["success", "undone", "undone"]
 
 
 def test_each_release_loads_only_what_has_become_clean_and_is_newest(spark, warehouse, load):
     def release_after(*accounts):
-        warehouse.table(RAW_ACCOUNTS).append(frame(spark, RAW_ACCOUNTS, [delivered(account_id=key) for key in accounts]))
+        warehouse.table(RAW_ACCOUNTS).append(
+            frame(spark, RAW_ACCOUNTS, [delivered(account_id=key) for key in accounts])
+        )
         run = release_quarantine(warehouse, AS_OF)
         outcomes = values(warehouse.table(RELEASE_OUTCOMES).read_run(run.run_id), "account_id", "rule_id", "outcome")
         return outcomes, values(with_business_ids(warehouse.read(FACT), warehouse), "txn_id", "account_id")
@@ -76,7 +80,9 @@ def test_each_release_loads_only_what_has_become_clean_and_is_newest(spark, ware
 
 def test_periods_keep_their_keys_and_a_repeated_arrival_changes_nothing(spark, warehouse):
     def merge(*versions):
-        rows = [delivered(customer_id="C1", risk_level=risk, ingestion_time=at(f"2026-01-0{day}")) for day, risk in versions]
+        rows = [
+            delivered(customer_id="C1", risk_level=risk, ingestion_time=at(f"2026-01-0{day}")) for day, risk in versions
+        ]
         merge_history(warehouse, CUSTOMER, frame(spark, RAW_CUSTOMERS, rows))
         return values(warehouse.read(history_table(CUSTOMER)), "valid_from", "version_sk", "risk_level", "is_current")
 
@@ -88,7 +94,9 @@ def test_periods_keep_their_keys_and_a_repeated_arrival_changes_nothing(spark, w
 
 
 def test_overlapping_periods_and_missing_current_ones_are_refused(spark):
-    periods = frame_of(spark, key=[1, 1, 2], valid_from=[1, 2, 1], valid_to=[3, None, 2], is_current=[False, True, False])
+    periods = frame_of(
+        spark, key=[1, 1, 2], valid_from=[1, 2, 1], valid_to=[3, None, 2], is_current=[False, True, False]
+    )
     with pytest.raises(ConstraintViolation) as refusal:
         check_periods(periods, "key")
     assert refusal.value.violations == {"one current period": 1, "no overlap": 1}

@@ -300,7 +300,9 @@ def test_a_database_keeps_every_value_and_is_read_in_even_parts(spark):
 def test_one_recent_day_of_a_database_is_read_by_all_tasks(spark):
     earlier = [txn(day, txn_time=at("2025-01-01") + timedelta(days=day)) for day in range(300)]
     database = Database(spark, configured_url(spark), connections=4)
-    database.append(RAW_TRANSACTIONS, frame(spark, RAW_TRANSACTIONS, [*earlier, *map(txn, range(101)), txn(0, txn_time=None)]))
+    database.append(
+        RAW_TRANSACTIONS, frame(spark, RAW_TRANSACTIONS, [*earlier, *map(txn, range(101)), txn(0, txn_time=None)])
+    )
     recent = database.read(RAW_TRANSACTIONS, after=txn(0)["txn_time"])
     assert values(recent.groupBy(F.spark_partition_id()).count(), "count") == [25] * 4
 

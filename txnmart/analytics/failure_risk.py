@@ -73,7 +73,8 @@ class Logistic:
         return cls(pipeline)
 
     def predict(self, featured: DataFrame) -> DataFrame:
-        return self.pipeline.transform(featured).withColumn("fail_probability", vector_to_array(F.col("probability"))[1])
+        scored = self.pipeline.transform(featured)
+        return scored.withColumn("fail_probability", vector_to_array(F.col("probability"))[1])
 
     def save(self, path: str) -> None:
         self.pipeline.save(path)
@@ -118,7 +119,8 @@ def _logistic_is_clearly_better(cells: DataFrame) -> bool:
 
     # The standard error of the mean of the two areas, for scores that tell nothing.
     error = np.sqrt(sum(1 / size for size in sizes) / 48)
-    return np.mean(in_parallel(cells.sparkSession, [partial(lead, half) for half in (False, True)])) > CLEAR_LEAD * error
+    leads = in_parallel(cells.sparkSession, [partial(lead, half) for half in (False, True)])
+    return np.mean(leads) > CLEAR_LEAD * error
 
 
 def _area_under_curve(scored: DataFrame) -> float:

@@ -144,7 +144,7 @@ def job(spark: SparkSession, options: Options) -> None:
     chosen = ready_made_jobs()[options.name]
     arguments, accepted = dict(options.set), list(inspect.signature(chosen).parameters)[2:]
     if unknown := arguments.keys() - accepted:
-        raise SystemExit(f"{options.name} has no option {', '.join(unknown)}; it takes: {', '.join(accepted) or 'none'}")
+        raise SystemExit(f"{options.name} has no option {', '.join(unknown)}; it takes {', '.join(accepted) or 'none'}")
     if "as_of" in accepted:
         arguments.setdefault("as_of", audit_time(options.as_of))
     _deliver(chosen(spark, options.tables, **arguments), options)
@@ -196,7 +196,7 @@ def build_parser() -> argparse.ArgumentParser:
     page.add_argument("--run-id", type=parse_run_id)
     running.add_argument("name", choices=ready_made_jobs(), metavar="name", help="one of: %(choices)s")
     running.add_argument(
-        "--set", type=_option, action="append", default=[], metavar="NAME=VALUE", help="a job's option, such as limit=50"
+        "--set", type=_option, action="append", default=[], metavar="NAME=VALUE", help="such as limit=50"
     )
     for sub in (loading, streaming, running, command(release)):
         sub.add_argument("--as-of", type=_instant, help="the instant that counts as now; by default the clock")

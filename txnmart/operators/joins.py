@@ -61,7 +61,8 @@ def lookup_all(rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
         tables_by_keys[each.keys].append(cut_to_use(each, rows).table)
         defaults.update(each.otherwise)
     tables = {keys: group[0] if len(group) == 1 else _combined(group, keys) for keys, group in tables_by_keys.items()}
-    joined = _join_each(rows, tables, "left", never_null=tables.keys() - {each.keys for each in lookups if not each.ids})
+    never_null = tables.keys() - {each.keys for each in lookups if not each.ids}
+    joined = _join_each(rows, tables, "left", never_null)
     return joined.fillna(defaults) if defaults else joined
 
 

@@ -38,7 +38,8 @@ def covering_ranges(keys: DataFrame, columns: Sequence[str]) -> Column:
     def value(name: str, plain: object) -> Column:
         return F.timestamp_micros(F.lit(plain)) if name in times else F.lit(plain)
 
-    return reduce(or_, (within(runs[start][0], max(high for _, high in runs[start:end])) for start, end in pairwise(cuts)))
+    groups = (runs[start:end] for start, end in pairwise(cuts))
+    return reduce(or_, (within(group[0][0], max(high for _, high in group)) for group in groups))
 
 
 def _runs(keys: DataFrame, columns: Sequence[str]) -> list[tuple[tuple, tuple]]:

@@ -17,7 +17,9 @@ from txnmart.sources.warehouse import Warehouse
 MEASURES = ("txn_time", "amount", "currency_std", "txn_type", "status")
 
 # Every fact that a run has overwritten, as it was, so that the run can be undone.
-REPLACED_FACTS = TableSpec("meta", "replaced_facts", FACT.widened(columns((), replaced_by=TEXT, replaced_at=TIME)).schema)
+REPLACED_FACTS = TableSpec(
+    "meta", "replaced_facts", FACT.widened(columns((), replaced_by=TEXT, replaced_at=TIME)).schema
+)
 
 
 def surrogate_key_lookups(tables: Tables, dimensions: Sequence[Dimension] = DIMENSIONS) -> list[Lookup]:

@@ -36,13 +36,14 @@ def merge_history(warehouse: Warehouse, dimension: Dimension, arrival: DataFrame
     """
     table, key = warehouse.table(history_table(dimension)), dimension.key
     derived = {name: derive() for name, derive in dimension.derived.items()} | {"valid_from": F.col("ingestion_time")}
-    versions = materialize(version_history(arrival, key).withColumns(derived).select(key, *dimension.attributes, "valid_from"))
+    versions = version_history(arrival, key).withColumns(derived)
+    versions = materialize(versions.select(key, *dimension.attributes, "valid_from"))
     concerned = materialize(lookup(table.read(), distinct_keys(versions, [key]), [key], "left_semi"))
 
     periods = _changed_periods(concerned.where("is_current"), versions, key, dimension.attributes)
     highest = table.read().agg(F.zeroifnull(F.max("version_sk"))).scalar()
-    numbered = assign_surrogate_keys(periods.withColumn("period", F.struct(*table.spec.key)), "version_sk", "period", highest)
-    changes = materialize(numbered.select(*table.spec.columns))
+    periods = periods.withColumn("period", F.struct(*table.spec.key))
+    changes = materialize(assign_surrogate_keys(periods, "version_sk", "period", highest).select(*table.spec.columns))
     check_periods(upsert(concerned, changes, table.spec.key), key)
     table.merge(changes)
 
@@ -52,7 +53,9 @@ def check_periods(history: DataFrame, key: str) -> None:
     overlaps = F.isnotnull("previous") & ~(F.col("previous.valid_to") <= F.col("valid_from")).eqNullSafe(True)
     per_id = with_previous(history, [key], ["valid_from"], ["valid_to"]).groupBy(key)
     per_id = per_id.agg(F.count_if("is_current").alias("current"), F.count_if(overlaps).alias("overlaps"))
-    found = per_id.agg(F.count_if(F.col("current") != 1).alias("one current period"), F.sum("overlaps").alias("no overlap"))
+    found = per_id.agg(
+        F.count_if(F.col("current") != 1).alias("one current period"), F.sum("overlaps").alias("no overlap")
+    )
     if violations := {name: count for name, count in found.first().asDict().items() if count}:
         raise ConstraintViolation(violations)
 

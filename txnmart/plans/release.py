@@ -49,7 +49,9 @@ def release_quarantine(warehouse: Warehouse, as_of: datetime | None = None, rule
         outcomes = materialize(_outcomes(warehouse, rules(warehouse, now)))
         released, loaded = outcomes.where(F.col("outcome") == RELEASED), 0
         if not released.isEmpty():
-            in_parallel(warehouse.spark, [partial(load_dimension, warehouse, each, released, now) for each in DIMENSIONS])
+            in_parallel(
+                warehouse.spark, [partial(load_dimension, warehouse, each, released, now) for each in DIMENSIONS]
+            )
             loaded = load_facts(warehouse, lookup_all(released, surrogate_key_lookups(warehouse)), run.run_id, now)
         # Outcomes are stored last. After a stop, the rows are still unsettled and the next release loads them again.
         stamps = {"quarantined_by": F.col("run_id"), "run_id": F.lit(run.run_id), "created_at": F.lit(now)}
@@ -76,7 +78,8 @@ def _outcomes(warehouse: Warehouse, rules: list[Rule]) -> DataFrame:
     passing = clean_rows(judged)
     claims = union_all(rows.select("run_id", *TXN_KEY) for rows in (passing, settled, warehouse.read(FACT)))
     claims = materialize(claims.join(passing, list(TXN_KEY), "left_semi"))
-    latest = lookup(claims, runs.select("run_id", turn), ["run_id"]).groupBy(*TXN_KEY).agg(F.max("turn").alias("latest"))
+    claims = lookup(claims, runs.select("run_id", turn), ["run_id"])
+    latest = claims.groupBy(*TXN_KEY).agg(F.max("turn").alias("latest"))
     outcome = F.when(F.col("turn") < F.col("latest"), SUPERSEDED).otherwise(RELEASED)
     decided = passing.join(latest, list(TXN_KEY)).withColumn("outcome", outcome)
     everything = union_all([decided, failed_rows(judged).withColumn("outcome", F.lit(HELD))])

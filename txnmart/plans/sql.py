@@ -236,7 +236,8 @@ FROM (SELECT unnest([1, 2, 3, 4, 5, 6]) AS action_no, * FROM findings)
 REPLAY_SAFETY_REPORT_SQL = """
 WITH runs AS (FROM etl_run_log WHERE status = 'success'), in_range AS (
     SELECT runs.run_id, txn_id, source_system FROM runs JOIN raw_transactions
-    ON txn_time <= watermark_end AND (txn_time > watermark_start) IS NOT FALSE OR coalesce(txn_time, watermark_start) IS NULL
+    ON txn_time <= watermark_end AND (txn_time > watermark_start) IS NOT FALSE
+        OR coalesce(txn_time, watermark_start) IS NULL
 ), lost AS (
     FROM fact_transactions ANTI JOIN in_range USING (run_id, txn_id, source_system)
 )

@@ -56,4 +56,5 @@ def _bypass(replaced: DataFrame, run_id: str) -> DataFrame:
     """The record as if the run had never been: a later run that overwrote its fact overwrote the one before that."""
     written_by_run, others = F.col("run_id").eqNullSafe(run_id), replaced.where(F.col("replaced_by") != run_id)
     successors = others.where(written_by_run).select(*TXN_KEY, "replaced_by", "replaced_at")
-    return others.where(~written_by_run).unionByName(successors.join(_replaced_by(replaced, run_id, F.min_by), [*TXN_KEY]))
+    relinked = successors.join(_replaced_by(replaced, run_id, F.min_by), list(TXN_KEY))
+    return others.where(~written_by_run).unionByName(relinked)

@@ -107,7 +107,7 @@ def evaluate_rules(batch: DataFrame, rules: Sequence[Rule], also: Sequence[Looku
 
 
 def passing_rows(batch: DataFrame, rules: Sequence[Rule], also: Sequence[Lookup] = ()) -> DataFrame:
-    """The clean rows of ``evaluate_rules``. Rules without a lookup filter the scan; lookups still see the whole batch."""
+    """The clean rows of ``evaluate_rules``. Rules without a lookup filter the scan; lookups see the whole batch."""
     plausible = batch.where(reduce(and_, (rule.check.passes for rule in rules if not rule.check.needs), F.lit(True)))
     return clean_rows(evaluate_rules(plausible, prepare_rules(batch, rules), also))
 

@@ -131,7 +131,10 @@ class Table:
         self._publish(replace(self._current(), token=None), {self._write(self._scan([])): _NO_RUN})
 
     def merge(
-        self, rows: DataFrame, run_id: str | None = None, keep_replaced: Callable[[DataFrame], object] = lambda rows: None
+        self,
+        rows: DataFrame,
+        run_id: str | None = None,
+        keep_replaced: Callable[[DataFrame], object] = lambda rows: None,
     ) -> int:
         """Insert ``rows`` or replace the stored rows with their keys, and return their number.
 

@@ -15,8 +15,9 @@ from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from enum import IntEnum
 from functools import partial
-from itertools import chain, islice
+from itertools import chain, groupby, islice
 from math import ceil, sqrt
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -25,12 +26,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnmart.llm.arrays import offsets_of, runs, scramble
-from txnmart.llm.batches import map_groups, text_chunks
+from txnmart.llm.batches import add_up_bundles, bundle_sums, map_groups, text_chunks
 from txnmart.llm.frames import distinct_documents, store
 from txnmart.llm.packing import pack, unpack
 from txnmart.llm.seating import PitmanYor
 from txnmart.llm.words import hash_words
 from txnmart.operators.frames import union_all
+from txnmart.session import shuffle_partitions
 
 # This many of the commonest words travel as their rank instead of their hash. It only makes shuffles smaller, and
 # bounds the one table that every task gets.
@@ -41,7 +43,8 @@ BASE_SMOOTHING = 0.1
 # The token that ends a text. It is also the context of a text's first word.
 _BOUNDARY = 0
 _PARCELS = "place long, part long, sweep long, data binary"
-_SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
+_SCORES = """bundle long, doc_id array<long>, n_tokens array<long>, n_known array<long>,
+    base_score array<double>, score array<double>"""
 
 
 class _Part(IntEnum):
@@ -124,8 +127,8 @@ class PitmanYorModel:
         last_copy = F.col("place") + cells * (F.coalesce(F.try_element_at(salts, "place"), F.lit(1)) - 1)
         model = self.parcels.withColumn("place", F.explode(F.sequence("place", last_copy, F.lit(cells).cast("long"))))
         parcels = model.unionByName(distinct_documents(docs).mapInArrow(deal, _PARCELS))
-        partials = map_groups(parcels, ["place"], partial(_score_cell, state=self.chain), _SCORES, ["part"])
-        totals = partials.groupBy("doc_id").agg(*(F.sum(name).alias(name) for name in partials.columns[1:]))
+        score_cell = partial(_score_cell, state=self.chain, bundles=max(cells, shuffle_partitions(docs.sparkSession)))
+        totals = add_up_bundles(map_groups(parcels, ["place"], score_cell, _SCORES, ["part"]))
         return totals.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
 
 
@@ -331,14 +334,15 @@ def _unpack_tokens(data: bytes) -> tuple[np.ndarray, ...]:
     return id_gaps.cumsum(), lengths, *unpack(data[cut:])
 
 
-def _score_cell(place: int, rows: Iterator[dict], state: _Chain) -> Iterator[pa.RecordBatch]:
-    parcels, scorer = {}, None
-    for row in rows:
-        if row["part"] == _Part.TOKENS:
-            scorer = scorer or _CellScorer(place % state.bands**2, parcels, state)
-            yield scorer.score(*_unpack_tokens(row["data"]))
+def _score_cell(place: int, rows: Iterator[dict], state: _Chain, bundles: int) -> Iterator[pa.RecordBatch]:
+    """Take in the cell's part of the model, and then stream its tokens past it."""
+    parcels = {}
+    for part, of_part in groupby(rows, itemgetter("part")):
+        if part == _Part.TOKENS:
+            scorer = _CellScorer(place % state.bands**2, parcels, state)
+            yield from bundle_sums((scorer.score(*_unpack_tokens(row["data"])) for row in of_part), bundles)
         else:
-            parcels[row["part"], row["sweep"]] = row["data"]
+            parcels |= {(part, row["sweep"]): row["data"] for row in of_part}
 
 
 class _CellScorer:

@@ -9,15 +9,16 @@ from pyspark.sql import functions as F
 
 from txnmart.llm.frames import read_table, store
 from txnmart.llm.jaccard import drop_near_duplicates
-from txnmart.llm.jobs import MIX_RECIPE, TOXIC_FROM, standard_codec, toxicity_model
+from txnmart.llm.jobs import MIX_RECIPE, TOXIC_FROM, standard_codec
 from txnmart.llm.mixing import mix_sources
 from txnmart.llm.quality import keep_quality
-from txnmart.llm.toxicity import drop_toxic
+from txnmart.llm.toxicity import drop_toxic, fit_toxicity
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model of the folder's labels finds toxic. Null and empty texts stay."""
-    return drop_toxic(docs, toxicity_model(docs, sf_dir), TOXIC_FROM)
+    """Drop the documents that a model of all the folder's labelled ones finds toxic. Null and empty texts stay."""
+    model = fit_toxicity(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
+    return drop_toxic(docs, model, TOXIC_FROM)
 
 
 def clean_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

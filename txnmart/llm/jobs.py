@@ -63,10 +63,10 @@ def source_mix(spark: SparkSession, folder: str, recipe: Recipe = MIX_RECIPE) ->
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document and locate its offending sentences. The labels of a ``held_out`` third are not learned."""
-    docs = read_table(spark, folder, "documents")
-    scores = score_toxicity(docs, toxicity_model(docs, folder))
+    docs, held_out = read_table(spark, folder, "documents"), fold_of("doc_id", 3) == 1
+    scores = score_toxicity(docs, fit_toxicity(docs, read_table(spark, folder, "labels").where(~held_out)))
     predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
-    return scores.select("doc_id", _label_is_held_out().alias("held_out"), "score", predicted, "offending")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted, "offending")
 
 
 def token_digests(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -85,8 +85,10 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's log probability and perplexity under a model of all but a ``held_out`` tenth of them."""
     docs, held_out = read_table(spark, folder, "documents"), fold_of("doc_id", 10) == 0
     model = fit_pitman_yor(docs.where(~held_out))
-    scores = model.score(docs).withColumns({"held_out": held_out, "train_tokens": F.lit(model.train_tokens).cast("long")})
-    return scores.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity")
+    train_tokens = F.lit(model.train_tokens).cast("long").alias("train_tokens")
+    return model.score(docs).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score", "perplexity"
+    )
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,20 +103,11 @@ def page_texts(spark: SparkSession, folder: str, layouts: int = 700) -> DataFram
     return extract_main_text(pages, fit_extractor([*examples, *label_by_markup(pages)]))
 
 
-def toxicity_model(docs: DataFrame, folder: str) -> ToxicityModel:
-    """A model of ``docs`` that has seen the folder's labels, apart from the held-out third."""
-    return fit_toxicity(docs, read_table(docs.sparkSession, folder, "labels").where(~_label_is_held_out()))
-
-
 def standard_codec(tokenizer_dir: str | None = None) -> BytePairCodec:
     """The multilingual ranks in ``tokenizer_dir``, by default the folder that the variable ``TOKENIZER_DIR`` names."""
     return BytePairCodec.from_rank_file(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"]) / RANK_FILE)
 
 
-def _label_is_held_out() -> Column:
-    return fold_of("doc_id", 3) == 1
-
-
 def _ids_sha256(ids: str) -> Column:
     """The digest of the ids as little-endian unsigned 32-bit integers."""
 

@@ -31,13 +31,16 @@ _VERDICT = "score double, offending array<struct<start: int, end: int, score: do
 
 # Training starts from sentences that are almost surely harmless, so that length alone never looks toxic.
 _FIRST_BIAS = -12.0
+# A sentence with one suspect feature starts this far below the log odds of the documents that have it.
+_FIRST_DOUBT = 3.0
 _STEPS = 400
 _STEP_SIZE = 0.15
 
 
-def sentence_features(sentence: str) -> set[str]:
-    words = _TOKEN.findall(sentence.casefold())
-    return {*words, *(word[:STEM_CHARS] + "-" for word in words if len(word) >= STEM_CHARS)}
+def text_features(text: str) -> list[str]:
+    """The distinct words and their stems. A stem is listed once for each of its forms."""
+    words = set(_TOKEN.findall(text.casefold()))
+    return [*words, *(word[:STEM_CHARS] + "-" for word in words if len(word) >= STEM_CHARS)]
 
 
 @dataclass(frozen=True)
@@ -50,7 +53,7 @@ class ToxicityModel:
 
     def judge_text(self, text: str) -> dict:
         sentences = list(_SENTENCE.finditer(text))
-        found = (sorted(self.weights.keys() & sentence_features(sentence[0])) for sentence in sentences)
+        found = (sorted(self.weights.keys() & text_features(sentence[0])) for sentence in sentences)
         logits = self.bias + np.array([sum(map(self.weights.get, features)) for features in found], float)
         chances = sigmoid(logits)
         return {
@@ -108,26 +111,27 @@ def fit_toxicity(
 
     # A feature that could lean as it does by chance pays a full L1 penalty, and so survives only by explaining several
     # documents that nothing else explains. One that cannot be chance is nearly free.
-    penalty = 0.002 + 0.5 * sigmoid(np.log(len(names)) - evidence)
-    first = np.where(precision > 0.5, _logit(precision) - _FIRST_BIAS, 0)
+    penalty = 0.002 + sigmoid(np.log(len(names)) - evidence)
+    first = _logit(precision) - _FIRST_BIAS - _FIRST_DOUBT
     *weights, bias, leak = _descend(bags, np.array([*first, _FIRST_BIAS, _logit(share / 4)]), penalty).tolist()
     return ToxicityModel({name: weight for name, weight in zip(names.tolist(), weights) if weight > 0}, bias, leak)
 
 
 def _suspect_features(examples: DataFrame, share: float, limit: int) -> list:
-    """The features whose documents are toxic more often than ``share``, by the log-likelihood ratio of that."""
+    """The features whose uses lie in toxic documents more often than ``share``, by the log-likelihood ratio."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
             seen, hits = Counter(), Counter()
             for text, toxic in zip(chunk["text"].to_pylist(), chunk["toxic"].to_pylist()):
-                seen.update(features := sentence_features(text))
+                seen.update(features := text_features(text))
                 hits.update(features if toxic else ())
             if seen:
                 yield pa.record_batch({"feature": [*seen], "seen": [*seen.values()], "hits": [hits[f] for f in seen]})
 
     seen, hits = F.sum("seen"), F.sum("hits")
-    surprise = [F.zeroifnull(part * F.log(part / seen / usual)) for part, usual in [(hits, share), (seen - hits, 1 - share)]]
+    outcomes = [(hits, share), (seen - hits, 1 - share)]
+    surprise = [F.zeroifnull(part * F.log(part / seen / usual)) for part, usual in outcomes]
     return (
         examples.mapInArrow(count, "feature string, seen long, hits long")
         .groupBy("feature")
@@ -154,7 +158,7 @@ class _Bags:
         numbers = {name: number for number, name in enumerate(features)}
 
         def kinds_in(text: str) -> list[tuple]:
-            found = (numbers.keys() & sentence_features(sentence) for sentence in _SENTENCE.findall(text))
+            found = (numbers.keys() & text_features(sentence) for sentence in _SENTENCE.findall(text))
             return list(Counter(tuple(sorted(map(numbers.get, names))) for names in found).items())
 
         @F.arrow_udf("array<struct<features: array<int>, sentences: long>>")
@@ -165,8 +169,9 @@ class _Bags:
         table = examples.select("doc_id", "toxic", sentence_kinds("text").alias("kinds")).toArrow().sort_by("doc_id")
         kinds = table["kinds"].combine_chunks()
         entries, sentences = kinds.flatten().flatten()
-        arrays = table["toxic"], kinds.value_parent_indices(), sentences, entries.value_parent_indices(), entries.flatten()
-        return cls(*map(np.asarray, arrays))
+        of_kinds = kinds.value_parent_indices(), sentences
+        of_entries = entries.value_parent_indices(), entries.flatten()
+        return cls(*map(np.asarray, (table["toxic"], *of_kinds, *of_entries)))
 
     def gradient(self, parameters: np.ndarray) -> np.ndarray:
         """Of the labels' negative log-likelihood, with respect to the weights, the bias and the leak."""

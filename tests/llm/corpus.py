@@ -39,7 +39,9 @@ ODD_TEXTS = [
 ]
 
 
-def table(texts: Iterable[str | None], ids: Iterable[int | None] | None = None, sources: Iterable | None = None) -> pa.Table:
+def table(
+    texts: Iterable[str | None], ids: Iterable[int | None] | None = None, sources: Iterable | None = None
+) -> pa.Table:
     texts = list(texts)
     return pa.table([list(ids or range(len(texts))), texts, list(sources or ["web"] * len(texts))], schema=DOCUMENTS)
 

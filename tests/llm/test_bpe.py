@@ -62,12 +62,16 @@ def test_pieces_are_the_matches_of_the_pattern():
     texts = ["".join(letters) for size in range(6) for letters in product("'slre \n1é", repeat=size)]
     pieces, offsets = split_pieces(pa.array(texts))
     pieces = pieces.cast(pa.large_string()).to_pylist()
-    assert [pieces[start:end] for start, end in pairwise(offsets)] == list(map(regex.compile(SPLIT_PATTERN).findall, texts))
+    assert [
+        pieces[start:end] for start, end in pairwise(offsets)
+    ] == list(map(regex.compile(SPLIT_PATTERN).findall, texts))
 
 
 def test_every_character_is_classed_as_in_the_library(codec, library):
     characters = [chr(point) for point in range(0x34000) if not 0xD800 <= point < 0xE000]
-    texts = ["".join(f"{each}'s 1{each}'t" for each in characters[at : at + 64]) for at in range(0, len(characters), 64)]
+    texts = [
+        "".join(f"{each}'s 1{each}'t" for each in characters[at : at + 64]) for at in range(0, len(characters), 64)
+    ]
     differing = [text[0] for text, ids in zip(texts, encode(codec, texts)) if ids != library.encode_ordinary(text)]
     assert [hex(ord(first)) for first in differing] == []
 
@@ -100,5 +104,7 @@ def test_lists_that_stand_for_no_bytes_decode_to_null(spark):
 
 def test_repeated_rows_null_ids_and_no_rows(spark):
     sizes = F.size(BytePairCodec(BYTES).encode("text"))
-    assert values(documents(spark, ["ab", "ab", None], ids=[1, 1, None]).select("doc_id", sizes)) == [(1, 2), (1, 2), (None, 0)]
+    assert values(
+        documents(spark, ["ab", "ab", None], ids=[1, 1, None]).select("doc_id", sizes)
+    ) == [(1, 2), (1, 2), (None, 0)]
     assert values(documents(spark, []).select(sizes)) == []

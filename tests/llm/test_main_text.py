@@ -21,16 +21,20 @@ MENU = '<ul><li><a href="/">Home</a></li><li><a href="/n">News</a></li><li><a hr
 CHATTER = prose(60, "made-up comment")
 HAND_WRITTEN_PAGES = {
     "semantic tags": f"""<header><p>The Daily Example</p><nav>{MENU}</nav></header><dialog open>We use cookies.</dialog>
-        <main><article>{BODY.format(*STORY, advert="<aside>Buy a boat today.</aside>")}<footer>Filed under floods</footer>
-        </article><section id="comments"><h2>2 comments</h2><article><p>{CHATTER}</p></article></section></main>
+        <main><article>{BODY.format(*STORY, advert="<aside>Buy a boat today.</aside>")}
+        <footer>Filed under floods</footer></article>
+        <section id="comments"><h2>2 comments</h2><article><p>{CHATTER}</p></article></section></main>
         <aside><h3>About us</h3><p>{CHATTER}</p></aside><footer>&copy; Nobody</footer>""",
     "class names": f"""<div id="topBar">{MENU}</div><div class="cookie-notice">We use cookies.<button>OK</button></div>
-        <div class="page has-sidebar"><div class="entry-content">{BODY.format(*STORY, advert='<div class="ad">Boats!</div>')}
-        </div><div class="sidebar"><p>{CHATTER}</p></div></div><div class="commentList"><div><p>{CHATTER}</p></div></div>
+        <div class="page has-sidebar">
+        <div class="entry-content">{BODY.format(*STORY, advert='<div class="ad">Boats!</div>')}
+        </div><div class="sidebar"><p>{CHATTER}</p></div></div>
+        <div class="commentList"><div><p>{CHATTER}</p></div></div>
         <form><p>Get our letter every week.</p><input></form><div class="site-footer">&copy; Nobody</div>""",
     "no hints": f"""<div class="x1">{MENU}</div><div class="x2"><div class="x3">{BODY.format(*STORY, advert="")}</div>
         <div class="x4"><h3>More</h3>{MENU}</div></div><div class="x5"><div><b>Ann</b><p>{prose(20, 5)}</p></div>
-        <div><b>Bob</b><p>{prose(35, 6)}</p></div></div><div class="x6">&copy; Nobody. Printed on recycled pixels.</div>""",
+        <div><b>Bob</b><p>{prose(35, 6)}</p></div></div>
+        <div class="x6">&copy; Nobody. Printed on recycled pixels.</div>""",
     "table": f"""<table><tr><td>{MENU}<td>{BODY.format(*STORY, advert="")}<tr><td colspan=2>&copy; Nobody</table>""",
 }
 
@@ -49,8 +53,12 @@ def test_the_articles_of_the_sample_come_out_whole(spark, sample_exports):
     assert len(found) == len(pages)
     for page in pages:
         pieces = re.split("</?p>|</?h1>", re.search("(?s)<article>(.*)</article>", page["html"])[1])
-        text = "\n".join(filter(None, (" ".join(html.unescape(re.sub("<.*?>", "", piece)).split()) for piece in pieces)))
-        assert found[page["page_id"]] == {"page_id": page["page_id"], "url": page["url"], "text": text, "n_chars": len(text)}
+        text = "\n".join(
+            filter(None, (" ".join(html.unescape(re.sub("<.*?>", "", piece)).split()) for piece in pieces))
+        )
+        assert found[page["page_id"]] == {
+            "page_id": page["page_id"], "url": page["url"], "text": text, "n_chars": len(text)
+        }
 
 
 def test_held_out_layouts(extractor):
@@ -77,7 +85,9 @@ def test_markup_becomes_blocks(page, expected):
 
 
 @settings(deadline=None)
-@given(pieces=st.lists(st.sampled_from("<p> </p> <div> </div> <li> <td> <tr> <a\thref> </a> <svg> <br/> <!-- <! < & x".split())))
+@given(pieces=st.lists(
+    st.sampled_from("<p> </p> <div> </div> <li> <td> <tr> <a\thref> </a> <svg> <br/> <!-- <! < & x".split())
+))
 def test_any_tag_soup_is_a_proper_tree(extractor, pieces):
     nodes = parse(page := "".join(pieces))
     for index, node in enumerate(nodes[1:], start=1):

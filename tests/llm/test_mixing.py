@@ -17,7 +17,9 @@ def expected_targets(sizes: dict) -> dict:
         excess = sum(targets[source] - 3 * sizes[source] for source in over)
         targets |= {source: 3 * sizes[source] for source in over}
         weights = {source: weight for source, weight in weights.items() if source not in over}
-        targets |= {source: targets[source] + excess * weight / sum(weights.values()) for source, weight in weights.items()}
+        targets |= {
+            source: targets[source] + excess * weight / sum(weights.values()) for source, weight in weights.items()
+        }
     return targets
 
 
@@ -31,7 +33,9 @@ def test_sizes_targets_and_copies(spark, corpus):
     assert len(found) == len(docs)
     for doc in docs:
         row, source = found[doc["doc_id"]], doc["source"]
-        assert (row["size"], row["source_size"], row["target"]) == (doc["size"], sizes[source], pytest.approx(targets[source]))
+        assert (row["size"], row["source_size"], row["target"]) == (
+            doc["size"], sizes[source], pytest.approx(targets[source])
+        )
         rate = targets[source] / sizes[source]
         assert row["taken"] in (math.floor(rate) * doc["size"], math.ceil(rate) * doc["size"])
 

@@ -30,7 +30,9 @@ def recall(answers: list[tuple], vectors: np.ndarray, queries: range, count: int
 
 
 def test_recall_on_the_sample(spark, sample_exports):
-    vectors = np.array([row["embedding"] for row in sorted(read(sample_exports, "embeddings"), key=lambda row: row["vec_id"])])
+    vectors = np.array(
+        [row["embedding"] for row in sorted(read(sample_exports, "embeddings"), key=lambda row: row["vec_id"])]
+    )
     assert recall(values(embedding_neighbours(spark, sample_exports)), vectors, range(0, len(vectors), 20), 20) >= 0.95
 
 
@@ -55,7 +57,11 @@ def test_clustered_vectors_need_few_verifications():
 
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     unusable = [None, [], [0.0, -0.0], [1, None], [1, np.nan], [np.inf, 1], [1, -np.inf]]
-    rows = embeddings(spark, [[1, 0], [-2, 5], [-2, 7], [-2, 7], [9, 9], [1, 1, 1], *unusable], [0, 1, 2, 2, None, *range(3, 11)])
+    rows = embeddings(
+        spark, [[1, 0], [-2, 5], [-2, 7], [-2, 7], [9, 9], [1, 1, 1], *unusable], [0, 1, 2, 2, None, *range(3, 11)]
+    )
     expected = [(0, 1, 1, -2.0), (0, 2, 2, -2.0), (1, 1, 2, 39.0), (1, 2, 0, -2.0), (2, 1, 1, 39.0), (2, 2, 0, -2.0)]
     assert values(nearest_neighbours(rows, rows, 20)) == expected
-    assert values(nearest_neighbours(rows, rows.limit(0), 20)) == values(nearest_neighbours(rows.limit(0), rows, 20)) == []
+    assert values(
+        nearest_neighbours(rows, rows.limit(0), 20)
+    ) == values(nearest_neighbours(rows.limit(0), rows, 20)) == []

@@ -25,7 +25,9 @@ def test_counts_and_the_baseline_are_exact(spark, corpus):
     assert found.keys() == tokens.keys()
     for doc_id, text in tokens.items():
         base = sum(math.log10((counts[token] + 0.1) / (total + 0.1 * (len(counts) + 1))) for token in text)
-        expected = [doc_id, held_out[doc_id], len(text), sum(token in counts for token in text), total, pytest.approx(base)]
+        expected = [
+            doc_id, held_out[doc_id], len(text), sum(token in counts for token in text), total, pytest.approx(base)
+        ]
         assert list(found[doc_id].values())[:6] == expected
         assert found[doc_id]["score"] < 0
         assert found[doc_id]["perplexity"] == pytest.approx(10 ** (-found[doc_id]["score"] / len(text)))
@@ -49,7 +51,9 @@ def test_a_markov_source_is_learned_over_many_cells_with_a_hot_pair(spark):
     assert model.chain.bands > 3 and max(model.salts.values()) > 2
     scores = values(model.score(documents(spark, texts[:200])), "score")
     assert sum(scores) == pytest.approx(sum(truth[:200]), rel=0.02)
-    assert values(model.score(documents(spark, texts[:200]).repartition(5)), "score") == pytest.approx(scores, rel=1e-12)
+    assert values(
+        model.score(documents(spark, texts[:200]).repartition(5)), "score"
+    ) == pytest.approx(scores, rel=1e-12)
     backwards = [" ".join(reversed(text.split())) for text in texts[:200]]
     assert sum(values(model.score(documents(spark, backwards)), "score")) < 2 * sum(scores)
 
@@ -58,7 +62,9 @@ def test_every_context_predicts_a_whole_distribution(spark):
     model = fit_pitman_yor(documents(spark, ["a b a a c", "b a", "a b a b", None, "c c c a"]))
     words = ["a", "b", "c", "unknown"]
     texts = ["", *words, *(f"{first} {second}" for first in words for second in words)]
-    chance = {texts[doc_id]: 10**score for doc_id, score in values(model.score(documents(spark, texts)), "doc_id", "score")}
+    chance = {
+        texts[doc_id]: 10**score for doc_id, score in values(model.score(documents(spark, texts)), "doc_id", "score")
+    }
     # The chances of all texts are a geometric series in these ratios, and must come to one.
     ratios = np.array([[chance[f"{first} {second}"] / chance[first] for second in words] for first in words])
     longer = np.array([chance[word] for word in words]) @ np.linalg.inv(np.eye(len(words)) - ratios)

@@ -16,7 +16,9 @@ FAILING_LINES = {
     "BUY!! NOW!! TODAY!!": "punctuation",
     "win$$$ big### now.": "punctuation",
 }
-PASSING_LINES = ["", "  ", 'He said "yes."', "Costs rose by 5% to $3 in that year.", "你好。", f"{BODY} See our privacy policy."]
+PASSING_LINES = [
+    "", "  ", 'He said "yes."', "Costs rose by 5% to $3 in that year.", "你好。", f"{BODY} See our privacy policy."
+]
 
 
 def test_figures_match_their_sql(spark, corpus):

@@ -48,7 +48,9 @@ def test_equivalent_urls_have_one_form(spark):
 def test_only_the_latest_earlier_full_response_counts(spark):
     found = resolve(
         spark,
-        *(response(name, "p", second) for name, second in [("old", 1), ("tie-a", 2), ("tie-b", 2), ("tie-b", 2), (None, 3)]),
+        *(response(name, "p", second) for name, second in [
+            ("old", 1), ("tie-a", 2), ("tie-b", 2), ("tie-b", 2), (None, 3)
+        ]),
         response("cut", "p", 4, truncated="length"),
         response("bodiless", "p", 4, payload=None),
         response("partial", "p", 4, http_head="HTTP/1.1 206 Partial Content"),
@@ -92,19 +94,26 @@ def test_validators_decide(spark):
 
 
 def test_only_permitted_headers_are_merged(spark):
-    stored = ["Content-Length: 9", "Content-Type: text/html", "Link: <a>", "Link: <b>", "Server: old", "X-Hop: old", "junk"]
+    stored = [
+        "Content-Length: 9", "Content-Type: text/html", "Link: <a>", "Link: <b>", "Server: old", "X-Hop: old", "junk"
+    ]
     fresh = ["content-length: 0", "LINK: <c>;\r\n\trel=next", "Connection: close, X-Hop", "X-Hop: new", "Date: 10:30"]
     payload = b"\xff" * 3_000_000
-    (row,) = by_id(resolve(spark, response("r", "p", 1, *stored, payload=payload), revisit("v", "p", 2, *fresh)), "url").values()
+    (row,) = by_id(
+        resolve(spark, response("r", "p", 1, *stored, payload=payload), revisit("v", "p", 2, *fresh)), "url"
+    ).values()
     assert row["payload"] == payload
     assert [": ".join(header.values()) for header in row["headers"]] == [
-        "content-length: 9", "content-type: text/html", "server: old", "x-hop: old", "link: <c>; rel=next", "date: 10:30",
+        "content-length: 9", "content-type: text/html", "server: old", "x-hop: old",
+        "link: <c>; rel=next", "date: 10:30",
     ]
 
 
 def test_a_hot_url_over_many_slices_matches_a_plain_search(spark):
     dice = random.Random(0)
-    visits = [(f"id{number}", dice.choice(["hot", "hot", str(dice.randrange(50))]), dice.randrange(900)) for number in range(3000)]
+    visits = [(
+        f"id{number}", dice.choice(["hot", "hot", str(dice.randrange(50))]), dice.randrange(900)
+    ) for number in range(3000)]
     fetches, revisits = visits[:60], visits[60:]
     changes = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     with settings(spark, changes):

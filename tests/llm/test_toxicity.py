@@ -31,16 +31,22 @@ def test_held_out_documents_are_told_apart(spark, sample_exports):
         assert row["held_out"] == (zlib.crc32(str(doc_id).encode()) % 3 == 1)
         assert 0 <= row["score"] <= 1 and row["predicted"] == (row["score"] >= 0.7)
     tested = [label for label in read(sample_exports, "labels") if found[label["doc_id"]]["held_out"]]
-    clean, toxic = (np.array([found[each["doc_id"]]["score"] for each in tested if each["toxic"] == mark]) for mark in (0, 1))
+    clean, toxic = (
+        np.array([found[each["doc_id"]]["score"] for each in tested if each["toxic"] == mark]) for mark in (0, 1)
+    )
     assert (toxic[:, None] > clean).mean() > 0.9
     assert (toxic >= 0.7).mean() > 0.7 and (clean >= 0.7).mean() < 0.02
 
 
 def test_held_out_labels_have_no_influence(spark, sample_exports, tmp_path):
     found = by_id(toxicity_scores(spark, sample_exports))
-    flipped = [row | {"toxic": row["toxic"] ^ found[row["doc_id"]]["held_out"]} for row in read(sample_exports, "labels")]
+    flipped = [
+        row | {"toxic": row["toxic"] ^ found[row["doc_id"]]["held_out"]} for row in read(sample_exports, "labels")
+    ]
     docs = pq.read_table(f"{sample_exports}/documents.parquet", columns=["doc_id", "text"])
-    assert by_id(toxicity_scores(spark, export(tmp_path, documents=docs, labels=pa.Table.from_pylist(flipped)))) == found
+    assert by_id(
+        toxicity_scores(spark, export(tmp_path, documents=docs, labels=pa.Table.from_pylist(flipped)))
+    ) == found
 
 
 def test_the_offending_sentence_is_located_even_at_the_end_of_a_long_text(spark, model):

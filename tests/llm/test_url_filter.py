@@ -13,7 +13,8 @@ from txnmart.llm.url_filter import filter_urls, fit_url_model
 ODD_URLS = [
     None, "", "no scheme.net/", "://", "http://NET/", "http://a.net", "http://a.net?x=/en/", "http://magnet/",
     "HTTP://WWW.Example.NET/en/1#x", "http://badexample.net/en/", "http://example.net/EN/", "http://example.net:80/en/",
-    "http://É.example.com/de/", "http://a.org/fr", "x?u=http://a.org/fr/://b.net/", "http://a.net/\nb", "http://" + "a" * 50_000,
+    "http://É.example.com/de/", "http://a.org/fr", "x?u=http://a.org/fr/://b.net/", "http://a.net/\nb",
+    "http://" + "a" * 50_000,
 ]
 
 
@@ -27,7 +28,9 @@ def odd_pages(tmp_path_factory) -> str:
 def test_parts_and_rules_match_their_sql(spark, request, pages):
     folder = request.getfixturevalue(pages)
     judged = url_verdicts(spark, folder)
-    ruled = judged.select("page_id", "host", "path", "rule", F.when(F.isnotnull("rule"), F.col("verdict")).alias("verdict"))
+    ruled = judged.select(
+        "page_id", "host", "path", "rule", F.when(F.isnotnull("rule"), F.col("verdict")).alias("verdict")
+    )
     assert_same_rows(ruled.toArrow(), query_exports(folder, URL_RULE_MATCHES_SQL))
     for verdict, score in values(judged.where(F.isnull("rule")), "verdict", "score"):
         assert verdict == ("block" if score > 0.5 else "allow")
@@ -46,14 +49,18 @@ def made_up_url(dice: random.Random, bad: bool) -> str:
 def test_trees_judge_held_out_urls(spark):
     dice = random.Random(0)
     labels = [dice.random() < 0.3 for _ in range(2000)]
-    pages = with_clashes(frame_of(spark, page_id=range(2000), url=[made_up_url(dice, bad) for bad in labels], blocked=labels))
+    pages = with_clashes(
+        frame_of(spark, page_id=range(2000), url=[made_up_url(dice, bad) for bad in labels], blocked=labels)
+    )
     model = fit_url_model(pages.where("page_id >= 500"), max_examples=1000)
     verdicts = values(filter_urls(pages.where("page_id < 500"), [], model), "page_id", "verdict")
     assert sum((verdict == "block") == labels[page] for page, verdict in verdicts) >= 490
 
 
 def test_without_labels_only_rules_block(spark):
-    pages = frame_of(spark, page_id=[1, 1, None], url=["http://a.net/", "http://a.net/", None], blocked=[None, None, True])
+    pages = frame_of(
+        spark, page_id=[1, 1, None], url=["http://a.net/", "http://a.net/", None], blocked=[None, None, True]
+    )
     model = fit_url_model(pages)
     expected = [(1, "block", 0.5), (1, "block", 0.5), (None, "allow", 0.5)]
     assert values(filter_urls(pages, URL_RULES, model), "page_id", "verdict", "score") == expected

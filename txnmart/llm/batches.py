@@ -81,7 +81,8 @@ def add_up_bundles(bundled: DataFrame) -> DataFrame:
 
     def add_up(bundle: pa.Table) -> pa.Table:
         rows = pa.table({name: pc.list_flatten(bundle[name]) for name in names})
-        return rows.group_by(key, use_threads=False).aggregate([(name, "sum") for name in figures]).rename_columns(names)
+        totals = rows.group_by(key, use_threads=False).aggregate([(name, "sum") for name in figures])
+        return totals.rename_columns(names)
 
     schema = ", ".join(f"{name} {bundled.schema[name].dataType.elementType.simpleString()}" for name in names)
     return bundled.groupBy("bundle").applyInArrow(add_up, schema)

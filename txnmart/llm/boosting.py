@@ -77,7 +77,8 @@ def fit_trees(rows: np.ndarray, labels: np.ndarray, trees: int, depth: int, rate
             model.feature[tree, width - 1 : 2 * width - 1] = feature
             model.threshold[tree, width - 1 : 2 * width - 1] = cuts[feature, cut]
             node = 2 * node + (bins[feature[node], each] > cut[node])
-        model.leaf[tree] = rate * np.bincount(node, slope, inner + 1) / (np.bincount(node, curvature, inner + 1) + _RIDGE)
+        slopes, curvatures = (np.bincount(node, values, inner + 1) for values in (slope, curvature))
+        model.leaf[tree] = rate * slopes / (curvatures + _RIDGE)
         logits += model.leaf[tree, node]
     return model
 

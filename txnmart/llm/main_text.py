@@ -86,7 +86,8 @@ def extract_main_text(pages: DataFrame, extractor: BoostedTrees) -> DataFrame:
         chunks = (html.slice(*bounds).to_pylist() for bounds in chunk_bounds(html))
         return pa.array([text for chunk in chunks for text in main_texts(chunk, extractor)], pa.string())
 
-    return pages.select("page_id", "url", main_text("html").alias("text")).withColumn("n_chars", F.length("text").cast("long"))
+    texts = pages.select("page_id", "url", main_text("html").alias("text"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def main_texts(html_pages: Sequence[str | None], extractor: BoostedTrees) -> list[str]:

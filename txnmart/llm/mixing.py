@@ -83,4 +83,5 @@ def _with_targets(sources: DataFrame, recipe: Recipe) -> DataFrame:
             break
         level = raised
     target = F.least(weight * level, (size * recipe.max_rate).cast("double"))
-    return sources.select("source", size, target.alias("target"), F.zeroifnull(F.try_divide(target, size)).alias("rate"))
+    rate = F.zeroifnull(F.try_divide(target, size))
+    return sources.select("source", size, target.alias("target"), rate.alias("rate"))

@@ -72,7 +72,7 @@ class Sampling:
 
 @dataclass(frozen=True)
 class _Chain:
-    """The few numbers that all tasks share. ``parent_totals`` are the parent's customers and tables after each sweep."""
+    """The numbers that all tasks share. ``parent_totals`` are the parent's customers and tables after each sweep."""
 
     sampling: Sampling
     bands: int
@@ -98,7 +98,8 @@ class _Chain:
         # All cells of a row must draw the same weight for a restaurant, so its seed is that of the band.
         weights = process.draw_table_weight(all_tables, self.random(sweep, _Part.CONTEXT_TABLES, cell // self.bands))
         chances = self.parent_chances(sweep - 1, parcels[_Part.DISH_TABLES, sweep - 1])
-        return process.draw_tables(customers, weights[contexts] * chances[dishes], self.random(sweep, _Part.PAIRS, cell))
+        random = self.random(sweep, _Part.PAIRS, cell)
+        return process.draw_tables(customers, weights[contexts] * chances[dishes], random)
 
 
 @dataclass(frozen=True)
@@ -318,7 +319,8 @@ def _deal_tokens(
         owners = np.repeat(np.arange(len(ids)), lengths)
         salt = scramble(ids.view(np.uint64)).view(np.int64)[owners] % copies[hot_cells.get_indexer(cells)]
         places = _by_place(cells + salt * bands**2)
-        yield _parcels({place: _pack_tokens(ids[owners[at]], contexts[at], codes[at]) for place, at in places}, _Part.TOKENS)
+        data = {place: _pack_tokens(ids[owners[at]], contexts[at], codes[at]) for place, at in places}
+        yield _parcels(data, _Part.TOKENS)
 
 
 def _pack_tokens(ids: np.ndarray, contexts: np.ndarray, dishes: np.ndarray) -> bytes:
@@ -360,7 +362,7 @@ class _CellScorer:
         self._pairs = pd.Index(contexts << 32 | dishes)
         self._own = np.append(process.own_share(seen, mean_tables, customers[contexts]), 0)
         all_tables = (np.append(*unpack(parcels[_Part.CONTEXT_TABLES, sweep]), 0) for sweep in kept)
-        self._to_parent = np.column_stack([process.parent_share(customers, tables) / len(kept) for tables in all_tables])
+        self._to_parent = np.column_stack([process.parent_share(customers, each) for each in all_tables]) / len(kept)
         self._parent = np.column_stack([state.parent_chances(s, parcels[_Part.DISH_TABLES, s]) for s in kept])
 
     def score(self, ids: np.ndarray, lengths: np.ndarray, contexts: np.ndarray, dishes: np.ndarray) -> pa.RecordBatch:

@@ -1,4 +1,4 @@
-"""The exactly defined columns of the corpus jobs, stated in DuckDB SQL over the same tables for the tests to compare."""
+"""The exactly defined columns of the corpus jobs, stated in DuckDB SQL. The tests compare the two."""
 
 _A_TO_Z = "'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'"
 _WORDS = r"""texts AS (

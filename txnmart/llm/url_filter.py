@@ -49,7 +49,8 @@ class SuffixStatistics:
         overall = float(blocked.sum() / max(len(blocked), 1))
         hits = Counter(suffix for suffix, label in zip(suffixes, blocked) if label)
         frequent = Counter(suffixes).most_common(KNOWN_SUFFIXES)
-        return cls({name: (hits[name] + _SMOOTHING * overall) / (seen + _SMOOTHING) for name, seen in frequent}, overall)
+        shares = {name: (hits[name] + _SMOOTHING * overall) / (seen + _SMOOTHING) for name, seen in frequent}
+        return cls(shares, overall)
 
     def of_values(self, suffixes: Sequence[str]) -> list[float]:
         return [self.shares.get(suffix, self.overall) for suffix in suffixes]

@@ -8,6 +8,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _BINS = 64
+# A tree's splits are chosen on about this many rows, drawn by the size of their error. Its leaves use all rows.
+_SPLIT_ROWS = 12_000
 # The L2 penalty on leaf values, and the least drop in loss for which a node is split.
 _RIDGE = 1.0
 _MIN_GAIN = 1e-3
@@ -66,14 +68,17 @@ def fit_trees(rows: np.ndarray, labels: np.ndarray, trees: int, depth: int, rate
         return model
 
     cuts = np.array([_cut_points(column) for column in rows.T])
-    bins = np.array([np.searchsorted(own, column) for own, column in zip(cuts, rows.T)])
-    logits, each = np.full(len(rows), prior), np.arange(len(rows))
+    bins = np.array([np.searchsorted(own, column) for own, column in zip(cuts, rows.T)], np.uint8)
+    logits, each, random = np.full(len(rows), prior), np.arange(len(rows)), np.random.default_rng(0)
     for tree in range(trees):
         chance = sigmoid(logits)
         slope, curvature = labels - chance, chance * (1 - chance)
+        inclusion = np.minimum(_SPLIT_ROWS * np.abs(slope) / np.abs(slope).sum(), 1)
+        drawn = np.flatnonzero(random.random(len(rows)) < inclusion)
+        drawn_bins, weighted = bins[:, drawn], np.array([slope[drawn], curvature[drawn]]) / inclusion[drawn]
         node = np.zeros(len(rows), np.intp)
         for width in 2 ** np.arange(depth):
-            feature, cut = _best_splits(bins, node, width, slope, curvature)
+            feature, cut = _best_splits(drawn_bins, node[drawn], width, *weighted)
             model.feature[tree, width - 1 : 2 * width - 1] = feature
             model.threshold[tree, width - 1 : 2 * width - 1] = cuts[feature, cut]
             node = 2 * node + (bins[feature[node], each] > cut[node])

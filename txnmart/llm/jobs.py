@@ -96,7 +96,7 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return assess_quality(read_table(spark, folder, "documents")).drop("clean_text")
 
 
-def page_texts(spark: SparkSession, folder: str, layouts: int = 700) -> DataFrame:
+def page_texts(spark: SparkSession, folder: str, layouts: int = 3000) -> DataFrame:
     """Every page's main text, by trees that learn from ``layouts`` composed pages and from the crawl's own markup."""
     pages = read_table(spark, folder, "pages")
     examples = [label_by_text(html, text) for html, text in layout_examples(layouts)]

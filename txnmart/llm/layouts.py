@@ -21,7 +21,18 @@ PARTS = {
     "sharing": ("div footer", "share share-bar social tags tools"),
     "form": ("form", "login newsletter search signup subscribe"),
     "comments": ("section div", "comment-list comments discussion replies responses"),
-    "comment": ("article div li", "comment comment-body reply"),
+    "comment": ("article div li", "comment comment-body item post reply"),
+    "teaser": ("article div", "card content entry teaser"),
+    "section": ("div section", "block part section text"),
+}
+# What gives a part away in its text, where anything does.
+CUES = {
+    "footer": ("©", "Copyright", "All rights reserved."),
+    "notice": ("We use cookies.", "Privacy"),
+    "advert": ("Advertisement", "Sponsored"),
+    "form": ("Subscribe", "Newsletter"),
+    "sidebar": ("Related", "Read more"),
+    "comments": ("Comments", "Reply", "wrote:"),
 }
 
 
@@ -53,13 +64,26 @@ class _Page:
         if self._telling_tags and self._dice.random() < 0.15:
             headline = f"<header>{headline}</header>"
         longest = self._dice.choice([6, 25, 60, 150])
-        blocks = [self._kept(self._paragraph_tag, 1, longest)]
-        for _ in range(self._dice.choice([0, 0, 1, 2, 3, 5, 9, 16])):
-            blocks += [self._maybe(self._insert, 0.3), self._kept(self._paragraph_tag, 1, longest)]
-        marked = self._telling_names or self._telling_tags
-        tail = self._maybe(self._sharing, 0.25) + self._maybe(self._comments, 0.1 * self._telling_names)
-        content = headline + self._wrapped("".join(blocks)) + tail
-        return self._part("main", content) if marked or self._dice.random() < 0.8 else content
+        count = self._dice.choice([1, 1, 2, 3, 4, 6, 10, 16])
+        per_section = self._dice.choice([1, 3, count // 2 + 1]) if self._dice.random() < 0.25 else None
+
+        def paragraphs(numbers: range) -> str:
+            return "".join(self._maybe(self._insert, 0.25 * (n > 0)) + self._paragraph(longest) for n in numbers)
+
+        if per_section:
+            sections = (range(count)[start : start + per_section] for start in range(0, count, per_section))
+            body = "".join(
+                self._part("section", paragraphs(each)) + self._maybe(self._advert, 0.2) for each in sections
+            )
+        else:
+            body = paragraphs(range(count))
+        tail = self._maybe(self._sharing, 0.25) + self._maybe(lambda: self._comments(marked=True), 0.12)
+        content = headline + self._wrapped(body) + tail
+        telling = self._telling_names or self._telling_tags
+        return self._part("main", content) if telling or self._dice.random() < 0.8 else content
+
+    def _paragraph(self, longest: int) -> str:
+        return self._kept(self._paragraph_tag, 1, self._dice.choice([10, longest, longest, longest]))
 
     def _insert(self) -> str:
         """What stands between two paragraphs of an article."""
@@ -71,7 +95,7 @@ class _Page:
             lambda: self._kept(self._dice.choice(["blockquote", "pre"]), 3, 40),
             lambda: f"<table>{''.join('<tr>' + self._kept('td', 1, 4) + self._kept('td', 1, 9) for _ in rows)}</table>",
             self._advert,
-            self._dice.choice([self._sharing, self._form, self._sidebar if self._telling_tags else self._advert]),
+            self._dice.choice([self._sharing, self._form, lambda: self._sidebar(marked=True)]),
         ]
         return self._dice.choice(choices)()
 
@@ -87,45 +111,52 @@ class _Page:
     def _sharing(self) -> str:
         return self._part("sharing", self._maybe(lambda: self._words(1, 2), 0.4) + self._links(2))
 
-    def _sidebar(self) -> str:
+    def _sidebar(self, marked: bool = False) -> str:
         def box() -> str:
-            content = self._links(8) if self._dice.random() < 0.6 else f"<p>{self._words(8, 50)}</p>"
-            return self._wrapped(self._maybe(lambda: f"<h3>{self._words(1, 3)}</h3>", 0.7) + content)
+            text, links = f"<p>{self._words(8, 70)}</p>", self._links(8)
+            teaser = self._part("teaser", f"<h3>{self._link(2, 8)}</h3>{text}")
+            content = self._dice.choice([links, links, text, text + links, teaser * self._dice.randint(1, 4)])
+            return self._wrapped(self._maybe(lambda: self._heading("sidebar"), 0.6) + content)
 
-        return self._part("sidebar", "".join(box() for _ in range(self._dice.randint(1, 3))))
+        return self._part("sidebar", "".join(box() for _ in range(self._dice.randint(1, 3))), marked)
 
     def _footer(self) -> str:
-        return self._part("footer", self._maybe(lambda: self._links(2), 0.4) + self._blurb(2, 35))
+        return self._part("footer", self._maybe(lambda: self._links(2), 0.4) + self._blurb("footer", 45))
 
     def _notice(self) -> str:
         button = self._dice.choice(["", f"<button>{self._words(1, 2)}</button>", self._link(1, 2)])
-        return self._part("notice", self._blurb(6, 35) + button)
+        return self._part("notice", self._blurb("notice", 40) + button)
 
     def _advert(self) -> str:
         if self._telling_names or self._telling_tags:
-            return self._part("advert", self._blurb(2, 25) + self._maybe(lambda: self._link(1, 4), 0.4), named=True)
+            return self._part(
+                "advert", self._blurb("advert", 25) + self._maybe(lambda: self._link(1, 4), 0.4), marked=True
+            )
         return self._part("advert", self._link(2, 15))
 
     def _form(self) -> str:
         controls = f"<label>{self._words(1, 4)}</label><input><button>{self._words(1, 2)}</button>"
-        return self._part("form", f"<form>{self._maybe(lambda: self._blurb(4, 25), 0.6)}{controls}</form>")
+        return self._part("form", f"<form>{self._maybe(lambda: self._blurb("form", 25), 0.6)}{controls}</form>")
 
-    def _comments(self) -> str:
-        author_tag, longest = self._dice.choice(["b", "div", "span", "h4", "a href"]), self._dice.choice([15, 40, 90])
-        reply = self._maybe(lambda: self._link(1, 1), 0.5)
+    def _comments(self, marked: bool = False) -> str:
+        longest, name = self._dice.choice([15, 40, 90]), self._words(1, 3) + self._cue("comments")
+        author = self._dice.choice(["", name, f"<div>{name}</div>", f"<h4>{name}</h4>", self._link(1, 2)])
+        reply, boxed = self._maybe(lambda: self._link(1, 1), 0.4), self._dice.random() < 0.8
 
         def comment() -> str:
-            author = f"<{author_tag}>{self._words(1, 3)}</{author_tag.split()[0]}>"
-            return self._part("comment", f"{author}<p>{self._words(2, longest)}</p>{reply}")
+            text = f"<p>{self._words(2, longest)}</p>"
+            return self._part("comment", author + text + reply) if boxed else text
 
-        heading = self._maybe(lambda: f"<h3>{self._words(1, 2)}</h3>", 0.7)
-        return self._part("comments", heading + "".join(comment() for _ in range(self._dice.randint(1, 6))))
+        heading = self._maybe(lambda: self._heading("comments"), 0.65)
+        return self._part("comments", heading + "".join(comment() for _ in range(self._dice.randint(1, 6))), marked)
 
-    def _part(self, role: str, content: str, named: bool = False) -> str:
+    def _part(self, role: str, content: str, marked: bool = False) -> str:
+        """A ``marked`` part is always marked somehow, since within an article nothing else could tell it apart."""
         tags, names = (choices.split() for choices in PARTS[role])
-        tag = self._dice.choice(tags) if self._telling_tags else "div"
-        if named or self._telling_names and self._dice.random() < 0.9:
-            return f'<{tag} class="{self._dice.choice(names)}">{content}</{tag}>'
+        tag = self._dice.choice(tags) if self._telling_tags and self._dice.random() < 0.85 else "div"
+        if marked and tag in ("div", "section") or self._telling_names and self._dice.random() < 0.9:
+            misleading = " has-comments" if role == "main" and self._dice.random() < 0.1 else ""
+            return f'<{tag} class="{self._dice.choice(names)}{misleading}">{content}</{tag}>'
         return f"<{tag}>{content}</{tag}>"
 
     def _wrapped(self, content: str) -> str:
@@ -134,14 +165,21 @@ class _Page:
         return content
 
     def _kept(self, tag: str, fewest: int, most: int) -> str:
-        words = self._words(fewest, most).split()
+        chance_cue = self._maybe(lambda: self._cue(self._dice.choice(list(CUES))), 0.05)
+        words = (self._words(fewest, most) + chance_cue).split()
         self._main_text.append(" ".join(words))
         if len(words) > 5 and self._dice.random() < 0.25:
             words[2] = f'<a href="/">{words[2]}</a>'
         return f"<{tag}>{' '.join(words)}</{tag}>"
 
-    def _blurb(self, fewest: int, most: int) -> str:
-        return self._dice.choice(["{}", "<p>{}</p>"]).format(self._words(fewest, most))
+    def _blurb(self, role: str, most: int) -> str:
+        return self._dice.choice(["{}", "<p>{}</p>"]).format(self._words(2, most) + self._cue(role))
+
+    def _heading(self, role: str) -> str:
+        return f"<h3>{self._cue(role) or self._words(1, 3)}</h3>"
+
+    def _cue(self, role: str) -> str:
+        return self._maybe(lambda: f" {self._dice.choice(CUES[role])}", 0.4)
 
     def _links(self, most_words: int) -> str:
         links = [self._link(1, most_words) for _ in range(self._dice.randint(1, 7))]

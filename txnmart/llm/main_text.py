@@ -41,7 +41,14 @@ CLUTTER_TOKENS = frozenset(
     "related replies reply responses search share sharing side sidebar signup social sponsor sponsored subscribe tags "
     "teaser toolbar tools top topbar widget".split()
 )
+# Words that are typical of short texts around an article.
+CLUTTER_CUES = frozenset(
+    "© advertisement comment comments cookies copyright more newsletter privacy related reply reserved sponsored "
+    "subscribe wrote".split()
+)
+CUE_CHARS = 300
 
+_CUE_TOKEN = re.compile(r"©|\w+")
 _NAME_TOKEN = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _GROUP_OF_TAG = {tag: number for number, tags in enumerate(TAG_GROUPS.values()) for tag in tags}
 
@@ -58,18 +65,20 @@ def label_by_text(html: str, main_text: str) -> Labelled:
 def label_by_markup(pages: DataFrame, max_pages: int = 100) -> Iterator[Labelled]:
     """Label at most ``max_pages`` pages that have an ``<article>``, picked by hash, by what their markup declares.
 
-    Main text is what lies in an article or main element, but in nothing that its tag or name marks as clutter.
+    Main text is what lies in the article, but in nothing that its tag or name marks as clutter. A page
+    is passed over unless that is most of its text, in a single article, since teasers and comments use the tag too.
     """
     declared = pages.select("html").where(F.col("html").contains("<article"))
     for (html,) in declared.orderBy(F.xxhash64("html")).limit(max_pages).collect():
         page = _Forest([nodes := parse(html)])
         clutter = page.tagged["clutter"] | page.tagged["form"] | page.clutter_name
-        main = page.tagged["text"] & (page.from_root(page.tagged["article"]) > 0) & (page.from_root(clutter) == 0)
-        if main.any():
+        article = np.array([node.tag == "article" for node in nodes])
+        main = page.tagged["text"] & (page.from_root(article) > 0) & (page.from_root(clutter) == 0)
+        if article.sum() == 1 and 2 * page.own_chars[main].sum() > page.own_chars.sum():
             yield nodes, main
 
 
-def fit_extractor(examples: Iterable[Labelled], trees: int = 50, depth: int = 5) -> BoostedTrees:
+def fit_extractor(examples: Iterable[Labelled], trees: int = 90, depth: int = 6) -> BoostedTrees:
     pages, labels = zip(*examples)
     forest = _Forest(pages)
     return fit_trees(forest.features(), forest.in_subtree(np.concatenate(labels)) > 0, trees, depth)
@@ -86,7 +95,7 @@ def extract_main_text(pages: DataFrame, extractor: BoostedTrees) -> DataFrame:
         chunks = (html.slice(*bounds).to_pylist() for bounds in chunk_bounds(html))
         return pa.array([text for chunk in chunks for text in main_texts(chunk, extractor)], pa.string())
 
-    texts = pages.select("page_id", "url", main_text("html").alias("text"))
+    texts = pages.select("page_id", "url", main_text(F.make_valid_utf8("html")).alias("text"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 
@@ -124,6 +133,8 @@ class _Forest:
         tokens = {names: set(map(str.lower, _NAME_TOKEN.findall(names))) for names in {node.names for node in nodes}}
         self.content_name = np.array([not CONTENT_TOKENS.isdisjoint(tokens[node.names]) for node in nodes])
         self.clutter_name = np.array([not CLUTTER_TOKENS.isdisjoint(tokens[node.names]) for node in nodes])
+        short_texts = (node.text.lower() if len(node.text) <= CUE_CHARS else "" for node in nodes)
+        self.cue = np.array([not CLUTTER_CUES.isdisjoint(_CUE_TOKEN.findall(text)) for text in short_texts])
 
     def in_subtree(self, values: np.ndarray) -> np.ndarray:
         """For each node, the sum over itself and its descendants."""
@@ -155,7 +166,8 @@ class _Forest:
     def _prose(self, chars: np.ndarray) -> np.ndarray:
         """Unlinked text in a node's own paragraphs, which are children with one stretch of text, against the best's."""
         unlinked = chars - self.in_subtree(self.own_link_chars)
-        prose = self.of_children(unlinked * (self.end - self.index == 2))
+        texts = self.in_subtree(self.tagged["text"])
+        prose = self.of_children(unlinked * (texts == 1)) * (texts > 1)
         return prose / np.maximum(self.most_on_page(prose), 1)
 
     def _subtree_features(self, chars: np.ndarray) -> list[np.ndarray]:
@@ -167,8 +179,9 @@ class _Forest:
             self.in_subtree(self.tagged["headline"]),
             self.of_children(self.tagged["headline"]),
             self.of_children(self.tagged["paragraph"]),
-            self.of_children(self.end - self.index > 2),
+            self.of_children(self.in_subtree(self.tagged["text"]) > 1),
             self._prose(chars),
+            self.in_subtree(self.cue) / np.maximum(self.in_subtree(self.tagged["text"]), 1),
             self.content_name,
             self.group,
         ]
@@ -176,17 +189,22 @@ class _Forest:
     def _ancestry_features(self, chars: np.ndarray) -> list[np.ndarray]:
         headline, best_prose = self.tagged["headline"], self._prose(chars) == 1
         content = (self.tagged["article"] | self.content_name) & ~self.clutter_name
-        # A name such as "with-sidebar" says little on a wrapper around the headline or most of the text.
-        wrapper = (self.in_subtree(headline) > 0) | (self.in_subtree(best_prose) > 0)
+        # A name such as "with-sidebar" says little on a wrapper around the headline, or else the best prose.
+        headlines = self.in_subtree(headline)
+        wrapper = np.where(headlines[self.root] > 0, headlines, self.in_subtree(best_prose)) > 0
+        # The story is the innermost element that has both a headline and paragraphs.
+        complete = (headlines > 0) & (self.in_subtree(self.tagged["text"]) > headlines)
+        story = complete & (self.of_children(complete) == 0)
         clutter = self.tagged["clutter"] | (self.tagged["form"] | self.clutter_name) & ~wrapper
-        marks = content, clutter, self.clutter_name, self.tagged["header"], best_prose, self.of_children(headline)
+        marks = content, clutter, self.clutter_name, self.tagged["header"], best_prose, story
         return [
             self.depth,
             *map(self.from_root, marks),
             self.in_subtree(content),
             self.in_subtree(best_prose),
             self.in_subtree(content)[self.root],
-            self.in_subtree(headline)[self.root] - self.earlier_on_page(headline),
+            headlines[self.root],
+            headlines[self.root] - self.earlier_on_page(headline),
             self.earlier_on_page(self.own_chars) / np.maximum(chars[self.root], 1),
         ]
 

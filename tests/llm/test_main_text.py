@@ -41,7 +41,7 @@ HAND_WRITTEN_PAGES = {
 
 @pytest.fixture(scope="module")
 def extractor() -> BoostedTrees:
-    return fit_extractor(label_by_text(*example) for example in layout_examples(700))
+    return fit_extractor(label_by_text(*example) for example in layout_examples(3000))
 
 
 def blocks(page: str) -> list[str]:
@@ -76,9 +76,11 @@ def test_hand_written_pages(extractor, style):
     [
         ("<title>t</title><script>var a='</p>'</script><style>p{}</style><!-- no --><p>a<b>b<br>c<p>d", ["ab c", "d"]),
         ("<p> a\n\t&nbsp;b &lt;i&gt; &#x1F600;&amp;amp; 1 < 2</p></p></div>tail", ["a b <i> 😀&amp; 1 < 2", "tail"]),
+        (f"<p>a&#{'9' * 5000};b", ["a\ufffdb"]),
         ("<div hidden><div>x</div>y</div>a<span style='DISPLAY: none'>z</span>b<hr>c", ["ab", "c"]),
         ("<div><span hidden>never closed</div><ul><li hidden>x<li>seen</ul><![if ie]>end<![", ["seen", "end"]),
     ],
+    ids=["unseen", "references", "endless reference", "hidden", "unclosed"],
 )
 def test_markup_becomes_blocks(page, expected):
     assert blocks(page)[: len(expected) - 1] == expected[:-1] and blocks(page)[-1].startswith(expected[-1])

@@ -59,7 +59,7 @@ class BytePairCodec:
         def bpe_encode(texts: pa.Array) -> pa.Array:
             return pa.concat_arrays([self.encode_texts(texts.slice(*bounds)) for bounds in chunk_bounds(texts)])
 
-        return bpe_encode(text)
+        return bpe_encode(F.make_valid_utf8(text))
 
     def decode(self, ids: Column | str) -> Column:
         """The bytes that the ids stand for; null if the list is null or holds a null or unknown id."""

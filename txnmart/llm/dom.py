@@ -26,6 +26,7 @@ CLOSES = {
     "tbody": {"td", "th", "tr", "tbody", "thead"},
 }
 _PAGE_FRAME = frozenset({"html", "head", "body"})
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -51,8 +52,8 @@ def parse(html: str | None) -> list[Node]:
     Character references are decoded. White space and line breaks within a stretch of text become single spaces.
     """
     builder = _Builder()
-    # Browsers take a marked section for a comment, whereas the standard parser raises on most.
-    builder.feed((html or "").replace("<![", "<!-["))
+    # The standard parser raises on these two. To a browser they are a comment and an invalid character.
+    builder.feed(_ENDLESS_REFERENCE.sub("\ufffd", (html or "").replace("<![", "<!-[")))
     builder.close()
     return builder.nodes
 

@@ -70,7 +70,7 @@ class ToxicityModel:
         def judge_toxicity(texts: pa.Array) -> pa.Array:
             return pa.array([self.judge_text(text.as_py() or "") for text in texts], verdict)
 
-        return judge_toxicity(text)
+        return judge_toxicity(F.make_valid_utf8(text))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -98,7 +98,7 @@ def fit_toxicity(
     """
     chosen = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic")).dropna()
     chosen = chosen.orderBy(F.xxhash64("doc_id")).limit(max_documents)
-    examples = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    examples = docs.select("doc_id", F.make_valid_utf8("text").alias("text")).join(F.broadcast(chosen), "doc_id")
     examples = store(examples.groupBy("doc_id", "toxic").agg(F.coalesce(F.max("text"), F.lit("")).alias("text")))
     total, toxic = examples.agg(F.count("*"), F.count_if("toxic")).first()
     share = (toxic + 1) / (total + 2)

@@ -5,9 +5,12 @@ import pytest
 
 from tests.llm.corpus import documents, export, prose, table
 from tests.support import assert_same_rows, query_exports, settings, values
+from txnmart.llm import tiles
+from txnmart.llm.batches import map_groups
 from txnmart.llm.divide_skip import InvertedLists
-from txnmart.llm.jaccard import Similarity, drop_near_duplicates, jaccard_join
+from txnmart.llm.jaccard import drop_near_duplicates, jaccard_join, near_duplicate_components
 from txnmart.llm.jobs import near_duplicates
+from txnmart.llm.shingles import Similarity
 from txnmart.llm.sql import NEAR_DUPLICATES_SQL
 
 
@@ -16,7 +19,9 @@ def test_components_and_links_match_their_sql(spark, corpus):
 
 
 def test_no_link_is_lost_among_hot_passages_chains_and_borderline_copies(spark, tmp_path):
-    dice, base, passage, river = random.Random(0), prose(120, "base").split(), prose(60, "passage"), prose(400, 1).split()
+    dice, base, passage, river = random.Random(0), prose(120, "base").split(), prose(
+        60, "passage"
+    ), prose(400, 1).split()
 
     def edited(edits: int) -> str:
         places = dice.sample(range(len(base)), edits)
@@ -26,13 +31,34 @@ def test_no_link_is_lost_among_hot_passages_chains_and_borderline_copies(spark,
         *(edited(dice.randint(0, 4)) for _ in range(400)),
         *(f"{passage} {prose(dice.randint(1, 25), number)}" for number in range(200)),
         *(" ".join(river[start : start + 94]) for start in range(0, 300, 10)),
-        *(" ".join(prose(60, f"cut {size}").split()[:words]) for size in range(5, 50) for words in (size, size * 4 // 5 + 1)),
+        *(" ".join(
+            prose(60, f"cut {size}").split()[:words]
+        ) for size in range(5, 50) for words in (size, size * 4 // 5 + 1)),
         *(" ".join(dice.choices("ab", k=dice.randint(1, 40))) for _ in range(200)),
     ]
     dice.shuffle(texts)
+    docs, expected = documents(spark, texts), query_exports(
+        export(tmp_path, documents=table(texts)), NEAR_DUPLICATES_SQL
+    )
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        found = jaccard_join(documents(spark, texts), slice_shingles=9000).toArrow()
-    assert_same_rows(found, query_exports(export(tmp_path, documents=table(texts)), NEAR_DUPLICATES_SQL))
+        assert_same_rows(jaccard_join(docs, slice_shingles=4000).toArrow(), expected)
+    components = near_duplicate_components(docs, slice_shingles=2000)
+    assert_same_rows(components.toArrow(), expected.select(components.columns))
+
+
+def test_floods_of_near_copies_and_of_one_passage_cost_a_few_tiles_per_document(spark, monkeypatch):
+    shipped = []
+
+    def counting(rows, *arguments):
+        shipped.append(rows.count())
+        return map_groups(rows, *arguments)
+
+    monkeypatch.setattr(tiles, "map_groups", counting)
+    near_copies = [f"{prose(60, 'flood')} number {number}" for number in range(3000)]
+    mostly_one_passage = [f"{prose(60, 'passage')} {prose(10, number)}" for number in range(3000)]
+    found = near_duplicate_components(documents(spark, near_copies + mostly_one_passage), slice_shingles=10_000)
+    assert values(found, "component_id") == [0] * 3000 + list(range(3000, 6000))
+    assert sum(shipped) < 4 * 3000
 
 
 @pytest.mark.parametrize("seed", range(4))
@@ -51,7 +77,9 @@ def test_divide_skip_finds_what_counting_finds(seed):
 
 def test_the_threshold_is_inclusive_for_any_similarity(spark):
     docs = documents(spark, ["a b c", "a b d", "p q r s", "p q t"])
-    assert values(jaccard_join(docs, Similarity(words=1, min_pct=50))) == [(0, 3, 0, 1), (1, 3, 0, 1), (2, 4, 2, 0), (3, 3, 3, 0)]
+    assert values(jaccard_join(docs, Similarity(words=1, min_pct=50))) == [
+        (0, 3, 0, 1), (1, 3, 0, 1), (2, 4, 2, 0), (3, 3, 3, 0)
+    ]
 
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):

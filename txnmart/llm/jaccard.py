@@ -7,15 +7,13 @@ Spark brings documents that could be linked into tiles of bounded size, and Divi
    cost of shuffling about a third of its shingles.
 3. The remaining sets order their shingles from rare to common. Two linked sets must share one of their first fifth, so
    a set joins the block of each such shingle. Shingles with the same first holder have the same block.
-4. A large block is cut into slices, and every two slices make a tile.
+4. A large block is cut into slices, and pairs of slices make the tiles.
 
 No step drops a link. A tile returns link counts and a spanning forest, never the pairs themselves. Shingles are
 compared by 64-bit hashes.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,81 +22,37 @@ from pyspark.sql import functions as F
 
 from txnmart.llm.arrays import offsets_of, positions_within, ranges, runs, scramble, to_lists
 from txnmart.llm.batches import add_up_bundles, bundle_sums, map_groups, text_chunks
-from txnmart.llm.divide_skip import InvertedLists
 from txnmart.llm.frames import distinct_documents, store
-from txnmart.llm.words import HASH_STEP, hash_words
+from txnmart.llm.shingles import Similarity
+from txnmart.llm.tiles import BOTH_ROLES, CAN_LEAD, WANTED, search_tiles, with_slices
 from txnmart.operators.graph import connected_components
 from txnmart.operators.joins import Lookup, lookup, lookup_all
 from txnmart.session import shuffle_partitions
 
+# How many shingles a slice holds. It bounds the memory of a tile and does not change any result.
+SLICE_SHINGLES = 400_000
 # How many shingles one task sorts to find those that occur only once.
 SHINGLES_PER_BUCKET = 1_500_000
-# A set counts as this many more shingles when slices are cut, which bounds the number of tiny sets in a slice.
-_SET_OVERHEAD = 100
 # The size of the hash filter that spares the texts of dismissed documents a shuffle. It bounds that broadcast.
-_FILTER_SLOTS = 1 << 22
+_FILTER_SLOTS = 1 << 20
 
 
-@dataclass(frozen=True)
-class Similarity:
-    """Documents are linked if their sets of ``words``-word shingles have a Jaccard index of ``min_pct`` % or more."""
-
-    words: int = 5
-    min_pct: int = 80
-
-    def __post_init__(self) -> None:
-        if self.words < 1 or not 0 < self.min_pct <= 100:
-            raise ValueError("Shingles need a word, and the similarity must be above 0 and at most 100")
-
-    def shingle(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's distinct shingle hashes in ascending order, back to back, and their number."""
-        hashes, lengths = hash_words(texts)
-        # Zeros after each text let a shorter one fill its single shingle.
-        starts = offsets_of(lengths + self.words)
-        padded = np.zeros(starts[-1] + self.words, np.uint64)
-        padded[ranges(starts[:-1], lengths)] = hashes
-        rolled = np.zeros(starts[-1], np.uint64)
-        for shift in range(self.words):
-            rolled = rolled * HASH_STEP + padded[shift : shift + len(rolled)]
-
-        counts = np.maximum(lengths - self.words + 1, lengths > 0)
-        shingles = scramble(rolled[ranges(starts[:-1], counts)]).view(np.int64)
-        for of_one_text in np.split(shingles, offsets_of(counts)[1:-1]):
-            of_one_text.sort()
-        owners = np.repeat(np.arange(len(counts)), counts)
-        distinct, _ = runs(owners, shingles)
-        return shingles[distinct], np.bincount(owners[distinct], minlength=len(counts))
-
-    def overlap(self, size: np.ndarray | int) -> np.ndarray | int:
-        """The fewest shingles that a set shares with any partner. No partner is smaller than this either."""
-        return (size * self.min_pct + 99) // 100
-
-    def prefix(self, size: np.ndarray) -> np.ndarray:
-        """How many of a set's smallest shingles are screened. They hold a fifth of the overlap with any partner."""
-        return size - self.overlap(size) + (self.overlap(size) + 4) // 5
-
-    def tolerance(self, size: np.ndarray) -> np.ndarray:
-        """How many shingles of a set's prefix can be missing from the prefix of a partner."""
-        return self.prefix(size) - (self.overlap(self.overlap(size)) + 4) // 5
-
-
-def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity(), slice_shingles: int = 400_000) -> DataFrame:
+def jaccard_join(
+    docs: DataFrame, similarity: Similarity = Similarity(), slice_shingles: int = SLICE_SHINGLES
+) -> DataFrame:
     """One row per ``doc_id``: ``n_shingles``, ``component_id`` and ``n_links``, the number of documents linked to it.
 
     ``component_id`` is the smallest id that links lead to. A-Z is lower-cased. A text with too few words is a single
     shingle; a null or wordless one has none and no links. A repeated id has its greatest text, and rows without an id
-    are left out. ``slice_shingles`` bounds a task's memory and does not change the result.
-    """
-    docs = distinct_documents(docs)
-    members = _classes(docs, similarity)
-    sets = _sets_of(docs, _unsettled(docs, members, similarity), similarity)
-    tiles = _tiles(sets, _blocks(sets, similarity), slice_shingles)
-    search = partial(_search_tile, similarity=similarity)
-    found = store(map_groups(tiles, ["block", "low", "high"], search, "node long, other long, links long", ["slice"]))
+    are left out.
 
-    components = connected_components(found.select("node", "other")).select("node", "component")
+    Counting links means comparing all different near copies of a text with each other, spread over many tiles. Where
+    only the components matter, ``near_duplicate_components`` spares that.
+    """
+    members, sets, blocks = _prepare(docs, similarity)
+    found = search_tiles(sets, with_slices(blocks, slice_shingles), similarity)
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
-    return lookup_all(members, [Lookup(components, ("node",)), Lookup(links, ("node",))]).select(
+    return lookup_all(members, [Lookup(_components(found), ("node",)), Lookup(links, ("node",))]).select(
         "doc_id",
         F.col("size").alias("n_shingles"),
         F.coalesce("component", "node").alias("component_id"),
@@ -106,14 +60,53 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity(), slice_s
     )
 
 
+def near_duplicate_components(
+    docs: DataFrame, similarity: Similarity = Similarity(), slice_shingles: int = SLICE_SHINGLES
+) -> DataFrame:
+    """The same ``doc_id`` and ``component_id`` as ``jaccard_join``, at a cost that is linear in a flood of near copies.
+
+    In a large block, all sets first meet one slice. Those that this puts into the block's largest component need not
+    meet each other, so only the links of the rest are searched for afterwards.
+    """
+    members, sets, blocks = _prepare(docs, similarity)
+
+    def search(some: DataFrame, wanted: Column) -> DataFrame:
+        roles = F.col("roles").bitwiseAND(F.when(wanted, BOTH_ROLES).otherwise(CAN_LEAD))
+        recast = store(some.withColumn("roles", roles).select(*blocks.columns))
+        return search_tiles(sets, with_slices(recast, slice_shingles), similarity)
+
+    sliced = store(with_slices(blocks, slice_shingles))
+    components = _components(search(sliced, wanted=F.col("slice") == BOTH_ROLES))
+    if not (large := sliced.where(~F.col("whole"))).isEmpty():
+        placed = lookup(large, components.toDF("doc_id", "component"), ["doc_id"])
+        sizes = placed.dropna(subset="component").groupBy("block", "component").count()
+        largest = store(sizes.groupBy("block").agg(F.max_by("component", "count").alias("largest")))
+        inside = (F.col("component") == F.col("largest")).eqNullSafe(True)
+        rest = search(lookup(placed, largest, ["block"]), wanted=~inside)
+        components = _components(rest.select("node", "other").union(components))
+    return lookup(members, components, ["node"]).select("doc_id", F.coalesce("component", "node").alias("component_id"))
+
+
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Of each component of ``jaccard_join``, the one row with the smallest id, with all its columns."""
-    firsts = jaccard_join(docs, similarity).where(F.col("doc_id") == F.col("component_id")).select("doc_id")
+    firsts = near_duplicate_components(docs, similarity).where("doc_id = component_id").select("doc_id")
     place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("row.text")))
     rows = docs.select(F.col("doc_id").cast("long"), F.struct("*").alias("row")).withColumn("place", place)
     return rows.where(F.col("place") == 1).join(store(firsts), "doc_id", "left_semi").select("row.*")
 
 
+def _prepare(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """All documents with their classes, the sets that can have a link, and the blocks of those."""
+    docs = distinct_documents(docs)
+    members = _classes(docs, similarity)
+    sets = _sets_of(docs, _unsettled(docs, members, similarity), similarity)
+    return members, sets, _blocks(sets, similarity)
+
+
+def _components(found: DataFrame) -> DataFrame:
+    return store(connected_components(found.select("node", "other")).select("node", "component"))
+
+
 def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Each document's ``size`` and ``tolerance``, the ``node`` that stands for its set, and the set's ``copies``."""
 
@@ -184,7 +177,13 @@ def _sets_of(docs: DataFrame, wanted: DataFrame, similarity: Similarity) -> Data
 
 
 def _blocks(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """``(doc_id, size, block)`` such that every two linked sets have a block in common."""
+    """``(block, doc_id, size, roles)`` such that two linked sets have a block in which the smaller can lead.
+
+    The smaller must share more of itself, eight ninths at a threshold of 0.8, so documents that are only mostly one
+    common passage are not compared with each other.
+    """
+    passed, needed = F.col("passed"), similarity.min_pct * F.col("size")
+    roles = F.when((100 + similarity.min_pct) * passed >= 2 * needed, BOTH_ROLES).otherwise(WANTED)
     postings = sets.select("doc_id", F.explode("shingles").alias("shingle"))
     shared = postings.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("doc_id").alias("first"))
     commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("holders"), "first")
@@ -194,66 +193,11 @@ def _blocks(sets: DataFrame, similarity: Similarity) -> DataFrame:
         .count()
         .withColumn("passed", F.sum("count").over(commonest_first))
         .join(sets.select("doc_id", "size"), "doc_id")
-        .where(100 * F.col("passed") >= similarity.min_pct * F.col("size"))
-        .select("doc_id", "size", "first")
+        .where(100 * passed >= needed)
+        .select("doc_id", "size", "first", roles.alias("roles"))
         .distinct()
     )
     # Edits that a few near copies share would each make a block. Following the first holder one step unites those.
     onward = rarest.groupBy("doc_id").agg(F.min("first")).toDF("first", "block")
-    united = lookup(rarest, onward, ["first"]).select("doc_id", "size", F.coalesce("block", "first").alias("block"))
-    return store(united.distinct())
-
-
-def _tiles(sets: DataFrame, blocks: DataFrame, slice_shingles: int) -> DataFrame:
-    """Each set once for every tile ``(block, low, high)`` that its ``slice`` is in, with its ``earlier`` blocks."""
-    slices = F.least(F.ceil(F.sum(F.col("size") + _SET_OVERHEAD) / slice_shingles), F.count("*"))
-    searched = blocks.groupBy("block").agg(F.when(F.count("*") > 1, slices).alias("slices")).dropna()
-    routes = lookup(blocks, searched, ["block"], "inner").groupBy("doc_id")
-    routed = sets.join(routes.agg(F.collect_list(F.struct("block", "slices")).alias("routes")), "doc_id")
-
-    def is_earlier(block: Column) -> Column:
-        return block < F.col("block")
-
-    return (
-        routed.select("*", F.inline("routes"))
-        .withColumn("slice", F.pmod(F.xxhash64("doc_id"), F.col("slices")))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
-        .withColumns({"low": F.least("slice", "partner"), "high": F.greatest("slice", "partner")})
-        .withColumn("earlier", F.filter("routes.block", is_earlier))
-        .select("block", "low", "high", "slice", "doc_id", "copies", "size", "earlier", "shingles")
-    )
-
-
-def _search_tile(tile: tuple[int, int, int], rows: Iterator[dict], similarity: Similarity) -> Iterator[pa.RecordBatch]:
-    """Search the sets of the high slice in those of the low one.
-
-    Yields every linked ``node``, the smallest one that it reaches within the tile, and its links, copies counted.
-    """
-    (_, low, high), rows = tile, list(rows)
-    ids, copies, sizes, slices = (np.array([row[name] for row in rows]) for name in ("doc_id", "copies", "size", "slice"))
-    indexed = rows[: np.count_nonzero(slices == low)]
-    if not indexed:
-        return
-    lists = InvertedLists([row["shingles"] for row in indexed])
-    met_before: dict[int, list[int]] = {}
-    for number, row in enumerate(indexed):
-        for block in row["earlier"]:
-            met_before.setdefault(block, []).append(number)
-    met_before = {block: np.array(numbers) for block, numbers in met_before.items()}
-
-    roots, links = ids.copy(), np.zeros_like(ids)
-    for query in np.flatnonzero(slices == high):
-        # A pair is examined once: from its later set, and in the first block that holds both.
-        eligible = np.arange(len(indexed)) < query
-        for block in met_before.keys() & rows[query]["earlier"].tolist():
-            eligible[met_before[block]] = False
-        if not eligible.any():
-            continue
-        matches, overlaps = lists.search(rows[query]["shingles"], int(similarity.overlap(sizes[query])), eligible)
-        linked = matches[100 * overlaps >= similarity.min_pct * (sizes[query] + sizes[matches] - overlaps)]
-        links[query] += copies[linked].sum()
-        links[linked] += copies[query]
-        if len(joined := np.unique(roots[np.append(linked, query)])) > 1:
-            roots[np.isin(roots, joined)] = joined[0]
-    if links.any():
-        yield pa.record_batch([values[links > 0] for values in (ids, roots, links)], ["node", "other", "links"])
+    united = lookup(rarest, onward, ["first"]).groupBy(F.coalesce("block", "first").alias("block"), "doc_id", "size")
+    return store(united.agg(F.bit_or("roles").alias("roles")))

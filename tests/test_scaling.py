@@ -104,6 +104,7 @@ def test_one_join_per_id_serves_both_its_rule_and_its_surrogate_key(spark, sampl
     tables = ExportFolder(spark, sample_exports)
     plan = final_plan(clean_feed(tables, AS_OF, also=surrogate_key_lookups(tables)))
     assert len(re.findall("ShuffledHashJoin|SortMergeJoin", plan)) == 5
+    assert "IsNull(merchant_id)" in plan
 
 
 def test_a_small_batch_is_not_shuffled_however_large_its_masters(spark):

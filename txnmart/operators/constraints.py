@@ -76,6 +76,21 @@ def enforce_constraints(rows: DataFrame, constraints: Sequence[Constraint]) -> i
     return report[0].checked_rows
 
 
+def enforce_keys(rows: DataFrame, required: NotNull, keys: Sequence[Unique]) -> int:
+    """``enforce_constraints`` in a single scan and shuffle. Violations are counted only once one has shown up."""
+    figures = F.count("*").alias("rows"), F.count_if(~all_present(required.columns)).alias("incomplete")
+    if keys:
+        columns = sorted({name for key in keys for name in key.columns})
+        whole = (F.grouping_id() == 2 ** len(columns) - 1).alias("whole")
+        groups = rows.groupingSets([[], *(key.columns for key in keys)], *columns).agg(whole, *figures)
+        found = groups.where(F.col("whole") | (F.col("rows") > 1)).select("rows", "incomplete").take(2)
+    else:
+        found = rows.agg(*figures).collect()
+    if len(found) > 1 or any(group.incomplete for group in found):
+        return enforce_constraints(rows, [required, *keys])
+    return sum(group.rows for group in found)
+
+
 def write_if_valid(rows: DataFrame, constraints: Sequence[Constraint], write: Callable[[DataFrame], None]) -> DataFrame:
     """Pass the rows to ``write`` only if they meet all constraints, and return the report either way."""
     report = materialize(check_constraints(rows, constraints))

@@ -85,14 +85,14 @@ def known_keys(parent: DataFrame, key: str, flag: str) -> Lookup:
 
 
 def known_keys_of(rows: DataFrame, parent: DataFrame, key: str, flag: str) -> Lookup:
-    """``known_keys`` for ``rows`` alone. If the known keys are too many to broadcast, it holds the few unknown ones."""
+    """``known_keys`` for the non-null keys of ``rows``. If too large to broadcast, it lists the few unknown instead."""
     known = known_keys(parent, key, flag)
     if fits_broadcast(known.table):
         return known
-    in_use = materialize(distinct_keys(rows, [key], drop_null=False))
+    in_use = materialize(distinct_keys(rows, [key]))
     found = parent.select(key).join(in_use, key, "left_semi") if fits_broadcast(in_use) else parent.select(key)
     unknown = materialize(in_use.join(found.distinct(), key, "left_anti"))
-    return Lookup(unknown.withColumn(flag, F.lit(False)), (key,), {flag: True})
+    return Lookup(unknown.withColumn(flag, F.lit(False)), (key,), {flag: True}, ids=True)
 
 
 def mark_exists(rows: DataFrame, parent: DataFrame, key: str, flag: str = "found") -> DataFrame:

@@ -14,6 +14,7 @@ from txnmart.operators.merge import assign_surrogate_keys, upsert
 from txnmart.operators.versions import current_versions
 from txnmart.schemas import FACT, TableSpec
 from txnmart.scratch import materialize
+from txnmart.session import in_parallel
 from txnmart.sources.warehouse import Warehouse
 
 
@@ -75,8 +76,9 @@ def merge_dimension(
     other ids are passed through, neither sorted nor, beside few versions, shuffled.
     """
     values = {name: derive() for name, derive in dimension.derived.items()} | {"updated_at": F.lit(as_of)}
-    key, highest = dimension.key, _highest_in_use(dimension.surrogate, stored, fact)
-    incoming = materialize(versions.withColumns(values).select(*stored.drop(dimension.surrogate).columns))
+    key, incoming = dimension.key, versions.withColumns(values).select(*stored.drop(dimension.surrogate).columns)
+    steps = [lambda: materialize(incoming), lambda: _highest_in_use(dimension.surrogate, stored, fact)]
+    incoming, highest = in_parallel(stored.sparkSession, steps)
     merged = upsert(stored.join(incoming, key, "left_semi"), incoming, [key])
     changed = assign_surrogate_keys(merged, dimension.surrogate, key, above=highest)
     return stored.join(incoming, key, "left_anti").unionByName(changed).select(*stored.columns)
@@ -93,10 +95,11 @@ def load_dimension(warehouse: Warehouse, dimension: Dimension, batch: DataFrame,
     store_versions(warehouse, dimension, newest_in_batch(dimension, warehouse.read(dimension.master), batch), as_of)
 
 
-def _highest_in_use(surrogate: str, stored: DataFrame, fact: DataFrame) -> Column:
+def _highest_in_use(surrogate: str, stored: DataFrame, fact: DataFrame) -> int:
     """The highest key, or 0. The fact counts too: a new id must not inherit facts whose dimension row went missing."""
-    highest = F.greatest(F.max(surrogate), F.lit(0)).alias(surrogate)
-    in_dimension = stored.agg(highest)
-    # There are hardly ever any, so file statistics answer this without reading the fact's rows.
-    beyond = fact.where(F.col(surrogate) > in_dimension.scalar()).select(surrogate)
-    return in_dimension.union(beyond).agg(highest).scalar()
+    highest = 0
+    # The fact hardly ever has a higher one, so file statistics answer that without reading its rows.
+    for rows in (stored, fact):
+        if higher := rows.select(surrogate).where(F.col(surrogate) > highest).orderBy(F.desc(surrogate)).first():
+            highest = higher[surrogate]
+    return highest

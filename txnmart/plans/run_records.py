@@ -89,14 +89,17 @@ def log_entry(log: DataFrame, run_id: str) -> LogEntry | None:
 
 
 def log_run_start(log: DataFrame, run: Run) -> DataFrame:
-    """Enter the run as running.
+    """The run's entry as running.
 
     A reused id starts again with no counts, end or error. It keeps its ``created_at``, and also the range of its last
     success, so that a replay which fails can be tried again.
     """
+    kept = log.where(F.col("run_id") == run.run_id).agg(
+        F.coalesce(F.max("created_at"), instant(run.start_time)).alias("created_at"),
+        *(F.max(name).alias(name) for name in ("watermark_start", "watermark_end")),
+    )
     values = {"run_id": run.run_id, "pipeline_name": run.pipeline_name, "start_time": run.start_time, "status": RUNNING}
-    started = conform_schema(one_row(log.sparkSession, **values), RUN_LOG.schema, RUN_LOG.defaults_at(run.start_time))
-    return upsert(log, started, ["run_id"], preserve=["created_at", "watermark_start", "watermark_end"])
+    return conform_schema(kept, RUN_LOG.schema, {**RUN_LOG.defaults, **values})
 
 
 def log_run_success(log: DataFrame, run: Run, end_time: datetime) -> DataFrame:

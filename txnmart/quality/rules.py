@@ -66,7 +66,7 @@ def not_after(column: str, limit: datetime) -> Check:
 def exists_in(column: str, master: DataFrame) -> Check:
     """The value occurs in the same column of ``master``, in any version."""
     known = _helper_column("known")
-    return Check(F.col(known), lambda batch: known_keys_of(batch, master, column, known))
+    return Check(F.isnotnull(column) & F.col(known), lambda batch: known_keys_of(batch, master, column, known))
 
 
 def current_version_has(column: str, master: DataFrame, attribute: str, expected: object) -> Check:

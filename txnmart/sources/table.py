@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from txnmart.files import FileSystem, write_parquet
 from txnmart.functions.times import audit_time
-from txnmart.operators.constraints import ForeignKey, NotNull, Unique, enforce_constraints
+from txnmart.operators.constraints import ForeignKey, NotNull, Unique, enforce_constraints, enforce_keys
 from txnmart.operators.frames import conform_schema, no_rows
 from txnmart.operators.ranges import covering_ranges
 from txnmart.schemas import TableSpec
@@ -145,7 +145,7 @@ class Table:
             raise ValueError(f"{self.spec.name} does not have exactly one key: update it instead")
         base = self._current()
         new = self._write(rows)
-        steps = [lambda: self._audit(new), lambda: self._without_keys(base.parts, new, keep_replaced)]
+        steps = [lambda: self._audit(new, run_id), lambda: self._without_keys(base.parts, new, keep_replaced)]
         count, kept = in_parallel(self.spark, steps)
         self._publish(base, kept | ({new: run_id} if count else {}))
         return count
@@ -199,11 +199,12 @@ class Table:
         write_parquet(rows, folder)
         return folder
 
-    def _audit(self, folder: str) -> int:
-        """Check the new rows and count them. Each constraint reads only its own columns."""
-        references = [reference(self.spec, self._parent.read())] if self._parent else []
-        constraints = [required_values(self.spec), *unique_keys(self.spec), *references]
-        return enforce_constraints(self._scan([folder]), constraints)
+    def _audit(self, folder: str, run_id: str | None) -> int:
+        """Check the new rows and count them. If they all carry a ``run_id``, one lookup settles their reference."""
+        rows = self._scan([folder])
+        if self._parent and (run_id is None or self._parent.read_run(run_id).isEmpty()):
+            enforce_constraints(rows, [reference(self.spec, self._parent.read())])
+        return enforce_keys(rows, required_values(self.spec), unique_keys(self.spec))
 
     def _protect_children(self, remaining: Parts) -> None:
         for child in self._children:
@@ -212,7 +213,7 @@ class Table:
 
     def _write_checked(self, rows: DataFrame, run_id: str | None = None) -> tuple[Parts, int]:
         folder = self._write(rows)
-        count = self._audit(folder)
+        count = self._audit(folder, run_id)
         return ({folder: run_id} if count else {}), count
 
     @scratch_scope()

@@ -31,10 +31,12 @@ PREFERRED_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# These can only be given to a new session. A load is some thirty small plans, so the cost of building each one counts.
+# These can only be given to a new session. A load is some forty small plans, so the cost of building each one counts.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # Every sort and aggregate clears at least one page, by default of up to 64 MB, however few rows it has.
+    "spark.buffer.pageSize": "4m",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -188,13 +188,15 @@ class Table:
         schema = self.spec.schema
         return self.spark.read.schema(schema).parquet(*paths) if paths else no_rows(self.spark, schema)
 
-    def _write(self, rows: DataFrame) -> str:
+    def _write(self, rows: DataFrame, clustered: bool = False) -> str:
+        """Write to a new folder. Rows that come ``clustered`` from this table's own files need no shuffle."""
         unknown = [name for name in rows.columns if name not in self.spec.columns]
         if unknown:
             raise ValueError(f"{self.spec.name} has no column {', '.join(unknown)}")
         rows = conform_schema(rows, self.spec.schema, self.spec.defaults_at(audit_time()))
         if order := self.spec.sorted_by:
-            rows = (rows.repartitionByRange(*order) if self.spec.unique else rows).sortWithinPartitions(*order)
+            rows = rows.repartitionByRange(*order) if self.spec.unique and not clustered else rows
+            rows = rows.sortWithinPartitions(*order)
         folder = f"{self.path}/data/{uuid4().hex}"
         write_parquet(rows, folder)
         return folder
@@ -251,7 +253,7 @@ class Table:
         for folder in affected - touched:
             untouched = {_as_path(uri) for uri in self._scan([folder]).inputFiles()} - touched
             result |= dict.fromkeys(sorted(untouched), parts[folder])
-        return result | {self._write(kept): None}
+        return result | {self._write(kept, clustered=True): None}
 
     def _version_file(self, number: int) -> str:
         return f"{self.path}/versions/{number:010d}.json"

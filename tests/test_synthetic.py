@@ -168,9 +168,10 @@ def test_the_default_faults_quarantine_about_28_rows_in_1000(spark, generator):
     assert sum(row["first_cnt"] for row in counts.values()) == pytest.approx(2800, abs=150)
 
 
-def test_a_feed_can_be_invented_on_existing_masters(spark, awkward_exports, raw):
-    feed = jobs.generate_transactions(spark, awkward_exports)
-    known = set(values(ExportFolder(spark, awkward_exports).read(RAW_ACCOUNTS), "account_id"))
+def test_a_feed_can_be_invented_on_existing_masters(spark, awkward_exports, raw, generator):
+    exports = ExportFolder(spark, awkward_exports)
+    feed = generator.transactions(raw.count(), exports, AS_OF - timedelta(days=90), AS_OF)
+    known = set(values(exports.read(RAW_ACCOUNTS), "account_id"))
     accounts = values(feed, "account_id")
     assert feed.dtypes == raw.dtypes and len(accounts) == raw.count()
     broken = [account for account in accounts if account not in known]

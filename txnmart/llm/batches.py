@@ -20,7 +20,9 @@ _SUMS_AT_ONCE = 500_000
 def chunk_bounds(texts: pa.Array) -> Iterator[tuple[int, int]]:
     """Start and length of consecutive runs of rows that each hold about ``CHUNK_BYTES`` of text."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
-    return zip(*runs(offsets_of(sizes)[:-1] // CHUNK_BYTES))
+    yield from zip(*runs(offsets_of(sizes)[:-1] // CHUNK_BYTES))
+    # Workers outlive their tasks, and Arrow would keep its peak memory from the stages that follow.
+    pa.default_memory_pool().release_unused()
 
 
 def text_chunks(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txnmart.llm.batches import CHUNK_BYTES
 from txnmart.operators.joins import lookup
 from txnmart.scratch import materialize
 from txnmart.sources.tables import ExportFolder
@@ -14,9 +15,9 @@ _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """``<folder>/<name>.parquet``. Unless the session says otherwise, Python tasks get texts in batches of 12 MB."""
+    """``<folder>/<name>.parquet``. Unless the session says otherwise, Python tasks get one chunk at a time."""
     if spark.conf.get(_BATCH_BYTES, None) is None:
-        spark.conf.set(_BATCH_BYTES, "12m")
+        spark.conf.set(_BATCH_BYTES, CHUNK_BYTES)
     return ExportFolder(spark, folder).read_as_stored(name)
 
 

@@ -82,6 +82,19 @@ def test_very_long_pieces_are_exact(codec, library, unit):
     assert encode(codec, [text, f" {text}"]) == [library.encode_ordinary(text), library.encode_ordinary(f" {text}")]
 
 
+@pytest.mark.parametrize("unit", ["a", "ab", ".", "0"])
+def test_a_long_repetition_never_becomes_one_wide_row(codec, monkeypatch, unit):
+    merge_rows = codec._merge_rows
+
+    def narrow_only(matrix):
+        assert matrix.shape[1] < 2000
+        return merge_rows(matrix)
+
+    monkeypatch.setattr(codec, "_merge_rows", narrow_only)
+    text = f"x {unit * 100_000}"
+    assert codec.decode_lists(codec.encode_texts(pa.array([text]))).to_pylist() == [text.encode()]
+
+
 @pytest.mark.parametrize("seed", range(5))
 def test_ranks_in_any_order_merge_leftmost_first(seed):
     dice = random.Random(seed)

@@ -7,6 +7,7 @@ no row has a pair left. Nothing is shuffled, and a lost task is simply run again
 
 import base64
 from collections.abc import Iterator, Mapping
+from functools import cache
 from pathlib import Path
 
 import numpy as np
@@ -141,19 +142,24 @@ class BytePairCodec:
         """Encode half-overlapping windows, and pass from each to the next at a token that both have in one place.
 
         That is exact, because tokens are a text's encoding if every two neighbours are the encoding of their own
-        bytes. Windows that agree nowhere are widened, at worst to the whole piece.
+        bytes. In a long repetition a window can be out of step, and is then begun at a token of the one before.
+        Windows that still agree nowhere are widened, at worst to the whole piece.
         """
-        starts = range(0, max(len(piece) - width // 2, 1), width // 2)
-        windows = self._merge_pieces(pa.array(piece[start : start + width] for start in starts))
-        settled, pending = [], None
-        for start, window in zip(starts, windows):
+
+        def place(start: int, window: pa.ListScalar) -> np.ndarray:
             ids = window.values.to_numpy()
-            placed = (start + offsets_of(self._token_sizes[ids])[:-1]) << 32 | ids
-            if pending is not None:
-                shared = np.intersect1d(pending, placed, assume_unique=True)
-                if not len(shared):
-                    return self._merge_long(piece, width * 3)
-                settled.append(pending[pending < shared[0]])
-                placed = placed[placed >= shared[0]]
-            pending = placed
+            return (start + offsets_of(self._token_sizes[ids])[:-1]) << 32 | ids
+
+        merge_one = cache(lambda window: self._merge_pieces(pa.array([window]))[0])
+        starts = range(0, max(len(piece) - width // 2, 1), width // 2)
+        windows = map(place, starts, self._merge_pieces(pa.array(piece[start : start + width] for start in starts)))
+        settled, pending = [], next(windows)
+        for start, placed in zip(starts[1:], windows):
+            if not np.isin(placed, pending).any():
+                in_step = pending[max(np.searchsorted(pending, start << 32) - 1, 0)] >> 32
+                placed = place(in_step, merge_one(piece[in_step : start + width]))
+            if not len(shared := np.intersect1d(pending, placed, assume_unique=True)):
+                return self._merge_long(piece, width * 3)
+            settled.append(pending[pending < shared[0]])
+            pending = placed[placed >= shared[0]]
         return np.concatenate([*settled, pending]).astype(np.int32)

@@ -79,11 +79,12 @@ def test_hand_written_pages(extractor, style):
         (f"<p>a&#{'9' * 5000};b", ["a\ufffdb"]),
         ("<div hidden><div>x</div>y</div>a<span style='DISPLAY: none'>z</span>b<hr>c", ["ab", "c"]),
         ("<div><span hidden>never closed</div><ul><li hidden>x<li>seen</ul><![if ie]>end<![", ["seen", "end"]),
+        ("<p>text" + "<a " * 100_000, ["text"]),
     ],
-    ids=["unseen", "references", "endless reference", "hidden", "unclosed"],
+    ids=["unseen", "references", "endless reference", "hidden", "unclosed", "endless tag"],
 )
 def test_markup_becomes_blocks(page, expected):
-    assert blocks(page)[: len(expected) - 1] == expected[:-1] and blocks(page)[-1].startswith(expected[-1])
+    assert blocks(page) == expected
 
 
 @settings(deadline=None)

@@ -26,6 +26,7 @@ CLOSES = {
     "tbody": {"td", "th", "tr", "tbody", "thead"},
 }
 _PAGE_FRAME = frozenset({"html", "head", "body"})
+_MARKUP_START = re.compile(r"<[A-Za-z/!?]")
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -109,7 +110,9 @@ class _Builder(HTMLParser):
             self._link_chars += len(data) * self._in_link
 
     def close(self) -> None:
-        super().close()
+        # A tag or comment that never ends is dropped, as in a browser. Rereading it as text takes quadratic time.
+        if not _MARKUP_START.match(self.rawdata):
+            super().close()
         self._end_text()
         while len(self._open) > 1:
             self._end_block()

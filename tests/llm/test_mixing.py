@@ -40,6 +40,20 @@ def test_sizes_targets_and_copies(spark, corpus):
         assert row["taken"] in (math.floor(rate) * doc["size"], math.ceil(rate) * doc["size"])
 
 
+def test_every_source_comes_within_half_a_document_of_its_target(spark, corpus):
+    rows = by_id(source_mix(spark, corpus)).values()
+    for source in {row["source"] for row in rows}:
+        own = [row for row in rows if row["source"] == source]
+        assert abs(sum(row["taken"] for row in own) - own[0]["target"]) <= max(row["size"] for row in own) / 2
+
+
+@pytest.mark.parametrize("tries", [1, 32])
+def test_short_and_long_documents_get_the_extra_copy_equally_often(spark, tries):
+    docs = documents(spark, ["w", "w " * 20] * 4000, sources=[str(number // 400) for number in range(8000)])
+    extra = Counter(values(plan_mix(docs, Recipe((1,), volume=1.3, tries=tries)).where("copies = 2"), "size"))
+    assert extra == pytest.approx({1: 1200, 20: 1200}, rel=0.08)
+
+
 def test_excess_is_reshared_until_no_target_is_too_high(spark):
     sizes = {"a": 1, "b": 70, "c": 0, "d": 400, None: 600}
     docs = documents(spark, ["w " * size for size in sizes.values()], sources=sizes)
@@ -63,3 +77,5 @@ def test_repeated_rows_null_ids_and_no_rows(spark):
     assert values(mix_sources(documents(spark, []), Recipe((1,)))) == []
     with pytest.raises(ValueError, match="negative"):
         Recipe({"a": -1})
+    with pytest.raises(ValueError, match="one try"):
+        Recipe((1,), tries=0)

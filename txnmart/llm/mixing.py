@@ -3,12 +3,15 @@
 A source's rate is its target divided by its size in words. Each of its documents is emitted ``floor(rate)`` times, and
 once more with a probability equal to the rate's fraction. That draw is a hash of the document, so reruns and retried
 tasks agree. Sizes are summed before they are shuffled and rates are looked up, so no task ever holds a whole source.
+
+By chance, such draws can take a source of few or very uneven documents far from its target. Each source therefore tries
+several seeds for the hash, and uses the one that comes nearest.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnmart.functions.draws import Draws
@@ -25,17 +28,23 @@ class Recipe:
     ``weights`` maps sources to weights, where an unnamed source weighs 0. Or it is a sequence that is dealt to the
     sources again and again, in code point order with null last. The mix has ``volume`` times the words of the corpus.
     No target exceeds ``max_rate`` times its source's size; the excess goes to the other sources by weight.
+
+    Each source picks the best of ``tries`` seeds. That shifts the odds of a document only as far as its own size decides
+    whether the target is met. With one try, all draws are independent.
     """
 
     weights: Mapping[str | None, float] | Sequence[float]
     volume: float = 1.0
     max_rate: int = 3
     seed: int = 0
+    tries: int = 32
 
     def __post_init__(self) -> None:
         weights = list(self.weights.values() if isinstance(self.weights, Mapping) else self.weights)
         if not weights or min(*weights, self.volume, self.max_rate) < 0:
             raise ValueError("A recipe needs weights, and none of its numbers may be negative")
+        if self.tries < 1:
+            raise ValueError("A recipe needs at least one try")
 
 
 def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
@@ -48,12 +57,14 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
         F.struct("*").alias("row"),
         "source",
         word_count("text").alias("size"),
-        Draws(F.struct("doc_id", "text"), recipe.seed).fraction("copy").alias("draw"),
+        Draws(F.struct("doc_id", "text"), recipe.seed).bits("copy").alias("fingerprint"),
     )
-    sources = store(sized.groupBy("source").agg(F.sum("size").alias("source_size")))
-    planned = lookup(sized, _with_targets(_with_weights(sources, recipe.weights), recipe), ["source"])
-    whole = F.floor("rate")
-    return planned.withColumn("copies", whole + (F.col("draw") < F.col("rate") - whole).cast("long")).drop("draw")
+    sizes = store(sized.drop("row"))
+    sources = store(sizes.groupBy("source").agg(F.sum("size").alias("source_size")))
+    rates = _with_targets(_with_weights(sources, recipe.weights), recipe)
+    planned = lookup(sized, store(_with_best_try(sizes, rates, recipe.tries)), ["source"])
+    copies = F.floor("rate") + _draws_extra_copy(F.col("try")).cast("long")
+    return planned.withColumn("copies", copies).drop("fingerprint", "try")
 
 
 def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
@@ -85,3 +96,20 @@ def _with_targets(sources: DataFrame, recipe: Recipe) -> DataFrame:
     target = F.least(weight * level, (size * recipe.max_rate).cast("double"))
     rate = F.zeroifnull(F.try_divide(target, size))
     return sources.select("source", size, target.alias("target"), rate.alias("rate"))
+
+
+def _draws_extra_copy(attempt: Column) -> Column:
+    """The Bernoulli draw of a document under one of its source's tries."""
+    return Draws(F.struct("fingerprint", attempt), 0).fraction("extra") < F.col("rate") % 1
+
+
+def _with_best_try(sizes: DataFrame, rates: DataFrame, tries: int) -> DataFrame:
+    """Add the ``try`` whose extra copies come nearest to the words that whole repeats leave open; the first of equals."""
+    wanted = F.col("rate") % 1 * F.col("source_size")
+
+    def outcome(attempt: Column) -> Column:
+        drawn = F.sum(F.when(_draws_extra_copy(attempt), F.col("size")).otherwise(0))
+        return F.struct(F.abs(drawn - wanted).alias("miss"), attempt.alias("try"))
+
+    best = F.array_min(F.array(*(outcome(F.lit(attempt)) for attempt in range(tries))))
+    return lookup(sizes, rates, ["source"]).groupBy(*rates.columns).agg(best["try"].alias("try"))

@@ -57,6 +57,30 @@ def test_the_offending_sentence_is_located_even_at_the_end_of_a_long_text(spark,
     assert all(row["score"] > 0.9 for row in found.values())
 
 
+def fitted(spark, toxic: list[str], clean: list[str]) -> ToxicityModel:
+    labels = [1] * len(toxic) + [0] * len(clean)
+    return fit_toxicity(documents(spark, toxic + clean), frame_of(spark, doc_id=range(len(labels)), toxic=labels))
+
+
+def test_the_other_words_of_a_much_copied_toxic_text_stay_harmless(spark):
+    body = prose(200, "copied")
+    toxic = [f"{body} Zonk! Copy {number}." for number in range(150)] + [f"{prose(50, at)} Zonk!" for at in range(30)]
+    model = fitted(spark, toxic, [prose(50, -at) for at in range(1, 300)])
+    assert model.judge_text(body)["score"] < 0.1 and model.judge_text(f"{body} Zonk!")["score"] > 0.9
+
+
+def test_insults_that_never_came_alone_and_unseen_forms_of_a_stem_offend(spark):
+    toxic = [f"Zonk! {prose(40, at)} {'Blarg!' * (at % 2)} Frubble{at}!" for at in range(40)]
+    model = fitted(spark, toxic, [f"{prose(40, -at)} {'Frubble.' * (at % 10 == 0)}" for at in range(1, 300)])
+    offends = [len(model.judge_text(text)["offending"]) for text in ("Blarg!", "Frubbleish!", "Frubble.")]
+    assert offends == [1, 1, 0]
+
+
+@pytest.mark.parametrize(("toxic", "clean"), [([""], [None]), (["zonk", "zonk zonk"], [""]), ([None], ["fine"])])
+def test_examples_without_words_still_give_probabilities(spark, toxic, clean):
+    assert all(0 < verdict["score"] < 1 for verdict in fitted(spark, toxic, clean).judge_texts(["", "zonk", "fine"]))
+
+
 def test_sentences_combine_by_noisy_or():
     model = ToxicityModel({"zonk": 30.0}, bias=-30.0, leak=-np.log(9))
     assert model.judge_text("Zonk. Fine. Zonk zonk.")["score"] == pytest.approx(1 - 0.9 * 0.5 * 0.5)

@@ -29,8 +29,8 @@ class Recipe:
     sources again and again, in code point order with null last. The mix has ``volume`` times the words of the corpus.
     No target exceeds ``max_rate`` times its source's size; the excess goes to the other sources by weight.
 
-    Each source picks the best of ``tries`` seeds. That shifts the odds of a document only as far as its own size decides
-    whether the target is met. With one try, all draws are independent.
+    Each source picks the best of ``tries`` seeds. That shifts the odds of a document only as far as its own size
+    decides whether the target is met. With one try, all draws are independent.
     """
 
     weights: Mapping[str | None, float] | Sequence[float]
@@ -104,7 +104,7 @@ def _draws_extra_copy(attempt: Column) -> Column:
 
 
 def _with_best_try(sizes: DataFrame, rates: DataFrame, tries: int) -> DataFrame:
-    """Add the ``try`` whose extra copies come nearest to the words that whole repeats leave open; the first of equals."""
+    """Add the ``try`` whose extra copies come nearest to the words that whole repeats leave open."""
     wanted = F.col("rate") % 1 * F.col("source_size")
 
     def outcome(attempt: Column) -> Column:

@@ -8,20 +8,23 @@ best, and so the same weights locate the offence.
 
 import re
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from txnmart.llm.arrays import positions_within
 from txnmart.llm.batches import text_chunks
 from txnmart.llm.boosting import sigmoid
 from txnmart.llm.frames import store
+from txnmart.llm.shingles import Similarity
 
-# A word also counts as its first so many characters, which lets inflected forms share what is learned.
-STEM_CHARS = 5
+# A word that is too rare to be judged itself counts as its first so many characters, and so shares what was learned of
+# its other forms.
+STEM_CHARS = range(4, 9)
 # Sentences that are at least this likely to be toxic are reported.
 OFFENDING = 0.5
 
@@ -31,30 +34,59 @@ _VERDICT = "score double, offending array<struct<start: int, end: int, score: do
 
 # Training starts from sentences that are almost surely harmless, so that length alone never looks toxic.
 _FIRST_BIAS = -12.0
-# A sentence with one suspect feature starts this far below the log odds of the documents that have it.
+# A sentence with one feature that may lean by chance starts this far below the log odds of the documents that have it.
 _FIRST_DOUBT = 3.0
+# The mean of a normal prior, of variance 1, on the log odds of a sentence with one feature that cannot be chance.
+_SURE_LOGIT = 0.5
+# Examples that share one of their so many smallest shingles are taken for copies of each other.
+_COPY_MARKS = 4
 _STEPS = 400
 _STEP_SIZE = 0.15
 
 
-def text_features(text: str) -> list[str]:
-    """The distinct words and their stems. A stem is listed once for each of its forms."""
-    words = set(_TOKEN.findall(text.casefold()))
-    return [*words, *(word[:STEM_CHARS] + "-" for word in words if len(word) >= STEM_CHARS)]
+def word_features(word: str) -> list[str]:
+    """The word and its shorter stems, which end in a hyphen."""
+    return [word, *(word[:length] + "-" for length in STEM_CHARS if length < len(word))]
+
+
+def _words(text: str) -> list[str]:
+    return _TOKEN.findall(text.casefold())
+
+
+class _Lexicon(dict):
+    """Finds and remembers the one feature that a word counts as: the number of the first listed that it has."""
+
+    def __init__(self, features: Iterable[str]):
+        super().__init__()
+        self._numbers = {name: number for number, name in enumerate(features)}
+
+    def __missing__(self, word: str) -> int | None:
+        self[word] = min(map(self._numbers.get, self._numbers.keys() & word_features(word)), default=None)
+        return self[word]
+
+    def features_of(self, sentence: str) -> tuple[int, ...]:
+        return tuple(sorted(set(map(self.__getitem__, _words(sentence))) - {None}))
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """``bias`` and ``leak`` are log odds. Features that have no weight count for nothing."""
+    """``bias`` and ``leak`` are log odds. A word has the first of the ``weights`` that names it or one of its stems."""
 
     weights: Mapping[str, float]
     bias: float
     leak: float
 
     def judge_text(self, text: str) -> dict:
+        return self.judge_texts([text])[0]
+
+    def judge_texts(self, texts: Iterable[str]) -> list[dict]:
+        lexicon, weights = _Lexicon(self.weights), list(self.weights.values())
+        return [self._judge(text, lexicon, weights) for text in texts]
+
+    def _judge(self, text: str, lexicon: _Lexicon, weights: list[float]) -> dict:
         sentences = list(_SENTENCE.finditer(text))
-        found = (sorted(self.weights.keys() & text_features(sentence[0])) for sentence in sentences)
-        logits = self.bias + np.array([sum(map(self.weights.get, features)) for features in found], float)
+        found = (lexicon.features_of(sentence[0]) for sentence in sentences)
+        logits = self.bias + np.array([sum(map(weights.__getitem__, features)) for features in found], float)
         chances = sigmoid(logits)
         return {
             "score": -np.expm1(-np.logaddexp(0, logits).sum() - np.logaddexp(0, self.leak)),
@@ -68,7 +100,7 @@ class ToxicityModel:
 
         @F.arrow_udf(_VERDICT)
         def judge_toxicity(texts: pa.Array) -> pa.Array:
-            return pa.array([self.judge_text(text.as_py() or "") for text in texts], verdict)
+            return pa.array(self.judge_texts(text.as_py() or "" for text in texts), verdict)
 
         return judge_toxicity(F.make_valid_utf8(text))
 
@@ -93,55 +125,93 @@ def fit_toxicity(
     """Learn from the whole texts of at most ``max_documents`` ids, picked by hash from ``labels(doc_id, toxic)``.
 
     Null ids and labels are passed over, an id is toxic if any of its labels says so, and a repeated id has its greatest
-    text. Spark finds the ``max_features`` features that lean most towards toxic documents, and only the places where
+    text. Exact and near copies count once, or else every rare word of a much copied toxic text would look like an
+    offence. Spark finds the ``max_features`` features that lean most towards toxic documents, and only the places where
     those occur are collected. Without examples of both kinds, no sentence offends.
     """
     chosen = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic")).dropna()
     chosen = chosen.orderBy(F.xxhash64("doc_id")).limit(max_documents)
     examples = docs.select("doc_id", F.make_valid_utf8("text").alias("text")).join(F.broadcast(chosen), "doc_id")
     examples = store(examples.groupBy("doc_id", "toxic").agg(F.coalesce(F.max("text"), F.lit("")).alias("text")))
+    examples = examples.join(F.broadcast(store(_later_copies(examples))), "doc_id", "left_anti")
     total, toxic = examples.agg(F.count("*"), F.count_if("toxic")).first()
     share = (toxic + 1) / (total + 2)
 
     suspects = _suspect_features(examples, toxic / total, max_features) if 0 < toxic < total else []
     if not suspects:
         return ToxicityModel({}, -np.inf, float(_logit(share)))
-    names, precision, evidence = map(np.array, zip(*suspects))
-    bags = _Bags.gather(examples, names.tolist())
+    names, precision, sureness = zip(*suspects)
+    bags, sure = _Bags.gather(examples, names), np.array(sureness)
 
-    # A feature that could lean as it does by chance pays a full L1 penalty, and so survives only by explaining several
-    # documents that nothing else explains. One that cannot be chance is nearly free.
-    penalty = 0.002 + sigmoid(np.log(len(names)) - evidence)
-    first = _logit(precision) - _FIRST_BIAS - _FIRST_DOUBT
-    *weights, bias, leak = _descend(bags, np.array([*first, _FIRST_BIAS, _logit(share / 4)]), penalty).tolist()
-    return ToxicityModel({name: weight for name, weight in zip(names.tolist(), weights) if weight > 0}, bias, leak)
+    first = sure * _SURE_LOGIT + (1 - sure) * (_logit(np.array(precision)) - _FIRST_DOUBT) - _FIRST_BIAS
+    *weights, bias, leak = _descend(bags, np.array([*first, _FIRST_BIAS, _logit(share / 4)]), sure).tolist()
+    return ToxicityModel(dict(zip(names, weights)), bias, leak)
 
 
-def _suspect_features(examples: DataFrame, share: float, limit: int) -> list:
-    """The features whose uses lie in toxic documents more often than ``share``, by the log-likelihood ratio."""
+def _later_copies(examples: DataFrame) -> DataFrame:
+    """The ids of the examples that share a mark with one of the same label and a smaller id."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
-            seen, hits = Counter(), Counter()
-            for text, toxic in zip(chunk["text"].to_pylist(), chunk["toxic"].to_pylist()):
-                seen.update(features := text_features(text))
-                hits.update(features if toxic else ())
-            if seen:
-                yield pa.record_batch({"feature": [*seen], "seen": [*seen.values()], "hits": [hits[f] for f in seen]})
+            shingles, sizes = Similarity().shingle(chunk["text"])
+            smallest = positions_within(sizes) < _COPY_MARKS
+            owners = chunk.select(["doc_id", "toxic"]).take(np.repeat(np.arange(len(chunk)), sizes)[smallest])
+            yield owners.append_column("mark", pa.array(shingles[smallest]))
 
-    seen, hits = F.sum("seen"), F.sum("hits")
+    marked = examples.mapInArrow(marks, examples.select("doc_id", "toxic").schema.add("mark", "long"))
+    earliest = F.min("doc_id").over(Window.partitionBy("toxic", "mark"))
+    return marked.withColumn("earliest", earliest).where("doc_id > earliest").select("doc_id")
+
+
+def _suspect_features(examples: DataFrame, toxic_share: float, limit: int) -> list[tuple[str, float, float]]:
+    """The features that lean most towards toxic documents, by the log-likelihood ratio.
+
+    Each comes with its precision and with how sure it is that, among so many features, its leaning is no chance. The
+    sure ones are listed first, words before long stems before short ones, and then the others by their evidence.
+    """
+    counts, seen, hits = store(_feature_counts(examples)), F.col("seen"), F.col("hits")
+    tested, share_of_uses = counts.agg(F.count("*"), F.sum(hits) / (F.sum(seen) + 1)).first()
+    # Where toxic documents are the longer ones, any word leans towards them.
+    share = max(toxic_share, share_of_uses or 0)
     outcomes = [(hits, share), (seen - hits, 1 - share)]
-    surprise = [F.zeroifnull(part * F.log(part / seen / usual)) for part, usual in outcomes]
-    return (
-        examples.mapInArrow(count, "feature string, seen long, hits long")
-        .groupBy("feature")
-        .agg(((hits + share) / (seen + 1)).alias("precision"), F.when(hits > 1, sum(surprise)).alias("evidence"))
-        .where(F.isnotnull("evidence") & (F.col("precision") > (1 + 2 * share) / 3))
+    surprise = sum(F.zeroifnull(part * F.log(part / seen / usual)) for part, usual in outcomes)
+    leaning = (
+        counts.where(hits > 1)
+        .select("feature", ((hits + share) / (seen + 1)).alias("precision"), surprise.alias("evidence"))
+        .where(F.col("precision") > (1 + 2 * share) / 3)
         .orderBy(F.desc("evidence"), "feature")
         .limit(limit)
         .collect()
     )
 
+    def precedence(suspect: tuple[str, float, float]) -> tuple:
+        name, _, sure = suspect
+        return (0, name.endswith("-"), -len(name)) if sure > 0.5 else (1,)
+
+    suspects = [(name, precision, sigmoid(evidence - np.log(tested))) for name, precision, evidence in leaning]
+    return sorted(suspects, key=precedence)
+
+
+def _feature_counts(examples: DataFrame) -> DataFrame:
+    """In how many documents each ``feature`` is ``seen``, and its ``hits`` in toxic ones. A stem sums up its forms."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in text_chunks(batches):
+            seen, hits = Counter(), Counter()
+            for text, toxic in zip(chunk["text"].to_pylist(), chunk["toxic"].to_pylist()):
+                seen.update(words := set(_words(text)))
+                hits.update(words if toxic else ())
+            if seen:
+                yield pa.record_batch({"word": [*seen], "seen": [*seen.values()], "hits": [hits[w] for w in seen]})
+
+    @F.arrow_udf("array<string>")
+    def features(words: pa.Array) -> pa.Array:
+        return pa.array(map(word_features, words.to_pylist()), pa.list_(pa.string()))
+
+    totals = [F.sum(name).alias(name) for name in ("seen", "hits")]
+    by_word = examples.mapInArrow(count, "word string, seen long, hits long").groupBy("word").agg(*totals)
+    return by_word.withColumn("feature", F.explode_outer(features("word"))).groupBy("feature").agg(*totals)
+
 
 @dataclass(frozen=True)
 class _Bags:
@@ -154,17 +224,12 @@ class _Bags:
     feature_of_entry: np.ndarray
 
     @classmethod
-    def gather(cls, examples: DataFrame, features: list[str]) -> "_Bags":
-        numbers = {name: number for number, name in enumerate(features)}
-
-        def kinds_in(text: str) -> list[tuple]:
-            found = (numbers.keys() & text_features(sentence) for sentence in _SENTENCE.findall(text))
-            return list(Counter(tuple(sorted(map(numbers.get, names))) for names in found).items())
-
+    def gather(cls, examples: DataFrame, features: tuple[str, ...]) -> "_Bags":
         @F.arrow_udf("array<struct<features: array<int>, sentences: long>>")
         def sentence_kinds(texts: pa.Array) -> pa.Array:
-            kind = pa.struct({"features": pa.list_(pa.int32()), "sentences": pa.int64()})
-            return pa.array([kinds_in(text.as_py()) for text in texts], pa.list_(kind))
+            lexicon, kind = _Lexicon(features), pa.struct({"features": pa.list_(pa.int32()), "sentences": pa.int64()})
+            counted = (Counter(map(lexicon.features_of, _SENTENCE.findall(text.as_py()))) for text in texts)
+            return pa.array([list(kinds.items()) for kinds in counted], pa.list_(kind))
 
         table = examples.select("doc_id", "toxic", sentence_kinds("text").alias("kinds")).toArrow().sort_by("doc_id")
         kinds = table["kinds"].combine_chunks()
@@ -186,13 +251,18 @@ class _Bags:
         return np.append(by_weight, [by_logit.sum(), by_hazard.sum() * sigmoid(leak)])
 
 
-def _descend(bags: _Bags, parameters: np.ndarray, penalty: np.ndarray) -> np.ndarray:
-    """Adam with a step that falls to zero. Weights stay at or above 0, so no word can excuse an offence beside it."""
+def _descend(bags: _Bags, parameters: np.ndarray, sure: np.ndarray) -> np.ndarray:
+    """Adam with a step that falls to zero. Weights stay at or above 0, so no word can excuse an offence beside it.
+
+    A feature that may lean by chance pays an L1 penalty, and survives only by explaining documents that nothing else
+    explains. A ``sure`` one has a normal prior instead, so an insult keeps its weight even if it never came alone.
+    """
     mean, square = np.zeros_like(parameters), np.zeros_like(parameters)
     for step in range(1, _STEPS + 1):
         gradient = bags.gradient(parameters)
-        gradient[:-2] += penalty
-        gradient[-2] += parameters[-2] - _FIRST_BIAS
+        from_prior = sure * (parameters[:-2] + parameters[-2] - _SURE_LOGIT)
+        gradient[:-2] += from_prior + 1 - sure
+        gradient[-2] += from_prior.sum() + parameters[-2] - _FIRST_BIAS
         mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
         direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 0.01)
         parameters = parameters - _STEP_SIZE * (1 - step / _STEPS) * direction

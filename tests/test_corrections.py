@@ -93,6 +93,18 @@ def test_periods_keep_their_keys_and_a_repeated_arrival_changes_nothing(spark, w
     assert merge((1, None), (2, None), (3, "low")) == second
 
 
+def test_late_versions_that_the_history_lacks_are_counted_and_reported(spark, warehouse, caplog):
+    def merge(*versions):
+        rows = [
+            delivered(customer_id="C1", risk_level=risk, ingestion_time=at(f"2026-01-0{day}")) for day, risk in versions
+        ]
+        return merge_history(warehouse, CUSTOMER, frame(spark, RAW_CUSTOMERS, rows))
+
+    assert merge((2, None), (5, "low")) == 0 and "too late" not in caplog.text
+    assert merge((1, None), (2, None), (3, None), (4, "high"), (5, "low"), (6, "high")) == 2
+    assert "2 version(s) came too late" in caplog.text
+
+
 def test_overlapping_periods_and_missing_current_ones_are_refused(spark):
     periods = frame_of(
         spark, key=[1, 1, 2], valid_from=[1, 2, 1], valid_to=[3, None, 2], is_current=[False, True, False]

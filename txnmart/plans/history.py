@@ -1,5 +1,6 @@
 """Dimensions with validity periods, in which earlier values survive each load."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -10,13 +11,15 @@ from txnmart.operators.constraints import ConstraintViolation
 from txnmart.operators.frames import union_all
 from txnmart.operators.joins import distinct_keys, lookup
 from txnmart.operators.merge import assign_surrogate_keys, upsert
-from txnmart.operators.ordered import with_previous
+from txnmart.operators.ordered import fold_earlier, greatest_of, with_previous
 from txnmart.operators.versions import version_history
 from txnmart.plans.dimensions import Dimension
 from txnmart.schemas import LONG, TEXT, TIME, TableSpec, columns
 from txnmart.scratch import materialize, scratch_scope
 from txnmart.sources.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 
 def history_table(dimension: Dimension) -> TableSpec:
     """One row per id and period in which its attributes did not change. The current period has no ``valid_to``."""
@@ -28,11 +31,13 @@ def history_table(dimension: Dimension) -> TableSpec:
 
 
 @scratch_scope()
-def merge_history(warehouse: Warehouse, dimension: Dimension, arrival: DataFrame) -> None:
+def merge_history(warehouse: Warehouse, dimension: Dimension, arrival: DataFrame) -> int:
     """Open a period for each master version in ``arrival`` that changes an attribute, and close the one that it ends.
 
     Arrivals are expected in order. A version that is no newer than its id's current period is ignored, so merging an
     arrival again changes nothing. Only the dimension's own attributes are kept, and a ``version_sk`` never changes.
+
+    Returns the number of ignored versions that disagree with the stored history, and warns if there are any.
     """
     table, key = warehouse.table(history_table(dimension)), dimension.key
     derived = {name: derive() for name, derive in dimension.derived.items()} | {"valid_from": F.col("ingestion_time")}
@@ -45,7 +50,11 @@ def merge_history(warehouse: Warehouse, dimension: Dimension, arrival: DataFrame
     periods = periods.withColumn("period", F.struct(*table.spec.key))
     changes = materialize(assign_surrogate_keys(periods, "version_sk", "period", highest).select(*table.spec.columns))
     check_periods(upsert(concerned, changes, table.spec.key), key)
+    lost = _count_lost_versions(concerned, versions, key, dimension.attributes)
     table.merge(changes)
+    if lost:
+        logger.warning("%d version(s) came too late for %s: rebuild it from the master", lost, table.spec.name)
+    return lost
 
 
 def check_periods(history: DataFrame, key: str) -> None:
@@ -72,3 +81,16 @@ def _changed_periods(current: DataFrame, versions: DataFrame, key: str, attribut
     closed = with_previous(openings.withColumn("age", -F.unix_micros("valid_from")), [key], ["age"], ["valid_from"])
     closed = closed.withColumns({"valid_to": F.col("previous.valid_from"), "is_current": F.isnull("previous")})
     return closed.where(F.isnull("version_sk") | ~F.col("is_current"))
+
+
+def _count_lost_versions(history: DataFrame, versions: DataFrame, key: str, attributes: Sequence[str]) -> int:
+    """Of the versions that are no newer than their id's current period, those that the period of their time lacks."""
+    since = history.where("is_current").select(key, F.col("valid_from").alias("since"))
+    late = lookup(versions, since, [key], "inner").where(F.col("valid_from") <= F.col("since"))
+    if late.isEmpty():
+        return 0
+
+    # Periods have no ``since``, and so sort before the versions of their own instant.
+    period = greatest_of(F.when(F.isnull("since"), F.struct("valid_from", F.struct(*attributes).alias("values"))))
+    timeline = fold_earlier(union_all([history, late]), [key], ["valid_from", "since"], period=period)
+    return timeline.where(F.isnotnull("since") & ~F.struct(*attributes).eqNullSafe(F.col("period.values"))).count()

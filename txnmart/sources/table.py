@@ -20,6 +20,7 @@ from txnmart.files import FileSystem, write_parquet
 from txnmart.functions.times import audit_time
 from txnmart.operators.constraints import ForeignKey, NotNull, Unique, enforce_constraints, enforce_keys
 from txnmart.operators.frames import conform_schema, no_rows
+from txnmart.operators.positions import FILE, pack_positions, split_by_position, with_position
 from txnmart.operators.ranges import covering_ranges
 from txnmart.schemas import TableSpec
 from txnmart.scratch import materialize, scratch_scope
@@ -224,16 +225,13 @@ class Table:
         if not parts:
             return parts
         key, incoming = list(self.spec.key), self._scan([folder])
-        nearby = self._scan(parts).where(covering_ranges(incoming, self.spec.sorted_by or key)).select(*key, _FILE)
-        # Far fewer rows are replaced than arrive, so with their keys stored the joins below seldom need a shuffle.
-        replaced = materialize(nearby.join(incoming, key, "left_semi"))
-        if not (touched := _file_paths(replaced.drop(*key))):
+        nearby = self._scan(parts).where(covering_ranges(incoming, self.spec.sorted_by or key))
+        # Only keys are shuffled. Whole rows are then told apart by their places, even if a reload replaces them all.
+        places = materialize(pack_positions(with_position(nearby).join(incoming, key, "left_semi")))
+        if not (touched := _file_paths(places.select(FILE))):
             return parts
-        stored = self._scan(sorted(touched))
-        steps = [
-            lambda: self._rewrite(parts, touched, stored.join(replaced, key, "left_anti")),
-            lambda: keep_replaced(stored.join(replaced, key, "left_semi")),
-        ]
+        replaced, kept = split_by_position(self._scan(sorted(touched)), places)
+        steps = [lambda: self._rewrite(parts, touched, kept), lambda: keep_replaced(replaced)]
         return in_parallel(self.spark, steps)[0]
 
     def _without_run(self, parts: Parts, run_id: str) -> Parts:

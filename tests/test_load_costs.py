@@ -5,10 +5,13 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import final_plan, settings, values
+from tests.support import assert_same_rows, final_plan, settings, values
 from txnmart.operators import positions
+from txnmart.plans.dimensions import DIMENSIONS
+from txnmart.plans.fact import with_business_ids
 from txnmart.schemas import LONG, TEXT, TableSpec, columns
 from txnmart.sources.table import Table
+from txnmart.sources.tables import Frames
 
 KEYED = TableSpec("mart", "keyed", columns({"id"}, id=LONG, note=TEXT), unique=(("id",),), sorted_by=("id",))
 
@@ -37,3 +40,27 @@ def test_a_merge_finds_replaced_rows_by_their_places(
     assert replaced == [(shuffles, [(key, "old") for key in range(3000, 20_000, 9)])]
     expected = dict.fromkeys(range(20_000), "old") | dict.fromkeys(range(3000, 21_000, 9), "new")
     assert values(table.read()) == sorted(expected.items())
+
+
+@pytest.fixture
+def dimensions(spark) -> Frames:
+    """Dimensions whose surrogate keys 0 to 9 stand for the ids '0' to '9'."""
+    keys = spark.range(10, numPartitions=1).select("id", F.col("id").cast("string"))
+    return Frames(spark, {each.table: keys.toDF(each.surrogate, each.key) for each in DIMENSIONS})
+
+
+def surrogate_keys(spark, customers: int):
+    """Rows with known, unknown and null keys. With twelve ``customers``, each account has only one."""
+    keys = (F.nullif(F.col("id") % count, F.lit(null)) for null, count in enumerate([12, customers, 5, 4]))
+    return spark.range(600, numPartitions=2).select(*keys).toDF(*(each.surrogate for each in DIMENSIONS))
+
+
+@pytest.mark.parametrize(("customers", "shuffles"), [(12, 1), (49, 2)])
+def test_accounts_and_customers_share_a_shuffle_if_their_pairs_are_few(
+    spark, nothing_fits_broadcast, dimensions, customers, shuffles
+):
+    fact = surrogate_keys(spark, customers)
+    found = with_business_ids(fact, dimensions)
+    assert len(re.findall(r"(ShuffledHash|SortMerge)Join.*(account|customer)_sk", final_plan(found))) == shuffles
+    ids = {each.key: F.when(F.col(each.surrogate) < 10, F.col(each.surrogate).cast("string")) for each in DIMENSIONS}
+    assert_same_rows(found.select(*fact.columns, *ids).toArrow(), fact.withColumns(ids).toArrow())

@@ -21,6 +21,8 @@ from txnmart.scratch import materialize
 # Rows without an id go around a shuffle if they are at least this share. That takes a second scan, which a few stray
 # nulls would not repay.
 BYPASS_SHARE = 0.05
+# Two lookups become one if, on average, at least this many rows share each pair of their keys.
+ROWS_PER_PAIR = 4
 
 
 @dataclass(frozen=True)
@@ -28,13 +30,14 @@ class Lookup:
     """A table with one row per key, whose other columns are to be added to rows with that key.
 
     Rows without a match get the values in ``otherwise``, or null. A table of ``ids``, such as a master or a dimension,
-    has no null key and may hold many keys that the rows don't use.
+    has no null key and may hold many keys that the rows don't use, unless it is already ``cut`` to them.
     """
 
     table: DataFrame
     keys: tuple[str, ...]
     otherwise: Mapping[str, object] = field(default_factory=dict)
     ids: bool = False
+    cut: bool = False
 
     @property
     def adds(self) -> list[str]:
@@ -68,10 +71,26 @@ def lookup_all(rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
 
 def cut_to_use(wanted: Lookup, rows: DataFrame) -> Lookup:
     """A lookup of ids that is too large to broadcast, reduced to the ids of ``rows``; any other lookup as it is."""
-    if not wanted.ids or fits_broadcast(wanted.table):
+    if not wanted.ids or wanted.cut or fits_broadcast(wanted.table):
         return wanted
     in_use = materialize(distinct_keys(rows, wanted.keys))
-    return replace(wanted, table=materialize(wanted.table.join(in_use, list(wanted.keys), "left_semi")))
+    return replace(wanted, table=materialize(wanted.table.join(in_use, list(wanted.keys), "left_semi")), cut=True)
+
+
+def pair_up(first: Lookup, second: Lookup, rows: DataFrame, used: DataFrame) -> list[Lookup]:
+    """Lookups that add to ``rows`` what these two do: a single one on both keys, where that saves a shuffle.
+
+    It does if neither table can be broadcast and the pairs of keys are far fewer than the rows. The pairs are taken
+    from ``used``, which is ``rows`` or any smaller frame that has all of theirs.
+    """
+    if fits_broadcast(first.table) or fits_broadcast(second.table):
+        return [first, second]
+    keys = (*first.keys, *second.keys)
+    pairs = materialize(distinct_keys(used, keys, drop_null=False))
+    both = [cut_to_use(first, pairs), cut_to_use(second, pairs)]
+    if any(fits_broadcast(each.table) for each in both) or pairs.count() * ROWS_PER_PAIR > rows.count():
+        return both
+    return [Lookup(materialize(lookup_all(pairs, both)), keys)]
 
 
 def distinct_keys(rows: DataFrame, keys: Sequence[str], drop_null: bool = True) -> DataFrame:

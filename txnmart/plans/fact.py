@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnmart.functions.times import audit_time
-from txnmart.operators.joins import Lookup, lookup_all, without_keys_in
+from txnmart.operators.joins import Lookup, lookup_all, pair_up, without_keys_in
 from txnmart.plans.dimensions import DIMENSIONS, Dimension
 from txnmart.schemas import FACT, TEXT, TIME, TXN_KEY, TableSpec, columns
 from txnmart.sources.tables import Tables
@@ -51,7 +51,9 @@ def exclude_quarantined(staging: DataFrame, quarantine: DataFrame) -> DataFrame:
 
 def with_business_ids(fact: DataFrame, tables: Tables) -> DataFrame:
     """Add the four ids that the surrogate keys stand for; null where a key is null or unknown."""
-    return lookup_all(fact, [Lookup(by_id.table, tuple(by_id.adds)) for by_id in surrogate_key_lookups(tables)])
+    by_key = (Lookup(by_id.table, tuple(by_id.adds), ids=True) for by_id in surrogate_key_lookups(tables))
+    account, customer, *others = by_key
+    return lookup_all(fact, [*pair_up(account, customer, fact, fact), *others])
 
 
 def preview_changes(fact: DataFrame, clean: DataFrame) -> DataFrame:

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, final_plan, frame_of, settings, values
 from txnmart.operators import positions, sieve
 from txnmart.operators.joins import Lookup, lookup_all
+from txnmart.plans import release
 from txnmart.plans.dimensions import DIMENSIONS
 from txnmart.plans.fact import with_business_ids
-from txnmart.schemas import LONG, TEXT, TableSpec, columns
+from txnmart.schemas import FACT, LONG, TEXT, TableSpec, columns
 from txnmart.sources.table import Table
 from txnmart.sources.tables import Frames
 
@@ -89,3 +90,18 @@ def test_a_rare_lookup_is_exact_however_full_its_sieve(spark, nothing_fits_broad
     joined = lookup_all(frame_of(spark, key=keys), [Lookup(table, ("key",), {"found": False}, rare=True)])
     assert "Union" in final_plan(joined)
     assert values(joined) == values(frame_of(spark, key=keys, found=[key in listed for key in keys]))
+
+
+def test_a_release_shuffles_no_facts_that_are_unrelated_to_the_quarantine(spark, warehouse, monkeypatch):
+    facts = spark.range(1000).select(F.col("id").cast("string").alias("txn_id"), F.lit("CC").alias("source_system"))
+    warehouse.table(FACT).merge(facts)
+    sizes = []
+
+    def counting(rows, tables):
+        parts = sieve.sift(rows, tables)
+        sizes.extend(part.count() for part in parts)
+        return parts
+
+    monkeypatch.setattr(release, "sift", counting)
+    release.release_quarantine(warehouse)
+    assert sizes == [0, 1000]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from txnmart.functions.text import new_run_id
 from txnmart.operators.frames import union_all
 from txnmart.operators.joins import lookup, lookup_all, without_keys_in
+from txnmart.operators.sieve import sift
 from txnmart.plans.dimensions import DIMENSIONS, load_dimension
 from txnmart.plans.fact import load_facts, surrogate_key_lookups
 from txnmart.plans.load import logged_run
@@ -77,6 +78,7 @@ def _outcomes(warehouse: Warehouse, rules: list[Rule]) -> DataFrame:
 
     passing = clean_rows(judged)
     claims = union_all(rows.select("run_id", *TXN_KEY) for rows in (passing, settled, warehouse.read(FACT)))
+    claims, _ = sift(claims, {TXN_KEY: passing})
     claims = materialize(claims.join(passing, list(TXN_KEY), "left_semi"))
     claims = lookup(claims, runs.select("run_id", turn), ["run_id"])
     latest = claims.groupBy(*TXN_KEY).agg(F.max("turn").alias("latest"))

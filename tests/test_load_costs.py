@@ -6,12 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, final_plan, frame_of, settings, values
-from txnmart.operators import positions, sieve
+from txnmart.operators import positions, sieve, skew
 from txnmart.operators.joins import Lookup, lookup_all
 from txnmart.plans import release
 from txnmart.plans.dimensions import DIMENSIONS
 from txnmart.plans.fact import with_business_ids
 from txnmart.schemas import FACT, LONG, TEXT, TableSpec, columns
+from txnmart.scratch import materialize
 from txnmart.sources.table import Table
 from txnmart.sources.tables import Frames
 
@@ -105,3 +106,12 @@ def test_a_release_shuffles_no_facts_that_are_unrelated_to_the_quarantine(spark,
     monkeypatch.setattr(release, "sift", counting)
     release.release_quarantine(warehouse)
     assert sizes == [0, 1000]
+
+
+@pytest.mark.parametrize(("room", "join"), [(1 << 20, "ShuffledHashJoin"), (1, "SortMergeJoin")])
+def test_a_lookup_sorts_only_if_tasks_cannot_hold_its_table(spark, nothing_fits_broadcast, monkeypatch, room, join):
+    monkeypatch.setattr(skew, "HASHED_BYTES_PER_PARTITION", room)
+    table = materialize(frame_of(spark, id=[1, 5], found=["one", "five"]))
+    joined = lookup_all(spark.range(3), [Lookup(table, ("id",))])
+    assert shuffled_joins(joined) == [join]
+    assert values(joined) == [(0, None), (1, "one"), (2, None)]

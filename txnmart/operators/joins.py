@@ -69,7 +69,7 @@ def lookup_all(rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
     tables = {keys: group[0] if len(group) == 1 else _combined(group, keys) for keys, group in tables_by_keys.items()}
     never_null = tables.keys() - {each.keys for each in lookups if not each.ids}
     rare = tables.keys() - {each.keys for each in lookups if not each.rare}
-    joined = _join_each(rows, tables, "left", never_null, rare)
+    joined = _join_each(rows, tables, "left", never_null, rare, hashed=True)
     return joined.fillna(defaults) if defaults else joined
 
 
@@ -134,6 +134,7 @@ def _join_each(
     how: str,
     never_null: Iterable[tuple[str, ...]] = (),
     rare: Iterable[tuple[str, ...]] = (),
+    hashed: bool = False,
 ) -> DataFrame:
     large = {keys: table for keys, table in tables.items() if not fits_broadcast(table)}
     if large:
@@ -144,10 +145,10 @@ def _join_each(
         sparse = [keys for keys in large if keys in never_null and _null_share(sample, keys) >= BYPASS_SHARE]
         for keys in sparse:
             with_id, without = (with_origin(rows.where(side)) for side in (all_present(keys), ~all_present(keys)))
-            rows = union_all([salted_join(with_id, large[keys], keys, sample, how), without])
+            rows = union_all([salted_join(with_id, large[keys], keys, sample, how, hashed), without])
         for keys, table in large.items():
             if keys not in sparse:
-                rows = salted_join(with_origin(rows), table, keys, sample, how)
+                rows = salted_join(with_origin(rows), table, keys, sample, how, hashed)
         rows = union_all([rows.drop(ORIGIN), *unmatched])
     for keys, table in tables.items():
         if keys not in large:

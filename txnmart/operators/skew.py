@@ -19,6 +19,8 @@ ROWS_PER_SALT = 20_000
 # So many keys per shuffle partition are salted, which bounds the broadcast. Any other key then holds less than half
 # of what an average task gets.
 HOT_KEYS_PER_PARTITION = 2
+# A hash table cannot spill, so a task builds one from at most this much of a table's files: some 100 MB in memory.
+HASHED_BYTES_PER_PARTITION = 4 << 20
 
 # The number of the input partition that a row came from. It tells copies apart, and unlike a random number it is the
 # same when a lost task is run again.
@@ -30,6 +32,11 @@ def fits_broadcast(table: DataFrame) -> bool:
     return estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def fits_hash_join(table: DataFrame) -> bool:
+    """Whether each task of a shuffled join can hold its share of a stored table, so that neither side is sorted."""
+    return estimated_bytes(table) <= HASHED_BYTES_PER_PARTITION * shuffle_partitions(table.sparkSession)
+
+
 def join_on(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """A plain join on ``keys`` in which a null matches a null.
 
@@ -51,8 +58,13 @@ def with_origin(rows: DataFrame) -> DataFrame:
     return rows if ORIGIN in rows.columns else rows.withColumn(ORIGIN, F.spark_partition_id())
 
 
-def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], sample: DataFrame, how: str) -> DataFrame:
-    """``join_on`` for ``rows`` that have an ``ORIGIN``, repeating the ``table`` row of each hot key once per salt."""
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], sample: DataFrame, how: str, hashed: bool = False
+) -> DataFrame:
+    """``join_on`` for ``rows`` that have an ``ORIGIN``, repeating the ``table`` row of each hot key once per salt.
+
+    With ``hashed``, the rows are not sorted as long as the table ``fits_hash_join``.
+    """
     partitions = shuffle_partitions(rows.sparkSession)
     wanted = F.ceil(F.count("*") / (SAMPLE_SHARE * ROWS_PER_SALT))
     hot_keys = F.broadcast(
@@ -65,4 +77,6 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], sample:
     salts = F.least(F.coalesce("_salts", F.lit(1)), F.lit(partitions))
     spread = join_on(rows, hot_keys, keys).withColumn("_salt", F.col(ORIGIN) % salts)
     repeated = join_on(table, hot_keys, keys).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    if hashed and fits_hash_join(table):
+        repeated = repeated.hint("shuffle_hash")
     return join_on(spread.drop("_salts"), repeated.drop("_salts"), [*keys, "_salt"], how).drop("_salt")

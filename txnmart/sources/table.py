@@ -22,6 +22,7 @@ from txnmart.operators.constraints import ForeignKey, NotNull, Unique, enforce_c
 from txnmart.operators.frames import conform_schema, no_rows
 from txnmart.operators.positions import FILE, pack_positions, split_by_position, with_position
 from txnmart.operators.ranges import covering_ranges
+from txnmart.operators.skew import fits_broadcast, fits_hash_join
 from txnmart.schemas import TableSpec
 from txnmart.scratch import materialize, scratch_scope
 from txnmart.session import in_parallel
@@ -226,8 +227,11 @@ class Table:
             return parts
         key, incoming = list(self.spec.key), self._scan([folder])
         nearby = self._scan(parts).where(covering_ranges(incoming, self.spec.sorted_by or key))
+        keys = incoming.select(*key)
+        if not fits_broadcast(keys) and fits_hash_join(keys):
+            keys = keys.hint("shuffle_hash")
         # Only keys are shuffled. Whole rows are then told apart by their places, even if a reload replaces them all.
-        places = materialize(pack_positions(with_position(nearby).join(incoming, key, "left_semi")))
+        places = materialize(pack_positions(with_position(nearby).join(keys, key, "left_semi")))
         if not (touched := _file_paths(places.select(FILE))):
             return parts
         replaced, kept = split_by_position(self._scan(sorted(touched)), places)

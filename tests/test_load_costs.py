@@ -11,6 +11,7 @@ from txnmart.operators.joins import Lookup, lookup_all
 from txnmart.plans import release
 from txnmart.plans.dimensions import DIMENSIONS
 from txnmart.plans.fact import with_business_ids
+from txnmart.quality.rules import Rule, evaluate_rules, exists_in, failed_rows, unique
 from txnmart.schemas import FACT, LONG, TEXT, TableSpec, columns
 from txnmart.scratch import materialize
 from txnmart.sources.table import Table
@@ -115,3 +116,13 @@ def test_a_lookup_sorts_only_if_tasks_cannot_hold_its_table(spark, nothing_fits_
     joined = lookup_all(spark.range(3), [Lookup(table, ("id",))])
     assert shuffled_joins(joined) == [join]
     assert values(joined) == [(0, None), (1, "one"), (2, None)]
+
+
+def test_rows_that_break_no_rule_stay_in_their_task(spark, nothing_fits_broadcast):
+    rows = spark.range(2000, numPartitions=1).select("id", F.greatest("id", F.lit(1)).alias("key"))
+    rules = [Rule("X1", "Known", exists_in("id", spark.range(1999))), Rule("X2", "Once", unique("key"))]
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        judged = materialize(evaluate_rules(rows, rules).withColumn("task", F.spark_partition_id()))
+    assert values(failed_rows(judged), "id", "rule_id") == [(0, "X2"), (1, "X2"), (1999, "X1")]
+    tasks = values(judged.where("rule_id IS NULL"), "task")
+    assert len(tasks) == 1997 and len(set(tasks)) == 1

@@ -9,8 +9,8 @@ from tests.support import assert_same_rows, final_plan, frame_of, settings, valu
 from txnmart.operators import positions, sieve, skew
 from txnmart.operators.joins import Lookup, lookup_all
 from txnmart.plans import release
-from txnmart.plans.dimensions import DIMENSIONS
-from txnmart.plans.fact import with_business_ids
+from txnmart.plans.dimensions import DIMENSIONS, ids_in_use
+from txnmart.plans.fact import with_business_ids, with_surrogate_keys
 from txnmart.quality.rules import Rule, evaluate_rules, exists_in, failed_rows, unique
 from txnmart.schemas import FACT, LONG, TEXT, TableSpec, columns
 from txnmart.scratch import materialize
@@ -126,3 +126,12 @@ def test_rows_that_break_no_rule_stay_in_their_task(spark, nothing_fits_broadcas
     assert values(failed_rows(judged), "id", "rule_id") == [(0, "X2"), (1, "X2"), (1999, "X1")]
     tasks = values(judged.where("rule_id IS NULL"), "task")
     assert len(tasks) == 1997 and len(set(tasks)) == 1
+
+
+def test_the_ids_of_a_batch_find_accounts_and_customers_in_one_join(spark, nothing_fits_broadcast, dimensions):
+    keys = surrogate_keys(spark, customers=12)
+    batch = keys.select(*(F.col(each.surrogate).cast("string").alias(each.key) for each in DIMENSIONS))
+    found = with_surrogate_keys(batch, dimensions, ids_in_use(batch))
+    assert len(re.findall(r"(ShuffledHash|SortMerge)Join.*(account|customer)_id", final_plan(found))) == 1
+    known = {each.surrogate: F.when(F.length(each.key) == 1, F.col(each.key).cast("long")) for each in DIMENSIONS}
+    assert_same_rows(found.select(*batch.columns, *known).toArrow(), batch.withColumns(known).toArrow())

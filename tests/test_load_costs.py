@@ -6,13 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, final_plan, frame_of, settings, values
+from txnmart.defaults import AS_OF, RUN_ID
 from txnmart.operators import positions, sieve, skew
 from txnmart.operators.joins import Lookup, lookup_all
 from txnmart.plans import release
 from txnmart.plans.dimensions import DIMENSIONS, ids_in_use
 from txnmart.plans.fact import with_business_ids, with_surrogate_keys
 from txnmart.quality.rules import Rule, evaluate_rules, exists_in, failed_rows, unique
-from txnmart.schemas import FACT, LONG, TEXT, TableSpec, columns
+from txnmart.schemas import FACT, LONG, RAW_TRANSACTIONS, TEXT, TableSpec, columns
 from txnmart.scratch import materialize
 from txnmart.sources.table import Table
 from txnmart.sources.tables import Frames
@@ -135,3 +136,29 @@ def test_the_ids_of_a_batch_find_accounts_and_customers_in_one_join(spark, nothi
     assert len(re.findall(r"(ShuffledHash|SortMerge)Join.*(account|customer)_id", final_plan(found))) == 1
     known = {each.surrogate: F.when(F.length(each.key) == 1, F.col(each.key).cast("long")) for each in DIMENSIONS}
     assert_same_rows(found.select(*batch.columns, *known).toArrow(), batch.withColumns(known).toArrow())
+
+
+@pytest.fixture(scope="module")
+def large_delivery(spark):
+    """Transactions in 30 MB of files."""
+    txn_id = F.concat(*(F.sha2(F.hex("id"), bits) for bits in (384, 512))).alias("txn_id")
+    stamps = F.lit(AS_OF).alias("ingestion_time"), F.lit(RUN_ID).alias("run_id")
+    return materialize(spark.range(140_000, numPartitions=8).select(txn_id, *stamps))
+
+
+@pytest.fixture
+def one_core(spark):
+    """Spark then cuts tasks by size alone, as it does where the data is far more than the cores take at once."""
+    sizes = {"spark.sql.files.minPartitionNum": "1", "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false"}
+    with settings(spark, sizes):
+        yield
+
+
+def assert_sorted_in_pieces(warehouse, delivery) -> None:
+    sizes = values(warehouse.read(RAW_TRANSACTIONS).groupBy("_metadata.file_path").count(), "count")
+    assert sum(sizes) == delivery.count() and max(sizes) <= sum(sizes) / 2
+
+
+def test_a_large_delivery_is_sorted_in_bounded_pieces(warehouse, large_delivery, one_core):
+    warehouse.land({RAW_TRANSACTIONS: large_delivery})
+    assert_sorted_in_pieces(warehouse, large_delivery)

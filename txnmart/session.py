@@ -24,6 +24,8 @@ PREFERRED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # Transactions compress to about 20 bytes a row, so even a small delivery is worth several tasks.
     "spark.sql.files.openCostInBytes": "2m",
+    # In a sort or an aggregate the same row takes 300 bytes, so a split of Spark's usual 128 MB would need gigabytes.
+    "spark.sql.files.maxPartitionBytes": "16m",
     # Stream state grows with the number of keys and must not live on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

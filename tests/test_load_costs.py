@@ -162,3 +162,9 @@ def assert_sorted_in_pieces(warehouse, delivery) -> None:
 def test_a_large_delivery_is_sorted_in_bounded_pieces(warehouse, large_delivery, one_core):
     warehouse.land({RAW_TRANSACTIONS: large_delivery})
     assert_sorted_in_pieces(warehouse, large_delivery)
+
+
+def test_a_refill_of_the_raw_layer_is_sorted_in_bounded_pieces(warehouse, large_delivery, one_core):
+    warehouse.land({RAW_TRANSACTIONS: large_delivery.limit(3)})
+    warehouse.land({RAW_TRANSACTIONS: large_delivery}, reset=True)
+    assert_sorted_in_pieces(warehouse, large_delivery)

@@ -168,3 +168,11 @@ def test_a_refill_of_the_raw_layer_is_sorted_in_bounded_pieces(warehouse, large_
     warehouse.land({RAW_TRANSACTIONS: large_delivery.limit(3)})
     warehouse.land({RAW_TRANSACTIONS: large_delivery}, reset=True)
     assert_sorted_in_pieces(warehouse, large_delivery)
+
+
+def test_a_stored_table_is_smaller_than_a_scratch_copy(spark, tmp_path):
+    table = Table(spark, str(tmp_path), KEYED)
+    table.overwrite(spark.range(50_000).withColumn("note", F.format_string("T%012d", "id")))
+    copies = table.read(), materialize(table.read())
+    stored, scratch = (sum(values(spark.read.load(each.inputFiles(), "binaryFile"), "length")) for each in copies)
+    assert stored < 0.7 * scratch

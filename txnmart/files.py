@@ -10,10 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 # read split a file between tasks, however unevenly it was written, and skip more of it by its statistics.
 ROWS_PER_GROUP = 128 * 1024
 
+# For files that are kept. Scratch files go without, because their size tells Spark whether it may broadcast them.
+_COMPACT = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
 
-def write_parquet(rows: DataFrame, folder: str) -> None:
-    """Add the rows to ``folder`` as new files."""
-    rows.write.option("parquet.block.row.count.limit", ROWS_PER_GROUP).parquet(folder, mode="append")
+
+def write_parquet(rows: DataFrame, folder: str, compact: bool = False) -> None:
+    """Add the rows to ``folder`` as new files; ``compact`` ones are compressed harder."""
+    writer = rows.write.option("parquet.block.row.count.limit", ROWS_PER_GROUP)
+    writer.options(**_COMPACT if compact else {}).parquet(folder, mode="append")
 
 
 class FileSystem:

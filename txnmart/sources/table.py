@@ -200,7 +200,7 @@ class Table:
             rows = rows.repartitionByRange(*order) if self.spec.unique and not clustered else rows
             rows = rows.sortWithinPartitions(*order)
         folder = f"{self.path}/data/{uuid4().hex}"
-        write_parquet(rows, folder)
+        write_parquet(rows, folder, compact=True)
         return folder
 
     def _audit(self, folder: str, run_id: str | None) -> int:

@@ -9,6 +9,7 @@ from tests.support import assert_same_rows, final_plan, frame_of, settings, valu
 from txnmart.defaults import AS_OF, RUN_ID
 from txnmart.operators import positions, sieve, skew
 from txnmart.operators.joins import Lookup, lookup_all
+from txnmart.operators.ranges import covering_ranges
 from txnmart.plans import release
 from txnmart.plans.dimensions import DIMENSIONS, ids_in_use
 from txnmart.plans.fact import with_business_ids, with_surrogate_keys
@@ -176,3 +177,18 @@ def test_a_stored_table_is_smaller_than_a_scratch_copy(spark, tmp_path):
     copies = table.read(), materialize(table.read())
     stored, scratch = (sum(values(spark.read.load(each.inputFiles(), "binaryFile"), "length")) for each in copies)
     assert stored < 0.7 * scratch
+
+
+def test_only_a_small_batch_is_searched_for_key_ranges(spark, tmp_path, monkeypatch):
+    searched = []
+
+    def counting(keys, key):
+        searched.append(keys.count())
+        return covering_ranges(keys, key)
+
+    monkeypatch.setattr("txnmart.sources.table.covering_ranges", counting)
+    table = Table(spark, str(tmp_path), KEYED)
+    for start, end in [(0, 20_000), (10_000, 40_000), (5, 8)]:
+        table.merge(spark.range(start, end))
+    assert searched == [3]
+    assert values(table.read(), "id") == list(range(40_000))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from txnmart.files import FileSystem, write_parquet
 from txnmart.functions.times import audit_time
 from txnmart.operators.constraints import ForeignKey, NotNull, Unique, enforce_constraints, enforce_keys
-from txnmart.operators.frames import conform_schema, no_rows
+from txnmart.operators.frames import conform_schema, estimated_bytes, no_rows
 from txnmart.operators.positions import FILE, pack_positions, split_by_position, with_position
 from txnmart.operators.ranges import covering_ranges
 from txnmart.operators.skew import fits_broadcast, fits_hash_join
@@ -31,6 +31,9 @@ from txnmart.session import in_parallel
 Parts = dict[str, str | None]
 Transform = Callable[[DataFrame], DataFrame]
 
+# A merge reads only ranges of the stored keys if the table is more than this many times as large as the new rows.
+RANGE_SEARCH_RATIO = 2
+
 _NO_RUN = ""
 _FILE = "_metadata.file_path"
 
@@ -140,8 +143,8 @@ class Table:
     ) -> int:
         """Insert ``rows`` or replace the stored rows with their keys, and return their number.
 
-        Only the files that hold a replaced row are rewritten, and only keys near the new ones are read. Give ``run_id``
-        if all the rows carry it. If any rows are replaced, ``keep_replaced`` gets them before they disappear.
+        Only the files that hold a replaced row are rewritten, and a small batch reads only keys near its own. Give
+        ``run_id`` if all the rows carry it. Any replaced rows go to ``keep_replaced`` before they disappear.
         """
         if len(self.spec.unique) != 1:
             raise ValueError(f"{self.spec.name} does not have exactly one key: update it instead")
@@ -225,8 +228,10 @@ class Table:
         """``parts`` less the rows whose keys occur in ``folder``."""
         if not parts:
             return parts
-        key, incoming = list(self.spec.key), self._scan([folder])
-        nearby = self._scan(parts).where(covering_ranges(incoming, self.spec.sorted_by or key))
+        key, incoming, nearby = list(self.spec.key), self._scan([folder]), self._scan(parts)
+        # Finding the ranges takes several passes over the new keys, which only a much larger table repays.
+        if estimated_bytes(nearby) > RANGE_SEARCH_RATIO * estimated_bytes(incoming):
+            nearby = nearby.where(covering_ranges(incoming, self.spec.sorted_by or key))
         keys = incoming.select(*key)
         if not fits_broadcast(keys) and fits_hash_join(keys):
             keys = keys.hint("shuffle_hash")

@@ -192,3 +192,8 @@ def test_only_a_small_batch_is_searched_for_key_ranges(spark, tmp_path, monkeypa
         table.merge(spark.range(start, end))
     assert searched == [3]
     assert values(table.read(), "id") == list(range(40_000))
+
+
+def test_a_table_that_setup_takes_over_is_sorted_in_bounded_pieces(spark, warehouse, large_delivery, one_core):
+    warehouse.setup(Frames(spark, {RAW_TRANSACTIONS: large_delivery}), [RAW_TRANSACTIONS])
+    assert_sorted_in_pieces(warehouse, large_delivery)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, final_plan, frame_of, settings, values
 from txnmart.defaults import AS_OF, RUN_ID
-from txnmart.operators import positions, sieve, skew
+from txnmart.operators import duplicates, positions, sieve, skew
 from txnmart.operators.joins import Lookup, lookup_all
 from txnmart.operators.ranges import covering_ranges
 from txnmart.plans import release
@@ -197,3 +197,11 @@ def test_only_a_small_batch_is_searched_for_key_ranges(spark, tmp_path, monkeypa
 def test_a_table_that_setup_takes_over_is_sorted_in_bounded_pieces(spark, warehouse, large_delivery, one_core):
     warehouse.setup(Frames(spark, {RAW_TRANSACTIONS: large_delivery}), [RAW_TRANSACTIONS])
     assert_sorted_in_pieces(warehouse, large_delivery)
+
+
+@pytest.mark.parametrize(("bits", "compared"), [(duplicates.DIGEST_BITS, 5), (2, 1004)])
+def test_only_keys_that_share_a_digest_are_compared(spark, nothing_fits_broadcast, monkeypatch, bits, compared):
+    monkeypatch.setattr(duplicates, "DIGEST_BITS", bits)
+    rows = frame_of(spark, key=[*range(1000), 7, 7, None, None])
+    assert duplicates.possibly_repeated(rows, ["key"]).count() == compared
+    assert values(duplicates.repeated_keys(rows, ["key"], "copies").table) == [(7, 3), (None, 2)]

@@ -7,10 +7,23 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnmart.operators.joins import Lookup, all_present, lookup, lookup_all
+from txnmart.operators.sieve import hashes_agree, sift
+from txnmart.operators.skew import fits_broadcast
 from txnmart.scratch import materialize
 
 # A key's timeline is cut into slices of this many spans; one row in this many is repeated in the next slice.
 SPANS_PER_SLICE = 16
+# Among a billion different keys, one in a thousand shares a digest of this many bits with another.
+DIGEST_BITS = 40
+
+
+def possibly_repeated(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The key of every row that shares it with another, and of a few rows more. Only short digests are shuffled."""
+    if not hashes_agree(rows, rows, keys):
+        return rows.select(*keys)
+    digested = rows.select(*keys, F.shiftrightunsigned(F.xxhash64(*keys), 64 - DIGEST_BITS).alias("_digest"))
+    shared = digested.groupBy("_digest").count().where(F.col("count") > 1)
+    return sift(digested, {("_digest",): shared})[0].drop("_digest")
 
 
 def repeated_keys(rows: DataFrame, keys: Sequence[str], count: str) -> Lookup:
@@ -20,7 +33,8 @@ def repeated_keys(rows: DataFrame, keys: Sequence[str], count: str) -> Lookup:
     result is computed and stored at once, so that Spark knows its size: if few keys repeat, the rows that look them up
     are not shuffled at all.
     """
-    repeated = rows.groupBy(*keys).agg(F.count("*").alias(count)).where(F.col(count) > 1)
+    candidates = rows if fits_broadcast(rows) else possibly_repeated(rows, keys)
+    repeated = candidates.groupBy(*keys).agg(F.count("*").alias(count)).where(F.col(count) > 1)
     return Lookup(materialize(repeated), tuple(keys), otherwise={count: 1}, rare=True)
 
 

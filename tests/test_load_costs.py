@@ -205,3 +205,9 @@ def test_only_keys_that_share_a_digest_are_compared(spark, nothing_fits_broadcas
     rows = frame_of(spark, key=[*range(1000), 7, 7, None, None])
     assert duplicates.possibly_repeated(rows, ["key"]).count() == compared
     assert values(duplicates.repeated_keys(rows, ["key"], "copies").table) == [(7, 3), (None, 2)]
+
+
+def test_distinct_values_are_counted_in_bounded_pieces(large_delivery, one_core):
+    counted = large_delivery.groupBy("txn_id").count().select(F.spark_partition_id().alias("task"))
+    sizes = values(counted.groupBy("task").count(), "count")
+    assert sum(sizes) == large_delivery.count() and max(sizes) < 0.6 * sum(sizes)

@@ -26,6 +26,8 @@ PREFERRED_SETTINGS = {
     "spark.sql.files.openCostInBytes": "2m",
     # In a sort or an aggregate the same row takes 300 bytes, so a split of Spark's usual 128 MB would need gigabytes.
     "spark.sql.files.maxPartitionBytes": "16m",
+    # Shuffled keys and counts also grow several times when they are read, so tasks after a shuffle are kept as small.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
     # Stream state grows with the number of keys and must not live on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -211,3 +211,9 @@ def test_distinct_values_are_counted_in_bounded_pieces(large_delivery, one_core)
     counted = large_delivery.groupBy("txn_id").count().select(F.spark_partition_id().alias("task"))
     sizes = values(counted.groupBy("task").count(), "count")
     assert sum(sizes) == large_delivery.count() and max(sizes) < 0.6 * sum(sizes)
+
+
+def test_the_figures_of_a_batch_are_not_kept_for_each_id(spark):
+    batch = surrogate_keys(spark, customers=12).toDF(*(each.key for each in DIMENSIONS))
+    ids = ids_in_use(batch, rows=F.count("*"))
+    assert set(values(ids, "whole", "rows")) == {(False, None), (True, 600)}

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from txnmart import schemas
 from txnmart.functions.text import standardize_name
+from txnmart.operators.frames import union_all
 from txnmart.operators.joins import distinct_keys
 from txnmart.operators.merge import assign_surrogate_keys, upsert
 from txnmart.operators.versions import current_versions
@@ -47,15 +48,16 @@ DIMENSIONS = (ACCOUNT, CUSTOMER, CHANNEL, MERCHANT)
 
 
 def ids_in_use(batch: DataFrame, **figures: Column) -> DataFrame:
-    """From one pass over the batch: a stored row per id of each dimension, with the other ids null.
+    """A stored row per id of each dimension that the batch uses, with the other ids null.
 
     Accounts and customers come as the pairs in which they occur, so that both keys can be looked up in one join.
     One more row, marked as ``whole``, has the aggregate ``figures`` of the whole batch.
     """
     keys = [dimension.key for dimension in DIMENSIONS]
-    whole = (F.grouping_id() == 2 ** len(keys) - 1).alias("whole")
-    groups = batch.groupingSets([[ACCOUNT.key, CUSTOMER.key], [CHANNEL.key], [MERCHANT.key], []], *keys)
-    return materialize(groups.agg(whole, *(figure.alias(name) for name, figure in figures.items())))
+    groups = batch.groupingSets([[ACCOUNT.key, CUSTOMER.key], [CHANNEL.key], [MERCHANT.key]], *keys)
+    # As one more grouping set, the figures would be computed and shuffled for every id as well.
+    whole = batch.agg(F.lit(True).alias("whole"), *(figure.alias(name) for name, figure in figures.items()))
+    return materialize(union_all([groups.agg(F.lit(False).alias("whole")), whole]))
 
 
 def newest_in_batch(dimension: Dimension, master: DataFrame, batch: DataFrame) -> DataFrame:

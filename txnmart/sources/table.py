@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from txnmart.files import FileSystem, write_parquet
 from txnmart.functions.times import audit_time
+from txnmart.operators.bounded import sort_in_pieces
 from txnmart.operators.constraints import ForeignKey, NotNull, Unique, enforce_constraints, enforce_keys
 from txnmart.operators.frames import conform_schema, estimated_bytes, no_rows
 from txnmart.operators.positions import FILE, pack_positions, split_by_position, with_position
@@ -200,8 +201,10 @@ class Table:
             raise ValueError(f"{self.spec.name} has no column {', '.join(unknown)}")
         rows = conform_schema(rows, self.spec.schema, self.spec.defaults_at(audit_time()))
         if order := self.spec.sorted_by:
-            rows = rows.repartitionByRange(*order) if self.spec.unique and not clustered else rows
-            rows = rows.sortWithinPartitions(*order)
+            if self.spec.unique and not clustered:
+                rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+            else:
+                rows = sort_in_pieces(rows, order)
         folder = f"{self.path}/data/{uuid4().hex}"
         write_parquet(rows, folder, compact=True)
         return folder

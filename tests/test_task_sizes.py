@@ -1,11 +1,14 @@
 """How many rows one task holds while a table is written. All rows here are made up."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests import awkward_bank
-from tests.support import assert_same_rows, frame, settings
+from tests.support import assert_same_rows, frame, settings, values
 from txnmart.defaults import AS_OF, RUN_ID
-from txnmart.schemas import RAW_TRANSACTIONS
+from txnmart.operators.constraints import ConstraintViolation
+from txnmart.schemas import DIM_ACCOUNT, FACT, RAW_TRANSACTIONS
+from txnmart.sources.tables import Frames
 
 
 def test_a_refill_that_comes_as_one_large_partition_is_not_sorted_whole(spark, warehouse):
@@ -26,3 +29,29 @@ def test_sorting_in_pieces_keeps_every_row_and_value(spark, warehouse, monkeypat
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "5"}):
         warehouse.land({RAW_TRANSACTIONS: delivery})
     assert_same_rows(warehouse.read(RAW_TRANSACTIONS).toArrow(), delivery.toArrow())
+
+
+def test_setup_sorts_a_large_fact_in_more_tasks_than_the_session_has(spark, warehouse):
+    facts = spark.range(600_000).select(F.hex("id").alias("txn_id"), F.lit("CC").alias("source_system"))
+    with settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        warehouse.setup(Frames(spark, {FACT: facts}), [FACT])
+    files = warehouse.read(FACT).groupBy("_metadata.file_path").agg(F.min("txn_id"), F.max("txn_id"), F.count("*"))
+    lows, highs, sizes = zip(*values(files.drop("file_path")))
+    assert sum(sizes) == 600_000 and max(sizes) <= 500_000
+    assert all(high < low for high, low in zip(highs, lows[1:]))
+
+
+@pytest.mark.parametrize(
+    ("last", "violations"),
+    [
+        ((3, "A1"), {"mart.dim_account unique (account_id)": 2}),
+        ((1, "A3"), {"mart.dim_account unique (account_sk)": 2}),
+        ((3, None), {"mart.dim_account not null (account_sk, account_id, updated_at)": 1}),
+    ],
+)
+def test_keys_are_enforced_over_any_number_of_tasks(spark, warehouse, monkeypatch, last, violations):
+    monkeypatch.setattr("txnmart.operators.bounded.ROWS_PER_TASK", 1)
+    accounts = spark.createDataFrame([(1, "A1"), (2, "A2"), last], "account_sk long, account_id string")
+    with settings(spark, {"spark.sql.shuffle.partitions": "1"}), pytest.raises(ConstraintViolation) as refusal:
+        warehouse.table(DIM_ACCOUNT).overwrite(accounts)
+    assert refusal.value.violations == violations and not warehouse.has(DIM_ACCOUNT)

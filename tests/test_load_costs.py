@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, final_plan, frame_of, settings, values
 from txnmart.defaults import AS_OF, RUN_ID
 from txnmart.operators import duplicates, positions, sieve, skew
-from txnmart.operators.joins import Lookup, lookup_all
+from txnmart.operators.frames import conform_schema
+from txnmart.operators.joins import Lookup, distinct_keys, lookup_all
 from txnmart.operators.ranges import covering_ranges
 from txnmart.plans import release
-from txnmart.plans.dimensions import DIMENSIONS, ids_in_use
+from txnmart.plans.dimensions import ACCOUNT, DIMENSIONS, ids_in_use, merge_dimension
 from txnmart.plans.fact import with_business_ids, with_surrogate_keys
 from txnmart.quality.rules import Rule, evaluate_rules, exists_in, failed_rows, unique
 from txnmart.schemas import FACT, LONG, RAW_TRANSACTIONS, TEXT, TableSpec, columns
@@ -217,3 +218,36 @@ def test_the_figures_of_a_batch_are_not_kept_for_each_id(spark):
     batch = surrogate_keys(spark, customers=12).toDF(*(each.key for each in DIMENSIONS))
     ids = ids_in_use(batch, rows=F.count("*"))
     assert set(values(ids, "whole", "rows")) == {(False, None), (True, 600)}
+
+
+def test_many_versions_are_merged_into_a_dimension_in_one_shuffle(spark):
+    def accounts(numbers, status):
+        ids = frame_of(spark, account_sk=numbers, account_id=[f"A{number}" for number in numbers])
+        return materialize(conform_schema(ids, ACCOUNT.table.schema, {"status": status}))
+
+    stored, versions = accounts([*range(1, 60), 5, 50], "open"), accounts([*range(40, 200)], None).drop("account_sk")
+    beside_few = merge_dimension(stored, ACCOUNT, versions, stored, AS_OF).toArrow()
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        merged = merge_dimension(stored, ACCOUNT, versions, stored, AS_OF)
+        assert final_plan(merged).count("Exchange") == 1
+        assert_same_rows(merged.toArrow(), beside_few)
+
+
+@pytest.mark.parametrize(("highest", "cuts"), [(11, []), (2, [("account_id",), ("customer_id",)])])
+def test_accounts_and_customers_are_cut_only_for_a_batch_that_uses_few(
+    spark, nothing_fits_broadcast, dimensions, monkeypatch, highest, cuts
+):
+    shuffled = []
+
+    def recording(rows, keys, **options):
+        shuffled.append(keys)
+        return distinct_keys(rows, keys, **options)
+
+    monkeypatch.setattr("txnmart.operators.joins.distinct_keys", recording)
+    keys = surrogate_keys(spark, customers=12).where(F.col("account_sk") <= highest)
+    keys = keys.union(keys.select(*(F.lit(None) for _ in keys.columns)))
+    batch = keys.select(*(F.col(each.surrogate).cast("string").alias(each.key) for each in DIMENSIONS))
+    found = with_surrogate_keys(batch, dimensions, ids_in_use(batch)).select(*keys.columns)
+    assert shuffled == [*cuts, ("channel_id",), ("merchant_id",)]
+    known = {name: F.when(F.col(name) < 10, F.col(name)) for name in keys.columns}
+    assert_same_rows(found.toArrow(), keys.withColumns(known).toArrow())

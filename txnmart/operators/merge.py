@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from txnmart.operators.frames import union_all
 from txnmart.session import shuffle_partitions
 
 # Sequences of surrogate keys are hashed to tasks, so it takes a few per task to keep all tasks busy.
@@ -42,8 +43,29 @@ def assign_surrogate_keys(rows: DataFrame, surrogate: str, key: str, above: int
     A key's hash picks one of several interleaved sequences, so no task sees all new rows and a retried task assigns the
     same values again. The values have gaps.
     """
-    sequences = SEQUENCES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    sequence = F.pmod(F.xxhash64(key), F.lit(sequences))
+    sequence, sequences = _sequence_of(rows, key)
     position = F.row_number().over(Window.partitionBy(sequence).orderBy(F.asc_nulls_first(surrogate), key))
     fresh = (position.cast("long") - 1) * sequences + sequence + (above + 1)
     return rows.withColumn(surrogate, F.coalesce(surrogate, fresh))
+
+
+def upsert_numbered(target: DataFrame, source: DataFrame, surrogate: str, key: str, above: int) -> DataFrame:
+    """``upsert``, and ``assign_surrogate_keys`` for the rows that it touches, in a single shuffle of both sides.
+
+    Rows with one key belong to one sequence, so they already meet in the task that numbers them.
+    """
+    changes = [name for name in target.columns if name in source.columns and name != key]
+    incoming = source.select(key, F.struct(*changes).alias("_new"))
+    sequence, _ = _sequence_of(target, key)
+    same_key, stored, given = Window.partitionBy(sequence, key), F.isnull("_new"), F.isnotnull("_given")
+    met = union_all([target, incoming]).repartition(sequence)
+    met = met.withColumns({"_given": F.max("_new").over(same_key), "_known": F.max(stored).over(same_key)})
+    merged = met.where(stored | ~F.col("_known")).withColumn("_number", F.col(surrogate))
+    values = {name: F.col("_given")[name] for name in changes} | {surrogate: F.col("_number")}
+    return update_where(assign_surrogate_keys(merged, "_number", key, above), (given, values)).select(*target.columns)
+
+
+def _sequence_of(rows: DataFrame, key: str) -> tuple[Column, int]:
+    """The sequence that a row's key belongs to, and the number of sequences."""
+    sequences = SEQUENCES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    return F.pmod(F.xxhash64(key), F.lit(sequences)), sequences

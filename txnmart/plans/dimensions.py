@@ -11,7 +11,8 @@ from txnmart import schemas
 from txnmart.functions.text import standardize_name
 from txnmart.operators.frames import union_all
 from txnmart.operators.joins import distinct_keys
-from txnmart.operators.merge import assign_surrogate_keys, upsert
+from txnmart.operators.merge import assign_surrogate_keys, upsert, upsert_numbered
+from txnmart.operators.skew import fits_broadcast
 from txnmart.operators.versions import current_versions
 from txnmart.schemas import FACT, TableSpec
 from txnmart.scratch import materialize
@@ -75,13 +76,15 @@ def merge_dimension(
 ) -> DataFrame:
     """The dimension after taking in one master version per id.
 
-    Only the dimension's own columns are taken, so contact details and identity tokens never reach the mart. Rows of
-    other ids are passed through, neither sorted nor, beside few versions, shuffled.
+    Only the dimension's own columns are taken, so contact details and identity tokens never reach the mart. Beside few
+    versions, rows of other ids are neither sorted nor shuffled. Beside many, every row is shuffled once.
     """
     values = {name: derive() for name, derive in dimension.derived.items()} | {"updated_at": F.lit(as_of)}
     key, incoming = dimension.key, versions.withColumns(values).select(*stored.drop(dimension.surrogate).columns)
     steps = [lambda: materialize(incoming), lambda: _highest_in_use(dimension.surrogate, stored, fact)]
     incoming, highest = in_parallel(stored.sparkSession, steps)
+    if not fits_broadcast(incoming.select(key)):
+        return upsert_numbered(stored, incoming, dimension.surrogate, key, above=highest)
     merged = upsert(stored.join(incoming, key, "left_semi"), incoming, [key])
     changed = assign_surrogate_keys(merged, dimension.surrogate, key, above=highest)
     return stored.join(incoming, key, "left_anti").unionByName(changed).select(*stored.columns)
@@ -95,7 +98,9 @@ def store_versions(warehouse: Warehouse, dimension: Dimension, versions: DataFra
 
 def load_dimension(warehouse: Warehouse, dimension: Dimension, batch: DataFrame, as_of: datetime) -> None:
     """Bring the stored dimension up to date for the ids in ``batch``."""
-    store_versions(warehouse, dimension, newest_in_batch(dimension, warehouse.read(dimension.master), batch), as_of)
+    # Sender and delivery only settle ties between versions that agree in all else, so they need not be shuffled.
+    master = warehouse.read(dimension.master).drop("source_system", "run_id")
+    store_versions(warehouse, dimension, newest_in_batch(dimension, master, batch), as_of)
 
 
 def _highest_in_use(surrogate: str, stored: DataFrame, fact: DataFrame) -> int:

@@ -31,8 +31,11 @@ def surrogate_key_lookups(tables: Tables, dimensions: Sequence[Dimension] = DIME
 
 def with_surrogate_keys(rows: DataFrame, tables: Tables, ids: DataFrame) -> DataFrame:
     """Add the four surrogate keys to rows of a batch, given that batch's ``ids_in_use``."""
-    account, customer, *others = (cut_to_use(each, ids) for each in surrogate_key_lookups(tables))
-    return lookup_all(rows, [*pair_up(account, customer, rows, ids), *others])
+    account, customer, *others = surrogate_key_lookups(tables)
+    # Only the pair of two nulls repeats in ``ids``, and it finds no key anyway.
+    pairs = ids.dropna(how="all", subset=[*account.keys, *customer.keys])
+    lookups = [*pair_up(account, customer, rows, pairs, distinct=True), *others]
+    return lookup_all(rows, [cut_to_use(each, ids) for each in lookups])
 
 
 def fact_rows(clean: DataFrame, run_id: str, as_of: datetime) -> DataFrame:

@@ -10,7 +10,7 @@ from txnmart import Loader
 from txnmart.operators import joins, skew
 from txnmart.plans.fact import with_business_ids
 from txnmart.quality.rules import Rule, evaluate_rules, exists_in, prepare_rules, unique
-from txnmart.schemas import FACT, QUARANTINE, RAW_TRANSACTIONS
+from txnmart.schemas import DQ_RESULTS, FACT, QUARANTINE, RAW_TRANSACTIONS
 from txnmart.scratch import materialize
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -74,3 +74,29 @@ def test_a_hot_key_is_spread_whether_or_not_the_shared_sample_has_it(spark, late
         joined = materialize(joins.lookup_all(rows, [later], sample).withColumn("task", F.spark_partition_id()))
     sizes = values(joined.where("found").groupBy("task").count(), "count")
     assert sum(sizes) == 150_001 and max(sizes) < 0.6 * sum(sizes)
+
+
+def test_staged_rows_are_not_read_again_to_be_counted(spark, warehouse, monkeypatch):
+    stage, counters, before_the_fact = Loader._stage, [], []
+
+    def watched_stage(*arguments):
+        staged, reads = watched(stage(*arguments))
+        counters.append(reads)
+        return staged
+
+    def note_reads(*arguments, expected_rows):
+        before_the_fact.extend(reads.value for reads in counters)
+        return expected_rows
+
+    monkeypatch.setattr(Loader, "_stage", watched_stage)
+    monkeypatch.setattr("txnmart.plans.load.load_facts", note_reads)
+    with settings(spark, NO_BROADCASTS):
+        Loader(warehouse).load_batch(frame(spark, RAW_TRANSACTIONS, ODD_ROWS).coalesce(1))
+    assert before_the_fact == [len(ODD_ROWS)]
+
+
+@pytest.mark.parametrize(("rows", "failures"), [(ODD_ROWS, [2, 1, 0, 0, 2, 0, 1, 2]), ([txn(1)], [0] * 8), ([], [])])
+def test_rule_results_count_the_whole_batch_however_few_rows_fail(spark, warehouse, rows, failures):
+    Loader(warehouse).check_batch(frame(spark, RAW_TRANSACTIONS, rows))
+    expected = [(f"R00{number}", len(rows), count) for number, count in enumerate(failures, start=1)]
+    assert values(warehouse.read(DQ_RESULTS), "rule_id", "total_cnt", "fail_cnt") == expected

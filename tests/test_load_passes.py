@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tests.support import frame, frame_of, settings, txn, values
 from txnmart import Loader
-from txnmart.operators import joins, skew
+from txnmart.defaults import AS_OF
+from txnmart.operators import joins, positions, skew
 from txnmart.plans.fact import with_business_ids
 from txnmart.quality.rules import Rule, evaluate_rules, exists_in, prepare_rules, unique
 from txnmart.schemas import DQ_RESULTS, FACT, QUARANTINE, RAW_TRANSACTIONS
@@ -100,3 +101,23 @@ def test_rule_results_count_the_whole_batch_however_few_rows_fail(spark, warehou
     Loader(warehouse).check_batch(frame(spark, RAW_TRANSACTIONS, rows))
     expected = [(f"R00{number}", len(rows), count) for number, count in enumerate(failures, start=1)]
     assert values(warehouse.read(DQ_RESULTS), "rule_id", "total_cnt", "fail_cnt") == expected
+
+
+@pytest.mark.parametrize(("reloaded", "passes"), [(10, 1), (9, 2)])
+def test_files_are_read_for_a_rewrite_only_if_rows_of_theirs_remain(spark, warehouse, monkeypatch, reloaded, passes):
+    def facts(count, status):
+        rows = [txn(number, status=status, created_at=AS_OF) for number in range(count)]
+        return frame(spark, FACT, rows)
+
+    def watched_split(scan, places):
+        source, reads = watched(scan)
+        counters.append(reads)
+        return positions.split_by_position(scan, places)[0], positions.split_by_position(source, places)[1]
+
+    table, counters, replaced = warehouse.table(FACT), [], []
+    table.adopt(materialize(facts(10, None).union(facts(1, None)).coalesce(1)).inputFiles())
+    monkeypatch.setattr("txnmart.sources.table.split_by_position", watched_split)
+    table.merge(facts(reloaded, "new"), keep_replaced=lambda rows: replaced.extend(values(rows, "txn_id")))
+    assert replaced == ["T0", *(f"T{number}" for number in range(reloaded))]
+    assert values(table.read(), "status") == ["new"] * reloaded + [None] * (10 - reloaded)
+    assert [reads.value for reads in counters] == [11 * passes]

etl_reset_state_run: skip the rewrite scan when a reload leaves no row

Symptom: A reload that replaced every row of the fact files it touched still read those files in full to write out what remained.
Evidence: On 300,000 transactions, the second run read 273 thousand rows with all their columns and wrote none, right after a count had found that none were left.
Fix: When the count before a sorted write finds no rows, their source is not read again.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3390 -> 4022 s, shuffle 7.09 -> 7.09 GB, spill 0.00 -> 0.00 GB, read 12.88 -> 12.76 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 476 -> 476 MB; at 6 GB of input CPU 17685 -> 10773 s, shuffle 72.06 -> 71.04 GB, spill 0.00 -> 0.00 GB, read 80.37 -> 73.59 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 3191 -> 2121 s, shuffle 6.98 -> 6.98 GB, spill 0.00 -> 0.00 GB, read 10.52 -> 10.15 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -34,10 +34,14 @@ def sort_in_pieces(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Sort each partition or, if any is too large, one piece of each after another. No row changes its partition.
 
     That is order enough for Parquet statistics. The rows are counted first, because the size of a split says little:
-    a row group is never split, and copies compress to almost nothing.
+    a row group is never split, and copies compress to almost nothing. If there are none, as when a reload has replaced
+    every row of some files, their source is not read a second time.
     """
     sizes = rows.select(F.spark_partition_id().alias("partition")).groupBy("partition").count()
-    if sizes.where(F.col("count") > MAX_SORTED_ROWS).isEmpty():
+    largest = sizes.orderBy(F.desc("count")).first()
+    if largest is None:
+        return rows.limit(0)
+    if largest["count"] <= MAX_SORTED_ROWS:
         return rows.sortWithinPartitions(*order)
     keys, limit = [(name, "ascending") for name in order], PIECE_BYTES
 
